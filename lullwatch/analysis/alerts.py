@@ -10,6 +10,7 @@ from lullwatch.operators.measures import highest, total
 from lullwatch.operators.runs import find_runs
 from lullwatch.operators.scans import in_fixed_slices, preceding
 from lullwatch.operators.trailing import trailing_sum
+from lullwatch.session import checkpointed
 
 INCIDENT_GAP_MS = 5 * MINUTE_MS
 
@@ -51,7 +52,9 @@ def flapping_keys(alerts: DataFrame, brief_records: int = 3, min_streak: int = 5
 
 def noisiest_keys(alerts: DataFrame, senders: DataFrame, places: int = 10) -> DataFrame:
     """Rank the keys with the most alerts on each UTC day, with their share and their count the day before."""
-    daily = distinct_alerts(alerts).groupBy(utc_date("ms").alias("day"), "key").agg(F.count("*").alias("alerts"))
+    daily = checkpointed(
+        distinct_alerts(alerts).groupBy(utc_date("ms").alias("day"), "key").agg(F.count("*").alias("alerts"))
+    )
     # Spark applies the limit on the rank within each task first, so a day's keys never meet in one.
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("alerts"), "key"))
     return (

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, latest_arrival, sender_runs
+from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, sender_runs
 from lullwatch.functions.alerts import SHARED_KEY, alert_text, key_of
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.functions.payloads import HEARTBEAT, has_type
@@ -73,23 +73,22 @@ def alerts_of(runs: DataFrame, *also: Column | str) -> DataFrame:
 
 
 def missing_events(
-    records: DataFrame, rule: SilenceRule, clock_ms: Column | None = None, as_of_ms: int | None = None
+    records: DataFrame, rule: SilenceRule, clock: str = "arrived_at", as_of_ms: int | None = None
 ) -> DataFrame:
-    """Raise one alert per silence, going by ``clock_ms``, by default the arrival time.
+    """Raise one alert per silence, going by the timestamp column ``clock``.
 
     With ``as_of_ms``, return only what a detector would have raised by then. Rows without a time are skipped.
     """
-    signs = records.select(rule.key_column(), (arrival_ms() if clock_ms is None else clock_ms).alias("ms"))
-    if as_of_ms is None:
-        return alerts_of(detect_runs(signs, rule))
-    runs = detect_runs(signs.where(F.col("ms") <= as_of_ms), rule)
-    return alerts_of(runs.where(F.col("deadline_ms") <= as_of_ms))
+    if as_of_ms is not None:
+        known = records.where(F.col(clock) < F.timestamp_millis(F.lit(as_of_ms + 1)))
+        return missing_events(known, rule, clock).where(F.col("timestamp") <= as_of_ms)
+    return alerts_of(detect_runs(records.select(rule.key_column(), F.unix_millis(clock).alias("ms")), rule))
 
 
 def last_seen(records: DataFrame, rule: SilenceRule, now_ms: int | None = None) -> DataFrame:
     """When each key was last heard from, and whether it is overdue at ``now_ms``, by default the last arrival."""
-    now = latest_arrival(records) if now_ms is None else F.lit(now_ms)
     latest = records.groupBy(rule.key_column()).agg(F.max(arrival_ms()).alias("ms"))
+    now = latest.agg(F.max("ms")).scalar() if now_ms is None else F.lit(now_ms)
     return (
         rule.with_threshold(latest)
         .withColumn("silent_ms", now - F.col("ms"))
@@ -126,17 +125,13 @@ def missing_heartbeats(records: DataFrame, rule: SilenceRule) -> DataFrame:
 
     ``other_records`` counts those that arrived between the last heartbeat and the alert.
     """
-    moments = checkpointed(
-        spread(records)
-        .select(rule.key_column(), arrival_ms().alias("ms"), has_type(HEARTBEAT).alias("beat"))
-        .groupBy("key", "ms", "beat")
-        .agg(F.count("*").alias("records"))
+    signs = spread(records).select(rule.key_column(), arrival_ms().alias("ms"), has_type(HEARTBEAT).alias("beat"))
+    # One pass finds the runs of heartbeats and, allowing no gap, counts the other records by millisecond.
+    limited = rule.with_threshold(signs).withColumn("gap_ms", F.expr("IF(beat, threshold_ms, 0)"))
+    runs = find_runs(limited, ["key", "beat"], "gap_ms", records=total(F.lit(1)))
+    timeline = checkpointed(
+        runs.selectExpr("key", "last_ms AS ms", "beat", "records", "IF(beat, last_ms + gap_ms, NULL) AS deadline_ms")
     )
-    beats = rule.with_threshold(moments.where("beat"))
-    run_ends = find_runs(beats, ["key"], "threshold_ms", records=total("records")).selectExpr(
-        "key", "last_ms AS ms", "TRUE AS beat", "records", "last_ms + threshold_ms AS deadline_ms"
-    )
-    timeline = run_ends.unionByName(moments.where("NOT beat"), allowMissingColumns=True)
     attributed = preceding(
         in_fixed_slices(timeline), ["key"], ["ms", "beat"], inclusive=True, timestamp=highest("deadline_ms")
     )

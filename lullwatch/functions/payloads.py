@@ -7,7 +7,7 @@ Only top-level fields are read, and their names are case-sensitive.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import EARLIEST_MS, LATEST_MS, as_column, is_plausible
+from lullwatch.functions.clock import as_column
 
 HEARTBEAT = "heartbeat"
 ERROR = "error"
@@ -58,7 +58,7 @@ def text_field(document: Column | str, name: str) -> Column:
 
 def string_field(document: Column | str, name: str) -> Column:
     """A field's value if it is a JSON string, else null."""
-    return F.when(_holds_string(document, name), text_field(document, name))
+    return F.when(F.schema_of_variant(value_of(document, name)) == "STRING", text_field(document, name))
 
 
 def integer_field(document: Column | str, name: str) -> Column:
@@ -67,20 +67,14 @@ def integer_field(document: Column | str, name: str) -> Column:
     return F.when(~is_boolean, F.try_variant_get(document, f"$.{name}", "long"))
 
 
-def send_ms(document: Column | str) -> Column:
-    """The time on the sender's clock: a plausible ``timestamp``, as a number or a string of digits."""
-    ms = integer_field(document, "timestamp")
-    well_formed = text_field(document, "timestamp").rlike(r"\A[0-9]+\z") | ~_holds_string(document, "timestamp")
-    return F.when(is_plausible(ms) & well_formed, ms)
+def value_of(document: Column | str, name: str) -> Column:
+    """A field as a variant of its own, or null if it is missing."""
+    return F.try_variant_get(document, f"$.{name}", "variant")
 
 
-def declared_ms(payload: Column | str = "payload", field: str = "ts") -> Column:
-    """The event time that a payload declares in ``field``, or null if it declares none.
-
-    This is the lenient reading: booleans count as 1 and 0, and any time from the year 1 to 9999 will do.
-    """
-    ms = F.when(_may_hold(payload, field), F.try_variant_get(document_of(payload), f"$.{field}", "long"))
-    return F.when(ms.between(EARLIEST_MS, LATEST_MS), ms)
+def lenient_integer(field: str, payload: Column | str = "payload") -> Column:
+    """Like :func:`integer_field`, straight from a payload and with booleans counting as 1 and 0."""
+    return F.when(_may_hold(payload, field), F.try_variant_get(document_of(payload), f"$.{field}", "long"))
 
 
 def has_type(event_type: str, payload: Column | str = "payload") -> Column:
@@ -88,10 +82,6 @@ def has_type(event_type: str, payload: Column | str = "payload") -> Column:
     return _may_hold(payload, event_type) & text_field(document_of(payload), "type").eqNullSafe(event_type)
 
 
-def _holds_string(document: Column | str, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant")) == "STRING"
-
-
 def _may_hold(payload: Column | str, word: str) -> Column:
     """A substring test that spares most payloads the parser: a JSON string is spelled out or escaped."""
     raw = F.coalesce(as_column(payload).cast("string"), F.lit(""))

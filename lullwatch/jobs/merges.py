@@ -1,4 +1,4 @@
-"""Replaying a topic into a table that may already hold part of it. Both jobs can safely be run again."""
+"""Replaying a topic into a table that may already hold part of it. A replay can safely be run again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +61,14 @@ def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _upsert(incoming: DataFrame, alerts: Table) -> None:
-    versions = alerts.read(alerts.partitions_of(incoming)).unionByName(incoming, allowMissingColumns=True)
-    winner = F.max(F.struct("arrived_at", "record_id", "alert")).alias("winner")
-    # A loader may have stored alerts without a key or time; nothing identifies those, so each one stays.
-    unidentified = F.when(F.expr(_IDENTITY_DEFECT).isNotNull(), F.col("record_id"))
-    merged = versions.groupBy(*_ALERT_IDENTITY, unidentified).agg(winner).select(*_ALERT_IDENTITY, "winner.*")
-    alerts.overwrite(merged.withColumn("event_count", stated_count()))
+    stored = alerts.read(alerts.partitions_of(incoming))
+    winners = (
+        stored.dropna(subset=_ALERT_IDENTITY)
+        .unionByName(incoming, allowMissingColumns=True)
+        .groupBy(*_ALERT_IDENTITY)
+        .agg(F.max(F.struct("arrived_at", "record_id", "alert")).alias("winner"))
+        .select(*_ALERT_IDENTITY, "winner.*", stated_count("winner.alert").alias("event_count"))
+    )
+    # A loader may have stored alerts without a key or time. Nothing can replace those, so they stay.
+    unidentified = stored.where(f"{_IDENTITY_DEFECT} IS NOT NULL")
+    alerts.overwrite(winners.unionByName(unidentified, allowMissingColumns=True))

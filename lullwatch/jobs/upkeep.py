@@ -1,11 +1,12 @@
 """Keeping the events and alerts tables small and quick to read."""
 
 import math
+import time
 from collections.abc import Collection
 
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import DAY_MS, LATEST_MS, UNKNOWN_DAY, day_of
+from lullwatch.functions.clock import DAY_MS, HOUR_MS, LATEST_MS, UNKNOWN_DAY, day_of
 from lullwatch.sources.tables import Table
 
 EVENT_RETENTION_DAYS = 7
@@ -40,3 +41,22 @@ def compact(table: Table, days: Collection[str] | None = None, target_bytes: int
         position = F.hash("_metadata.file_name", "_metadata.row_index")
         shard = F.pmod(position, table.per_partition(files))
         table.overwrite(table.read(files).repartition(sum(files.values()), table.partition_name, shard))
+
+
+class Upkeep:
+    """Expires a table and compacts its past days when called, but no more often than ``every_ms``.
+
+    A loader calls it between batches, so that its table keeps a single writer.
+    """
+
+    def __init__(self, retention_days: int, every_ms: int = HOUR_MS):
+        self._retention_days = retention_days
+        self._every_ms = every_ms
+        self._due_ms = 0
+
+    def __call__(self, table: Table) -> None:
+        now_ms = time.time_ns() // 1_000_000
+        if now_ms >= self._due_ms:
+            expire(table, self._retention_days, now_ms)
+            compact(table, set(table.partitions()) - {day_of(now_ms).isoformat()})
+            self._due_ms = now_ms + self._every_ms

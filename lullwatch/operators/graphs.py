@@ -1,7 +1,6 @@
 """Connected components and PageRank on a DataFrame of edges ``(source, target)`` between named nodes."""
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -93,11 +92,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 500
     sizes = flows.groupBy("component").agg((F.count("*") > max_task_edges).alias("large"))
     flows = checkpointed(lookup(flows, sizes, ["component"], salt_by="target"))
 
-    masses = (
-        flows.where("NOT large")
-        .groupBy("component")
-        .applyInPandas(partial(_masses_in_task, damping=damping), "node string, mass double")
-    )
+    masses = flows.where("NOT large").groupBy("component").applyInPandas(_masses_in_task, "node string, mass double")
     large = flows.where("large")
     if not large.isEmpty():
         masses = masses.unionByName(_masses_by_joins(large))
@@ -105,12 +100,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 500
     return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
 
 
-def _masses_in_task(flows: pd.DataFrame, *, damping: float) -> pd.DataFrame:
+def _masses_in_task(flows: pd.DataFrame) -> pd.DataFrame:
     nodes, sources, targets = _numbered(flows)
     shares = flows["share"].to_numpy()
-    mass = np.ones(len(nodes))
-    for _ in range(int(np.log(_TOLERANCE) / np.log(damping)) + 1):
-        mass = 1 + np.bincount(targets, weights=mass[sources] * shares, minlength=len(nodes))
+    mass, moving = np.ones(len(nodes)), np.ones(len(nodes))
+    while moving.mean() > _TOLERANCE:
+        moving = np.bincount(targets, weights=moving[sources] * shares, minlength=len(nodes))
+        mass += moving
     return pd.DataFrame({"node": nodes, "mass": mass})
 
 

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.alerts import stated_count
-from lullwatch.functions.clock import arrival_ms
+from lullwatch.functions.clock import EARLIEST_MS, LATEST_MS, arrival_ms, is_plausible
 from lullwatch.functions.delivery import incident_fields, summary_of
 from lullwatch.functions.payloads import (
-    declared_ms,
     document_of,
     integer_field,
     is_object,
     json_payload,
-    send_ms,
+    kind_of,
+    lenient_integer,
     text_field,
+    value_of,
 )
 from lullwatch.operators.sizing import spread
 
@@ -23,11 +24,13 @@ MISSING_TIME = -1
 
 
 def with_document(records: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed payload.
+    """Add ``document``, the parsed payload."""
+    return spread(records).withColumn("document", _evaluated_once(document_of()))
 
-    Exploding a one-element array keeps later filters from being pushed down with a parse of their own.
-    """
-    return spread(records).withColumn("document", F.explode(F.array(document_of())))
+
+def _evaluated_once(costly: Column) -> Column:
+    """Exploding a one-element array keeps later filters from being pushed down with a copy of the expression."""
+    return F.explode(F.array(costly))
 
 
 def with_defect(records: DataFrame) -> DataFrame:
@@ -45,19 +48,35 @@ def with_defect(records: DataFrame) -> DataFrame:
 
 
 def with_send_time(records: DataFrame) -> DataFrame:
-    """Add ``send_ms``, the time on the sender's clock, which is null if the payload gives none."""
+    """Add ``send_ms``, the time on the sender's clock, unless the records have it already.
+
+    It is the payload's ``timestamp`` if that is a plausible number, truncated, or a string of digits; else null.
+    """
     if "send_ms" in records.columns:
         return records
-    return with_document(records).withColumn("send_ms", F.explode(F.array(send_ms("document")))).drop("document")
+    stamp, ms, text = F.col("_stamp"), F.col("_ms"), F.col("_text")
+    # The first test settles nearly all stamps and is much cheaper than the other two.
+    well_formed = (text == ms.cast("string")) | text.rlike(r"\A[0-9]+\z") | (kind_of(stamp) == "number")
+    return (
+        spread(records)
+        .withColumn("_stamp", value_of(document_of(), "timestamp"))
+        .withColumns({"_ms": stamp.try_cast("long"), "_text": stamp.try_cast("string")})
+        .withColumn("send_ms", _evaluated_once(F.when(is_plausible(ms) & well_formed, ms)))
+        .drop("_stamp", "_ms", "_text")
+    )
 
 
 def with_event_time(records: DataFrame, field: str = "ts") -> DataFrame:
-    """Add ``event_ms``, the time declared in ``field`` or else the arrival, and ``used_fallback``."""
-    declared = F.col("declared_ms")
+    """Add ``event_ms``: the time in ``field`` if it is within the years 1 to 9999, else the arrival.
+
+    ``used_fallback`` tells which. No record is dropped.
+    """
+    declared = F.col("_declared")
+    usable = F.coalesce(declared.between(EARLIEST_MS, LATEST_MS), F.lit(False))
     return (
-        records.withColumn("declared_ms", declared_ms(field=field))
-        .withColumns({"event_ms": F.coalesce(declared, arrival_ms()), "used_fallback": declared.isNull()})
-        .drop("declared_ms")
+        records.withColumn("_declared", _evaluated_once(lenient_integer(field)))
+        .withColumns({"event_ms": F.when(usable, declared).otherwise(arrival_ms()), "used_fallback": ~usable})
+        .drop("_declared")
     )
 
 

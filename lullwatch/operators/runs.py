@@ -45,6 +45,7 @@ def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **mea
 def _merge_touching(
     spans: DataFrame, group: Sequence[str], reach_ms: Column, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    session = F.session_window(F.timestamp_millis("first_ms"), session_length(reach_ms))
+    # Half a millisecond more reaches no further row, and keeps a session of no length from being discarded.
+    session = F.session_window(F.timestamp_millis("first_ms"), session_length(reach_ms + 0.5))
     merged = spans.groupBy(*group, _HOUR, session).agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
     return merged.drop("session_window")

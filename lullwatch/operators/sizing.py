@@ -17,15 +17,21 @@ def estimated_bytes(rows: DataFrame) -> int:
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
     """Join skewed ``facts``, a table or a stream, to a dimension with few rows per key.
 
-    The dimension is broadcast if it is within the session's broadcast threshold. Beyond that, each key's
-    facts are spread by a hash of the column ``salt_by``, and the dimension is repeated for every salt.
+    The dimension is broadcast if its estimated or, failing that, its measured size is within the session's
+    broadcast threshold. Beyond that, each key's facts are spread by a hash of the column ``salt_by``, and the
+    dimension is repeated for every salt.
     """
     limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(dimension) <= limit:
+    if limit >= 0 and (estimated_bytes(dimension) <= limit or _measured_bytes(dimension) <= limit):
         return facts.join(F.broadcast(dimension), [*on], how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    # The optimizer's estimate misses the repetition, so it must not be left to choose a broadcast.
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def spread(records: DataFrame) -> DataFrame:

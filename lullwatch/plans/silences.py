@@ -37,7 +37,7 @@ WHERE deadline <= {AS_OF_MS}"""
 def user_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each user of an ordinary activity table went quiet for 24 hours, and after how many events."""
     rule = SilenceRule(key="user_id", threshold_ms=DAY_MS)
-    return silences.missing_events(load(spark, data_dir, "events"), rule, clock_ms=F.unix_millis("ts"))
+    return silences.missing_events(load(spark, data_dir, "events"), rule, clock="ts")
 
 
 USER_INACTIVITY_ALERTS_SQL = f"""

@@ -8,7 +8,7 @@ from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.inputs import STORE_AS_OF_MS, Workspace, stored_alerts, stored_events
 from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.tables import Table, Warehouse
-from lullwatch.streaming.loaders import EVENT_ROWS_PER_FILE, start_alert_loader, start_event_loader
+from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, start_loader
 
 
 def events_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def events_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "load-events")
     tables = Warehouse(spark, workspace.root)
     stream = load_stream(spark, data_dir, "event_topic")
-    start_event_loader(stream, tables.events, tables.rejected_events, workspace.once).awaitTermination()
+    start_loader(stream, EVENT_FEED, tables.events, tables.rejected_events, workspace.once).awaitTermination()
     return tables.events.read().select("record_id", "sender", "type", "message", "timestamp")
 
 
@@ -28,7 +28,7 @@ def alerts_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "load-alerts")
     tables = Warehouse(spark, workspace.root)
     stream = load_stream(spark, data_dir, "alert_topic")
-    start_alert_loader(stream, tables.alerts, tables.rejected_alerts, workspace.once).awaitTermination()
+    start_loader(stream, ALERT_FEED, tables.alerts, tables.rejected_alerts, workspace.once).awaitTermination()
     return tables.alerts.read().select("record_id", "key", "alert", "timestamp", "event_count")
 
 
@@ -91,7 +91,7 @@ def compact_events_table(spark: SparkSession, data_dir: str, appends: int = 3) -
     table = Warehouse(spark, Workspace(spark, "compact").root).events
     events = stored_events(spark, data_dir)
     for number in range(appends):
-        table.append(events.where(F.pmod(F.hash("timestamp"), F.lit(appends)) == number), EVENT_ROWS_PER_FILE)
+        table.append(events.where(F.pmod(F.hash("timestamp"), F.lit(appends)) == number), EVENT_FEED.rows_per_file)
     files_before = _file_counts(table)
     upkeep.compact(table)
     days = table.read().groupBy("day").agg(

@@ -38,12 +38,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The relative names that match a pattern."""
-        return [status.getPath().toString()[len(self.path) + 1 :] for status in self._statuses(pattern)]
+        matches = self._fs.globStatus(self._at(pattern)) or []
+        return [match.getPath().toString()[len(self.path) + 1 :] for match in matches]
 
     def usage(self, name: str) -> Usage:
-        """Count and measure the Parquet files directly in a folder."""
-        sizes = [status.getLen() for status in self._statuses(f"{name}/*.parquet")]
-        return Usage(len(sizes), sum(sizes))
+        """Count and measure the files in a folder."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a folder a name that is still free."""
@@ -61,9 +62,6 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
-    def _statuses(self, pattern: str):
-        return self._fs.globStatus(self._at(pattern)) or []
-
 
 class RollingFolder(Folder):
     """A folder of successive snapshots. It removes none but those that this very object made."""

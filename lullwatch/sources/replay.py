@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.clock import arrival_ms
-from lullwatch.operators.sizing import estimated_bytes
+from lullwatch.operators.sizing import estimated_bytes, spread
 from lullwatch.session import scratch_folder
 from lullwatch.sources.datasets import MAX_BATCH_BYTES
 from lullwatch.sources.topics import FolderTopic, closing_tick
@@ -45,7 +45,7 @@ class Replay:
         self._released = 0
 
         passed_cuts = F.filter(F.lit(self.cuts).cast("array<long>"), lambda cut: cut <= order_ms)
-        staged = rows.withColumn("instalment", F.size(passed_cuts))
+        staged = spread(rows).withColumn("instalment", F.size(passed_cuts))
         if close:
             tick = closing_tick(spark, time_column).withColumn("instalment", F.lit(len(self.cuts)))
             staged = staged.unionByName(tick, allowMissingColumns=True)

@@ -51,14 +51,10 @@ def closing_tick(spark: SparkSession, time_column: str = "arrived_at") -> DataFr
     )
 
 
-def with_wall_clock(stream: DataFrame) -> DataFrame:
-    """Add a tick at the current time to every batch, so that batches run and time passes without input.
-
-    For jobs that go by arrival or send time, the source must not be rate-limited: the ticks would overtake
-    its backlog.
-    """
+def with_wall_clock(stream: DataFrame, time_column: str = "arrived_at") -> DataFrame:
+    """Add a tick at the current time to every batch, so that batches run and time passes without input."""
     ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return stream.unionByName(ticks.select(F.current_timestamp().alias("arrived_at")), allowMissingColumns=True)
+    return stream.unionByName(ticks.select(F.current_timestamp().alias(time_column)), allowMissingColumns=True)
 
 
 def header(name: str) -> Column:

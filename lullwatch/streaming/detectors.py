@@ -4,7 +4,7 @@
 * By *send time*: follows the senders' own clocks, so delays within the watermark raise no alert.
 * By the *wall clock*: needs no time in the records and alerts when input stops altogether.
 
-The first two learn the time from their input; give them a stream ``with_wall_clock`` to alert without any.
+The first two learn the time from their input; run them ``live`` to alert without any.
 Each publishes ``{key, alert, timestamp}`` as JSON, with the run's ``first_ms`` and ``last_ms`` as headers.
 """
 
@@ -50,7 +50,7 @@ def start_send_time_detector(
     A record whose own alert would already be behind the watermark is dropped. To see and count late records,
     put :func:`lullwatch.streaming.filters.start_lateness_gate` in front.
     """
-    runs = _closed_runs(with_send_time(records), rule, sender_clock_ms(), options.disorder_ms)
+    runs = _closed_runs(options.clocked(with_send_time(records)), rule, sender_clock_ms(), options.disorder_ms)
     return start_publishing(_alert_records(runs), target, options)
 
 

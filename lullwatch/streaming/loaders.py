@@ -1,47 +1,48 @@
 """Loading the topics into their tables. Each record ends up exactly once, in the table or in quarantine."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.analysis.topics import ALERTS, EVENTS
+from lullwatch.jobs.upkeep import ALERT_RETENTION_DAYS, EVENT_RETENTION_DAYS, Upkeep
 from lullwatch.operators.records import parse_alerts, parse_events, rejects
 from lullwatch.session import cached
 from lullwatch.sources.tables import Table, not_yet_in
 from lullwatch.sources.topics import is_tick
 from lullwatch.streaming.runtime import Batch, RunOptions, start
 
-EVENT_ROWS_PER_FILE = 5_000
-ALERT_ROWS_PER_FILE = 10_000
 
+@dataclass(frozen=True)
+class Feed:
+    """How a topic is parsed, how large its table's files may get, and how long its rows are kept."""
 
-def start_event_loader(
-    records: DataFrame, events: Table, quarantine: Table, options: RunOptions, rows_per_file: int = EVENT_ROWS_PER_FILE
-) -> StreamingQuery:
-    """Append every JSON object of a stream to the events table, and quarantine the other payloads."""
-    return _start_loader(records, EVENTS, parse_events, events, quarantine, options, rows_per_file)
+    topic: str
+    parse: Callable[[DataFrame], DataFrame]
+    rows_per_file: int
+    retention_days: int
 
 
-def start_alert_loader(
-    records: DataFrame, alerts: Table, quarantine: Table, options: RunOptions, rows_per_file: int = ALERT_ROWS_PER_FILE
-) -> StreamingQuery:
-    """Append every JSON object of a stream to the alerts table, and quarantine the other payloads."""
-    return _start_loader(records, ALERTS, parse_alerts, alerts, quarantine, options, rows_per_file)
-
-
-def _start_loader(
-    records: DataFrame,
-    topic: str,
-    parse: Callable[[DataFrame], DataFrame],
-    table: Table,
-    quarantine: Table,
-    options: RunOptions,
-    rows_per_file: int,
+EVENT_FEED = Feed(EVENTS, parse_events, rows_per_file=5_000, retention_days=EVENT_RETENTION_DAYS)
+ALERT_FEED = Feed(ALERTS, parse_alerts, rows_per_file=10_000, retention_days=ALERT_RETENTION_DAYS)
+
+
+def start_loader(
+    records: DataFrame, feed: Feed, table: Table, quarantine: Table, options: RunOptions, upkeep: bool = False
 ) -> StreamingQuery:
+    """Append every JSON object of a stream to ``table``, and the other payloads to ``quarantine``.
+
+    With ``upkeep``, the loader also expires and compacts the table once an hour, by the wall clock.
+    """
+    keep_up = Upkeep(feed.retention_days)
+
     def load(batch: Batch) -> None:
-        with cached(parse(batch.rows)) as parsed:
-            for target, rows in ((table, parsed.where("defect IS NULL")), (quarantine, rejects(parsed, topic))):
-                target.append(not_yet_in(target, rows) if batch.may_repeat else rows, rows_per_file)
+        with cached(feed.parse(batch.rows)) as parsed:
+            for target, rows in ((table, parsed.where("defect IS NULL")), (quarantine, rejects(parsed, feed.topic))):
+                target.append(not_yet_in(target, rows) if batch.may_repeat else rows, feed.rows_per_file)
+        if upkeep:
+            keep_up(table)
 
     return start(records.where(~is_tick()).drop("headers"), load, options)

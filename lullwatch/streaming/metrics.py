@@ -29,7 +29,7 @@ def start_error_rates(
     slide: str = "1 minute",
 ) -> StreamingQuery:
     """Publish each service's share of errors for every sliding window that has one, when the window closes."""
-    served = with_service(records, senders, salt_by="record_id")
+    served = with_service(options.clocked(records), senders, salt_by="record_id")
     windows = (
         with_watermark(served, arrival_ms(), options.disorder_ms)
         .select("service", "at", "record_id", has_type(ERROR).alias("error"))
@@ -46,7 +46,7 @@ def start_delay_quantiles(records: DataFrame, target: Topic, options: RunOptions
     """Publish estimated percentiles of arrival minus send time for each hour, from a sketch of bounded size."""
     delay = F.col("ms") - F.col("send_ms")
     hours = (
-        with_watermark(with_send_time(records), arrival_ms(), options.disorder_ms)
+        with_watermark(options.clocked(with_send_time(records)), arrival_ms(), options.disorder_ms)
         .groupBy(F.window("at", "1 hour"))
         .agg(
             F.count(delay).alias("records"),

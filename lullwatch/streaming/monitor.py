@@ -11,7 +11,7 @@ from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import Topic
 from lullwatch.sources.webhook import Webhook
 from lullwatch.streaming.detectors import start_arrival_detector
-from lullwatch.streaming.loaders import start_alert_loader, start_event_loader
+from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, start_loader
 from lullwatch.streaming.relays import start_forwarder
 from lullwatch.streaming.runtime import RunOptions
 
@@ -30,6 +30,7 @@ class Monitor:
         rule: SilenceRule,
         options: RunOptions,
         detector: Detector = start_arrival_detector,
+        upkeep: bool = False,
     ):
         self.jobs: dict[str, StreamingQuery] = {}
         self._options = options
@@ -37,11 +38,11 @@ class Monitor:
         # Upstream jobs come first, so that waiting for each in turn drains the whole monitor.
         self._starters: dict[str, Callable[[RunOptions], StreamingQuery]] = {
             "detector": lambda own: detector(events.stream(), alerts, rule, own),
-            "event_loader": lambda own: start_event_loader(
-                events.stream(), warehouse.events, warehouse.rejected_events, own
+            "event_loader": lambda own: start_loader(
+                events.stream(), EVENT_FEED, warehouse.events, warehouse.rejected_events, own, upkeep
             ),
-            "alert_loader": lambda own: start_alert_loader(
-                alerts.stream(), warehouse.alerts, warehouse.rejected_alerts, own
+            "alert_loader": lambda own: start_loader(
+                alerts.stream(), ALERT_FEED, warehouse.alerts, warehouse.rejected_alerts, own, upkeep
             ),
             "forwarder": lambda own: start_forwarder(alerts.stream(), webhook, warehouse.outcomes, own),
         }

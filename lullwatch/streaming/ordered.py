@@ -49,7 +49,8 @@ def start_in_order(
     Records that fail ``keep`` only move the clock, as ticks do.
     """
     wanted = ~is_tick() if keep is None else ~is_tick() & keep
-    timed = stream.withColumn("ms", arrival_ms()).select("ms", F.when(wanted, F.struct("ms", *columns)).alias("record"))
+    record = F.when(wanted, F.struct("ms", *columns)).alias("record")
+    timed = options.clocked(stream).withColumn("ms", arrival_ms()).select("ms", record)
     saved_schema = f"{timed.select('record').schema.toNullable().toDDL()}, state struct<{state_schema}>"
     snapshots = RollingFolder(stream.sparkSession, f"{options.checkpoint}/carried")
 

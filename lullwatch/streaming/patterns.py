@@ -92,6 +92,7 @@ def start_undelivered_watch(
     def lasting(ms: float) -> Column:
         return F.when(is_tick(), 0).otherwise(ms).alias("length_ms")
 
+    alerts, calls = options.clocked(alerts), options.clocked(calls, "called_at")
     raised = with_watermark(alerts, arrival_ms(), options.disorder_ms).select(
         "record_id", "at", lasting(patience_ms), (F.col("ms") + patience_ms).alias("deadline_ms")
     )

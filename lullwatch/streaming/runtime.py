@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS
 from lullwatch.session import cached, overridden
-from lullwatch.sources.topics import Topic
+from lullwatch.sources.topics import Topic, with_wall_clock
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -20,13 +20,20 @@ class RunOptions:
     """Where a job keeps its progress, when it runs, and how much disorder its input may have.
 
     A job starts a batch every ``interval_ms``, or as soon as it can. With ``once``, it handles what is there
-    and stops.
+    and stops. A job normally learns the time from its records, so time stands still when they stop; if it is
+    ``live``, the wall clock moves time on as well. That suits input that is read as it arrives, without a rate
+    limit, because the clock would overtake a backlog.
     """
 
     checkpoint: str
     interval_ms: int = 0
     once: bool = False
     disorder_ms: int = ALLOWED_DISORDER_MS
+    live: bool = False
+
+    def clocked(self, stream: DataFrame, time_column: str = "arrived_at") -> DataFrame:
+        """The stream, with the wall clock's ticks if the job is live."""
+        return with_wall_clock(stream, time_column) if self.live else stream
 
     def nested(self, name: str) -> "RunOptions":
         """The same options for one of several jobs that share a checkpoint folder."""
