@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from lullwatch.plans.inputs import Workspace
 from lullwatch.session import build_session
+from lullwatch.sources.topics import FolderTopic
+from lullwatch.streaming.runtime import RunOptions
 from tests import builders
 
 
@@ -45,5 +46,16 @@ def data_dir(request, datasets) -> str:
 
 
 @pytest.fixture
-def workspace(spark) -> Workspace:
-    return Workspace(spark, "test")
+def source(spark, tmp_path) -> FolderTopic:
+    return FolderTopic(spark, tmp_path / "source")
+
+
+@pytest.fixture
+def target(spark, tmp_path) -> FolderTopic:
+    return FolderTopic(spark, tmp_path / "target")
+
+
+@pytest.fixture
+def once(tmp_path) -> RunOptions:
+    """Options under which a job handles what is there and stops."""
+    return RunOptions(str(tmp_path / "checkpoint"), once=True)
