@@ -9,6 +9,7 @@ from lullwatch.functions.clock import SECOND_MS, is_plausible
 from lullwatch.operators.coincidences import repeated_coincidences
 from lullwatch.operators.graphs import connected_components, page_rank
 from lullwatch.operators.runs import find_runs
+from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
 
@@ -25,7 +26,8 @@ def coalert_groups(alerts: DataFrame, within_ms: int = SECOND_MS, min_count: int
     degrees = links.groupBy(F.col("source").alias("key")).agg(F.count("*").alias("links"))
     members = connected_components(links.where("source < target")).withColumnRenamed("node", "key")
     groups = members.groupBy("component").agg(F.min("key").alias("group_key"), F.count("*").alias("group_size"))
-    return members.join(degrees, "key").join(groups, "component").select("key", "group_key", "group_size", "links")
+    grouped = lookup(members.join(degrees, "key"), groups, ["component"], salt_by="key")
+    return grouped.select("key", "group_key", "group_size", "links")
 
 
 def root_cause_rank(alerts: DataFrame, within_ms: int = SECOND_MS, min_count: int = 3) -> DataFrame:

@@ -52,7 +52,7 @@ def daily_availability(records: DataFrame, senders: DataFrame) -> DataFrame:
 
 def service_recovery_stats(records: DataFrame, senders: DataFrame) -> DataFrame:
     """Compare services by their ended outages: how many, how long, and after how much uptime."""
-    runs = in_fixed_slices(sender_runs(records, senders).where("service IS NOT NULL"), "first_ms")
+    runs = in_fixed_slices(sender_runs(records, senders, "service").where("service IS NOT NULL"), "first_ms")
     outages = checkpointed(
         following(runs, ["sender"], ["first_ms"], up_ms=lowest("first_ms"))
         .where("up_ms IS NOT NULL")
@@ -84,7 +84,7 @@ def service_blackouts(records: DataFrame, senders: DataFrame) -> DataFrame:
     the next such start are the span of uptime before that blackout.
     """
     runs = checkpointed(
-        sender_runs(records, senders)
+        sender_runs(records, senders, "service")
         .where("service IS NOT NULL")
         .selectExpr("service", "sender", "first_ms AS ms", "deadline_ms")
     )

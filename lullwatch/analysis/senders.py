@@ -39,12 +39,12 @@ def with_service(rows: DataFrame, senders: DataFrame, salt_by: str) -> DataFrame
     return joined.withColumn("service", F.coalesce("service", F.lit(UNKNOWN_SERVICE)))
 
 
-def sender_runs(records: DataFrame, senders: DataFrame) -> DataFrame:
-    """Each named sender's runs: ``sender``, ``service``, ``first_ms``, ``last_ms`` and ``deadline_ms``.
+def sender_runs(records: DataFrame, senders: DataFrame, *settings: str) -> DataFrame:
+    """Each named sender's runs: ``sender``, the named ``settings``, ``first_ms``, ``last_ms`` and ``deadline_ms``.
 
     The sender counts as up from a run's first record until its deadline, when the alert is due.
     """
-    runs = find_runs(with_settings(arrivals(records), senders), ["sender", "service"], "threshold_ms")
+    runs = find_runs(with_settings(arrivals(records), senders), ["sender", *settings], "threshold_ms")
     return runs.withColumn("deadline_ms", F.col("last_ms") + F.col("threshold_ms")).drop("threshold_ms")
 
 

@@ -51,19 +51,22 @@ def kind_of(value: Column | str) -> Column:
     )
 
 
-def text_field(document: Column | str, name: str) -> Column:
+def text_field(document: Column | str, name: str, payload: Column | str = "payload") -> Column:
     """A field's string, the JSON text of any other value, or null if it is missing or null."""
-    return F.try_variant_get(document, f"$.{name}", "string")
+    text = _as_text(document, name)
+    # A variant sorts an object's fields and drops a number's ".0", so such rare values are read from the payload.
+    may_differ = F.lit("{[-0123456789").contains(F.left(text, F.lit(1)))
+    return F.when(may_differ, F.get_json_object(text_of(payload), f"$.{name}")).otherwise(text)
 
 
 def string_field(document: Column | str, name: str) -> Column:
     """A field's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value_of(document, name)) == "STRING", text_field(document, name))
+    return F.when(F.schema_of_variant(value_of(document, name)) == "STRING", _as_text(document, name))
 
 
 def integer_field(document: Column | str, name: str) -> Column:
     """A field's number truncated toward zero, or the integer in its string; null beyond 64 bits."""
-    is_boolean = text_field(document, name).isin("true", "false")
+    is_boolean = _as_text(document, name).isin("true", "false")
     return F.when(~is_boolean, F.try_variant_get(document, f"$.{name}", "long"))
 
 
@@ -79,7 +82,11 @@ def lenient_integer(field: str, payload: Column | str = "payload") -> Column:
 
 def has_type(event_type: str, payload: Column | str = "payload") -> Column:
     """Whether the payload is a JSON object whose ``type`` is exactly ``event_type``. Never null."""
-    return _may_hold(payload, event_type) & text_field(document_of(payload), "type").eqNullSafe(event_type)
+    return _may_hold(payload, event_type) & _as_text(document_of(payload), "type").eqNullSafe(event_type)
+
+
+def _as_text(document: Column | str, name: str) -> Column:
+    return F.try_variant_get(document, f"$.{name}", "string")
 
 
 def _may_hold(payload: Column | str, word: str) -> Column:

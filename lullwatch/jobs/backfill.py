@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.analysis.silences import RUN_SCHEMA, SilenceRule, alerts_of, detect_runs
-from lullwatch.functions.clock import arrival_ms, arrived_on, utc_date
+from lullwatch.functions.clock import arrival_ms, arrived_on, start_of, utc_date
 from lullwatch.sources.tables import Table
 
 
@@ -17,7 +17,10 @@ def silences_table(spark: SparkSession, path: str) -> Table:
 
 def detect_day(records: DataFrame, rule: SilenceRule, silences: Table, day: date) -> None:
     """Detect one UTC day from its own records and the runs left open the day before, replacing its output."""
-    open_runs = silences.read([str(day - timedelta(days=1))]).where(utc_date("deadline_ms") > F.col("processed"))
+    day_before = str(day - timedelta(days=1))
+    if max((done for done in silences.partitions() if done <= day_before), default=day_before) != day_before:
+        raise ValueError(f"detect {day_before} first, or the runs left open before it would be lost")
+    open_runs = silences.read([day_before]).where(f"deadline_ms >= {start_of(day)}")
     signs = records.where(arrived_on(day)).select(rule.key_column(), arrival_ms().alias("ms"))
     silences.overwrite(detect_runs(signs, rule, open_runs).withColumn("processed", F.lit(str(day))), [str(day)])
 

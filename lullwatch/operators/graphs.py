@@ -55,19 +55,20 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes, sources, targets = _numbered(batch)
         draws = np.empty(len(nodes), dtype=np.int64)
         draws[sources], draws[targets] = batch["source_draw"], batch["target_draw"]
-        parent = list(range(len(nodes)))
-        for source, target in zip(sources, targets):
-            winner, loser = sorted((_root(parent, source), _root(parent, target)), key=draws.__getitem__)
-            parent[loser] = winner
-        roots = [_root(parent, node) for node in range(len(nodes))]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[roots], "draw": draws[roots]})
-
-
-def _root(parent: list[int], node: int) -> int:
-    while parent[node] != node:
-        parent[node] = parent[parent[node]]
-        node = parent[node]
-    return node
+        by_draw = np.argsort(draws)
+        place = np.argsort(by_draw)
+        leaders = by_draw[_lowest_connected(len(nodes), place[sources], place[targets])[place]]
+        yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "draw": draws[leaders]})
+
+
+def _lowest_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Hook each tree to its lowest neighbouring tree and flatten the trees, until no edge joins two of them."""
+    root = np.arange(size)
+    while not np.array_equal(left := root[sources], right := root[targets]):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+    return root
 
 
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,10 +10,13 @@ from lullwatch.operators.measures import Measure, highest, lowest
 
 _HOUR = "_hour"
 
+# Longer than any history, yet short enough for a session's end to be a valid timestamp.
+_FOREVER_MS = 10**15
+
 
 def session_length(ms: Column) -> Column:
     """A number of milliseconds as the interval that ``session_window`` takes for a per-row gap."""
-    return F.make_interval(secs=F.lit(0.001)) * ms
+    return F.make_interval(secs=F.lit(0.001)) * F.least(ms, F.lit(_FOREVER_MS))
 
 
 def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **measures: Measure) -> DataFrame:

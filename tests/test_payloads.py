@@ -60,6 +60,8 @@ def test_events_get_defaults_for_what_is_missing(spark):
         encoded(type=None, extra=1): ("", "", -1),
         encoded(type=5, message=True, timestamp="17"): ("5", "true", 17),
         encoded(type=[1, "a"], message={"a": None}, timestamp=-12.9): ('[1,"a"]', '{"a":null}', -12),
+        encoded(type=1.0, message={"z": 1, "a": 2}): ("1.0", '{"z":1,"a":2}', -1),
+        encoded(type="", message='{ "z" ... é'): ("", '{ "z" ... é', -1),
         encoded(type="a", timestamp="x"): ("a", "", -1),
         encoded(timestamp=True): ("", "", -1),
         encoded(timestamp=2**63): ("", "", -1),

@@ -47,6 +47,10 @@ def test_only_positive_listed_thresholds_replace_the_default(spark):
     assert dict(result.collect()) == {"slow": 500, "zero": 30, "unset": 30, "SLOW": 30, "all": 30}
 
 
+def test_a_threshold_may_be_longer_than_any_timestamp(spark):
+    assert rows_of(missing_events(beats(spark, MIXED), SilenceRule(threshold_ms=2**62))) == alerts((1200 + 2**62, 6))
+
+
 def test_the_key_can_be_any_expression(spark):
     heard = records(spark, [(0, "api/0", None), (20, "api/1", None)])
     rule = SilenceRule(F.substring_index("sender", "/", 1))

@@ -121,6 +121,8 @@ def test_a_backfill_carries_runs_over_midnight_and_can_repeat_a_day(spark, tmp_p
     assert rows_of(backfill.daily_alerts(table)) == [second, first]
     backfill.detect_day(heard.where("record_id <> 2"), rule, table, date(2025, 3, 4))
     assert rows_of(backfill.daily_alerts(table)) == [first]
+    with pytest.raises(ValueError, match="2025-03-05"):
+        backfill.detect_day(heard, rule, table, date(2025, 3, 6))
 
 
 def test_rolling_up_a_day_again_replaces_only_that_day(spark, tmp_path):
