@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lullwatch.analysis.senders import ascii_lower
 from lullwatch.functions.alerts import key_of
 from lullwatch.functions.clock import HOUR_MS, MINUTE_MS, is_plausible
-from lullwatch.functions.payloads import ERROR, has_type, string_field
+from lullwatch.functions.payloads import ERROR, EVENT_TEXTS, has_type, string_field
 from lullwatch.operators.measures import lowest, total
 from lullwatch.operators.records import with_document
 from lullwatch.operators.runs import find_runs
@@ -88,8 +88,8 @@ def frequent_errors(records: DataFrame, min_share: float = 0.0075) -> DataFrame:
     A summary with a fixed number of counters names the candidates, and a second pass counts only those. So
     memory does not grow with the number of distinct messages, and each ``estimate`` is in fact exact.
     """
-    errors = with_document(records.where(has_type(ERROR)))
-    messages = checkpointed(errors.select(string_field("document", "message").alias("message")).dropna())
+    errors = with_document(records.where(has_type(ERROR)), EVENT_TEXTS)
+    messages = checkpointed(errors.select(string_field(F.col("document"), "message").alias("message")).dropna())
     candidates = messages.freqItems(["message"], min_share / 2).scalar()
     counts = (
         messages.select(F.when(F.array_contains(candidates, F.col("message")), F.col("message")).alias("message"))

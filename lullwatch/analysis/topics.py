@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import DAY_MS, arrival_ms
-from lullwatch.functions.payloads import fields_of, integer_field, kind_of
+from lullwatch.functions.payloads import field_kinds, timestamp_of
 from lullwatch.operators.measures import highest
-from lullwatch.operators.records import with_defect, with_document
+from lullwatch.operators.records import with_defect
 from lullwatch.operators.scans import in_fixed_slices, preceding
-from lullwatch.operators.sizing import lookup
+from lullwatch.operators.sizing import lookup, spread
 
 EVENTS = "events"
 ALERTS = "alerts"
@@ -49,18 +49,21 @@ def corrupt_records(records: DataFrame, max_clock_error_ms: int = 7 * DAY_MS) ->
         F.when(stated.isNull(), "no_timestamp"),
         F.when(~stated.between(arrival - max_clock_error_ms, arrival + max_clock_error_ms), "bad_clock"),
     )
-    checked = with_defect(records).withColumn("stated_ms", integer_field("document", "timestamp"))
+    checked = with_defect(records).withColumn("stated_ms", timestamp_of(F.col("document")))
     return checked.select(*records.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def field_drift(records: DataFrame) -> DataFrame:
     """List each topic's top-level JSON fields by kind of value: how often, since when, and if as declared."""
     declared = ", ".join(map(str, DECLARED_FIELDS))
+    # For a plain inline, Spark would add a filter on the array and so parse every payload twice.
     return (
-        with_document(records)
-        .select("topic", arrival_ms().alias("ms"), F.explode(fields_of("document")).alias("field", "value"))
-        .groupBy("topic", "field", kind_of("value").alias("kind"))
+        spread(records)
+        .withColumn("fields", field_kinds())
+        .select("topic", arrival_ms().alias("ms"), F.inline_outer("fields"))
+        .groupBy("topic", "field", "kind")
         .agg(F.count("*").alias("records"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+        .where("field IS NOT NULL")
         .withColumn("declared", F.expr(f"(topic, field, kind) IN ({declared})"))
     )
 

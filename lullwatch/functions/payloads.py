@@ -1,9 +1,14 @@
-"""Reading raw payloads. A payload may hold any bytes, and none makes these expressions fail.
+"""Reading the ``payload`` column of raw records. A payload may hold any bytes, and none makes these expressions fail.
 
-A *document* is a payload parsed as strict JSON into a variant; it is null if the payload is not JSON.
-Only top-level fields are read, and their names are case-sensitive.
+Payloads are read as strict JSON. Only top-level fields count, and their names are case-sensitive.
+
+Publishers write nearly every record in one *usual form*: two plain strings, then an integer ``timestamp``.
+Recognising that form and cutting it at its quotes takes a fraction of the parser's time, so only the other
+payloads reach the parser. Both ways give the same result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,84 +17,132 @@ from lullwatch.functions.clock import as_column
 HEARTBEAT = "heartbeat"
 ERROR = "error"
 
+# The text fields of an event and of an alert, in the order in which they are published.
+EVENT_TEXTS = ("type", "message")
+ALERT_TEXTS = ("key", "alert")
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+
 
 def text_of(payload: Column | str = "payload") -> Column:
     """The payload as UTF-8 text, with U+FFFD for each malformed sequence."""
     return F.make_valid_utf8(as_column(payload).cast("string"))
 
 
-def document_of(payload: Column | str = "payload") -> Column:
-    """The payload parsed as JSON, or null."""
-    return F.try_parse_json(text_of(payload))
-
-
 def json_payload(*fields: Column | str) -> Column:
     """A compact JSON object of ``fields``, in order and with nulls spelled out, as UTF-8 bytes."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def fields_of(document: Column | str) -> Column:
-    """An object's fields as a map from name to variant; null for anything but an object."""
-    return F.try_variant_get(document, "$", "map<string, variant>")
+def document_of(texts: Sequence[str] = ()) -> Column:
+    """A struct of the payload's ``timestamp`` and, if they are given, its ``EVENT_TEXTS`` or ``ALERT_TEXTS``.
+
+    Each holds the field's string, the JSON text of any other value, or null if it is missing or null. The fields
+    mean nothing unless the document :func:`is_object`.
+    """
+    cut_apart = F.struct(
+        *(_quoted(2 * number).alias(name) for number, name in enumerate(texts, 1)),
+        F.ltrim(F.substring_index(F.substring_index(_raw(), ":", -1), "}", 1)).alias("timestamp"),
+        F.lit(None).cast("string").alias("malformed"),
+    )
+    parsed = _parsed(", ".join(f"{name} string" for name in (*texts, "timestamp", "malformed")))
+    return F.when(_is_usual(texts), cut_apart).otherwise(parsed)
+
+
+def is_object(document: Column) -> Column:
+    """Whether the document came from a JSON object. Never null."""
+    return document.isNotNull() & document["malformed"].isNull()
+
+
+def string_field(document: Column, name: str) -> Column:
+    """One of a document's texts if the payload holds it as a JSON string, else null."""
+    text = document[name]
+    like_other_json = text.rlike(r'\A(?:[-0-9"{\[]|true\z|false\z)')
+    return F.when(is_object(document) & (~like_other_json | (F.schema_of_variant(_variant(name)) == "STRING")), text)
+
+
+def timestamp_of(document: Column, *, digits_only: bool = False) -> Column:
+    """The ``timestamp`` field's number truncated toward zero, or the integer in its string; null beyond 64 bits.
 
+    With ``digits_only``, an integer counts only if it has no sign and no white space around it.
+    """
+    text = document["timestamp"]
+    whole = F.when(text.rlike(r"\A[0-9]+\z"), text) if digits_only else text
+    # The text does not tell 12.9 from "12.9", so the few fractions are read again together with their kind.
+    fraction = F.when(text.rlike("[0-9][.eE]"), _variant("timestamp").try_cast("long"))
+    return F.when(is_object(document), F.coalesce(whole.try_cast("long"), fraction))
 
-def is_object(document: Column | str) -> Column:
-    """Whether the document is a JSON object. Never null."""
-    return fields_of(document).isNotNull()
 
+def lenient_integer(field: str) -> Column:
+    """A field's number truncated toward zero, the integer in its string, or 1 and 0 for true and false."""
+    return F.when(_may_hold(field), _variant(field).try_cast("long"))
 
-def kind_of(value: Column | str) -> Column:
-    """The JSON kind of a variant: string, boolean, null, array, object or number."""
+
+def has_type(event_type: str) -> Column:
+    """Whether the payload is a JSON object whose ``type`` is exactly ``event_type``. Never null."""
+    well_formed = F.struct(F.lit(event_type).alias("type"), F.lit(None).cast("string").alias("malformed"))
+    matches = F.when(_is_usual(EVENT_TEXTS), _quoted(2) == event_type).otherwise(
+        _parsed("type string, malformed string").eqNullSafe(well_formed)
+    )
+    return _may_hold(event_type) & matches
+
+
+def field_kinds() -> Column:
+    """An array with the ``field`` name and the JSON ``kind`` of each of an object's fields; else null."""
+    usual = F.array(
+        _field_kind(_quoted(1), F.lit("string")),
+        _field_kind(_quoted(3), F.lit("string")),
+        _field_kind(F.lit("timestamp"), F.lit("number")),
+    )
+    parsed = F.transform(F.map_entries(_variants()), lambda entry: _field_kind(entry["key"], _kind_of(entry["value"])))
+    return F.when(_is_usual(), usual).otherwise(parsed)
+
+
+def _field_kind(field: Column, kind: Column) -> Column:
+    return F.struct(field.alias("field"), kind.alias("kind"))
+
+
+def _kind_of(value: Column) -> Column:
     schema = F.schema_of_variant(value)
     return (
         F.when(schema == "STRING", "string")
+        .when(schema.rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)"), "number")
         .when(schema == "BOOLEAN", "boolean")
-        .when(schema == "VOID", "null")
         .when(schema.startswith("ARRAY"), "array")
         .when(schema.startswith("OBJECT"), "object")
-        .when(schema.isNotNull(), "number")
+        .otherwise("null")
     )
 
 
-def text_field(document: Column | str, name: str, payload: Column | str = "payload") -> Column:
-    """A field's string, the JSON text of any other value, or null if it is missing or null."""
-    text = _as_text(document, name)
-    # A variant sorts an object's fields and drops a number's ".0", so such rare values are read from the payload.
-    may_differ = F.lit("{[-0123456789").contains(F.left(text, F.lit(1)))
-    return F.when(may_differ, F.get_json_object(text_of(payload), f"$.{name}")).otherwise(text)
+def _raw() -> Column:
+    return F.col("payload").cast("string")
 
 
-def string_field(document: Column | str, name: str) -> Column:
-    """A field's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value_of(document, name)) == "STRING", _as_text(document, name))
+def _parsed(schema: str) -> Column:
+    return F.from_json(text_of(), schema, _STRICT)
 
 
-def integer_field(document: Column | str, name: str) -> Column:
-    """A field's number truncated toward zero, or the integer in its string; null beyond 64 bits."""
-    is_boolean = _as_text(document, name).isin("true", "false")
-    return F.when(~is_boolean, F.try_variant_get(document, f"$.{name}", "long"))
+def _variants() -> Column:
+    return F.try_variant_get(F.try_parse_json(text_of()), "$", "map<string, variant>")
 
 
-def value_of(document: Column | str, name: str) -> Column:
-    """A field as a variant of its own, or null if it is missing."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def _variant(field: str) -> Column:
+    return F.try_variant_get(F.try_parse_json(text_of()), f'$["{field}"]', "variant")
 
 
-def lenient_integer(field: str, payload: Column | str = "payload") -> Column:
-    """Like :func:`integer_field`, straight from a payload and with booleans counting as 1 and 0."""
-    return F.when(_may_hold(payload, field), F.try_variant_get(document_of(payload), f"$.{field}", "long"))
-
-
-def has_type(event_type: str, payload: Column | str = "payload") -> Column:
-    """Whether the payload is a JSON object whose ``type`` is exactly ``event_type``. Never null."""
-    return _may_hold(payload, event_type) & _as_text(document_of(payload), "type").eqNullSafe(event_type)
+def _is_usual(texts: Sequence[str] = ()) -> Column:
+    """Whether the payload has the usual form, with the given names or, without any, with any two."""
+    first, second = texts or ("[a-z]++", "[a-z]++")
+    plain = r'"[^"\\\x00-\x1f]*+"'
+    return _raw().rlike(rf'\A\{{"{first}": ?{plain}, ?"{second}": ?{plain}, ?"timestamp": ?[1-9][0-9]{{0,17}}\}}\z')
 
 
-def _as_text(document: Column | str, name: str) -> Column:
-    return F.try_variant_get(document, f"$.{name}", "string")
+def _quoted(number: int) -> Column:
+    """The text between the ``number``-th pair of quotes in a payload of the usual form."""
+    return text_of(F.substring_index(F.substring_index(_raw(), '"', 2 * number), '"', -1))
 
 
-def _may_hold(payload: Column | str, word: str) -> Column:
+def _may_hold(word: str) -> Column:
     """A substring test that spares most payloads the parser: a JSON string is spelled out or escaped."""
-    raw = F.coalesce(as_column(payload).cast("string"), F.lit(""))
-    return raw.contains(f'"{word}"') | raw.contains("\\")
+    raw = F.coalesce(_raw(), F.lit(""))
+    return raw.contains(f'"{word}"') | raw.contains("\\u" if word.isalnum() else "\\")

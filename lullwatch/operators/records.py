@@ -1,5 +1,7 @@
 """Between raw topic records and typed rows. Every function takes a table or a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,14 @@ from lullwatch.functions.alerts import stated_count
 from lullwatch.functions.clock import EARLIEST_MS, LATEST_MS, arrival_ms, is_plausible
 from lullwatch.functions.delivery import incident_fields, summary_of
 from lullwatch.functions.payloads import (
+    ALERT_TEXTS,
+    EVENT_TEXTS,
     document_of,
-    integer_field,
     is_object,
     json_payload,
-    kind_of,
     lenient_integer,
-    text_field,
-    value_of,
+    text_of,
+    timestamp_of,
 )
 from lullwatch.operators.sizing import spread
 
@@ -23,28 +25,31 @@ MISSING_TEXT = ""
 MISSING_TIME = -1
 
 
-def with_document(records: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed payload."""
-    return spread(records).withColumn("document", _evaluated_once(document_of()))
+def with_document(records: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
+    """Add ``document``, the payload's ``timestamp`` and the named text fields."""
+    return _with_costly(spread(records), "document", document_of(texts))
+
 
+def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
 
-def _evaluated_once(costly: Column) -> Column:
-    """Exploding a one-element array keeps later filters from being pushed down with a copy of the expression."""
-    return F.explode(F.array(costly))
+    Exploding a one-element array keeps later filters from being pushed down with a copy of the expression.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def with_defect(records: DataFrame) -> DataFrame:
+def with_defect(records: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
     """Add ``document`` and ``defect``: why the payload is not a JSON object, or null if it is one."""
-    payload, document = F.col("payload"), F.col("document")
+    payload = F.col("payload")
     defect = (
-        F.when(is_object(document), None)
+        F.when(is_object(F.col("document")), None)
         .when(payload.isNull(), "null_payload")
         .when(F.octet_length(payload) == 0, "empty")
         .when(~F.is_valid_utf8(payload.cast("string")), "bad_utf8")
-        .when(document.isNull(), "not_json")
+        .when(F.try_parse_json(text_of()).isNull(), "not_json")
         .otherwise("not_object")
     )
-    return with_document(records).withColumn("defect", defect)
+    return with_document(records, texts).withColumn("defect", defect)
 
 
 def with_send_time(records: DataFrame) -> DataFrame:
@@ -54,16 +59,8 @@ def with_send_time(records: DataFrame) -> DataFrame:
     """
     if "send_ms" in records.columns:
         return records
-    stamp, ms, text = F.col("_stamp"), F.col("_ms"), F.col("_text")
-    # The first test settles nearly all stamps and is much cheaper than the other two.
-    well_formed = (text == ms.cast("string")) | text.rlike(r"\A[0-9]+\z") | (kind_of(stamp) == "number")
-    return (
-        spread(records)
-        .withColumn("_stamp", value_of(document_of(), "timestamp"))
-        .withColumns({"_ms": stamp.try_cast("long"), "_text": stamp.try_cast("string")})
-        .withColumn("send_ms", _evaluated_once(F.when(is_plausible(ms) & well_formed, ms)))
-        .drop("_stamp", "_ms", "_text")
-    )
+    stated = _with_costly(with_document(records), "send_ms", timestamp_of(F.col("document"), digits_only=True))
+    return stated.withColumn("send_ms", F.when(is_plausible("send_ms"), F.col("send_ms"))).drop("document")
 
 
 def with_event_time(records: DataFrame, field: str = "ts") -> DataFrame:
@@ -74,7 +71,7 @@ def with_event_time(records: DataFrame, field: str = "ts") -> DataFrame:
     declared = F.col("_declared")
     usable = F.coalesce(declared.between(EARLIEST_MS, LATEST_MS), F.lit(False))
     return (
-        records.withColumn("_declared", _evaluated_once(lenient_integer(field)))
+        _with_costly(records, "_declared", lenient_integer(field))
         .withColumns({"event_ms": F.when(usable, declared).otherwise(arrival_ms()), "used_fallback": ~usable})
         .drop("_declared")
     )
@@ -82,22 +79,22 @@ def with_event_time(records: DataFrame, field: str = "ts") -> DataFrame:
 
 def parse_events(records: DataFrame) -> DataFrame:
     """Add an event's ``type``, ``message`` and ``timestamp``, with their defaults, and its ``defect``."""
-    fields = {
-        "type": F.coalesce(text_field("document", "type"), F.lit(MISSING_TEXT)),
-        "message": F.coalesce(text_field("document", "message"), F.lit(MISSING_TEXT)),
-        "timestamp": F.coalesce(integer_field("document", "timestamp"), F.lit(MISSING_TIME)),
-    }
-    return with_defect(records).withColumns(fields).drop("document")
+    document = F.col("document")
+    fields = {name: F.coalesce(document[name], F.lit(MISSING_TEXT)) for name in EVENT_TEXTS}
+    fields["timestamp"] = F.coalesce(timestamp_of(document), F.lit(MISSING_TIME))
+    return with_defect(records, EVENT_TEXTS).withColumns(fields).drop("document")
 
 
 def parse_alerts(records: DataFrame) -> DataFrame:
     """Add an alert's ``key``, ``alert``, ``timestamp`` and ``event_count``, null where missing, and its ``defect``."""
+    document = F.col("document")
     fields = {
-        "key": text_field("document", "key"),
-        "alert": text_field("document", "alert"),
-        "timestamp": integer_field("document", "timestamp"),
+        "key": document["key"],
+        "alert": document["alert"],
+        "timestamp": timestamp_of(document),
+        "event_count": stated_count(document["alert"]),
     }
-    return with_defect(records).withColumns(fields).withColumn("event_count", stated_count()).drop("document")
+    return with_defect(records, ALERT_TEXTS).withColumns(fields).drop("document")
 
 
 def encode_events(events: DataFrame) -> DataFrame:

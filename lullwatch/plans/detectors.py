@@ -12,7 +12,7 @@ from lullwatch.functions.clock import ALLOWED_DISORDER_MS, SECOND_MS, start_of
 from lullwatch.functions.delivery import SENT
 from lullwatch.operators.records import decode_rows, with_send_time
 from lullwatch.plans import sql_parts as sql
-from lullwatch.plans.inputs import DUMMY_ROUTING_KEY, Workspace, sender_rule
+from lullwatch.plans.inputs import DUMMY_ROUTING_KEY, Workspace, event_columns, sender_rule
 from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.replay import Replay, even_cuts
 from lullwatch.sources.tables import Warehouse
@@ -21,7 +21,7 @@ from lullwatch.sources.webhook import Request, Webhook, dry_run_endpoint
 from lullwatch.streaming import detectors
 from lullwatch.streaming.filters import start_lateness_gate
 from lullwatch.streaming.monitor import Monitor
-from lullwatch.streaming.runtime import RunOptions
+from lullwatch.streaming.runtime import RunOptions, stop_gently
 
 RESTART_AT_MS = start_of(date(2025, 3, 5))
 
@@ -29,8 +29,9 @@ RESTART_AT_MS = start_of(date(2025, 3, 5))
 def silence_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per silence of the whole events stream, and return the published alerts."""
     workspace = Workspace(spark, "detect")
-    replay, alerts = Replay(load(spark, data_dir, "event_topic")), workspace.topic("alerts")
-    replay.play(detectors.start_arrival_detector(replay.topic.stream(), alerts, SilenceRule(), workspace.options))
+    alerts = workspace.topic("alerts")
+    with Replay(event_columns(spark, data_dir)) as replay:
+        replay.play(detectors.start_arrival_detector(replay.topic.stream(), alerts, SilenceRule(), workspace.options))
     return decode_rows(alerts.read(), ALERT_SCHEMA)
 
 
@@ -41,9 +42,10 @@ SELECT {sql.ALERT_COLUMNS} FROM {sql.runs(f"(SELECT 'all' AS key, ms FROM {sql.R
 def detector_restart(spark: SparkSession, data_dir: str, stop_ms: int = RESTART_AT_MS) -> DataFrame:
     """Stop the per-sender detector in mid-stream, start it again, and mark the alerts whose run spans the stop."""
     workspace, rule = Workspace(spark, "restart"), sender_rule(spark, data_dir)
-    replay, alerts = Replay(load(spark, data_dir, "event_topic"), cuts=[stop_ms]), workspace.topic("alerts")
-    while replay.remaining:
-        replay.play(detectors.start_arrival_detector(replay.topic.stream(), alerts, rule, workspace.options), 1)
+    alerts = workspace.topic("alerts")
+    with Replay(event_columns(spark, data_dir, "sender"), cuts=[stop_ms]) as replay:
+        while replay.remaining:
+            replay.play(detectors.start_arrival_detector(replay.topic.stream(), alerts, rule, workspace.options), 1)
     spans_stop = (header("first_ms").cast("long") < stop_ms) & (header("last_ms").cast("long") >= stop_ms)
     return decode_rows(alerts.read(), ALERT_SCHEMA, spans_stop.alias("spans_stop"))
 
@@ -56,9 +58,10 @@ FROM {sql.runs(sql.RECORDS)}"""
 def missing_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each sender's silences by send time, and return the alerts that the final watermark has reached."""
     workspace, records = Workspace(spark, "send-time"), load(spark, data_dir, "event_topic")
-    replay = Replay(with_send_time(records), detectors.sender_clock_ms(), even_cuts(records), close=False)
     alerts, rule = workspace.topic("alerts"), sender_rule(spark, data_dir)
-    replay.play(detectors.start_send_time_detector(replay.topic.stream(), alerts, rule, workspace.options))
+    timed = with_send_time(records).select("record_id", "arrived_at", "sender", "send_ms")
+    with Replay(timed, detectors.sender_clock_ms(), even_cuts(records), close=False) as replay:
+        replay.play(detectors.start_send_time_detector(replay.topic.stream(), alerts, rule, workspace.options))
     return decode_rows(alerts.read(), ALERT_SCHEMA)
 
 
@@ -72,14 +75,14 @@ def missing_events_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every record is either in ``dropped_records`` or, through the count of an alert, in ``counted_records``.
     """
-    workspace = Workspace(spark, "late-drop")
+    workspace, rule = Workspace(spark, "late-drop"), sender_rule(spark, data_dir)
     on_time, late, alerts = (workspace.topic(name) for name in ("on-time", "late", "alerts"))
-    replay = Replay(load(spark, data_dir, "event_topic"))
-    replay.play(start_lateness_gate(replay.topic.stream(), on_time, late, workspace.options))
+    with Replay(event_columns(spark, data_dir, "sender", "payload")) as replay:
+        replay.play(start_lateness_gate(replay.topic.stream(), on_time, late, workspace.options))
     on_time.close()
     # The gate passes a record that is exactly on its watermark, so the detector waits a millisecond longer.
     options = RunOptions(workspace.path("detector"), once=True, disorder_ms=ALLOWED_DISORDER_MS + 1)
-    detectors.start_send_time_detector(on_time.stream(), alerts, sender_rule(spark, data_dir), options).awaitTermination()
+    detectors.start_send_time_detector(on_time.stream(), alerts, rule, options).awaitTermination()
     dropped = late.read().select(key_of().alias("key"))
     return (
         decode_rows(alerts.read(), ALERT_SCHEMA)
@@ -114,7 +117,7 @@ def missing_events_live(spark: SparkSession, data_dir: str, threshold_ms: int =
     try:
         detectors.await_silence(query)
     finally:
-        query.stop()
+        stop_gently(query)
     by_key = decode_rows(alerts.read(), ALERT_SCHEMA).groupBy("key")
     return by_key.agg(F.sum(stated_count()).alias("records"), F.count("*").alias("alerts"))
 
@@ -124,9 +127,12 @@ RECORDS_BY_KEY_SQL = "SELECT coalesce(sender, 'all') AS key, count(*) AS records
 
 def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monitor against an unreliable dry-run endpoint; return each stored alert with its outcome."""
-    workspace, replay = Workspace(spark, "monitor"), Replay(load(spark, data_dir, "event_topic"))
+    workspace = Workspace(spark, "monitor")
     tables, webhook = Warehouse(spark, workspace.root), Webhook(_unreliable_endpoint, DUMMY_ROUTING_KEY)
-    with Monitor(replay.topic, workspace.topic("alerts"), tables, webhook, SilenceRule(), workspace.options) as monitor:
+    with (
+        Replay(load(spark, data_dir, "event_topic")) as replay,
+        Monitor(replay.topic, workspace.topic("alerts"), tables, webhook, SilenceRule(), workspace.options) as monitor,
+    ):
         while replay.remaining:
             replay.release()
             monitor.jobs["detector"].processAllAvailable()
@@ -152,31 +158,26 @@ FROM ({SILENCE_DETECTOR_JOB_SQL})"""
 
 
 def live_paging(spark: SparkSession, data_dir: str, threshold_ms: int = SECOND_MS) -> DataFrame:
-    """Run the monitor on the wall clock, cut it off in mid-work, restart it and let its input end.
+    """Run the monitor on the wall clock, stop it with deadlines pending, restart it and let its input end.
 
     Returns each stored alert with the ``records`` it counts, its ``calls``, whether it was ``paged``, and how
     long after its deadline.
     """
     workspace, records = Workspace(spark, "paging"), load(spark, data_dir, "event_topic")
-    replay, tables = Replay(records, cuts=even_cuts(records, 2), close=False), Warehouse(spark, workspace.root)
-    monitor = Monitor(
-        replay.topic,
-        workspace.topic("alerts"),
-        tables,
-        Webhook(dry_run_endpoint, DUMMY_ROUTING_KEY, attempts=3),
-        SilenceRule("sender", threshold_ms),
-        workspace.options,
-        detectors.start_wall_clock_detector,
-    )
-    replay.release()
-    with monitor:
-        detectors.await_input(monitor.jobs["detector"])
-    with monitor:
-        while replay.remaining:
-            replay.release()
+    tables, alerts = Warehouse(spark, workspace.root), workspace.topic("alerts")
+    webhook, rule = Webhook(dry_run_endpoint, DUMMY_ROUTING_KEY, attempts=3), SilenceRule("sender", threshold_ms)
+    with Replay(records, cuts=even_cuts(records, 2), close=False) as replay:
+        detector = detectors.start_wall_clock_detector
+        monitor = Monitor(replay.topic, alerts, tables, webhook, rule, workspace.options, detector)
+        replay.release()
+        with monitor:
             detectors.await_input(monitor.jobs["detector"])
-        detectors.await_silence(monitor.jobs["detector"])
-        monitor.catch_up()
+        with monitor:
+            while replay.remaining:
+                replay.release()
+                detectors.await_input(monitor.jobs["detector"])
+            detectors.await_silence(monitor.jobs["detector"])
+            monitor.catch_up()
     pages = tables.outcomes.read().groupBy("record_id").agg(
         F.count("*").alias("calls"),
         F.min(F.when(F.col("outcome") == SENT, F.unix_millis("called_at"))).alias("paged_ms"),

@@ -44,6 +44,11 @@ def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "alert_store").toDF("key", "alert", "timestamp")
 
 
+def event_columns(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The events topic cut down to ``record_id``, ``arrived_at`` and the named columns, for a replay to copy."""
+    return load(spark, data_dir, "event_topic").select("record_id", "arrived_at", *names)
+
+
 def records_and_senders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The events topic and the list of senders."""
     return load(spark, data_dir, "event_topic"), load(spark, data_dir, "senders")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.operators.records import decode_rows
 from lullwatch.plans import sql_parts as sql
-from lullwatch.plans.inputs import Workspace, records_and_senders, sender_rule
+from lullwatch.plans.inputs import Workspace, event_columns, sender_rule
 from lullwatch.sources.datasets import load
 from lullwatch.sources.replay import Replay
 from lullwatch.sources.topics import header
@@ -14,9 +14,10 @@ from lullwatch.streaming import filters, metrics, patterns
 
 def sender_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status table with each sender's total and latest record, and return its final state."""
-    workspace, replay = Workspace(spark, "status"), Replay(load(spark, data_dir, "event_topic"), close=False)
+    workspace = Workspace(spark, "status")
     status = metrics.status_table(spark, workspace.path("status"))
-    replay.play(metrics.start_sender_status(replay.topic.stream(), status, workspace.options))
+    with Replay(event_columns(spark, data_dir, "sender", "payload"), close=False) as replay:
+        replay.play(metrics.start_sender_status(replay.topic.stream(), status, workspace.options))
     return status.read().drop("bucket")
 
 
@@ -29,9 +30,10 @@ FROM {sql.RECORDS} GROUP BY key"""
 
 def outage_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trigger for each silence of a sender, and a resolve when it returns."""
-    workspace, replay = Workspace(spark, "transitions"), Replay(load(spark, data_dir, "event_topic"))
+    workspace = Workspace(spark, "transitions")
     actions, rule = workspace.topic("actions"), sender_rule(spark, data_dir)
-    replay.play(patterns.start_outage_transitions(replay.topic.stream(), actions, rule, workspace.options))
+    with Replay(event_columns(spark, data_dir, "sender")) as replay:
+        replay.play(patterns.start_outage_transitions(replay.topic.stream(), actions, rule, workspace.options))
     return decode_rows(actions.read(), patterns.TRANSITION_SCHEMA)
 
 
@@ -44,9 +46,10 @@ FROM runs QUALIFY opened IS NOT NULL"""
 
 def error_burst_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors on the stream that are at least their sender's fifth within five minutes."""
-    workspace, replay = Workspace(spark, "bursts"), Replay(load(spark, data_dir, "event_topic"))
+    workspace = Workspace(spark, "bursts")
     matches = workspace.topic("alerts")
-    replay.play(patterns.start_error_bursts(replay.topic.stream(), matches, workspace.options))
+    with Replay(event_columns(spark, data_dir, "sender", "payload")) as replay:
+        replay.play(patterns.start_error_bursts(replay.topic.stream(), matches, workspace.options))
     return decode_rows(matches.read(), patterns.BURST_SCHEMA)
 
 
@@ -58,9 +61,10 @@ FROM {sql.RECORDS} WHERE type = 'error' QUALIFY errors_in_window >= 5"""
 
 def dedup_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that remain once copies sent within a minute of each other are dropped."""
-    workspace, replay = Workspace(spark, "dedup"), Replay(load(spark, data_dir, "event_topic"))
+    workspace = Workspace(spark, "dedup")
     kept = workspace.topic("events")
-    replay.play(filters.start_dedup(replay.topic.stream(), kept, workspace.options))
+    with Replay(event_columns(spark, data_dir, "sender", "payload")) as replay:
+        replay.play(filters.start_dedup(replay.topic.stream(), kept, workspace.options))
     return kept.read().select("record_id", "sender", arrival_ms().alias("arrival_ms"))
 
 
@@ -71,10 +75,10 @@ QUALIFY coalesce(ms - lag(ms) OVER (PARTITION BY sender, payload ORDER BY arrive
 
 def error_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's error rate over five minutes, minute by minute, up to the final watermark."""
-    records, senders = records_and_senders(spark, data_dir)
-    workspace, replay = Workspace(spark, "error-rates"), Replay(records, close=False)
+    workspace, senders = Workspace(spark, "error-rates"), load(spark, data_dir, "senders")
     rates = workspace.topic("rates")
-    replay.play(metrics.start_error_rates(replay.topic.stream(), senders, rates, workspace.options))
+    with Replay(event_columns(spark, data_dir, "sender", "payload"), close=False) as replay:
+        replay.play(metrics.start_error_rates(replay.topic.stream(), senders, rates, workspace.options))
     return decode_rows(rates.read(), metrics.ERROR_RATE_SCHEMA)
 
 
@@ -88,9 +92,10 @@ WHERE window_start_ms + 300000 <= {sql.NOW} - 5000 GROUP BY service, window_star
 
 def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert per key every five minutes, each with the number suppressed before it."""
-    workspace, replay = Workspace(spark, "throttle"), Replay(load(spark, data_dir, "alert_topic"))
+    workspace = Workspace(spark, "throttle")
     passed = workspace.topic("alerts")
-    replay.play(filters.start_throttle(replay.topic.stream(), passed, workspace.options))
+    with Replay(load(spark, data_dir, "alert_topic").select("record_id", "arrived_at", "payload")) as replay:
+        replay.play(filters.start_throttle(replay.topic.stream(), passed, workspace.options))
     return passed.read().select(
         "record_id",
         header("key").alias("key"),
@@ -115,11 +120,14 @@ SELECT record_id, key, ms AS arrival_ms, suppressed_before FROM passed"""
 
 def undelivered_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the webhook did not accept within a minute, found by watching both streams."""
-    workspace, alerts = Workspace(spark, "undelivered"), Replay(load(spark, data_dir, "alert_topic"))
-    calls = Replay(load(spark, data_dir, "webhook_calls"), cuts=alerts.cuts, time_column="called_at")
+    workspace = Workspace(spark, "undelivered")
     flagged = workspace.topic("undelivered")
-    query = patterns.start_undelivered_watch(alerts.topic.stream(), calls.topic.stream(), flagged, workspace.options)
-    alerts.play(query, alongside=calls)
+    with (
+        Replay(load(spark, data_dir, "alert_topic").select("record_id", "arrived_at")) as alerts,
+        Replay(load(spark, data_dir, "webhook_calls"), cuts=alerts.cuts, time_column="called_at") as calls,
+    ):
+        streams = alerts.topic.stream(), calls.topic.stream()
+        alerts.play(patterns.start_undelivered_watch(*streams, flagged, workspace.options), alongside=calls)
     return decode_rows(flagged.read(), patterns.UNDELIVERED_SCHEMA)
 
 
@@ -132,7 +140,8 @@ GROUP BY ALL HAVING count(*) FILTER (outcome = 'sent') = 0"""
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated hourly percentiles of the delay between sending and arrival."""
-    workspace, replay = Workspace(spark, "delays"), Replay(load(spark, data_dir, "event_topic"))
+    workspace = Workspace(spark, "delays")
     delays = workspace.topic("delays")
-    replay.play(metrics.start_delay_quantiles(replay.topic.stream(), delays, workspace.options))
+    with Replay(event_columns(spark, data_dir, "payload")) as replay:
+        replay.play(metrics.start_delay_quantiles(replay.topic.stream(), delays, workspace.options))
     return decode_rows(delays.read(), metrics.DELAY_SCHEMA)

@@ -1,12 +1,22 @@
 """The few file operations that tables and topics need, on any file system that Spark can reach."""
 
-import uuid
+import secrets
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from lullwatch.session import overridden
 
 _COMMITTED = "_COMMITTED"
 
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so a filter on a time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task whose rows fall into few partitions writes them side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 class Usage(NamedTuple):
     """How many data files a folder holds, and their size."""
@@ -16,13 +26,14 @@ class Usage(NamedTuple):
 
 
 class Folder:
-    """A folder and, by relative name, what lies beneath it."""
+    """A folder and, by relative name, what lies beneath it. It removes nothing that it did not make itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString()
+        self._made: list[str] = []
 
     def path_of(self, name: str) -> str:
         """The full path of ``name``."""
@@ -33,9 +44,36 @@ class Folder:
         return self._fs.exists(self._at(name))
 
     def create(self, name: str = "") -> None:
-        """Make a folder, by default this one, unless it is there already."""
+        """See to it that a folder, by default this one, exists."""
         self._fs.mkdirs(self._at(name))
 
+    def make(self, name: str) -> str:
+        """Make a sub-folder that does not exist yet, so that it may be discarded later, and return its name."""
+        if self.exists(name):
+            raise FileExistsError(self.path_of(name))
+        self.create(name)
+        self._made.append(name)
+        return name
+
+    def made(self) -> list[str]:
+        """The sub-folders that this object made and that still have their name, oldest first."""
+        return list(self._made)
+
+    def discard(self, name: str) -> None:
+        """Remove a sub-folder that this very object made."""
+        if name not in self._made:
+            raise PermissionError(f"{self.path_of(name)} was not made by this run")
+        self._fs.delete(self._at(name), True)
+        self._made.remove(name)
+
+    def write(self, rows: DataFrame, name: str = "", partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+        """Add rows to a folder as Parquet files, of at most ``rows_per_file`` rows if that is set."""
+        writer = rows.write.mode("append").partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
+        # With an attempt number of its own, a write never commits task output that a crashed write left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        with overridden(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(self.path_of(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The relative names that match a pattern."""
         matches = self._fs.globStatus(self._at(pattern)) or []
@@ -50,6 +88,8 @@ class Folder:
         """Give a folder a name that is still free."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {self.path_of(name)} to {new_name}")
+        if name in self._made:
+            self._made.remove(name)
 
     def commit(self, name: str) -> None:
         """Mark a folder as completely written."""
@@ -61,23 +101,3 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(self.path_of(name))
-
-
-class RollingFolder(Folder):
-    """A folder of successive snapshots. It removes none but those that this very object made."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._made: list[str] = []
-
-    def make(self, prefix: str) -> str:
-        """Make a sub-folder under a name that nobody has used, and return that name."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self.create(name)
-        self._made.append(name)
-        return name
-
-    def keep_newest(self, count: int) -> None:
-        """Remove the sub-folders made by :meth:`make`, except the newest."""
-        while len(self._made) > count:
-            self._fs.delete(self._at(self._made.pop(0)), True)

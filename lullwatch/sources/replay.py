@@ -1,15 +1,18 @@
 """Playing recorded history back as a stream, to backfill or to try a streaming job on real data."""
 
+import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.clock import arrival_ms
-from lullwatch.operators.sizing import estimated_bytes, spread
-from lullwatch.session import scratch_folder
+from lullwatch.operators.sizing import estimated_bytes
+from lullwatch.session import shared_folder
 from lullwatch.sources.datasets import MAX_BATCH_BYTES
+from lullwatch.sources.files import Folder
 from lullwatch.sources.topics import FolderTopic, closing_tick
 
 _MAX_INSTALMENTS = 500
@@ -26,7 +29,8 @@ class Replay:
     """Rows staged in a new folder topic, to be released in order, one instalment at a time.
 
     Each of ``cuts`` starts a new instalment of ``order_ms``, by default ``time_column``. Unless ``close`` is
-    false, the last instalment ends with a closing tick.
+    false, the last instalment ends with a closing tick. Staging copies the rows without a shuffle, so select
+    only the columns that the job reads. Leaving a ``with`` block removes the copy.
     """
 
     def __init__(
@@ -41,15 +45,22 @@ class Replay:
         spark = rows.sparkSession
         order_ms = F.unix_millis(time_column) if order_ms is None else order_ms
         self.cuts = even_cuts(rows) if cuts is None else sorted(cuts)
-        self.topic = FolderTopic(spark, scratch_folder(spark, "replay"), rows.schema.toNullable().toDDL())
         self._released = 0
+        self._shared = Folder(spark, shared_folder(spark))
+        self._name = self._shared.make(f"lullwatch-replay-{uuid.uuid4().hex}")
+        self.topic = FolderTopic(spark, self._shared.path_of(self._name), rows.schema.toNullable().toDDL())
 
-        passed_cuts = F.filter(F.lit(self.cuts).cast("array<long>"), lambda cut: cut <= order_ms)
-        staged = spread(rows).withColumn("instalment", F.size(passed_cuts))
+        staged = rows.withColumn("instalment", _cuts_passed(order_ms, self.cuts))
         if close:
             tick = closing_tick(spark, time_column).withColumn("instalment", F.lit(len(self.cuts)))
             staged = staged.unionByName(tick, allowMissingColumns=True)
-        staged.write.partitionBy("instalment").parquet(self.topic.folder.path_of("_staged"))
+        self.topic.folder.write(staged, "_staged", ["instalment"])
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._shared.discard(self._name)
 
     @property
     def remaining(self) -> int:
@@ -63,7 +74,7 @@ class Replay:
             self.topic.folder.rename(staged, f"instalment-{self._released}")
         self._released += 1
 
-    def play(self, query: StreamingQuery, instalments: int | None = None, alongside: "Replay | None" = None) -> None:
+    def play(self, query: StreamingQuery, instalments: int | None = None, alongside: Self | None = None) -> None:
         """Feed a running query all remaining instalments, or the given number, one per batch; then stop it.
 
         A second input with the same cuts can be released ``alongside``.
@@ -76,3 +87,13 @@ class Replay:
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _cuts_passed(value: Column, cuts: Sequence[int], already: int = 0) -> Column:
+    """How many of the sorted cuts lie at or below a value, by bisection."""
+    if not cuts:
+        return F.lit(already)
+    middle = len(cuts) // 2
+    below = _cuts_passed(value, cuts[:middle], already)
+    above = _cuts_passed(value, cuts[middle + 1 :], already + middle + 1)
+    return F.when(value < cuts[middle], below).otherwise(above)

@@ -2,17 +2,16 @@
 
 A table is a folder of ``version=N/day=D`` folders. Replacing days means writing them under a new version and
 marking that version complete; readers take each day from the newest complete version that has it. An
-interrupted rewrite is therefore invisible, and running queries keep their files. Nothing is deleted here:
-:meth:`Table.superseded` lists the folders that the storage's own clean-up may take.
+interrupted rewrite is therefore invisible, and running queries keep their files. Files from another run are
+never deleted here: :meth:`Table.superseded` lists the folders that the storage's own clean-up may take.
 
 A table has one writer at a time.
 """
 
 import json
-import secrets
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,19 +68,28 @@ class Table:
         """Add rows, in files of at most ``rows_per_file`` rows if that is set. Missing columns become null."""
         rewritten = {partition: version for partition, version in self._current_versions().items() if version}
         placed = self._conformed(rows).withColumn("version", self.per_partition(rewritten))
-        writer = _appending(placed).option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("version", self.partition_name).parquet(self._folder.path)
+        self._folder.write(placed, partition_by=["version", self.partition_name], rows_per_file=rows_per_file)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace, all at once, the named partitions and any others that ``rows`` has rows for."""
         taken = [_value(name) for name in self._folder.glob("version=*")]
         version = max(map(int, taken), default=0) + 1
-        _appending(self._conformed(rows)).partitionBy(self.partition_name).parquet(
-            self._folder.path_of(f"version={version}")
-        )
+        folder = self._folder.make(f"version={version}")
+        self._folder.write(self._conformed(rows), folder, [self.partition_name])
         for partition in partitions:
             self._folder.create(self._name(version, partition))
-        self._folder.commit(f"version={version}")
+        self._folder.commit(folder)
+
+    def prune(self, spare: int) -> None:
+        """Remove the versions that this very object wrote and has since wholly replaced.
+
+        Its newest ``spare`` versions stay in any case, for the queries that are still reading them.
+        """
+        in_use = {f"version={version}" for version in self._current_versions().values()}
+        own = self._folder.made()
+        for folder in own[: max(len(own) - spare, 0)]:
+            if folder not in in_use:
+                self._folder.discard(folder)
 
     def superseded(self) -> list[str]:
         """The paths of folders that were replaced, and that no query started from now on will read."""
@@ -122,11 +130,6 @@ def _value(folder_name: str) -> str:
     return folder_name.partition("=")[2]
 
 
-def _appending(rows: DataFrame) -> DataFrameWriter:
-    # With an attempt number of its own, a write never commits task output that a crashed write left behind.
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-
-
 def not_yet_in(table: Table, records: DataFrame) -> DataFrame:
     """The topic records that ``table`` has no row for, so that a batch can be repeated without doubling any.
 

@@ -8,8 +8,6 @@ The first two learn the time from their input; run them ``live`` to alert withou
 Each publishes ``{key, alert, timestamp}`` as JSON, with the run's ``first_ms`` and ``last_ms`` as headers.
 """
 
-import time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +18,7 @@ from lullwatch.operators.records import encode_alerts, with_send_time
 from lullwatch.operators.runs import session_length
 from lullwatch.sources.topics import Topic, is_tick, with_wall_clock
 from lullwatch.streaming.ordered import Step, start_in_order
-from lullwatch.streaming.runtime import RunOptions, start_publishing, with_watermark
-
-_POLL_S = 0.05
+from lullwatch.streaming.runtime import RunOptions, await_batch, start_publishing, with_watermark
 
 
 def sender_clock_ms() -> Column:
@@ -68,23 +64,15 @@ def start_wall_clock_detector(
 def await_silence(query: StreamingQuery) -> None:
     """Wait until a wall-clock detector has read all its input and every key has alerted."""
     await_input(query)
-    while _progress(query).stateOperators[0].numRowsTotal:
-        time.sleep(_POLL_S)
+    await_batch(query, lambda batch: not batch.stateOperators[0].numRowsTotal)
 
 
 def await_input(query: StreamingQuery) -> None:
     """Wait until a job with a wall clock, which is never idle, has run a batch that found nothing to read."""
-    under_way = query.lastProgress.batchId + 1 if query.lastProgress else -1
-    while (progress := _progress(query)).batchId <= under_way or progress.sources[0].numInputRows:
-        time.sleep(_POLL_S)
-
-
-def _progress(query: StreamingQuery):
-    while query.isActive:
-        if progress := query.lastProgress:
-            return progress
-        time.sleep(_POLL_S)
-    raise query.exception() or RuntimeError("the job was stopped")
+    # The batch under way chose its input before this call. So did a restarted job's first, which is a repeat.
+    last = query.lastProgress
+    stale = last.batchId + 1 if last else await_batch(query, lambda batch: True).batchId
+    await_batch(query, lambda batch: batch.batchId > stale and not batch.sources[0].numInputRows)
 
 
 def _closed_runs(records: DataFrame, rule: SilenceRule, clock_ms: Column, delay_ms: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.alerts import key_of
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS, MINUTE_MS
-from lullwatch.functions.payloads import string_field
+from lullwatch.functions.payloads import ALERT_TEXTS, string_field
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.records import with_document, with_send_time
 from lullwatch.operators.runs import find_runs
@@ -62,8 +62,9 @@ def start_throttle(alerts: DataFrame, target: Topic, options: RunOptions, pause_
         target.publish(passed.selectExpr("earliest.*", "key", "coalesce(suppressed, 0) AS suppressed_before"), step.name)
         return passes.where("next_ms IS NULL").selectExpr("key", "ms", "remaining AS records")
 
-    columns = ["record_id", "arrived_at", "payload", key_of(string_field("document", "key")).alias("key")]
-    return start_in_order(with_document(alerts), columns, advance, "key string, ms long, records long", options)
+    columns = ["record_id", "arrived_at", "payload", key_of(string_field(F.col("document"), "key")).alias("key")]
+    keyed = with_document(alerts, ALERT_TEXTS)
+    return start_in_order(keyed, columns, advance, "key string, ms long, records long", options)
 
 
 def start_lateness_gate(

@@ -19,6 +19,9 @@ DELAY_SCHEMA = "hour_ms long, records long, over_5s long, p50_ms long, p95_ms lo
 
 _SKETCH_ACCURACY = 2_000
 
+# How many updates of the status table a query on it may outlast.
+_STATUS_VERSIONS = 100
+
 
 def start_error_rates(
     records: DataFrame,
@@ -94,5 +97,6 @@ def start_sender_status(records: DataFrame, status: Table, options: RunOptions)
             if buckets := status.partitions_of(changed):
                 unchanged = status.read(buckets).join(changed, "key", "left_anti")
                 status.overwrite(changed.unionByName(unchanged.select(*changed.columns)))
+                status.prune(_STATUS_VERSIONS)
 
     return start(totals, upsert, options, output_mode="update")

@@ -13,7 +13,7 @@ from lullwatch.sources.webhook import Webhook
 from lullwatch.streaming.detectors import start_arrival_detector
 from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, start_loader
 from lullwatch.streaming.relays import start_forwarder
-from lullwatch.streaming.runtime import RunOptions
+from lullwatch.streaming.runtime import RunOptions, stop_gently
 
 Detector = Callable[[DataFrame, Topic, SilenceRule, RunOptions], StreamingQuery]
 
@@ -51,7 +51,7 @@ class Monitor:
         with ExitStack() as started:
             for name, start in self._starters.items():
                 job = self.jobs[name] = start(self._options.nested(name))
-                started.callback(job.stop)
+                started.callback(stop_gently, job)
                 if self._options.once:
                     job.awaitTermination()
             self._stops = started.pop_all()

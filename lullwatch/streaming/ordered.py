@@ -8,6 +8,7 @@ Records are held back until the stream's clock is ``disorder_ms`` past them, so
 later than those of the step before. One that comes later still is handled when it comes, never dropped.
 """
 
+import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.session import cached, empty_frame
-from lullwatch.sources.files import RollingFolder
+from lullwatch.sources.files import Folder
 from lullwatch.sources.topics import is_tick
 from lullwatch.streaming.runtime import Batch, RunOptions, start
 
@@ -49,10 +50,10 @@ def start_in_order(
     Records that fail ``keep`` only move the clock, as ticks do.
     """
     wanted = ~is_tick() if keep is None else ~is_tick() & keep
-    record = F.when(wanted, F.struct("ms", *columns)).alias("record")
-    timed = options.clocked(stream).withColumn("ms", arrival_ms()).select("ms", record)
-    saved_schema = f"{timed.select('record').schema.toNullable().toDDL()}, state struct<{state_schema}>"
-    snapshots = RollingFolder(stream.sparkSession, f"{options.checkpoint}/carried")
+    timed = options.clocked(stream).select(wanted.alias("_wanted"), arrival_ms().alias("ms"), *columns)
+    held_schema = timed.drop("_wanted").schema.toNullable().toDDL()
+    saved_schema = f"held struct<{held_schema}>, state struct<{state_schema}>"
+    snapshots = Folder(stream.sparkSession, f"{options.checkpoint}/carried")
 
     def restore(batch: Batch) -> DataFrame:
         spark = batch.rows.sparkSession
@@ -62,12 +63,13 @@ def start_in_order(
         return spark.read.schema(saved_schema).parquet(snapshots.path_of(max(earlier)))
 
     def save(batch: Batch, held: DataFrame, state: DataFrame) -> None:
-        name = snapshots.make(f"{batch.number:019d}")
-        both = held.unionByName(state.select(F.struct("*").alias("state")), allowMissingColumns=True)
-        both.write.mode("append").parquet(snapshots.path_of(name))
+        name = snapshots.make(f"{batch.number:019d}-{uuid.uuid4().hex}")
+        held, state = held.selectExpr("struct(*) AS held"), state.selectExpr("struct(*) AS state")
+        snapshots.write(held.unionByName(state, allowMissingColumns=True), name)
         snapshots.commit(name)
         # This batch may yet be repeated, and would then start from the previous snapshot again.
-        snapshots.keep_newest(2)
+        for outdated in snapshots.made()[:-2]:
+            snapshots.discard(outdated)
 
     def handle(batch: Batch) -> None:
         with ExitStack() as caches:
@@ -76,15 +78,14 @@ def start_in_order(
                 return caches.enter_context(cached(rows))
 
             rows = cache(batch.rows)
-            clock_ms = rows.agg(F.max("ms")).first()[0]
-            if clock_ms is None:
+            newest = rows.select("ms").orderBy(F.desc("ms")).first()
+            if newest is None:
                 return
-            horizon_ms = clock_ms - options.disorder_ms
+            horizon_ms = newest.ms - options.disorder_ms
             saved = restore(batch)
-            waiting = rows.select("record").union(saved.select("record"))
-            ripe = waiting.where(f"record.ms <= {horizon_ms}").select("record.*")
+            waiting = rows.where("_wanted").drop("_wanted").union(saved.select("held.*"))
             state = saved.where("state IS NOT NULL").select("state.*")
-            new_state = advance(Step(ripe, state, horizon_ms, batch.name, cache))
-            save(batch, waiting.where(f"record.ms > {horizon_ms}"), new_state)
+            new_state = advance(Step(waiting.where(f"ms <= {horizon_ms}"), state, horizon_ms, batch.name, cache))
+            save(batch, waiting.where(f"ms > {horizon_ms}"), new_state)
 
     return start(timed, handle, options)

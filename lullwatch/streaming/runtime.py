@@ -1,5 +1,6 @@
-"""How every streaming job is started. Jobs take a stream, return the running query, and resume from a checkpoint."""
+"""How streaming jobs start and stop. A job takes a stream, returns the running query, and resumes from a checkpoint."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -7,12 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS
-from lullwatch.session import cached, overridden
+from lullwatch.session import overridden
 from lullwatch.sources.topics import Topic, with_wall_clock
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_POLL_S = 0.02
 
 
 @dataclass(frozen=True)
@@ -71,14 +74,29 @@ def start(
 
 
 def start_publishing(records: DataFrame, target: Topic, options: RunOptions) -> StreamingQuery:
-    """Publish a stream of records, writing nothing for the batches in which only time has passed."""
+    """Publish a stream of records."""
+    return start(records, lambda batch: target.publish(batch.rows, batch.name), options)
 
-    def publish(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            if rows.count():
-                target.publish(rows, batch.name)
 
-    return start(records, publish, options)
+def await_batch(query: StreamingQuery, wanted: Callable[[StreamingQueryProgress], bool]) -> StreamingQueryProgress:
+    """Wait until the last batch that a job has finished is as ``wanted``. Raises if the job ends first."""
+    while query.isActive:
+        if (progress := query.lastProgress) and wanted(progress):
+            return progress
+        time.sleep(_POLL_S)
+    raise query.exception() or RuntimeError("the job was stopped")
+
+
+def stop_gently(query: StreamingQuery, patience_s: float = 60) -> None:
+    """Let the batch under way finish, so that a restart need not repeat its calls and writes; then stop the job."""
+
+    def finished() -> int:
+        return progress.batchId if (progress := query.lastProgress) else -1
+
+    before, deadline = finished(), time.monotonic() + patience_s
+    while query.isActive and query.status["isDataAvailable"] and finished() == before and time.monotonic() < deadline:
+        time.sleep(_POLL_S)
+    query.stop()
 
 
 def with_watermark(stream: DataFrame, clock_ms: Column, delay_ms: int) -> DataFrame:
@@ -91,6 +109,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     return {
         # Merge a key's records into sessions before the shuffle, so that a busy key sends few rows to its state.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # What a batch caches is read two or three times and dropped, which does not repay compressing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # State partitions are never coalesced, so the default follows the cluster instead of being 200.
         _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism),
