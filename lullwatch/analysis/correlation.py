@@ -7,8 +7,8 @@ from lullwatch.analysis.alerts import INCIDENT_GAP_MS
 from lullwatch.functions.alerts import SHARED_KEY
 from lullwatch.functions.clock import SECOND_MS, is_plausible
 from lullwatch.operators.coincidences import repeated_coincidences
+from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.graphs import connected_components, page_rank
-from lullwatch.operators.runs import find_runs
 from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
@@ -16,8 +16,8 @@ from lullwatch.session import checkpointed
 def onsets(alerts: DataFrame) -> DataFrame:
     """The first alert ``(key, ms)`` of each incident of a sender; the shared key is left out."""
     usable = alerts.where((F.col("key") != SHARED_KEY) & is_plausible("timestamp"))
-    incidents = find_runs(usable.selectExpr("key", "timestamp AS ms"), ["key"], INCIDENT_GAP_MS)
-    return incidents.selectExpr("key", "first_ms AS ms")
+    gaps = gaps_of(time_chains(usable.selectExpr("key", "timestamp AS ms"), ["key"]))
+    return gaps.where(f"from_ms IS NULL OR gap_ms > {INCIDENT_GAP_MS}").selectExpr("key", "to_ms AS ms")
 
 
 def coalert_groups(alerts: DataFrame, within_ms: int = SECOND_MS, min_count: int = 3) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import HOUR_MS, arrival_ms, floor_to
+from lullwatch.functions.clock import HOUR_MS, arrival_ms, floor_to, is_plausible
 from lullwatch.functions.delivery import SENT, call_outcome, call_succeeded
 from lullwatch.operators.measures import lowest
 from lullwatch.operators.quantiles import exact_quantiles
+from lullwatch.operators.records import parse_alerts
 from lullwatch.operators.scans import following, in_even_slices
 from lullwatch.session import checkpointed
 
@@ -49,6 +50,36 @@ def delivery_health(alerts: DataFrame, calls: DataFrame) -> DataFrame:
     return counts.join(waits, "hour_ms", "left")
 
 
+def duplicate_pages(alerts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Find the alerts that paged more than once, the price of publishing and posting at least once.
+
+    ``records`` counts the copies of the alert in its topic that were accepted, and ``pages`` the accepted calls.
+    """
+    pages = calls.where(call_succeeded()).select("record_id", "attempt", F.unix_millis("called_at").alias("ms"))
+    identified = parse_alerts(alerts).where("defect IS NULL AND key IS NOT NULL AND timestamp IS NOT NULL")
+    return (
+        identified.join(pages.distinct(), "record_id")
+        .groupBy("key", "timestamp")
+        .agg(
+            F.count_distinct("record_id").alias("records"),
+            F.count("*").alias("pages"),
+            F.min("ms").alias("first_page_ms"),
+            F.max("ms").alias("last_page_ms"),
+        )
+        .where("pages > 1")
+    )
+
+
+def detection_delays(alerts: DataFrame) -> DataFrame:
+    """Report per hour of arrival how long after its deadline an alert reached its topic: the detector's own lag."""
+    timed = parse_alerts(alerts).where(is_plausible("timestamp"))
+    delays = checkpointed(
+        timed.select(floor_to(arrival_ms(), HOUR_MS).alias("hour_ms"), (arrival_ms() - F.col("timestamp")).alias("ms"))
+    )
+    counts = delays.groupBy("hour_ms").agg(F.count("*").alias("alerts"), F.max("ms").alias("max_delay_ms"))
+    return counts.join(exact_quantiles(delays, ["hour_ms"], "ms", p50_delay_ms=50, p95_delay_ms=95), "hour_ms")
+
+
 def webhook_outages(calls: DataFrame, min_failures: int = 5) -> DataFrame:
     """Find streaks of failing requests, during which nobody was paged, and the success that ended each."""
     order = ["called_at", "record_id", "attempt"]

@@ -7,73 +7,83 @@ record. History ends at the last arrival of any record.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.analysis.senders import arrivals, latest_arrival, sender_runs, with_settings
+from lullwatch.analysis.senders import arrivals, latest_arrival, sender_silences, with_settings
 from lullwatch.functions.clock import DAY_MS, HOUR_MS, arrival_ms, floor_to, utc_date
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.quantiles import exact_quantiles
+from lullwatch.operators.runs import find_runs
 from lullwatch.operators.scans import following, in_fixed_slices, preceding
 from lullwatch.session import checkpointed
 
 
 def outage_intervals(records: DataFrame, senders: DataFrame) -> DataFrame:
     """List each sender's outages; ``up_ms`` is null for one that has not ended."""
-    moments = in_fixed_slices(arrivals(records).distinct())
-    linked = following(moments, ["sender"], ["ms"], up_ms=lowest("ms"))
     return (
-        with_settings(linked, senders)
-        .withColumn("gap_ms", F.coalesce("up_ms", latest_arrival(records)) - F.col("ms"))
-        .where("gap_ms > threshold_ms")
-        .selectExpr(
-            "sender",
-            "ms + threshold_ms AS down_ms",
-            "up_ms",
-            "gap_ms - threshold_ms AS duration_ms",
-            "(gap_ms - 1) DIV interval_ms AS missed_beats",
-        )
+        sender_silences(records, senders)
+        .withColumn("duration_ms", F.coalesce("up_ms", latest_arrival(records)) - F.col("down_ms"))
+        .where("duration_ms > 0")
+        .withColumn("missed_beats", F.expr("(threshold_ms + duration_ms - 1) DIV interval_ms"))
+        .select("sender", "down_ms", "up_ms", "duration_ms", "missed_beats")
     )
 
 
 def daily_availability(records: DataFrame, senders: DataFrame) -> DataFrame:
     """Report each sender's share of uptime for every UTC day since its first record."""
-    up = sender_runs(records, senders).selectExpr("sender", "first_ms", "deadline_ms", "TRUE AS up")
-    observed = _first_arrivals(records).selectExpr("sender", "ms", "NULL", "FALSE")
-    days = F.sequence(floor_to("first_ms", DAY_MS), F.col("end_ms") - 1, F.lit(DAY_MS))
+    # A sender is observed from its first record on; its outages are taken out of that span.
+    spans = sender_silences(records, senders).selectExpr(
+        "sender",
+        "down_ms IS NOT NULL AS down",
+        "coalesce(down_ms, up_ms) AS start_ms",
+        "IF(down_ms IS NULL, NULL, up_ms) AS end_ms",
+    )
+    days = F.sequence(floor_to("start_ms", DAY_MS), F.col("end_ms") - 1, F.lit(DAY_MS))
     return (
-        up.union(observed)
-        .withColumn("end_ms", F.least("deadline_ms", latest_arrival(records)))
-        .where("first_ms < end_ms")
+        spans.withColumn("end_ms", F.coalesce("end_ms", latest_arrival(records)))
+        .where("start_ms < end_ms")
         .withColumn("day_ms", F.explode(days))
-        .withColumn("length_ms", F.least("end_ms", F.col("day_ms") + DAY_MS) - F.greatest("first_ms", "day_ms"))
+        .withColumn("length", F.least("end_ms", F.col("day_ms") + DAY_MS) - F.greatest("start_ms", "day_ms"))
         .groupBy("sender", utc_date("day_ms").alias("day"))
-        .agg(F.expr("sum(IF(up, 0, length_ms)) AS observed_ms"), F.expr("sum(IF(up, length_ms, 0)) AS up_ms"))
+        .agg(F.expr("sum(IF(down, 0, length)) AS observed_ms"), F.expr("sum(IF(down, -length, length)) AS up_ms"))
         .withColumn("availability", F.col("up_ms") / F.col("observed_ms"))
     )
 
 
 def service_recovery_stats(records: DataFrame, senders: DataFrame) -> DataFrame:
-    """Compare services by their ended outages: how many, how long, and after how much uptime."""
-    runs = in_fixed_slices(sender_runs(records, senders, "service").where("service IS NOT NULL"), "first_ms")
-    outages = checkpointed(
-        following(runs, ["sender"], ["first_ms"], up_ms=lowest("first_ms"))
-        .where("up_ms IS NOT NULL")
-        .selectExpr("service", "sender", "up_ms - deadline_ms AS recovery_ms", "deadline_ms - first_ms AS uptime_ms")
+    """Compare services by their ended outages: how many, how long, and after how much uptime.
+
+    The uptimes before a sender's outages fill whatever the outages leave between its first record and its last return.
+    """
+    returns = checkpointed(
+        sender_silences(records, senders)
+        .where("service IS NOT NULL AND up_ms IS NOT NULL")
+        .selectExpr("service", "sender", "up_ms", "up_ms - down_ms AS recovery_ms")
     )
-    stats = outages.groupBy("service").agg(
-        F.count("*").alias("outages"),
-        F.count_distinct("sender").alias("failing_senders"),
-        F.avg("recovery_ms").alias("mean_recovery_ms"),
+    by_sender = returns.groupBy("service", "sender").agg(
+        F.count("recovery_ms").alias("outages"),
         F.max("recovery_ms").alias("max_recovery_ms"),
-        F.avg("uptime_ms").alias("mean_uptime_ms"),
+        F.expr("double(sum(recovery_ms)) AS downtime_ms"),
+        F.expr("double(max(up_ms) - min(up_ms) - sum(recovery_ms)) AS uptime_ms"),
     )
-    medians = exact_quantiles(outages, ["service"], "recovery_ms", median_recovery_ms=50)
-    return stats.join(medians, "service").select(
-        "service",
-        "outages",
-        "failing_senders",
-        "mean_recovery_ms",
-        "median_recovery_ms",
-        "max_recovery_ms",
-        "mean_uptime_ms",
+    return (
+        by_sender.where("outages > 0")
+        .groupBy("service")
+        .agg(
+            F.sum("outages").alias("outages"),
+            F.count("*").alias("failing_senders"),
+            F.max("max_recovery_ms").alias("max_recovery_ms"),
+            F.sum("downtime_ms").alias("downtime_ms"),
+            F.sum("uptime_ms").alias("uptime_ms"),
+        )
+        .join(exact_quantiles(returns, ["service"], "recovery_ms", median_recovery_ms=50), "service")
+        .selectExpr(
+            "service",
+            "outages",
+            "failing_senders",
+            "downtime_ms / outages AS mean_recovery_ms",
+            "median_recovery_ms",
+            "max_recovery_ms",
+            "uptime_ms / outages AS mean_uptime_ms",
+        )
     )
 
 
@@ -83,10 +93,11 @@ def service_blackouts(records: DataFrame, senders: DataFrame) -> DataFrame:
     A run that starts after all of the service's earlier runs have ended ends a blackout. The runs that share
     the next such start are the span of uptime before that blackout.
     """
+    served = with_settings(arrivals(records), senders).where("service IS NOT NULL")
     runs = checkpointed(
-        sender_runs(records, senders, "service")
-        .where("service IS NOT NULL")
-        .selectExpr("service", "sender", "first_ms AS ms", "deadline_ms")
+        find_runs(served, ["sender", "service"], "threshold_ms").selectExpr(
+            "service", "sender", "first_ms AS ms", "last_ms + threshold_ms AS deadline_ms"
+        )
     )
     starts = in_fixed_slices(runs.groupBy("service", "ms").agg(F.max("deadline_ms").alias("end_ms")))
     covered = preceding(starts, ["service"], ["ms"], covered_ms=highest("end_ms"))
@@ -103,26 +114,19 @@ def service_blackouts(records: DataFrame, senders: DataFrame) -> DataFrame:
 
 def peak_silent_senders(records: DataFrame, senders: DataFrame) -> DataFrame:
     """Report for every hour how many senders were down at its start and at its worst moment."""
-    now = latest_arrival(records)
-    ups_and_downs = sender_runs(records, senders).selectExpr("stack(2, first_ms, -1, deadline_ms, 1) AS (ms, change)")
-    # A sender was not down before its first run, so that run's start must not lower the count.
-    debuts = _first_arrivals(records).selectExpr("ms", "1")
+    downs_and_ups = (
+        sender_silences(records, senders)
+        .where("down_ms IS NOT NULL")
+        .selectExpr("stack(2, down_ms, 1, up_ms, -1) AS (ms, change)")
+        .where("ms IS NOT NULL")
+    )
     hours = F.sequence(floor_to(F.min(arrival_ms()), HOUR_MS), F.max(arrival_ms()), F.lit(HOUR_MS))
     hour_starts = records.agg(hours.alias("hours")).selectExpr("explode(hours)", "0")
-    changes = (
-        ups_and_downs.union(debuts)
-        .union(hour_starts)
-        .groupBy("ms")
-        .agg(F.sum("change").alias("change"))
-    )
+    changes = downs_and_ups.union(hour_starts).groupBy("ms").agg(F.sum("change").alias("change"))
     levels = preceding(in_fixed_slices(changes), [], ["ms"], inclusive=True, down=total("change"))
     return (
-        levels.where(F.col("ms") <= now)
+        levels.where(F.col("ms") <= latest_arrival(records))
         .groupBy(floor_to("ms", HOUR_MS).alias("hour_ms"))
         .agg(F.min_by("down", "ms").alias("down_at_start"), F.expr("max(struct(down, -ms AS earliness)) AS peak"))
         .selectExpr("hour_ms", "down_at_start", "peak.down AS peak_down", "-peak.earliness AS peak_at_ms")
     )
-
-
-def _first_arrivals(records: DataFrame) -> DataFrame:
-    return arrivals(records).groupBy("sender").agg(F.min("ms").alias("ms"))

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, arrivals, with_settings
-from lullwatch.functions.clock import DAY_MS, floor_to
-from lullwatch.operators.gaps import gap_histogram, weighted_gaps
-from lullwatch.operators.measures import highest, total
+from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, arrivals, sender_gaps, with_settings
+from lullwatch.functions.clock import DAY_MS, HOUR_MS, floor_to
+from lullwatch.operators.gaps import gap_histogram
 from lullwatch.operators.quantiles import quantile
-from lullwatch.operators.scans import in_fixed_slices, preceding
 
 CANDIDATE_THRESHOLDS_MS = (30, 40, 100, 1_000, 5_000, 60_000, 300_000, 3_600_000, 86_400_000)
 
@@ -19,11 +17,6 @@ _GRID_STEPS = 500
 _SKETCH_ACCURACY = 2_000
 
 
-def sender_gaps(records: DataFrame) -> DataFrame:
-    """The weighted gaps between each named sender's consecutive arrivals."""
-    return weighted_gaps(arrivals(records), ["sender"])
-
-
 def histogram_with_median(records: DataFrame) -> DataFrame:
     """Each sender's ranked histogram of gaps, with its ``median_ms`` on every row."""
     histogram = gap_histogram(sender_gaps(records), ["sender"])
@@ -89,21 +82,29 @@ def threshold_sweep(
 ) -> DataFrame:
     """Backtest thresholds: the alerts, interrupted senders and longest run that each would give a service.
 
-    All candidates share one pass over the arrivals, each tracking where its current run began.
+    All candidates share one pass over the arrivals, hour by hour. A sender's records are numbered through its
+    hours, so a run that crosses hours is as long as the distance from the last break before it to the next one.
     """
-    moments = in_fixed_slices(arrivals(records).groupBy("sender", "ms").agg(F.count("*").alias("records")))
-    placed = preceding(moments, ["sender"], ["ms"], previous_ms=highest("ms"), earlier=total("records"))
-    starts_run = {ms: f"(previous_ms IS NULL OR ms - previous_ms > {ms})" for ms in candidates_ms}
-    run_starts = {f"before_{ms}": highest(F.expr(f"IF({starts}, earlier, NULL)")) for ms, starts in starts_run.items()}
-    results = (
-        F.expr(
-            f"struct({ms}L AS threshold_ms, count_if({starts}) AS runs,"
-            f" max(earlier + records - before_{ms}) AS longest_run)"
-        )
-        for ms, starts in starts_run.items()
+    hours = Window.partitionBy("sender").orderBy("first_ms")
+    earlier_hours = hours.rowsBetween(Window.unboundedPreceding, -1)
+    linked = _hourly_breaks(records, candidates_ms).withColumns(
+        {
+            "gap_ms": F.col("first_ms") - F.max("last_ms").over(earlier_hours),
+            "earlier": F.zeroifnull(F.sum("records").over(earlier_hours)),
+        }
     )
+    earlier = F.col("earlier")
+    carried_from, results = {}, []
+    for ms in candidates_ms:
+        breaks_at_start = F.col("gap_ms") > ms
+        last_break = F.coalesce(earlier + F.col(f"last_break_{ms}"), F.when(breaks_at_start, earlier))
+        carried_from[f"from_{ms}"] = F.zeroifnull(F.max(last_break).over(earlier_hours))
+        carried = F.when(~breaks_at_start, earlier + F.coalesce(f"first_break_{ms}", "records") - F.col(f"from_{ms}"))
+        runs = 1 + F.count_if(breaks_at_start) + F.sum(f"breaks_{ms}")
+        longest = F.max(F.greatest(carried, f"longest_{ms}"))
+        results.append(F.struct(F.expr(f"{ms}L AS threshold_ms"), runs.alias("runs"), longest.alias("longest_run")))
     return (
-        preceding(placed, ["sender"], ["ms"], inclusive=True, **run_starts)
+        linked.withColumns(carried_from)
         .groupBy("sender")
         .agg(F.array(*results).alias("results"))
         .join(senders.where("service IS NOT NULL"), "sender")
@@ -117,6 +118,33 @@ def threshold_sweep(
     )
 
 
+def _hourly_breaks(records: DataFrame, candidates_ms: Sequence[int]) -> DataFrame:
+    """Sum up each hour of a sender under every candidate.
+
+    A break is a gap above the candidate; its place is the number of the hour's records before it.
+    """
+    by_time = Window.partitionBy("sender", "hour_ms").orderBy("ms")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moments = (
+        arrivals(records)
+        .groupBy("sender", "ms")
+        .agg(F.count("*").alias("records"))
+        .withColumn("hour_ms", floor_to("ms", HOUR_MS))
+        .withColumns({"gap_ms": F.col("ms") - F.lag("ms").over(by_time), "through": F.sum("records").over(so_far)})
+    )
+    breaks = {ms: F.expr(f"IF(gap_ms > {ms}, through - records, NULL)") for ms in candidates_ms}
+    summary = [F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"), F.sum("records").alias("records")]
+    for ms, place in breaks.items():
+        summary += [
+            F.count(place).alias(f"breaks_{ms}"),
+            F.min(place).alias(f"first_break_{ms}"),
+            F.max(place).alias(f"last_break_{ms}"),
+            F.expr(f"max(through - coalesce(since_{ms}, 0)) AS longest_{ms}"),
+        ]
+    stretches = moments.withColumns({f"since_{ms}": F.max(place).over(so_far) for ms, place in breaks.items()})
+    return stretches.groupBy("sender", "hour_ms").agg(*summary)
+
+
 def approximate_gap_quantiles(records: DataFrame, senders: DataFrame) -> DataFrame:
     """Estimate the median, 95th and 99th percentile of each service's gaps from a mergeable sketch.
 
@@ -125,8 +153,8 @@ def approximate_gap_quantiles(records: DataFrame, senders: DataFrame) -> DataFra
     """
     grid = F.expr(f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(1, _GRID_STEPS + 1))})")
     summaries = (
-        with_settings(sender_gaps(records), senders)
-        .where("service IS NOT NULL")
+        sender_gaps(records, senders)
+        .where("service IS NOT NULL AND gap_ms IS NOT NULL")
         .groupBy("service")
         .agg(
             F.sum("weight").alias("gaps"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import arrival_ms
-from lullwatch.operators.runs import find_runs
+from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.sizing import lookup
 
 DEFAULT_THRESHOLD_MS = 30
@@ -39,13 +39,19 @@ def with_service(rows: DataFrame, senders: DataFrame, salt_by: str) -> DataFrame
     return joined.withColumn("service", F.coalesce("service", F.lit(UNKNOWN_SERVICE)))
 
 
-def sender_runs(records: DataFrame, senders: DataFrame, *settings: str) -> DataFrame:
-    """Each named sender's runs: ``sender``, the named ``settings``, ``first_ms``, ``last_ms`` and ``deadline_ms``.
+def sender_gaps(records: DataFrame, senders: DataFrame | None = None) -> DataFrame:
+    """The gaps between each named sender's arrivals, with its settings if ``senders`` is given."""
+    chains = time_chains(arrivals(records), ["sender"])
+    return gaps_of(chains if senders is None else with_settings(chains, senders, salt_by="hour_ms"))
 
-    The sender counts as up from a run's first record until its deadline, when the alert is due.
+
+def sender_silences(records: DataFrame, senders: DataFrame) -> DataFrame:
+    """The gaps that outlast their sender's threshold: it is down from ``down_ms`` and up again at ``up_ms``.
+
+    The silence before a sender's first record has no ``down_ms``, and the one after its last has no ``up_ms``.
     """
-    runs = find_runs(with_settings(arrivals(records), senders), ["sender", *settings], "threshold_ms")
-    return runs.withColumn("deadline_ms", F.col("last_ms") + F.col("threshold_ms")).drop("threshold_ms")
+    silences = sender_gaps(records, senders).where("gap_ms IS NULL OR gap_ms > threshold_ms")
+    return silences.withColumns({"down_ms": F.col("from_ms") + F.col("threshold_ms"), "up_ms": F.col("to_ms")})
 
 
 def ascii_lower(text: Column) -> Column:
@@ -58,9 +64,8 @@ def sender_coverage(records: DataFrame, senders: DataFrame) -> DataFrame:
 
     For an unlisted sender, ``likely_sender`` is a listed name that differs only in case or outer spaces.
     """
-    seen = arrivals(records).groupBy("sender").agg(
-        F.count("*").alias("records"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms")
-    )
+    by_sender = arrivals(records).groupBy("sender")
+    seen = by_sender.agg(F.count("*").alias("records"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
     spelling = ascii_lower(F.trim("sender"))
     spellings = senders.groupBy(spelling.alias("spelling")).agg(F.min("sender").alias("likely_sender"))
     unlisted = F.col("listed").isNull()

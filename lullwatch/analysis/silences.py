@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, sender_runs
+from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, sender_silences
 from lullwatch.functions.alerts import SHARED_KEY, alert_text, key_of
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.functions.payloads import HEARTBEAT, has_type
+from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.runs import find_runs
-from lullwatch.operators.scans import following, in_even_slices, in_fixed_slices, preceding
+from lullwatch.operators.scans import in_even_slices, in_fixed_slices, preceding
 from lullwatch.operators.sizing import lookup, spread
 from lullwatch.session import checkpointed
 
@@ -58,13 +59,15 @@ def detect_runs(signs: DataFrame, rule: SilenceRule, open_runs: DataFrame | None
 
     ``open_runs`` are runs from earlier input that these signs may continue.
     """
-    points = signs.selectExpr("key", "ms", "ms AS since_ms", "1L AS records")
+    points = signs.selectExpr("key", "ms", "bigint(NULL) AS since_ms", "1L AS records")
     if open_runs is not None:
         points = points.union(open_runs.select("key", "last_ms", "first_ms", "records"))
     runs = find_runs(
         rule.with_threshold(points), ["key"], "threshold_ms", since_ms=lowest("since_ms"), records=total("records")
     )
-    return runs.selectExpr("key", "since_ms AS first_ms", "last_ms", "records", "last_ms + threshold_ms AS deadline_ms")
+    return runs.selectExpr(
+        "key", "least(since_ms, first_ms) AS first_ms", "last_ms", "records", "last_ms + threshold_ms AS deadline_ms"
+    )
 
 
 def alerts_of(runs: DataFrame, *also: Column | str) -> DataFrame:
@@ -144,12 +147,13 @@ def missing_heartbeats(records: DataFrame, rule: SilenceRule) -> DataFrame:
 
 def masked_silences(records: DataFrame, senders: DataFrame) -> DataFrame:
     """Count each sender's silences, and those that one shared key would miss because others kept sending."""
-    all_arrivals = in_fixed_slices(records.select(arrival_ms().alias("ms")).distinct())
-    successors = following(all_arrivals, [], ["ms"], next_ms=lowest("ms")).selectExpr("ms AS last_ms", "next_ms")
-    masked_at = F.when(F.col("next_ms") <= F.col("deadline_ms"), F.col("deadline_ms"))
+    all_gaps = gaps_of(time_chains(records.select(arrival_ms().alias("ms")), []))
+    successors = all_gaps.where("gap_ms > 0").selectExpr("from_ms", "to_ms AS next_ms")
+    masked_at = F.when(F.col("next_ms") <= F.col("down_ms"), F.col("down_ms"))
     return (
-        sender_runs(records, senders)
-        .join(successors, "last_ms")
+        sender_silences(records, senders)
+        .where("from_ms IS NOT NULL")
+        .join(successors, "from_ms", "left")
         .groupBy("sender")
         .agg(
             F.count("*").alias("silences"),

@@ -30,7 +30,7 @@ from lullwatch.sources.topics import FolderTopic, Topic, open_topic
 from lullwatch.sources.webhook import HttpEndpoint, Webhook, dry_run_endpoint
 from lullwatch.streaming import detectors, filters, loaders, metrics, patterns, relays
 from lullwatch.streaming.monitor import Detector, Monitor
-from lullwatch.streaming.runtime import RunOptions
+from lullwatch.streaming.runtime import RunOptions, stop_gently
 
 ROUTING_KEY_VARIABLE = "LULLWATCH_ROUTING_KEY"
 
@@ -171,6 +171,13 @@ def _bursts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return patterns.start_error_bursts(_stream(spark, args), _target(spark, args), _options(args))
 
 
+@_command("undelivered", _SOURCE, _TARGET, _WAREHOUSE, _RUN)
+def _undelivered(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish the alerts that the webhook did not accept within a minute."""
+    calls = Warehouse(spark, args.warehouse).outcomes.stream()
+    return patterns.start_undelivered_watch(_stream(spark, args), calls, _target(spark, args), _options(args))
+
+
 @_command("error-rates", _SOURCE, _TARGET, _SENDERS, _RUN)
 def _error_rates(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each service's error rate, minute by minute."""
@@ -318,7 +325,7 @@ def execute(spark: SparkSession, args: Namespace) -> None:
             while not result.awaitTermination(1):
                 pass
         finally:
-            result.stop()
+            stop_gently(result)
     elif result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

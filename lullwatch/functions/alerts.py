@@ -8,7 +8,6 @@ from lullwatch.functions.clock import as_column
 # Wire values that readers of the alerts topic rely on.
 SHARED_KEY = "all"
 ALERT_TEXT_PREFIX = "missing_event, count: "
-ALERT_SCHEMA = "key string, alert string, timestamp long"
 
 
 def key_of(name: Column | str = "sender") -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.functions.alerts import stated_count
-from lullwatch.operators.records import encode_alerts, parse_alerts, parse_events, rejects
+from lullwatch.operators.records import encode_alerts, parse_alerts, parse_events, rejects, without_read_payloads
 from lullwatch.session import cached
 from lullwatch.sources.tables import Table, not_yet_in
 
@@ -19,15 +19,21 @@ def merge_events(records: DataFrame, events: Table, quarantine: Table) -> None:
 
     Only the days that the records fall in are read. Stored rows stay as they are, repeats included.
     """
-    with cached(parse_events(records)) as parsed:
+    with cached(without_read_payloads(parse_events(records))) as parsed:
         quarantine.append(not_yet_in(quarantine, rejects(parsed, EVENTS)))
         readable = parsed.where("defect IS NULL")
-        candidates = readable.groupBy(*_EVENT).agg(
-            F.min("record_id").alias("record_id"), F.min_by("arrived_at", "record_id").alias("arrived_at")
+        stored = events.read(events.partitions_of(readable)).select(*_EVENT, F.lit(True).alias("stored"))
+        # One aggregation merges the copies and meets the stored rows, where a null-safe join would shuffle again.
+        distinct = (
+            readable.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*_EVENT)
+            .agg(
+                F.min("record_id").alias("record_id"),
+                F.min_by("arrived_at", "record_id").alias("arrived_at"),
+                F.count("stored").alias("stored"),
+            )
         )
-        stored = events.read(events.partitions_of(readable)).select(*_EVENT).distinct()
-        equal = [candidates[name].eqNullSafe(stored[name]) for name in _EVENT]
-        events.append(candidates.join(stored, equal, "left_anti"))
+        events.append(events.clustered(distinct.where("stored = 0")))
 
 
 def import_alerts(stored: DataFrame, alerts: Table, quarantine: Table) -> None:
@@ -42,8 +48,8 @@ def upsert_alerts(records: DataFrame, alerts: Table, quarantine: Table) -> None:
 
     Every day that the records touch is rewritten with one row per key and time.
     """
-    judged = parse_alerts(records).withColumn("defect", F.coalesce("defect", F.expr(_IDENTITY_DEFECT)))
-    with cached(judged):
+    parsed = parse_alerts(records).withColumn("defect", F.coalesce("defect", F.expr(_IDENTITY_DEFECT)))
+    with cached(without_read_payloads(parsed)) as judged:
         quarantine.append(not_yet_in(quarantine, rejects(judged, ALERTS)))
         _upsert(judged.where("defect IS NULL"), alerts)
 
@@ -61,7 +67,7 @@ def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _upsert(incoming: DataFrame, alerts: Table) -> None:
-    stored = alerts.read(alerts.partitions_of(incoming))
+    stored = alerts.read(alerts.partitions_of(incoming) if alerts.partitions() else [])
     winners = (
         stored.dropna(subset=_ALERT_IDENTITY)
         .unionByName(incoming, allowMissingColumns=True)
@@ -71,4 +77,4 @@ def _upsert(incoming: DataFrame, alerts: Table) -> None:
     )
     # A loader may have stored alerts without a key or time. Nothing can replace those, so they stay.
     unidentified = stored.where(f"{_IDENTITY_DEFECT} IS NOT NULL")
-    alerts.overwrite(winners.unionByName(unidentified, allowMissingColumns=True))
+    alerts.overwrite(alerts.clustered(winners.unionByName(unidentified, allowMissingColumns=True)))

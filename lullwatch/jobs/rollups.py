@@ -36,7 +36,7 @@ def roll_up_events(events: DataFrame, senders: DataFrame, rollup: Table, days: I
             F.max("last_ms").alias("last_ms"),
         )
     )
-    rollup.overwrite(by_service, days)
+    rollup.overwrite(rollup.clustered(by_service), days)
 
 
 def activity_table(spark: SparkSession, path: str) -> Table:

@@ -4,9 +4,10 @@ import math
 import time
 from collections.abc import Collection
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import DAY_MS, HOUR_MS, LATEST_MS, UNKNOWN_DAY, day_of
+from lullwatch.functions.clock import DAY_MS, HOUR_MS, LATEST_MS, UNKNOWN_DAY, day_label, day_of
 from lullwatch.sources.tables import Table
 
 EVENT_RETENTION_DAYS = 7
@@ -15,6 +16,18 @@ ALERT_RETENTION_DAYS = 30
 TARGET_FILE_BYTES = 256 << 20
 
 
+def is_retained(retention_days: int, as_of_ms: int) -> Column:
+    """Whether a row has a ``timestamp`` that is at most ``retention_days`` before ``as_of_ms``. Never null."""
+    return F.coalesce(F.col("timestamp") >= as_of_ms - retention_days * DAY_MS, F.lit(False))
+
+
+def expiry_preview(rows: DataFrame, retention_days: int, as_of_ms: int) -> DataFrame:
+    """Count for each day the rows that :func:`expire` would keep and take, to try a retention before applying it."""
+    retained = is_retained(retention_days, as_of_ms)
+    by_day = rows.groupBy(day_label("timestamp").alias("day"))
+    return by_day.agg(F.count_if(retained).alias("kept"), F.count_if(~retained).alias("expired"))
+
+
 def expire(table: Table, retention_days: int, as_of_ms: int) -> None:
     """Take out of a table the rows whose ``timestamp`` is null or more than ``retention_days`` before ``as_of_ms``.
 
@@ -25,7 +38,7 @@ def expire(table: Table, retention_days: int, as_of_ms: int) -> None:
     edge_day = day_of(min(max(edge_ms, 0), LATEST_MS)).isoformat()
     affected = [day for day in table.partitions() if day <= edge_day or day == UNKNOWN_DAY]
     if holding_rows := table.usage(affected):
-        survivors = table.read([edge_day, UNKNOWN_DAY]).where(F.col("timestamp") >= edge_ms)
+        survivors = table.read([edge_day, UNKNOWN_DAY]).where(is_retained(retention_days, as_of_ms))
         table.overwrite(survivors, holding_rows)
 
 

@@ -38,7 +38,8 @@ def describe_records(records: DataFrame, senders: DataFrame) -> DataFrame:
     order = ["ms", "record_id"]
     signs = with_settings(arrivals(records, "record_id", has_type(ERROR).alias("error")), senders).drop("service")
     sliced = in_even_slices(signs, ["sender"], order)
-    past = preceding(sliced, ["sender"], order, previous_ms=highest("ms"), error_ms=highest(F.expr("IF(error, ms, NULL)")))
+    error_ms = F.expr("IF(error, ms, NULL)")
+    past = preceding(sliced, ["sender"], order, previous_ms=highest("ms"), error_ms=highest(error_ms))
     return following(past, ["sender"], order, next_ms=lowest("ms")).selectExpr(
         "record_id",
         "sender",

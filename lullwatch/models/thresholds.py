@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.analysis.rhythm import sender_gaps
-from lullwatch.operators.gaps import gap_histogram
+from lullwatch.analysis.senders import arrivals, sender_gaps
+from lullwatch.operators.gaps import gap_histogram, gaps_of, time_chains
 from lullwatch.operators.quantiles import quantile
 from lullwatch.operators.sizing import lookup
 
@@ -24,12 +24,18 @@ def learn_thresholds(records: DataFrame, until_ms: int, percent: int = 95, min_g
 
 
 def evaluate_thresholds(records: DataFrame, thresholds: DataFrame, from_ms: int) -> DataFrame:
-    """Count each sender's gaps that end at or after ``from_ms``, and those that exceed its learned threshold."""
-    gaps = sender_gaps(records).where(F.col("ms") >= from_ms)
-    tested = (
-        lookup(gaps, thresholds, ["sender"], salt_by="ms", how="inner")
-        .groupBy("sender")
-        .agg(F.sum("weight").alias("test_gaps"), F.expr("sum(IF(gap_ms > threshold_ms, weight, 0)) AS test_alerts"))
+    """Try thresholds learned from ``records`` until ``from_ms`` on the gaps that end then or later.
+
+    Adds the number of those ``test_gaps``, and the ``test_alerts`` among them.
+    """
+    chains = time_chains(arrivals(records), ["sender"])
+    return (
+        gaps_of(lookup(chains, thresholds, ["sender"], salt_by="hour_ms", how="inner"))
+        .where("gap_ms IS NOT NULL")
+        .groupBy("sender", "train_gaps", "threshold_ms")
+        .agg(
+            F.sum("weight").alias("gaps"),
+            F.expr(f"count_if(to_ms >= {from_ms} AND gap_ms > threshold_ms) AS test_alerts"),
+        )
+        .selectExpr("sender", "train_gaps", "gaps - train_gaps AS test_gaps", "threshold_ms", "test_alerts")
     )
-    joined = thresholds.join(tested, "sender", "left").fillna(0, ["test_gaps", "test_alerts"])
-    return joined.select("sender", "train_gaps", "test_gaps", "threshold_ms", "test_alerts")

@@ -28,9 +28,8 @@ def repeated_coincidences(
         "set_aside", F.col("shards").isNotNull() & (F.row_number().over(by_crowd) < min_count)
     )
 
-    targets = ranked.select(
-        F.col("key").alias("target"), F.col("ms").alias("target_ms"), "cell", F.pmod(F.hash("key"), shards).alias("shard")
-    )
+    shard = F.pmod(F.hash("key"), shards).alias("shard")
+    targets = ranked.select(F.col("key").alias("target"), F.col("ms").alias("target_ms"), "cell", shard)
     probes = ranked.select(
         F.col("key").alias("source"), "ms", "set_aside", _cells_within(min_lag_ms, max_lag_ms, width).alias("cell")
     )

@@ -1,33 +1,68 @@
-"""The gaps between a key's consecutive rows."""
+"""The gaps between a key's consecutive rows.
+
+Times travel as *chains*: sorted arrays in which each pair of neighbours is a gap. Each hour of a key gives one
+chain of its distinct times, so at most 3.6 million numbers however many rows it has, and one of two times that
+bridges to its next hour. Chains are built map-side and name their key once, which makes their one shuffle a
+fraction of the size of a window's, and a busy key is spread over as many tasks as it has hours.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lullwatch.operators.measures import highest
-from lullwatch.operators.scans import in_fixed_slices, preceding
+from lullwatch.functions.clock import HOUR_MS, floor_to
 
 
-def weighted_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the keys, ``gap_ms``, the ``ms`` at which the gap ends, and ``weight``, how often it does.
+def time_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pack the rows' ``ms`` into chains: the keys, ``hour_ms``, ``times`` and the number of ``repeats`` left out.
 
-    Rows of the same millisecond are counted before the shuffle; their zero gaps become one weighted row.
+    Join per-key settings to the chains rather than to the far more numerous gaps.
     """
-    moments = rows.groupBy(*keys, "ms").agg(F.count("*").alias("copies"))
-    linked = preceding(in_fixed_slices(moments), keys, ["ms"], previous_ms=highest("ms"))
-    gaps = linked.selectExpr(*keys, "ms", "stack(2, ms - previous_ms, 1L, 0L, copies - 1) AS (gap_ms, weight)")
-    return gaps.where("gap_ms IS NOT NULL AND weight > 0")
+    by_hour = rows.groupBy(*keys, floor_to("ms", HOUR_MS).alias("hour_ms"))
+    times = F.collect_set("ms")
+    within = by_hour.agg(F.sort_array(times).alias("times"), (F.count("*") - F.size(times)).alias("repeats"))
+
+    hours = Window.partitionBy(*keys).orderBy("hour_ms")
+    opening = F.when(F.lag("last_ms").over(hours).isNull(), F.array(F.lit(None), "first_ms"))
+    onward = F.array("last_ms", F.lead("first_ms").over(hours))
+    bridges = (
+        by_hour.agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+        .select(*keys, "hour_ms", F.array(opening, onward).alias("bridges"))
+        .selectExpr(*keys, "hour_ms", "explode(bridges) AS times", "0L AS repeats")
+    )
+    return within.union(bridges.where("times IS NOT NULL"))
+
+
+def gaps_of(chains: DataFrame) -> DataFrame:
+    """Unpack chains into ``from_ms``, ``to_ms``, their distance ``gap_ms`` and a ``weight``; other columns stay.
+
+    A key's history opens with a row without ``from_ms`` and closes with one without ``to_ms``. An hour's zero gaps
+    share one row, at its last time, with their number as the weight. Every other row weighs 1.
+    """
+    kept = [name for name in chains.columns if name not in ("hour_ms", "times", "repeats")]
+    return (
+        chains.withColumn("successors", F.slice("times", 2, F.size("times")))
+        .selectExpr(*kept, "repeats", "size(successors) AS pairs", "posexplode(arrays_zip(times, successors))")
+        .selectExpr(
+            *kept,
+            "col.times AS from_ms",
+            "IF(pos < pairs, col.successors, col.times) AS to_ms",
+            "IF(pos < pairs, 1, repeats) AS weight",
+        )
+        .where("weight > 0")
+        .withColumn("gap_ms", F.col("to_ms") - F.col("from_ms"))
+    )
 
 
 def gap_histogram(gaps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum weighted gaps by length, adding ``rank``, the gaps up to this length, and ``size``, all the key's gaps.
+    """Sum the gaps' weights by length, adding ``rank``, the gaps up to this length, and ``size``, all the key's gaps.
 
     A key's distinct gaps add up to no more than its history, so a year holds at most about 250,000 of them
     however many rows it has. That makes a plain window over a key's histogram safe.
     """
-    whole_key = Window.partitionBy(*keys)
-    histogram = gaps.groupBy(*keys, "gap_ms").agg(F.sum("weight").alias("weight"))
-    return histogram.withColumns(
-        {"rank": F.sum("weight").over(whole_key.orderBy("gap_ms")), "size": F.sum("weight").over(whole_key)}
-    )
+    by_length = Window.partitionBy(*keys).orderBy("gap_ms")
+    so_far = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_lengths = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = gaps.where("gap_ms IS NOT NULL").groupBy(*keys, "gap_ms").agg(F.sum("weight").alias("weight"))
+    return histogram.withColumns({"rank": F.sum("weight").over(so_far), "size": F.sum("weight").over(all_lengths)})

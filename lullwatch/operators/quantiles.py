@@ -18,8 +18,8 @@ def quantile(value: str, percent: int, rank: str = "rank") -> Column:
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Return the keys and one column per named percent, over the non-null values.
 
-    Equal values are counted map-side and ranked within bins of neighbouring values, so no task holds more
-    of a group than one bin or one row per bin.
+    Equal values are counted map-side and sorted into bins of neighbouring values, and only the bins that hold a
+    wanted rank are looked into. So no task holds more of a group than one bin or one row per bin.
     """
     histogram = (
         rows.where(F.col(value).isNotNull())
@@ -28,17 +28,15 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **percents
         .withColumn("bin", floor_to(value, _BIN_WIDTH))
     )
     weight, whole_group = F.sum("weight"), Window.partitionBy(*keys)
+    holds_rank = " OR ".join(f"size * {percent} BETWEEN below * 100 AND through * 100" for percent in percents.values())
     bins = (
         histogram.groupBy(*keys, "bin")
         .agg(weight.alias("weight"))
-        .select(
-            *keys,
-            "bin",
-            (weight.over(whole_group.orderBy("bin")) - F.col("weight")).alias("below"),
-            weight.over(whole_group).alias("size"),
-        )
+        .withColumns({"through": weight.over(whole_group.orderBy("bin")), "size": weight.over(whole_group)})
+        .withColumn("below", F.col("through") - F.col("weight"))
+        .where(holds_rank)
     )
-    ranked = histogram.join(bins, [*keys, "bin"]).withColumn(
+    ranked = histogram.join(bins.drop("weight"), [*keys, "bin"]).withColumn(
         "rank", F.col("below") + weight.over(Window.partitionBy(*keys, "bin").orderBy(value))
     )
     return ranked.groupBy(*keys).agg(*(quantile(value, percent).alias(name) for name, percent in percents.items()))

@@ -122,9 +122,16 @@ def encode_rows(rows: DataFrame) -> DataFrame:
     return rows.select(json_payload(*rows.columns).alias("payload"))
 
 
-def decode_rows(records: DataFrame, schema: str, *also: Column) -> DataFrame:
+def decode_rows(records: DataFrame, schema: str) -> DataFrame:
     """Read back JSON records that are known to follow ``schema``, such as those published by these jobs."""
-    return records.select(F.inline(F.array(F.from_json(F.col("payload").cast("string"), schema))), *also)
+    return records.select(F.inline(F.array(F.from_json(F.col("payload").cast("string"), schema))))
+
+
+def decode_alerts(records: DataFrame, *also: Column) -> DataFrame:
+    """Read back ``key``, ``alert`` and ``timestamp`` from records that :func:`encode_alerts` made."""
+    documents = records.withColumn("document", document_of(ALERT_TEXTS))
+    timestamp = F.col("document.timestamp").cast("long").alias("timestamp")
+    return documents.select("document.key", "document.alert", timestamp, *also)
 
 
 def incident_requests(alerts: DataFrame, routing_key: str) -> DataFrame:
@@ -135,6 +142,11 @@ def incident_requests(alerts: DataFrame, routing_key: str) -> DataFrame:
     return requests.withColumn("body", F.to_json(F.struct("routing_key", "event_action", "payload")))
 
 
+def without_read_payloads(parsed: DataFrame) -> DataFrame:
+    """Keep the bytes of only those records that have a ``defect``, which halves what a job has to cache."""
+    return parsed.withColumn("payload", F.when(F.col("defect").isNotNull(), F.col("payload")))
+
+
 def rejects(parsed: DataFrame, topic: str) -> DataFrame:
     """The parsed records that have a ``defect``, as rows for a quarantine table."""
     return parsed.where("defect IS NOT NULL").withColumns({"topic": F.lit(topic), "reason": F.col("defect")})

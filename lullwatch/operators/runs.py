@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import HOUR_MS, floor_to
-from lullwatch.operators.measures import Measure, highest, lowest
+from lullwatch.operators.measures import Measure, highest
 
 _HOUR = "_hour"
 
@@ -32,11 +32,10 @@ def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **mea
     per_key = isinstance(max_gap_ms, str)
     gap = F.col(max_gap_ms) if per_key else F.lit(max_gap_ms)
     group = [*keys, max_gap_ms] if per_key else [*keys]
-    measures = {"first_ms": lowest("ms"), "last_ms": highest("ms"), **measures}
+    measures = {"last_ms": highest("ms"), **measures}
 
-    points = rows.select(
-        *group, floor_to("ms", HOUR_MS).alias(_HOUR), *(m.value.alias(name) for name, m in measures.items())
-    )
+    values = (measure.value.alias(name) for name, measure in measures.items())
+    points = rows.select(*group, floor_to("ms", HOUR_MS).alias(_HOUR), F.col("ms").alias("first_ms"), *values)
     hourly = _merge_touching(points, group, gap, measures)
 
     first, last, hour = F.col("first_ms"), F.col("last_ms"), F.col(_HOUR)
@@ -50,5 +49,8 @@ def _merge_touching(
 ) -> DataFrame:
     # Half a millisecond more reaches no further row, and keeps a session of no length from being discarded.
     session = F.session_window(F.timestamp_millis("first_ms"), session_length(reach_ms + 0.5))
-    merged = spans.groupBy(*group, _HOUR, session).agg(*(m.aggregate(name).alias(name) for name, m in measures.items()))
-    return merged.drop("session_window")
+    return (
+        spans.groupBy(*group, _HOUR, session)
+        .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
+        .selectExpr(*group, _HOUR, "unix_millis(session_window.start) AS first_ms", *measures)
+    )

@@ -17,6 +17,8 @@ from lullwatch.session import checkpointed
 
 SLICE = "_slice"
 
+_ROWS_PER_SLICE = 1 << 16
+
 
 def in_fixed_slices(rows: DataFrame, position: str = "ms", width: int = HOUR_MS) -> DataFrame:
     """Slice by ranges of an integer position, by default the hours of ``ms``.
@@ -27,11 +29,14 @@ def in_fixed_slices(rows: DataFrame, position: str = "ms", width: int = HOUR_MS)
 
 
 def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice into ranges of about equal size, even if most rows share their key and their instant.
+    """Slice into ranges of a bounded number of rows, even if most rows share their key and their instant.
 
-    The ranges come from a sample, so they are checkpointed to be the same for every reader.
+    The slices follow a sort whose partitions come from a sample, so they are checkpointed to be the same for
+    every reader.
     """
-    return checkpointed(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = ordered.withColumn(SLICE, F.monotonically_increasing_id())
+    return checkpointed(in_fixed_slices(placed, SLICE, _ROWS_PER_SLICE))
 
 
 def preceding(

@@ -72,7 +72,8 @@ def redeliver_failed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REDELIVER_FAILED_ALERTS_SQL = f"""
-SELECT record_id, summary, count(attempt) AS attempts, coalesce(arg_max(outcome, attempt), 'never_tried') AS last_outcome
+SELECT record_id, summary, count(attempt) AS attempts,
+       coalesce(arg_max(outcome, attempt), 'never_tried') AS last_outcome
 FROM {_SUMMARIES} LEFT JOIN {sql.CALLS} USING (record_id)
 GROUP BY ALL HAVING count(*) FILTER (outcome = 'sent') = 0"""
 
@@ -92,6 +93,30 @@ FROM (SELECT record_id, ms, count(attempt) AS n, bool_or(attempt = 1 AND outcome
 GROUP BY hour_ms"""
 
 
+def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the webhook accepted more than once, so that someone was paged twice."""
+    return delivery.duplicate_pages(load(spark, data_dir, "alert_topic"), load(spark, data_dir, "webhook_calls"))
+
+
+DUPLICATE_PAGES_SQL = f"""
+SELECT key, timestamp, count(DISTINCT record_id) AS records, count(*) AS pages,
+       min(called_ms) AS first_page_ms, max(called_ms) AS last_page_ms
+FROM {sql.PARSED_ALERTS} JOIN {sql.CALLS} USING (record_id)
+WHERE outcome = 'sent' AND key IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL HAVING pages > 1"""
+
+
+def detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour, how long after their deadlines the alerts were published."""
+    return delivery.detection_delays(load(spark, data_dir, "alert_topic"))
+
+
+DETECTION_DELAYS_SQL = f"""
+SELECT ms // 3600000 * 3600000 AS hour_ms, count(*) AS alerts, max(ms - timestamp) AS max_delay_ms,
+       {sql.quantile("ms - timestamp", 50)} AS p50_delay_ms, {sql.quantile("ms - timestamp", 95)} AS p95_delay_ms
+FROM (SELECT epoch_us(arrived_at) // 1000 AS ms, timestamp FROM {sql.PARSED_ALERTS})
+WHERE timestamp {sql.PLAUSIBLE} GROUP BY hour_ms"""
+
+
 def webhook_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which the webhook failed request after request."""
     return delivery.webhook_outages(load(spark, data_dir, "webhook_calls"))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.analysis.silences import SilenceRule
-from lullwatch.functions.alerts import ALERT_SCHEMA, key_of, stated_count
+from lullwatch.functions.alerts import key_of, stated_count
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS, SECOND_MS, start_of
 from lullwatch.functions.delivery import SENT
-from lullwatch.operators.records import decode_rows, with_send_time
+from lullwatch.operators.records import decode_alerts, with_send_time
 from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.inputs import DUMMY_ROUTING_KEY, Workspace, event_columns, sender_rule
 from lullwatch.sources.datasets import load, load_stream
@@ -32,7 +32,7 @@ def silence_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = workspace.topic("alerts")
     with Replay(event_columns(spark, data_dir)) as replay:
         replay.play(detectors.start_arrival_detector(replay.topic.stream(), alerts, SilenceRule(), workspace.options))
-    return decode_rows(alerts.read(), ALERT_SCHEMA)
+    return decode_alerts(alerts.read())
 
 
 SILENCE_DETECTOR_JOB_SQL = f"""
@@ -47,7 +47,7 @@ def detector_restart(spark: SparkSession, data_dir: str, stop_ms: int = RESTART_
         while replay.remaining:
             replay.play(detectors.start_arrival_detector(replay.topic.stream(), alerts, rule, workspace.options), 1)
     spans_stop = (header("first_ms").cast("long") < stop_ms) & (header("last_ms").cast("long") >= stop_ms)
-    return decode_rows(alerts.read(), ALERT_SCHEMA, spans_stop.alias("spans_stop"))
+    return decode_alerts(alerts.read(), spans_stop.alias("spans_stop"))
 
 
 DETECTOR_RESTART_SQL = f"""
@@ -62,7 +62,7 @@ def missing_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = with_send_time(records).select("record_id", "arrived_at", "sender", "send_ms")
     with Replay(timed, detectors.sender_clock_ms(), even_cuts(records), close=False) as replay:
         replay.play(detectors.start_send_time_detector(replay.topic.stream(), alerts, rule, workspace.options))
-    return decode_rows(alerts.read(), ALERT_SCHEMA)
+    return decode_alerts(alerts.read())
 
 
 MISSING_EVENTS_STREAM_SQL = f"""
@@ -85,7 +85,7 @@ def missing_events_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     detectors.start_send_time_detector(on_time.stream(), alerts, rule, options).awaitTermination()
     dropped = late.read().select(key_of().alias("key"))
     return (
-        decode_rows(alerts.read(), ALERT_SCHEMA)
+        decode_alerts(alerts.read())
         .unionByName(dropped, allowMissingColumns=True)
         .groupBy("key")
         .agg(
@@ -100,7 +100,8 @@ def missing_events_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_EVENTS_LATE_DROP_SQL = f"""
 WITH judged AS (
     SELECT key, t, coalesce(send_ms, ms) AS clock,
-           (clock < max(clock) OVER (ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000) IS TRUE AS late
+           (clock < max(clock) OVER (ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000)
+           IS TRUE AS late
     FROM {sql.RECORDS})
 SELECT key, count(n) AS alerts, coalesce(sum(n), 0)::BIGINT AS counted_records, count(late) AS dropped_records,
        max(deadline) AS last_alert_ms
@@ -118,7 +119,7 @@ def missing_events_live(spark: SparkSession, data_dir: str, threshold_ms: int =
         detectors.await_silence(query)
     finally:
         stop_gently(query)
-    by_key = decode_rows(alerts.read(), ALERT_SCHEMA).groupBy("key")
+    by_key = decode_alerts(alerts.read()).groupBy("key")
     return by_key.agg(F.sum(stated_count()).alias("records"), F.count("*").alias("alerts"))
 
 

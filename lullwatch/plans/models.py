@@ -10,6 +10,7 @@ from lullwatch.functions.clock import start_of
 from lullwatch.models import cadence, clocks, risk, thresholds, volume
 from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.inputs import Workspace, records_and_senders
+from lullwatch.session import checkpointed
 from lullwatch.sources.datasets import load
 
 THRESHOLDS_TESTED_FROM_MS = start_of(date(2025, 3, 10))
@@ -61,7 +62,7 @@ GROUP BY sender, median HAVING count(*) >= 20"""
 def silence_risk_model(spark: SparkSession, data_dir: str, split_ms: int = RISK_TESTED_FROM_MS) -> DataFrame:
     """Train and save a model of imminent silence, and score the later records whose fate is known."""
     records, senders = records_and_senders(spark, data_dir)
-    described = risk.describe_records(records, senders)
+    described = checkpointed(risk.describe_records(records, senders))
     model = _saved(risk.train_risk_model(described, split_ms), Workspace(spark, "risk").path("model"))
     later = described.where((F.col("ms") >= split_ms) & (F.col("deadline_ms") <= latest_arrival(records)))
     return risk.score_risk(later, model).select("record_id", "sender", "went_silent", "risk")

@@ -9,7 +9,8 @@ _SEQUENCE = (
     f"|(?:F0[9AB].|F48.|F[123]{_TAIL}){_TAIL}{{0,2}}|.."
 )
 TEXT = f"""coalesce(try(decode(payload)), array_to_string(list_transform(
-    regexp_extract_all(hex(payload), '{_SEQUENCE}'), lambda part: coalesce(try(decode(unhex(part))), chr(65533))), ''))"""
+    regexp_extract_all(hex(payload), '{_SEQUENCE}'),
+    lambda part: coalesce(try(decode(unhex(part))), chr(65533))), ''))"""
 
 OUTCOME = """CASE WHEN NOT has_routing_key THEN 'not_configured'
     WHEN error_text IS NOT NULL OR http_status IS NULL THEN 'transport_error'

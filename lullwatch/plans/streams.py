@@ -110,7 +110,8 @@ WITH RECURSIVE keyed AS MATERIALIZED (
            row_number() OVER (PARTITION BY key ORDER BY arrived_at, record_id) AS place
     FROM {sql.decoded("alert_topic")}),
 linked AS MATERIALIZED (
-    SELECT *, min(place) OVER (PARTITION BY key ORDER BY ms RANGE BETWEEN 300000 FOLLOWING AND UNBOUNDED FOLLOWING) AS next
+    SELECT *, min(place) OVER (PARTITION BY key ORDER BY ms
+                               RANGE BETWEEN 300000 FOLLOWING AND UNBOUNDED FOLLOWING) AS next
     FROM keyed),
 passed AS (SELECT *, 0::BIGINT AS suppressed_before FROM linked WHERE place = 1
            UNION ALL

@@ -40,7 +40,8 @@ def events_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse(spark, Workspace(spark, "merge").root)
     tables.events.append(stored_events(spark, data_dir))
     merges.merge_events(load(spark, data_dir, "event_topic"), tables.events, tables.rejected_events)
-    return tables.events.read().selectExpr("sender", "type", "message", "timestamp", "record_id IS NOT NULL AS inserted")
+    merged = tables.events.read()
+    return merged.selectExpr("sender", "type", "message", "timestamp", "record_id IS NOT NULL AS inserted")
 
 
 EVENTS_TABLE_MERGE_SQL = f"""
@@ -67,6 +68,21 @@ FULL JOIN (SELECT key, timestamp, last(alert ORDER BY arrived_at, record_id) AS
 WHERE key IS NOT NULL AND timestamp IS NOT NULL"""
 
 
+def retention_preview(spark: SparkSession, data_dir: str, as_of_ms: int = STORE_AS_OF_MS) -> DataFrame:
+    """How many rows of each day the retention of either table would keep and take, without changing anything."""
+    events = upkeep.expiry_preview(stored_events(spark, data_dir), upkeep.EVENT_RETENTION_DAYS, as_of_ms)
+    alerts = upkeep.expiry_preview(stored_alerts(spark, data_dir), upkeep.ALERT_RETENTION_DAYS, as_of_ms)
+    return events.selectExpr("'events' AS table_name", "*").union(alerts.selectExpr("'alerts'", "*"))
+
+
+RETENTION_PREVIEW_SQL = f"""
+SELECT table_name, {sql.day_label("timestamp_ms")} AS day,
+       count(*) FILTER (timestamp_ms >= {STORE_AS_OF_MS} - days * 86400000::BIGINT) AS kept, count(*) - kept AS expired
+FROM (SELECT 'events' AS table_name, 7 AS days, timestamp_ms FROM event_store
+      UNION ALL SELECT 'alerts', 30, timestamp_ms FROM alert_store)
+GROUP BY table_name, day"""
+
+
 def table_retention(spark: SparkSession, data_dir: str, as_of_ms: int = STORE_AS_OF_MS) -> DataFrame:
     """Expire stored events after 7 days and stored alerts after 30, and return what remains of both."""
     tables = Warehouse(spark, Workspace(spark, "retention").root)
@@ -134,7 +150,8 @@ def event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENT_ROLLUP_SQL = f"""
 SELECT timestamp_ms // 3600000 * 3600000 AS hour_ms, coalesce(service, 'unknown') AS service, event_type,
-       count(*) AS events, count(DISTINCT sender) AS senders, min(timestamp_ms) AS first_ms, max(timestamp_ms) AS last_ms
+       count(*) AS events, count(DISTINCT sender) AS senders,
+       min(timestamp_ms) AS first_ms, max(timestamp_ms) AS last_ms
 FROM event_store LEFT JOIN senders USING (sender) WHERE timestamp_ms {sql.PLAUSIBLE} GROUP BY ALL"""
 
 

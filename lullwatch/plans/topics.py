@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.analysis import topics
-from lullwatch.functions.alerts import ALERT_SCHEMA
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.functions.payloads import text_of
 from lullwatch.jobs import consumers, publishing
@@ -13,23 +12,33 @@ from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.inputs import Workspace, both_topics, stored_alerts
 from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.tables import quarantine_table
+from lullwatch.sources.topics import Topic
 from lullwatch.streaming.relays import ALERT_MARK, RECEIVED_LABEL, labelled, start_copy
 from lullwatch.streaming.runtime import start_publishing
 
 
 def event_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the events stream from its start, and return each record's place, arrival and untouched bytes."""
-    workspace = Workspace(spark, "archive")
-    archive = workspace.topic("events")
-    start_publishing(load_stream(spark, data_dir, "event_topic"), archive, workspace.once).awaitTermination()
+    return _archived(load_stream(spark, data_dir, "event_topic"))
+
+
+def alert_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the alerts stream from its start, and return each record's place, arrival and untouched bytes."""
+    return _archived(load_stream(spark, data_dir, "alert_topic"))
+
+
+def _archived(stream: DataFrame) -> DataFrame:
+    workspace = Workspace(stream.sparkSession, "archive")
+    archive = workspace.topic("archive")
+    start_publishing(stream, archive, workspace.once).awaitTermination()
     return archive.read().select(
         "record_id", "partition_id", "log_offset", arrival_ms().alias("arrival_ms"), F.hex("payload").alias("hex")
     )
 
 
-EVENT_SOURCE_SQL = """
-SELECT record_id, partition_id, log_offset, epoch_us(arrived_at) // 1000 AS arrival_ms, hex(payload) AS hex
-FROM event_topic"""
+_RAW_COLUMNS = "record_id, partition_id, log_offset, epoch_us(arrived_at) // 1000 AS arrival_ms, hex(payload) AS hex"
+EVENT_SOURCE_SQL = f"SELECT {_RAW_COLUMNS} FROM event_topic"
+ALERT_SOURCE_SQL = f"SELECT {_RAW_COLUMNS} FROM alert_topic"
 
 
 def alert_source_resume(spark: SparkSession, data_dir: str, group: str = "forwarder") -> DataFrame:
@@ -53,7 +62,8 @@ def console_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "alert_topic").select("record_id", labelled(RECEIVED_LABEL))
 
 
-CONSOLE_TAP_SQL = f"SELECT record_id, 'Received alert: ' || coalesce(text, '') AS line FROM {sql.decoded('alert_topic')}"
+CONSOLE_TAP_SQL = f"""
+SELECT record_id, 'Received alert: ' || coalesce(text, '') AS line FROM {sql.decoded("alert_topic")}"""
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +81,26 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting events, and return the records with the fields parsed back from them."""
     topic = Workspace(spark, "publish").topic("events")
     publishing.publish_events(load(spark, data_dir, "event_outbox"), topic)
-    return records.parse_events(topic.read()).select("sender", text_of().alias("payload"), "type", "message", "timestamp")
+    return _published_events(topic)
+
+
+def event_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`publish_events`, but following the waiting events as a stream."""
+    workspace = Workspace(spark, "publish")
+    topic = workspace.topic("events")
+    publishing.publish_events(load_stream(spark, data_dir, "event_outbox"), topic, workspace.once).awaitTermination()
+    return _published_events(topic)
+
+
+def _published_events(topic: Topic) -> DataFrame:
+    parsed = records.parse_events(topic.read())
+    return parsed.select("sender", text_of().alias("payload"), "type", "message", "timestamp")
 
 
 PUBLISH_EVENTS_SQL = f"""
 SELECT *, payload ->> 'type' AS type, payload ->> 'message' AS message, (payload ->> 'timestamp')::BIGINT AS timestamp
 FROM ({ENCODE_EVENTS_SQL})"""
+EVENT_SINK_SQL = PUBLISH_EVENTS_SQL
 
 
 def encode_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +116,7 @@ def alert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored alerts to a topic, and return them as read back."""
     topic = Workspace(spark, "republish").topic("alerts")
     topic.publish(records.encode_alerts(stored_alerts(spark, data_dir)))
-    return records.decode_rows(topic.read(), ALERT_SCHEMA)
+    return records.decode_alerts(topic.read())
 
 
 ALERT_SINK_SQL = "SELECT alert_key AS key, alert, timestamp_ms AS timestamp FROM alert_store"

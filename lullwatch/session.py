@@ -25,6 +25,11 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lullwatch").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks inside one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder, named by ``spark.checkpoint.dir``, that every executor can reach.
 
@@ -33,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lullwatch-")
     if context.getCheckpointDir() is None:
@@ -54,12 +59,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block that uses them more than once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Cache ``rows`` for the length of a block that reads them a few times, too few to repay compressing them."""
+    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 @contextmanager

@@ -56,7 +56,7 @@ class Folder:
         return name
 
     def made(self) -> list[str]:
-        """The sub-folders that this object made and that still have their name, oldest first."""
+        """The sub-folders that this object made and has not discarded, oldest first."""
         return list(self._made)
 
     def discard(self, name: str) -> None:
@@ -88,8 +88,6 @@ class Folder:
         """Give a folder a name that is still free."""
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {self.path_of(name)} to {new_name}")
-        if name in self._made:
-            self._made.remove(name)
 
     def commit(self, name: str) -> None:
         """Mark a folder as completely written."""

@@ -46,6 +46,12 @@ class Table:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).drop("version")
 
+    def stream(self) -> DataFrame:
+        """The rows of a table that is only ever appended to, such as the outcomes, as they are added."""
+        self._folder.create("version=0")
+        reader = self.spark.readStream.schema(StructType(self._fields))
+        return reader.parquet(self._folder.path_of("version=0"), recursiveFileLookup=True)
+
     def partitions(self) -> list[str]:
         """The partitions that have ever been written, in order."""
         return sorted(self._current_versions())
@@ -64,6 +70,10 @@ class Table:
         by_name = F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")
         return F.coalesce(by_name[F.col(self.partition_name)], F.lit(0))
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows after a shuffle has scattered them, so that they make few, even files."""
+        return rows.withColumn(self.partition_name, self.partition).hint("rebalance", self.partition_name)
+
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows, in files of at most ``rows_per_file`` rows if that is set. Missing columns become null."""
         rewritten = {partition: version for partition, version in self._current_versions().items() if version}

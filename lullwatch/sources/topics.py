@@ -12,7 +12,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import LATEST_MS
@@ -134,13 +134,12 @@ class FolderTopic(Topic):
             "headers": _headers_from(_extra_columns(records)),
         }
         columns = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _RECORD_TYPES.items()]
-        draft, written = self.folder.make(f"_draft-{uuid.uuid4().hex}"), Observation()
-        self.folder.write(records.select(*columns).observe(written, F.count("*").alias("records")), draft)
-        # Live jobs publish at every tick, mostly nothing, and readers would have to list all those folders.
-        if written.get["records"]:
-            self.folder.rename(draft, batch_name)
-        else:
-            self.folder.discard(draft)
+        draft = self.folder.make(f"_draft-{uuid.uuid4().hex}")
+        # A partition gets a folder only if it has rows, so the empty batches of a live job leave nothing behind.
+        self.folder.write(records.select(*columns, F.lit("records").alias("part")), draft, ["part"])
+        if self.folder.exists(f"{draft}/part=records"):
+            self.folder.rename(f"{draft}/part=records", batch_name)
+        self.folder.discard(draft)
 
 
 class KafkaTopic(Topic):

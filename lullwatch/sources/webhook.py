@@ -7,7 +7,7 @@ import http.client
 import json
 import time
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import urlsplit
@@ -40,28 +40,42 @@ class Request(NamedTuple):
     alert: Mapping[str, Any]
 
 
-# Makes a request and returns the HTTP status, or raises if no reply comes.
+# Makes a request and returns the HTTP status, or raises if no reply comes. It may have a ``close`` method.
 Endpoint = Callable[[Request], int]
 
 
-@dataclass(frozen=True)
 class HttpEndpoint:
-    """Posts to a URL. Redirects are not followed, so they count as failures."""
-
-    url: str
-    timeout_s: float = 10.0
+    """Posts to a URL, over one connection per task. Redirects are not followed, so they count as failures."""
 
-    def __post_init__(self) -> None:
-        if urlsplit(self.url).scheme not in ("http", "https"):
+    def __init__(self, url: str, timeout_s: float = 10.0):
+        self._url = urlsplit(url)
+        if self._url.scheme not in ("http", "https"):
             raise ValueError("the webhook's URL must start with http:// or https://")
+        self._target = (self._url.path or "/") + (f"?{self._url.query}" if self._url.query else "")
+        self._timeout_s = timeout_s
+        self._connection: http.client.HTTPConnection | None = None
 
     def __call__(self, request: Request) -> int:
-        url = urlsplit(self.url)
-        connect = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
-        target = (url.path or "/") + (f"?{url.query}" if url.query else "")
-        with closing(connect(url.netloc, timeout=self.timeout_s)) as connection:
-            connection.request("POST", target, request.body, {"Content-Type": "application/json"})
-            return connection.getresponse().status
+        if self._connection is None:
+            connect = http.client.HTTPSConnection if self._url.scheme == "https" else http.client.HTTPConnection
+            self._connection = connect(self._url.netloc, timeout=self._timeout_s)
+        accepted = False
+        try:
+            self._connection.request("POST", self._target, request.body, {"Content-Type": "application/json"})
+            response = self._connection.getresponse()
+            response.read()
+            accepted = response.status < FIRST_FAILING_STATUS
+            return response.status
+        finally:
+            # After a failure the connection may be broken, or go stale while the next attempt backs off.
+            if not accepted:
+                self.close()
+
+    def close(self) -> None:
+        """Hang up. A later request connects again."""
+        if self._connection is not None:
+            self._connection.close()
+            self._connection = None
 
 
 def dry_run_endpoint(request: Request) -> int:
@@ -100,13 +114,12 @@ class Webhook:
         in no query plan.
         """
         tasks = self.connections or alerts.sparkSession.sparkContext.defaultParallelism
-        requests = alerts.repartition(tasks, "record_id").withColumns(
-            {
-                "arrived_us": F.unix_micros("arrived_at"),
-                "summary": summary_of(),
-                "incident": F.to_json(F.struct(*incident_fields(summary_of()))),
-            }
-        ).drop("arrived_at", "payload", "headers")
+        prepared = {
+            "arrived_us": F.unix_micros("arrived_at"),
+            "summary": summary_of(),
+            "incident": F.to_json(F.struct(*incident_fields(summary_of()))),
+        }
+        requests = alerts.repartition(tasks, "record_id").withColumns(prepared).drop("arrived_at", "payload", "headers")
         calls = requests.mapInArrow(self._post_batches, from_arrow_schema(_CALL_SCHEMA)).withColumns(
             {
                 "arrived_at": F.timestamp_micros("arrived_us"),
@@ -117,9 +130,10 @@ class Webhook:
         return calls.withColumn("outcome", call_outcome()).drop("arrived_us", "called_us")
 
     def _post_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            calls = [call for alert in batch.to_pylist() for call in self._deliver(alert)]
-            yield pa.RecordBatch.from_pylist(calls, _CALL_SCHEMA)
+        with closing(self.endpoint) if hasattr(self.endpoint, "close") else nullcontext():
+            for batch in batches:
+                calls = [call for alert in batch.to_pylist() for call in self._deliver(alert)]
+                yield pa.RecordBatch.from_pylist(calls, _CALL_SCHEMA)
 
     def _deliver(self, alert: dict[str, Any]) -> Iterator[dict[str, Any]]:
         first_attempt = alert.get("earlier_attempts", 0) + 1

@@ -38,7 +38,9 @@ def start_dedup(records: DataFrame, target: Topic, options: RunOptions, memory_m
     return start_in_order(records, columns, advance, "sender string, payload binary, ms long", options)
 
 
-def start_throttle(alerts: DataFrame, target: Topic, options: RunOptions, pause_ms: int = 5 * MINUTE_MS) -> StreamingQuery:
+def start_throttle(
+    alerts: DataFrame, target: Topic, options: RunOptions, pause_ms: int = 5 * MINUTE_MS
+) -> StreamingQuery:
     """Pass a key's alert only if ``pause_ms`` have gone by since the last one that passed.
 
     Each passed alert carries the headers ``key`` and ``suppressed_before``. The state is each key's last pass

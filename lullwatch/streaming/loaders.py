@@ -4,12 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.jobs.upkeep import ALERT_RETENTION_DAYS, EVENT_RETENTION_DAYS, Upkeep
-from lullwatch.operators.records import parse_alerts, parse_events, rejects
+from lullwatch.operators.records import parse_alerts, parse_events, rejects, without_read_payloads
 from lullwatch.session import cached
 from lullwatch.sources.tables import Table, not_yet_in
 from lullwatch.sources.topics import is_tick
@@ -38,10 +37,9 @@ def start_loader(
     With ``upkeep``, the loader also expires and compacts the table once an hour, by the wall clock.
     """
     keep_up = Upkeep(feed.retention_days)
-    rejected_payload = F.when(F.col("defect").isNotNull(), F.col("payload"))
 
     def load(batch: Batch) -> None:
-        with cached(feed.parse(batch.rows).withColumn("payload", rejected_payload)) as parsed:
+        with cached(without_read_payloads(feed.parse(batch.rows))) as parsed:
             for target, rows in ((table, parsed.where("defect IS NULL")), (quarantine, rejects(parsed, feed.topic))):
                 target.append(not_yet_in(target, rows) if batch.may_repeat else rows, feed.rows_per_file)
         if upkeep:

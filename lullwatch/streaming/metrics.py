@@ -40,7 +40,11 @@ def start_error_rates(
         .agg(F.count("record_id").alias("records"), F.count_if("error").alias("errors"))
     )
     rates = windows.where("errors > 0").selectExpr(
-        "service", "unix_millis(window.start) AS window_start_ms", "records", "errors", "errors / records AS error_share"
+        "service",
+        "unix_millis(window.start) AS window_start_ms",
+        "records",
+        "errors",
+        "errors / records AS error_share",
     )
     return start_publishing(encode_rows(rates), target, options)
 

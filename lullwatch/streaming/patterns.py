@@ -10,10 +10,9 @@ from lullwatch.functions.alerts import key_of
 from lullwatch.functions.clock import MINUTE_MS, arrival_ms
 from lullwatch.functions.delivery import call_succeeded
 from lullwatch.functions.payloads import ERROR, has_type
-from lullwatch.operators.measures import lowest
+from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.records import encode_rows
 from lullwatch.operators.runs import session_length
-from lullwatch.operators.scans import following, in_fixed_slices
 from lullwatch.operators.trailing import trailing_sum
 from lullwatch.sources.topics import Topic, is_tick
 from lullwatch.streaming.ordered import Step, start_in_order
@@ -33,23 +32,19 @@ def start_outage_transitions(
     """
 
     def advance(step: Step) -> DataFrame:
-        moments = (
-            step.records.unionByName(step.state, allowMissingColumns=True)
-            .groupBy("key", "ms")
-            .agg(F.max("incident_ms").alias("incident_ms"))
-        )
-        linked = rule.with_threshold(following(in_fixed_slices(moments), ["key"], ["ms"], next_ms=lowest("ms")))
-        newly_silent = f"incident_ms IS NULL AND coalesce(next_ms - 1, {step.horizon_ms}) >= ms + threshold_ms"
+        chains = time_chains(step.records.unionByName(step.state.drop("incident_ms")), ["key"])
+        is_incident = f"coalesce(to_ms - 1, {step.horizon_ms}) - from_ms >= threshold_ms"
         ends = step.cache(
-            linked.withColumn("trigger_ms", F.expr(f"IF({newly_silent}, ms + threshold_ms, NULL)"))
-            .withColumn("incident_ms", F.coalesce("incident_ms", "trigger_ms"))
-            .where("incident_ms IS NOT NULL OR next_ms IS NULL")
-        )
-        actions = ends.selectExpr(
-            "key", "incident_ms", "stack(2, 'trigger', trigger_ms, 'resolve', next_ms) AS (action, at_ms)"
+            gaps_of(rule.with_threshold(chains, salt_by="hour_ms"))
+            .selectExpr("key", "from_ms", "to_ms", f"IF({is_incident}, from_ms + threshold_ms, NULL) AS incident_ms")
+            .where("incident_ms IS NOT NULL OR to_ms IS NULL")
         )
-        target.publish(encode_rows(actions.where("at_ms IS NOT NULL")), step.name)
-        return ends.where("next_ms IS NULL").select("key", "ms", "incident_ms")
+        incidents = ends.where("incident_ms IS NOT NULL")
+        opened = incidents.join(step.state, ["key", "incident_ms"], "left_anti")
+        triggers = opened.selectExpr("key", "incident_ms", "'trigger' AS action", "incident_ms AS at_ms")
+        resolves = incidents.where("to_ms IS NOT NULL").selectExpr("key", "incident_ms", "'resolve'", "to_ms")
+        target.publish(encode_rows(triggers.union(resolves)), step.name)
+        return ends.where("to_ms IS NULL").selectExpr("key", "from_ms AS ms", "incident_ms")
 
     return start_in_order(records, [rule.key_column()], advance, "key string, ms long, incident_ms long", options)
 

@@ -11,12 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS
-from lullwatch.session import overridden
+from lullwatch.session import is_local, overridden
 from lullwatch.sources.topics import Topic, with_wall_clock
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_S = 0.02
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -106,12 +112,14 @@ def with_watermark(stream: DataFrame, clock_ms: Column, delay_ms: int) -> DataFr
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    return {
+    """The jobs' defaults, for whichever of these settings the session has not made itself."""
+    defaults = {
         # Merge a key's records into sessions before the shuffle, so that a busy key sends few rows to its state.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # What a batch caches is read two or three times and dropped, which does not repay compressing it.
-        "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # State partitions are never coalesced, so the default follows the cluster instead of being 200.
-        _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # A cluster's state may outgrow its executors' heaps.
+        **({} if is_local(spark) else STATE_ON_DISK),
     }
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

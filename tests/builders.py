@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,7 +75,8 @@ _NAMES = [name for name, *_ in _SENDERS[:8]] + ["api/0"] * 5 + [None, "all", "",
 # Steps on and beside the limits that the jobs use.
 _STEPS_MS = [0, 0, 0, 1, 20, 29, 30, 30, 31, 40, 999, 1_000, 1_001, 5_000, 60_000, 60_001, 299_999, 300_000, 300_001]
 
-_BROKEN = [None, b"", b" ", b"{}", b"null", b"[1]", b'"up"', b"{'type':'error'}", b'{"type":"error"', b"\xff\xf0\x9f\x94"]
+_BROKEN = [None, b"", b" ", b"{}", b"null", b"[1]", b'"up"']
+_BROKEN += [b"{'type':'error'}", b'{"type":"error"', b"\xff\xf0\x9f\x94"]
 _MESSAGES = ["", "ok", "Disk 12  FULL\nline 2", " disk 7\tfull\r", 'say "é"\\', "İ ٣", "😀", "ｚ"]
 
 
@@ -91,13 +93,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for days_back in (9, 31)
         for ms, key in _moments(rng, STORE_AS_OF_MS - days_back * DAY_MS, 90, days=4)
     ]
+    events = [(ms, name, _event_payload(rng, ms)) for ms, name in _moments(rng, MARCH_3_MS, 250)]
     return {
         "senders": _SENDERS,
-        "event_topic": _topic(rng, [(ms, name, _event_payload(rng, ms)) for ms, name in _moments(rng, MARCH_3_MS, 250)]),
+        "event_topic": _topic(rng, events),
         "alert_topic": alert_topic,
         "event_store": stored_events + stored_events[::9],
         "alert_store": stored_alerts + stored_alerts[::9],
-        "event_outbox": [(name, kind, text, 1_999) for name in ("a", None) for kind in ("x", None) for text in _MESSAGES],
+        "event_outbox": list(product(("a", None), ("x", None), _MESSAGES, [1_999])),
         "webhook_calls": _calls(rng, alert_topic),
         "offset_commits": [
             (group, topic, rng.randrange(3), rng.randrange(400), rng.randrange(3))

@@ -44,8 +44,8 @@ def test_gap_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
 
 
 def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
-    hourly = f"SELECT ms // 3600000 * 3600000, list(ms - send_ms) FROM {sql.RECORDS} WHERE send_ms IS NOT NULL GROUP BY 1"
-    delays = dict(duck(data_dir).sql(hourly).fetchall())
+    hourly = f"SELECT ms // 3600000 * 3600000, list(ms - send_ms) FROM {sql.RECORDS} WHERE send_ms IS NOT NULL"
+    delays = dict(duck(data_dir).sql(f"{hourly} GROUP BY 1").fetchall())
     rows = streams.delay_quantiles_approx(spark, data_dir).collect()
     assert sorted(row.hour_ms for row in rows) == sorted(delays)
     for row in rows:

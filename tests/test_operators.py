@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import HOUR_MS
 from lullwatch.operators.coincidences import repeated_coincidences
-from lullwatch.operators.gaps import weighted_gaps
+from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.graphs import connected_components, page_rank
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.quantiles import exact_quantiles
@@ -42,7 +42,10 @@ def by_key(rows) -> dict[str, list[int]]:
 @pytest.fixture
 def scattered(spark):
     """Keep small inputs spread over several tasks and Arrow batches, as large ones would be."""
-    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
+    small = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "9",
+    }
     with overridden(spark, small):
         yield
 
@@ -85,16 +88,23 @@ def test_scans_over_even_slices_split_a_single_instant(spark, scattered):
 @few_examples
 @given(rows=histories)
 def test_gaps(spark, rows):
-    gaps = weighted_gaps(frame(spark, MOMENTS, rows), ["key"]).collect()
-    expected = Counter((key, b, b - a) for key, history in by_key(rows).items() for a, b in zip(history, history[1:]))
-    assert {(row.key, row.ms, row.gap_ms): row.weight for row in gaps} == expected
+    gaps = gaps_of(time_chains(frame(spark, MOMENTS, rows), ["key"]))
+    last_of_hour = {(key, ms // HOUR_MS): ms for key, ms in sorted(rows)}
+    expected = Counter(
+        (key, *[last_of_hour[key, a // HOUR_MS]] * 2) if a == b else (key, a, b)
+        for key, history in by_key(rows).items()
+        for a, b in pairwise([None, *history, None])
+    )
+    assert rows_of(gaps.drop("gap_ms")) == in_order((*gap, weight) for gap, weight in expected.items())
 
 
 @few_examples
 @given(rows=histories)
 def test_exact_quantiles(spark, rows):
     result = exact_quantiles(frame(spark, MOMENTS, [*rows, ("a", None)]), ["key"], "ms", p50=50, p95=95)
-    expected = [(key, *(values[-(-len(values) * p // 100) - 1] for p in (50, 95))) for key, values in by_key(rows).items()]
+    expected = [
+        (key, *(values[-(-len(values) * p // 100) - 1] for p in (50, 95))) for key, values in by_key(rows).items()
+    ]
     assert rows_of(result) == expected
 
 
@@ -110,8 +120,8 @@ def test_trailing_sum(spark, span_ms, rows):
 
 @pytest.mark.parametrize("pause_ms", [30_000, 300_000, 2 * HOUR_MS])
 def test_keep_spaced(spark, scattered, pause_ms):
-    rng = random.Random(pause_ms)
-    rows = {(key, 10_000 * rng.randrange(2_500)) for key, size in {"a": 2_000, "b": 90, "c": 1}.items() for _ in range(size)}
+    rng, sizes = random.Random(pause_ms), {"a": 2_000, "b": 90, "c": 1}
+    rows = {(key, 10_000 * rng.randrange(2_500)) for key, size in sizes.items() for _ in range(size)}
     expected = []
     for key, ms in sorted(rows):
         if not expected or expected[-1][0] != key or ms >= expected[-1][1] + pause_ms:
@@ -148,6 +158,7 @@ def test_page_rank_inside_tasks_and_by_joins(spark, max_task_edges):
     for source, target, weight in edges:
         transitions[int(target), int(source)] = weight
     transitions[:, transitions.sum(axis=0) == 0] = 1
-    expected = np.linalg.solve(np.eye(6) - damping * transitions / transitions.sum(axis=0), np.full(6, (1 - damping) / 6))
+    transitions /= transitions.sum(axis=0)
+    expected = np.linalg.solve(np.eye(6) - damping * transitions, np.full(6, (1 - damping) / 6))
     result = page_rank(frame(spark, "source string, target string, weight long", edges), damping, max_task_edges)
     assert [score for _, score in rows_of(result)] == pytest.approx(expected, rel=1e-9)

@@ -9,7 +9,7 @@ from lullwatch.functions.clock import EARLIEST_MS, LATEST_MS
 from lullwatch.functions.payloads import text_of
 from lullwatch.operators import records
 from lullwatch.plans.delivery import incident_payload
-from lullwatch.sources.datasets import load
+from lullwatch.sources.datasets import SCHEMAS, load
 from tests.builders import MARCH_3_MS, encoded, frame, payloads
 
 
@@ -40,7 +40,8 @@ def test_event_time_is_read_leniently_and_falls_back_to_the_arrival(spark):
         encoded(ts=EARLIEST_MS): EARLIEST_MS,
         encoded(ts=LATEST_MS): LATEST_MS,
     }
-    unusable = [None, b"hello", b'[{"ts":5}]', b"{'ts':5}", b'{"ts":5,}', b'{"ts":NaN}', b'{"TS":5}', b'{"timestamp":5}']
+    unusable = [None, b"hello", b'[{"ts":5}]', b"{'ts':5}", b'{"ts":5,}', b'{"ts":NaN}']
+    unusable += [b'{"TS":5}', b'{"timestamp":5}']
     unusable += [encoded(ts=value) for value in ("12.9", "", None, "2024-01-01", [5], LATEST_MS + 1, 10**20)]
     cases = {payload: (ms, False) for payload, ms in declared.items()} | dict.fromkeys(unusable, (MARCH_3_MS, True))
     assert read(spark, records.with_event_time, cases, "event_ms", "used_fallback") == cases
@@ -98,7 +99,7 @@ def test_an_alerts_count_is_recovered_only_from_the_exact_text(spark):
 
 def test_events_survive_encoding_and_parsing(spark):
     message = 'a "quote", a \\, \x00\x1f\n  😀 ' + "long " * 50_000
-    outbox = frame(spark, "sender string, event_type string, message string, created_at timestamp", [("s", None, message, -1)])
+    outbox = frame(spark, SCHEMAS["event_outbox"], [("s", None, message, -1)])
     row = records.parse_events(records.encode_events(outbox)).first()
     assert (row.type, row.message, row.timestamp) == ("", message, -1)
     assert list(json.loads(row.payload)) == ["type", "message", "timestamp"]

@@ -7,16 +7,23 @@ import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from lullwatch.plans.catalogue import all_queries
+from lullwatch.streaming.runtime import STATE_ON_DISK
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
-    name: sql for name, query in QUERIES.items() if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
-# The odd rows take the paths meant for large inputs: no broadcasts, and partitions that are not merged.
+# The odd rows take the paths meant for large inputs: no broadcasts, partitions that are not merged, state on disk.
 SETTINGS = {
-    "odd": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    "odd": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        **STATE_ON_DISK,
+    }
 }
 
 

@@ -41,7 +41,8 @@ def test_a_run_still_open_at_the_as_of_time_gives_no_alert(spark, as_of_ms, rais
 
 
 def test_only_positive_listed_thresholds_replace_the_default(spark):
-    senders = frame(spark, "sender string, threshold_ms long", [("slow", 500), ("zero", 0), ("unset", None), ("all", 9)])
+    listed = [("slow", 500), ("zero", 0), ("unset", None), ("all", 9)]
+    senders = frame(spark, "sender string, threshold_ms long", listed)
     heard = records(spark, [(0, sender, None) for sender in ("slow", "zero", "unset", "SLOW", None)])
     result = missing_events(heard, SilenceRule("sender", senders=senders)).select("key", "timestamp")
     assert dict(result.collect()) == {"slow": 500, "zero": 30, "unset": 30, "SLOW": 30, "all": 30}
@@ -64,7 +65,8 @@ def test_each_alert_resets_the_running_count(spark):
 
 @pytest.mark.parametrize(("now_ms", "overdue"), [(1229, False), (1230, True)])
 def test_a_key_is_overdue_from_its_deadline_on(spark, now_ms, overdue):
-    assert rows_of(last_seen(beats(spark, MIXED), SilenceRule(), now_ms)) == [("all", 1200, 1230, now_ms - 1200, overdue)]
+    status = last_seen(beats(spark, MIXED), SilenceRule(), now_ms)
+    assert rows_of(status) == [("all", 1200, 1230, now_ms - 1200, overdue)]
 
 
 def test_a_threshold_must_be_positive():

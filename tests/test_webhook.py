@@ -78,17 +78,32 @@ def test_redelivery_sends_only_what_was_never_accepted(spark, endpoint, outcomes
     assert rows_of(outcomes.read().select("record_id", "attempt")) == [(0, 1), (0, 2), (1, 1), (2, 1), (2, 2)]
 
 
-def test_the_http_endpoint_posts_json_and_closes_its_connection(monkeypatch):
-    connect = MagicMock()
+@pytest.fixture
+def connect(monkeypatch):
+    monkeypatch.setattr(http.client, "HTTPSConnection", MagicMock())
+    return http.client.HTTPSConnection
+
+
+def test_the_http_endpoint_posts_json_and_hangs_up_after_a_refusal(connect):
     connection = connect.return_value
     connection.getresponse.return_value.status = 429
-    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
     assert HttpEndpoint("https://incidents.example/enqueue?v=2", timeout_s=3)(Request(b"{}", {})) == 429
     connect.assert_called_once_with("incidents.example", timeout=3)
     connection.request.assert_called_once_with("POST", "/enqueue?v=2", b"{}", {"Content-Type": "application/json"})
     connection.close.assert_called_once()
 
 
+def test_the_http_endpoint_keeps_its_connection_until_a_request_fails(connect):
+    endpoint, request, accepted = HttpEndpoint("https://incidents.example"), Request(b"{}", {}), MagicMock(status=202)
+    connect.return_value.getresponse.side_effect = [accepted, accepted, TimeoutError(), accepted]
+    assert (endpoint(request), endpoint(request), connect.call_count) == (202, 202, 1)
+    with pytest.raises(TimeoutError):
+        endpoint(request)
+    assert (endpoint(request), connect.call_count) == (202, 2)
+    endpoint.close()
+    assert connect.return_value.close.call_count == 2
+
+
 def test_the_http_endpoint_refuses_other_schemes():
     with pytest.raises(ValueError, match="http"):
         HttpEndpoint("incidents.example/enqueue")
