@@ -63,7 +63,7 @@ def day_of(ms: int) -> date:
     return _EPOCH + timedelta(days=ms // DAY_MS)
 
 
-def arrived_on(first: date, last: date | None = None) -> Column:
-    """Whether a record arrived on a UTC day, or a range of them, in a form that reaches the Parquet scan."""
-    start, end = (F.timestamp_millis(F.lit(ms)) for ms in (start_of(first), start_of(last or first) + DAY_MS))
+def arrived_on(first: date, last: date) -> Column:
+    """Whether a record arrived within a range of UTC days, in a form that reaches the Parquet scan."""
+    start, end = (F.timestamp_millis(F.lit(ms)) for ms in (start_of(first), start_of(last) + DAY_MS))
     return (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)

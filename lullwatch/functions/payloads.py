@@ -1,6 +1,7 @@
 """Reading the ``payload`` column of raw records. A payload may hold any bytes, and none makes these expressions fail.
 
-Payloads are read as strict JSON. Only top-level fields count, and their names are case-sensitive.
+Payloads are read as strict JSON, except that Spark ignores text after a complete value. Only top-level fields
+count, and their names are case-sensitive.
 
 Publishers write nearly every record in one *usual form*: two plain strings, then an integer ``timestamp``.
 Recognising that form and cutting it at its quotes takes a fraction of the parser's time, so only the other

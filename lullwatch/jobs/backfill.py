@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.analysis.silences import RUN_SCHEMA, SilenceRule, alerts_of, detect_runs
 from lullwatch.functions.clock import arrival_ms, arrived_on, start_of, utc_date
+from lullwatch.sources.files import StagingFolder
 from lullwatch.sources.tables import Table
 
 
@@ -17,20 +18,37 @@ def silences_table(spark: SparkSession, path: str) -> Table:
 
 def detect_day(records: DataFrame, rule: SilenceRule, silences: Table, day: date) -> None:
     """Detect one UTC day from its own records and the runs left open the day before, replacing its output."""
+    _advance(_signs(records, rule, day, day), rule, silences, day)
+
+
+def detect_days(records: DataFrame, rule: SilenceRule, silences: Table, first: date, last: date) -> None:
+    """Detect the days from ``first`` to ``last`` in turn. After correcting a day, repeat those that follow it.
+
+    Keys and times are first laid out by day, so that the records are read once even if they are in no order.
+    """
+    if first == last:
+        detect_day(records, rule, silences, first)
+        return
+    signs = _signs(records, rule, first, last).withColumn("day", utc_date("ms"))
+    with StagingFolder(silences.spark, "days") as staging:
+        staging.write(signs, "", ["day"])
+        by_day = silences.spark.read.schema(signs.schema).parquet(staging.path)
+        for day in (first + timedelta(days=number) for number in range((last - first).days + 1)):
+            _advance(by_day.where(F.col("day") == str(day)), rule, silences, day)
+
+
+def _signs(records: DataFrame, rule: SilenceRule, first: date, last: date) -> DataFrame:
+    return records.where(arrived_on(first, last)).select(rule.key_column(), arrival_ms().alias("ms"))
+
+
+def _advance(signs: DataFrame, rule: SilenceRule, silences: Table, day: date) -> None:
     day_before = str(day - timedelta(days=1))
     if max((done for done in silences.partitions() if done <= day_before), default=day_before) != day_before:
         raise ValueError(f"detect {day_before} first, or the runs left open before it would be lost")
     open_runs = silences.read([day_before]).where(f"deadline_ms >= {start_of(day)}")
-    signs = records.where(arrived_on(day)).select(rule.key_column(), arrival_ms().alias("ms"))
     silences.overwrite(detect_runs(signs, rule, open_runs).withColumn("processed", F.lit(str(day))), [str(day)])
 
 
-def detect_days(records: DataFrame, rule: SilenceRule, silences: Table, first: date, last: date) -> None:
-    """Detect the days from ``first`` to ``last`` in turn. After correcting a day, repeat those that follow it."""
-    for number in range((last - first).days + 1):
-        detect_day(records, rule, silences, first + timedelta(days=number))
-
-
 def daily_alerts(silences: Table) -> DataFrame:
     """The alerts that have fallen due, each with its ``day``."""
     due = silences.read().where(utc_date("deadline_ms") <= F.col("processed"))

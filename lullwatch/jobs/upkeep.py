@@ -59,7 +59,8 @@ def compact(table: Table, days: Collection[str] | None = None, target_bytes: int
 class Upkeep:
     """Expires a table and compacts its past days when called, but no more often than ``every_ms``.
 
-    A loader calls it between batches, so that its table keeps a single writer.
+    A loader calls it between batches, so that its table keeps a single writer. Replaced files are pruned only
+    at the next turn, which gives the queries that are reading them time to finish.
     """
 
     def __init__(self, retention_days: int, every_ms: int = HOUR_MS):
@@ -70,6 +71,7 @@ class Upkeep:
     def __call__(self, table: Table) -> None:
         now_ms = time.time_ns() // 1_000_000
         if now_ms >= self._due_ms:
+            table.prune()
             expire(table, self._retention_days, now_ms)
             compact(table, set(table.partitions()) - {day_of(now_ms).isoformat()})
             self._due_ms = now_ms + self._every_ms

@@ -33,9 +33,8 @@ def _daily_profile(history: DataFrame, end_ms: int) -> DataFrame:
     days = history.agg((end_ms - floor_to(F.min("hour_ms"), DAY_MS)) / DAY_MS).scalar()
     observed = history.selectExpr("partition_id", f"pmod(hour_ms, {DAY_MS}) AS time_of_day", "double(actual) AS volume")
     # Every hour of the day needs a row, including those in which a partition never had a record.
-    padding = history.select("partition_id").distinct().selectExpr(
-        "partition_id", f"explode(sequence(0L, {DAY_MS - HOUR_MS}, {HOUR_MS}))", "0D"
-    )
+    partitions = history.select("partition_id").distinct()
+    padding = partitions.selectExpr("partition_id", f"explode(sequence(0L, {DAY_MS - HOUR_MS}, {HOUR_MS}))", "0D")
     means = (
         observed.union(padding)
         .groupBy("partition_id", "time_of_day")

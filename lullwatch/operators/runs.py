@@ -19,6 +19,12 @@ def session_length(ms: Column) -> Column:
     return F.make_interval(secs=F.lit(0.001)) * F.least(ms, F.lit(_FOREVER_MS))
 
 
+def run_window(ms: str, reach_ms: Column) -> Column:
+    """A session window that joins a row with those up to and including ``reach_ms`` after its time ``ms``."""
+    # Half a millisecond more reaches no further row, and keeps a session of no length from being discarded.
+    return F.session_window(F.timestamp_millis(ms), session_length(reach_ms + 0.5))
+
+
 def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **measures: Measure) -> DataFrame:
     """Group rows into runs by their ``ms``; a gap of exactly ``max_gap_ms`` continues a run.
 
@@ -47,10 +53,8 @@ def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **mea
 def _merge_touching(
     spans: DataFrame, group: Sequence[str], reach_ms: Column, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    # Half a millisecond more reaches no further row, and keeps a session of no length from being discarded.
-    session = F.session_window(F.timestamp_millis("first_ms"), session_length(reach_ms + 0.5))
     return (
-        spans.groupBy(*group, _HOUR, session)
+        spans.groupBy(*group, _HOUR, run_window("first_ms", reach_ms))
         .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
         .selectExpr(*group, _HOUR, "unix_millis(session_window.start) AS first_ms", *measures)
     )

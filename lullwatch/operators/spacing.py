@@ -1,76 +1,94 @@
-"""Thinning a key's moments so that those kept lie at least a pause apart.
+"""Cutting a key's history into pauses: its first row starts one, and so does each first row after a pause has ended.
 
-The rule is sequential: which moment is kept next depends on the one kept last. But a stretch of time can
-only be entered at one of its first few moments, so every stretch works out, in parallel, where each entry
-would leave it. One short walk per key then picks the true entries, and the stretches fill in the rest.
+The rule is sequential, since where a pause starts depends on the one before. But an hour can only be entered at
+one of its first few times, so every hour works out, in parallel, where each entry would leave it. One short walk
+per key then picks the true entries, and the hours fill in the rest.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import HOUR_MS, floor_to
+from lullwatch.operators.measures import Measure
 
 
-def keep_spaced(moments: DataFrame, pause_ms: int) -> DataFrame:
-    """Keep each key's first ``ms`` and then every first one at least ``pause_ms`` after the last one kept.
+def group_into_pauses(rows: DataFrame, pause_ms: int, **measures: Measure) -> DataFrame:
+    """Aggregate rows with a ``key`` and a time ``ms`` by pause. Returns the key, the pause's start and the measures."""
+    placed = rows.withColumn("hour_ms", floor_to("ms", HOUR_MS))
+    start = F.array_max(F.filter("starts", lambda ms: ms <= F.col("ms")))
+    return (
+        placed.join(_pause_starts(placed, pause_ms), ["key", "hour_ms"])
+        .groupBy("key", start.alias("ms"))
+        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+    )
 
-    ``moments`` has one row per ``key`` and ``ms``, which bounds an hour's list of times. Returns those columns.
-    """
+
+def _pause_starts(placed: DataFrame, pause_ms: int) -> DataFrame:
+    """For each hour of a key, the ``starts`` of the pauses that begin in it and of the last one before it."""
     if pause_ms <= 0:
         raise ValueError("the pause must be positive")
-    hours = moments.groupBy("key", floor_to("ms", HOUR_MS).alias("hour_ms")).agg(
-        F.sort_array(F.collect_list("ms")).alias("times")
-    )
-    crossings = hours.mapInPandas(
-        partial(_crossings, pause_ms=pause_ms), "key string, hour_ms long, entry_ms long, exit_ms long"
+    # An hour has at most 3.6 million distinct times, however many rows it has.
+    hours = placed.groupBy("key", "hour_ms").agg(F.sort_array(F.collect_set("ms")).alias("times"))
+    entered = (
+        hours.mapInArrow(partial(_crossings, pause_ms=pause_ms), "key string, hour_ms long, entry long, exit long")
+        .repartition("key")
+        .sortWithinPartitions("key", "hour_ms", F.asc_nulls_last("entry"))
+        .mapInArrow(partial(_true_entries, pause_ms=pause_ms), "key string, hour_ms long, entry long, before long")
     )
-    entries = (
-        crossings.repartition("key")
-        .sortWithinPartitions("key", "entry_ms")
-        .mapInPandas(partial(_true_crossings, pause_ms=pause_ms), crossings.schema)
-    )
-    kept = _walk(F.col("times"), F.col("entry_ms"), pause_ms)
-    return hours.join(entries, ["key", "hour_ms"]).select("key", F.explode(kept).alias("ms"))
-
+    starts = F.array_prepend(_walk(F.col("times"), F.col("entry"), pause_ms), F.col("before"))
+    return hours.join(entered, ["key", "hour_ms"]).select("key", "hour_ms", starts.alias("starts"))
 
-def _crossings(hours: Iterator[pd.DataFrame], pause_ms: int) -> Iterator[pd.DataFrame]:
-    """List, for each moment at which an hour can be entered, the last moment that would be kept in it."""
-    for batch in hours:
-        ends = [_ends(times, pause_ms) for times in batch["times"]]
-        if ends:
-            entries, exits = zip(*ends)
-            repeated = batch.loc[batch.index.repeat([len(found) for found in entries]), ["key", "hour_ms"]]
-            yield repeated.assign(entry_ms=np.concatenate(entries), exit_ms=np.concatenate(exits))
 
+def _crossings(hours: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.RecordBatch]:
+    """List each time at which an hour's first pause could start, with the start of its last pause in that case.
 
-def _ends(times: np.ndarray, pause_ms: int) -> tuple[np.ndarray, np.ndarray]:
-    successor = np.searchsorted(times, times + pause_ms)
-    entries = successor[0] + 1
-    end = np.where(successor < len(times), successor, np.arange(len(times)))
-    while not np.array_equal(further := end[end], end):
-        end = further
-    return times[:entries], times[end[:entries]]
-
-
-def _true_crossings(crossings: Iterator[pd.DataFrame], pause_ms: int) -> Iterator[pd.DataFrame]:
-    """Follow each key through its crossings, which come sorted, taking the first that its pause allows."""
-    current_key, free_at = None, None
+    A crossing without times stands for an hour that lies wholly within an earlier pause.
+    """
+    for batch in hours:
+        sizes = batch["times"].value_lengths().to_numpy()
+        times = batch["times"].flatten().to_numpy()
+        places, hour = np.arange(len(times)), np.repeat(np.arange(len(batch)), sizes)
+        # With the hours laid end to end, one search finds what follows a pause from any time of any of them.
+        line = times % HOUR_MS + hour * HOUR_MS
+        follower = np.searchsorted(line, line + min(pause_ms, HOUR_MS))
+        ends = np.cumsum(sizes)
+        last = np.where(follower < ends[hour], follower, places)
+        while not np.array_equal(further := last[last], last):
+            last = further
+        entries = places[places <= follower[ends - sizes][hour]]
+        labels, no_times = batch.select(["key", "hour_ms"]), pa.nulls(len(batch), pa.int64())
+        yield _extended(labels.take(hour[entries]), entry=times[entries], exit=times[last[entries]])
+        yield _extended(labels, entry=no_times, exit=no_times)
+
+
+def _true_entries(crossings: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.RecordBatch]:
+    """Follow each key through its sorted crossings, taking for each hour the first that the last pause allows."""
+    current_key = entered_hour = last_start = None
     for batch in crossings:
-        taken = []
-        for row, (key, entry_ms, exit_ms) in enumerate(zip(batch["key"], batch["entry_ms"], batch["exit_ms"])):
-            if key != current_key or entry_ms >= free_at:
-                current_key, free_at = key, exit_ms + pause_ms
+        taken, before = [], []
+        for row, (key, hour_ms, entry, exit_ms) in enumerate(zip(*batch.to_pydict().values())):
+            if key != current_key:
+                current_key, entered_hour, last_start = key, None, None
+            if hour_ms != entered_hour and (None in (entry, last_start) or entry >= last_start + pause_ms):
                 taken.append(row)
-        yield batch.iloc[taken]
+                before.append(last_start)
+                entered_hour, last_start = hour_ms, last_start if entry is None else exit_ms
+        yield _extended(batch.drop_columns("exit").take(pa.array(taken, pa.int64())), before=before)
+
+
+def _extended(batch: pa.RecordBatch, **times: object) -> pa.RecordBatch:
+    for name, values in times.items():
+        batch = batch.append_column(name, pa.array(values, pa.int64()))
+    return batch
 
 
-def _walk(times: Column, entry_ms: Column, pause_ms: int) -> Column:
-    def step(kept: Column, ms: Column) -> Column:
-        return F.when(ms >= F.element_at(kept, -1) + pause_ms, F.concat(kept, F.array(ms))).otherwise(kept)
+def _walk(times: Column, entry: Column, pause_ms: int) -> Column:
+    def step(starts: Column, ms: Column) -> Column:
+        return F.when(ms >= F.element_at(starts, -1) + pause_ms, F.concat(starts, F.array(ms))).otherwise(starts)
 
-    return F.aggregate(times, F.array(entry_ms), step)
+    return F.aggregate(times, F.array(entry), step)

@@ -179,7 +179,8 @@ def live_paging(spark: SparkSession, data_dir: str, threshold_ms: int = SECOND_M
                 detectors.await_input(monitor.jobs["detector"])
             detectors.await_silence(monitor.jobs["detector"])
             monitor.catch_up()
-    pages = tables.outcomes.read().groupBy("record_id").agg(
+    by_alert = tables.outcomes.read().groupBy("record_id")
+    pages = by_alert.agg(
         F.count("*").alias("calls"),
         F.min(F.when(F.col("outcome") == SENT, F.unix_millis("called_at"))).alias("paged_ms"),
     )

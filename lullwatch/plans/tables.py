@@ -88,8 +88,9 @@ def table_retention(spark: SparkSession, data_dir: str, as_of_ms: int = STORE_AS
     tables = Warehouse(spark, Workspace(spark, "retention").root)
     tables.events.append(stored_events(spark, data_dir))
     tables.alerts.append(stored_alerts(spark, data_dir))
-    upkeep.expire(tables.events, upkeep.EVENT_RETENTION_DAYS, as_of_ms)
-    upkeep.expire(tables.alerts, upkeep.ALERT_RETENTION_DAYS, as_of_ms)
+    for table, days in ((tables.events, upkeep.EVENT_RETENTION_DAYS), (tables.alerts, upkeep.ALERT_RETENTION_DAYS)):
+        upkeep.expire(table, days, as_of_ms)
+        table.prune()
     events = tables.events.read().selectExpr("'events'", "sender", "type", "message", "timestamp")
     alerts = tables.alerts.read().selectExpr("'alerts'", "key", "NULL", "alert", "timestamp")
     return events.union(alerts).toDF("table_name", "source_key", "event_type", "body", "timestamp_ms")
@@ -110,7 +111,9 @@ def compact_events_table(spark: SparkSession, data_dir: str, appends: int = 3) -
         table.append(events.where(F.pmod(F.hash("timestamp"), F.lit(appends)) == number), EVENT_FEED.rows_per_file)
     files_before = _file_counts(table)
     upkeep.compact(table)
-    days = table.read().groupBy("day").agg(
+    table.prune()
+    by_day = table.read().groupBy("day")
+    days = by_day.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*events.columns)).alias("distinct_rows"),
         F.min("timestamp").alias("min_ms"),

@@ -1,12 +1,13 @@
 """The few file operations that tables and topics need, on any file system that Spark can reach."""
 
 import secrets
-from collections.abc import Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lullwatch.session import overridden
+from lullwatch.session import overridden, shared_folder
 
 _COMMITTED = "_COMMITTED"
 
@@ -59,16 +60,23 @@ class Folder:
         """The sub-folders that this object made and has not discarded, oldest first."""
         return list(self._made)
 
+    def owns(self, name: str) -> bool:
+        """Whether ``name`` is, or lies inside, a sub-folder that this very object made."""
+        parts = name.split("/")
+        return parts[0] in self._made and ".." not in parts
+
     def discard(self, name: str) -> None:
-        """Remove a sub-folder that this very object made."""
-        if name not in self._made:
+        """Remove a folder that this object owns."""
+        if not self.owns(name):
             raise PermissionError(f"{self.path_of(name)} was not made by this run")
         self._fs.delete(self._at(name), True)
-        self._made.remove(name)
+        self._made = [made for made in self._made if made != name]
 
-    def write(self, rows: DataFrame, name: str = "", partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
-        """Add rows to a folder as Parquet files, of at most ``rows_per_file`` rows if that is set."""
-        writer = rows.write.mode("append").partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file)
+    def write(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), options: Mapping[str, int] | None = None
+    ) -> None:
+        """Add rows to a folder as Parquet files."""
+        writer = rows.write.mode("append").partitionBy(*partition_by).options(**(options or {}))
         # With an attempt number of its own, a write never commits task output that a crashed write left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with overridden(rows.sparkSession, _WRITE_SETTINGS):
@@ -99,3 +107,18 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(self.path_of(name))
+
+
+class StagingFolder(Folder):
+    """A new folder that all executors share, for a copy that is needed only until the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._parent = Folder(spark, shared_folder(spark))
+        self._name = self._parent.make(f"lullwatch-{label}-{uuid.uuid4().hex}")
+        super().__init__(spark, self._parent.path_of(self._name))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._parent.discard(self._name)

@@ -1,6 +1,5 @@
 """Playing recorded history back as a stream, to backfill or to try a streaming job on real data."""
 
-import uuid
 from collections.abc import Sequence
 from typing import Self
 
@@ -10,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.operators.sizing import estimated_bytes
-from lullwatch.session import shared_folder
 from lullwatch.sources.datasets import MAX_BATCH_BYTES
-from lullwatch.sources.files import Folder
+from lullwatch.sources.files import StagingFolder
 from lullwatch.sources.topics import FolderTopic, closing_tick
 
 _MAX_INSTALMENTS = 500
+_MIN_ROW_GROUP_BYTES = 256 << 10
+_MAX_ROW_GROUP_BYTES = 64 << 20
 
 
 def even_cuts(records: DataFrame, at_least: int = 3) -> list[int]:
@@ -46,21 +46,23 @@ class Replay:
         order_ms = F.unix_millis(time_column) if order_ms is None else order_ms
         self.cuts = even_cuts(rows) if cuts is None else sorted(cuts)
         self._released = 0
-        self._shared = Folder(spark, shared_folder(spark))
-        self._name = self._shared.make(f"lullwatch-replay-{uuid.uuid4().hex}")
-        self.topic = FolderTopic(spark, self._shared.path_of(self._name), rows.schema.toNullable().toDDL())
+        self._staging = StagingFolder(spark, "replay")
+        self.topic = FolderTopic(spark, self._staging.path, rows.schema.toNullable().toDDL())
 
         staged = rows.withColumn("instalment", _cuts_passed(order_ms, self.cuts))
         if close:
             tick = closing_tick(spark, time_column).withColumn("instalment", F.lit(len(self.cuts)))
             staged = staged.unionByName(tick, allowMissingColumns=True)
-        self.topic.folder.write(staged, "_staged", ["instalment"])
+        # History in time order leaves each instalment in a few files, which split no finer than their row groups.
+        per_core = estimated_bytes(rows) // (self.remaining * spark.sparkContext.defaultParallelism)
+        row_group = min(max(per_core // 4, _MIN_ROW_GROUP_BYTES), _MAX_ROW_GROUP_BYTES)
+        self._staging.write(staged, "_staged", ["instalment"], {"parquet.block.size": row_group})
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._shared.discard(self._name)
+        self._staging.__exit__(*failure)
 
     @property
     def remaining(self) -> int:
@@ -70,8 +72,8 @@ class Replay:
     def release(self) -> None:
         """Publish the next instalment."""
         staged = f"_staged/instalment={self._released}"
-        if self.topic.folder.exists(staged):
-            self.topic.folder.rename(staged, f"instalment-{self._released}")
+        if self._staging.exists(staged):
+            self._staging.rename(staged, f"instalment-{self._released}")
         self._released += 1
 
     def play(self, query: StreamingQuery, instalments: int | None = None, alongside: Self | None = None) -> None:

@@ -2,8 +2,9 @@
 
 A table is a folder of ``version=N/day=D`` folders. Replacing days means writing them under a new version and
 marking that version complete; readers take each day from the newest complete version that has it. An
-interrupted rewrite is therefore invisible, and running queries keep their files. Files from another run are
-never deleted here: :meth:`Table.superseded` lists the folders that the storage's own clean-up may take.
+interrupted rewrite is therefore invisible, and running queries keep their files. :meth:`Table.prune` removes the
+replaced folders that the same object wrote. Those of other runs are never deleted here: :meth:`Table.superseded`
+lists them for the storage's own clean-up.
 
 A table has one writer at a time.
 """
@@ -37,6 +38,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._fields = StructType.fromDDL(schema).fields
         self._stored_schema = f"{schema}, {partition_name} string"
+        self._version_for_new: int | None = None
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or the named partitions of it, as it is now. Later writes don't change the result."""
@@ -48,9 +50,9 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, such as the outcomes, as they are added."""
-        self._folder.create("version=0")
+        self._folder.create()
         reader = self.spark.readStream.schema(StructType(self._fields))
-        return reader.parquet(self._folder.path_of("version=0"), recursiveFileLookup=True)
+        return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
     def partitions(self) -> list[str]:
         """The partitions that have ever been written, in order."""
@@ -65,10 +67,10 @@ class Table:
         found = {partition: self._folder.usage(name) for partition, name in self._current_folders(partitions).items()}
         return {partition: usage for partition, usage in found.items() if usage.files}
 
-    def per_partition(self, numbers: Mapping[str, int]) -> Column:
-        """The number given for a row's partition, or 0."""
+    def per_partition(self, numbers: Mapping[str, int], default: int = 0) -> Column:
+        """The number given for a row's partition."""
         by_name = F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")
-        return F.coalesce(by_name[F.col(self.partition_name)], F.lit(0))
+        return F.coalesce(by_name[F.col(self.partition_name)], F.lit(default))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows after a shuffle has scattered them, so that they make few, even files."""
@@ -76,39 +78,46 @@ class Table:
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows, in files of at most ``rows_per_file`` rows if that is set. Missing columns become null."""
-        rewritten = {partition: version for partition, version in self._current_versions().items() if version}
-        placed = self._conformed(rows).withColumn("version", self.per_partition(rewritten))
-        self._folder.write(placed, partition_by=["version", self.partition_name], rows_per_file=rows_per_file)
+        if self._version_for_new is None:
+            # Partitions that this object starts go into a version of its own, so that it may prune them one day.
+            self._version_for_new = self._new_version()
+            self._folder.commit(f"version={self._version_for_new}")
+        version = self.per_partition(self._current_versions(), default=self._version_for_new)
+        placed = self._conformed(rows).withColumn("version", version)
+        self._folder.write(placed, "", ["version", self.partition_name], {"maxRecordsPerFile": rows_per_file})
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace, all at once, the named partitions and any others that ``rows`` has rows for."""
-        taken = [_value(name) for name in self._folder.glob("version=*")]
-        version = max(map(int, taken), default=0) + 1
-        folder = self._folder.make(f"version={version}")
-        self._folder.write(self._conformed(rows), folder, [self.partition_name])
+        version = self._new_version()
+        self._folder.write(self._conformed(rows), f"version={version}", [self.partition_name])
         for partition in partitions:
             self._folder.create(self._name(version, partition))
-        self._folder.commit(folder)
-
-    def prune(self, spare: int) -> None:
-        """Remove the versions that this very object wrote and has since wholly replaced.
-
-        Its newest ``spare`` versions stay in any case, for the queries that are still reading them.
-        """
-        in_use = {f"version={version}" for version in self._current_versions().values()}
-        own = self._folder.made()
-        for folder in own[: max(len(own) - spare, 0)]:
-            if folder not in in_use:
-                self._folder.discard(folder)
+        self._folder.commit(f"version={version}")
 
     def superseded(self) -> list[str]:
         """The paths of folders that were replaced, and that no query started from now on will read."""
-        current = self._current_versions()
-        return sorted(
-            self._folder.path_of(self._name(version, partition))
-            for version, partition in self._folders()
-            if version < current.get(partition, 0)
-        )
+        return sorted(map(self._folder.path_of, self._replaced()))
+
+    def prune(self, spare: int = 0) -> None:
+        """Remove the replaced folders that this very object wrote.
+
+        Whatever the last ``spare`` versions replaced stays, for the queries that are still reading it.
+        """
+        for name in filter(self._folder.owns, self._replaced(spare)):
+            self._folder.discard(name)
+        needed = {self._version_for_new, *(version for version, _ in self._folders())}
+        for name in self._folder.made():
+            if int(_value(name)) not in needed:
+                self._folder.discard(name)
+
+    def _new_version(self) -> int:
+        version = max((int(_value(name)) for name in self._folder.glob("version=*")), default=-1) + 1
+        self._folder.make(f"version={version}")
+        return version
+
+    def _replaced(self, spare: int = 0) -> list[str]:
+        current = self._current_versions(spare)
+        return [self._name(version, part) for version, part in self._folders() if version < current.get(part, 0)]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -126,8 +135,9 @@ class Table:
         names = (name.split("/") for name in self._folder.glob(f"version=*/{self.partition_name}=*"))
         return sorted((int(_value(version)), _value(partition)) for version, partition in names)
 
-    def _current_versions(self) -> dict[str, int]:
-        complete = {0, *(int(_value(name)) for name in self._folder.committed("version=*"))}
+    def _current_versions(self, versions_ago: int = 0) -> dict[str, int]:
+        newest_first = sorted((int(_value(name)) for name in self._folder.committed("version=*")), reverse=True)
+        complete = set(newest_first[versions_ago:])
         return {partition: version for version, partition in self._folders() if version in complete}
 
     def _current_folders(self, partitions: Iterable[str] | None) -> dict[str, str]:

@@ -125,8 +125,6 @@ class FolderTopic(Topic):
         self.publish(closing_tick(self.spark), "closed")
 
     def _write(self, records: DataFrame, batch_name: str) -> None:
-        if self.folder.exists(batch_name):
-            return
         values = {
             "record_id": F.xxhash64(F.lit(batch_name), F.monotonically_increasing_id()),
             "arrived_at": F.current_timestamp(),
@@ -137,7 +135,8 @@ class FolderTopic(Topic):
         draft = self.folder.make(f"_draft-{uuid.uuid4().hex}")
         # A partition gets a folder only if it has rows, so the empty batches of a live job leave nothing behind.
         self.folder.write(records.select(*columns, F.lit("records").alias("part")), draft, ["part"])
-        if self.folder.exists(f"{draft}/part=records"):
+        # A repeated batch is computed all the same, because that is what commits a streaming job's state.
+        if self.folder.exists(f"{draft}/part=records") and not self.folder.exists(batch_name):
             self.folder.rename(f"{draft}/part=records", batch_name)
         self.folder.discard(draft)
 

@@ -1,38 +1,48 @@
 """Streaming jobs that pass on some records unchanged and hold back others: copies, floods and latecomers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.alerts import key_of
-from lullwatch.functions.clock import ALLOWED_DISORDER_MS, MINUTE_MS
+from lullwatch.functions.clock import ALLOWED_DISORDER_MS, MINUTE_MS, floor_to
 from lullwatch.functions.payloads import ALERT_TEXTS, string_field
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.records import with_document, with_send_time
-from lullwatch.operators.runs import find_runs
-from lullwatch.operators.scans import following, in_fixed_slices, preceding
-from lullwatch.operators.spacing import keep_spaced
+from lullwatch.operators.runs import run_window
+from lullwatch.operators.scans import in_fixed_slices, preceding
+from lullwatch.operators.spacing import group_into_pauses
 from lullwatch.sources.topics import Topic
 from lullwatch.streaming.detectors import sender_clock_ms
 from lullwatch.streaming.ordered import Step, start_in_order
 from lullwatch.streaming.runtime import RunOptions
 
+_MEMORIES_PER_BLOCK = 30
+
 
 def start_dedup(records: DataFrame, target: Topic, options: RunOptions, memory_ms: int = MINUTE_MS) -> StreamingQuery:
     """Drop each record that repeats the sender and bytes of one that arrived at most ``memory_ms`` before.
 
     A dropped copy counts as such a predecessor too, so what is kept is the first of each run of copies. The
-    state is the runs that a later copy could still continue.
+    state is the runs that a later copy could still continue. Time is cut into blocks that are judged independently,
+    each with a reminder of the records just before it, so that even endless copies spread over the cluster.
     """
+    width = _MEMORIES_PER_BLOCK * max(memory_ms, 1)
+    home, reached = floor_to("ms", width), floor_to(F.col("ms") + memory_ms, width)
+    # Reminders and remembered runs have no arrival or id. Nulls sort first, so they stay their run's original.
+    identity = (F.when(F.col("block") == home, F.col(name)).alias(name) for name in ("arrived_at", "record_id"))
+    original = F.min(F.struct(*identity)).alias("original")
 
     def advance(step: Step) -> DataFrame:
-        # A remembered run has no arrival or id of its own; nulls sort first, so it stays its run's original.
-        copies = step.records.unionByName(step.state, allowMissingColumns=True)
         runs = step.cache(
-            find_runs(copies, ["sender", "payload"], memory_ms, original=lowest(F.struct("arrived_at", "record_id")))
+            step.records.unionByName(step.state, allowMissingColumns=True)
+            .withColumn("block", F.explode(F.sequence(home, reached, F.lit(width))))
+            .groupBy("block", "sender", "payload", run_window("ms", F.lit(memory_ms)))
+            .agg(original, F.max("ms").alias("ms"))
+            .select("original.*", "sender", "payload", "ms")
         )
-        target.publish(runs.select("original.*", "sender", "payload").where("record_id IS NOT NULL"), step.name)
-        return runs.selectExpr("sender", "payload", "last_ms AS ms").where(F.col("ms") > step.horizon_ms - memory_ms)
+        target.publish(runs.where("record_id IS NOT NULL").drop("ms"), step.name)
+        return runs.select("sender", "payload", "ms").where(F.col("ms") > step.horizon_ms - memory_ms)
 
     columns = ["record_id", "arrived_at", "sender", "payload"]
     return start_in_order(records, columns, advance, "sender string, payload binary, ms long", options)
@@ -44,25 +54,21 @@ def start_throttle(
     """Pass a key's alert only if ``pause_ms`` have gone by since the last one that passed.
 
     Each passed alert carries the headers ``key`` and ``suppressed_before``. The state is each key's last pass
-    and the number of records from then on; it takes part in the next step as the key's first moment.
+    and the number of records from then on; it takes part in the next step as the key's first row.
     """
 
     def advance(step: Step) -> DataFrame:
-        arrived = step.records.groupBy("key", "ms").agg(
-            F.count("*").alias("records"), F.min(F.struct("arrived_at", "record_id", "payload")).alias("earliest")
-        )
-        moments = step.cache(arrived.unionByName(step.state, allowMissingColumns=True))
-        counted = following(in_fixed_slices(moments), ["key"], ["ms"], inclusive=True, remaining=total("records"))
-        # A key passes once per pause at most, so its passes fit one window.
-        by_time = "OVER (PARTITION BY key ORDER BY ms)"
-        passes = step.cache(
-            counted.join(keep_spaced(moments, pause_ms), ["key", "ms"]).selectExpr(
-                "*", f"lag(remaining) {by_time} - remaining - 1 AS suppressed", f"lead(ms) {by_time} AS next_ms"
+        # A remembered pass has no arrival or id of its own; nulls sort first, so it stays the head of its pause.
+        rows = step.records.withColumn("records", F.lit(1)).unionByName(step.state, allowMissingColumns=True)
+        head = lowest(F.struct("arrived_at", "record_id", "payload"))
+        by_time = Window.partitionBy("key").orderBy("ms")
+        pauses = step.cache(
+            group_into_pauses(rows, pause_ms, records=total("records"), head=head).withColumns(
+                {"suppressed_before": F.lag("records", 1, 1).over(by_time) - 1, "next_ms": F.lead("ms").over(by_time)}
             )
         )
-        passed = passes.where("earliest IS NOT NULL")
-        target.publish(passed.selectExpr("earliest.*", "key", "coalesce(suppressed, 0) AS suppressed_before"), step.name)
-        return passes.where("next_ms IS NULL").selectExpr("key", "ms", "remaining AS records")
+        target.publish(pauses.select("head.*", "key", "suppressed_before").where("record_id IS NOT NULL"), step.name)
+        return pauses.where("next_ms IS NULL").select("key", "ms", "records")
 
     columns = ["record_id", "arrived_at", "payload", key_of(string_field(F.col("document"), "key")).alias("key")]
     keyed = with_document(alerts, ALERT_TEXTS)

@@ -20,7 +20,7 @@ DELAY_SCHEMA = "hour_ms long, records long, over_5s long, p50_ms long, p95_ms lo
 _SKETCH_ACCURACY = 2_000
 
 # How many updates of the status table a query on it may outlast.
-_STATUS_VERSIONS = 100
+_STATUS_VERSIONS = 20
 
 
 def start_error_rates(

@@ -117,6 +117,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # Merge a key's records into sessions before the shuffle, so that a busy key sends few rows to its state.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Let a batch of a few megabytes use all cores.
+        "spark.sql.files.openCostInBytes": "512k",
         # State partitions are never coalesced, so the default follows the cluster instead of being 200.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # A cluster's state may outgrow its executors' heaps.

@@ -80,6 +80,16 @@ def test_commands_that_write_tables(run, tmp_path, command):
     assert list((tmp_path / "t").rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(("routing_key", "flagged"), [("", 6), ("made-up-key", 0)])
+def test_the_undelivered_watch_follows_the_outcomes_table(spark, run, tmp_path, monkeypatch, routing_key, flagged):
+    monkeypatch.setenv(cli.ROUTING_KEY_VARIABLE, routing_key)
+    run("forward --source @/in --warehouse @/w --url dry-run --checkpoint @/forwarded --once")
+    much_later = spark.range(1).selectExpr("id AS record_id", "current_timestamp() + INTERVAL 1 HOUR AS called_at")
+    Warehouse(spark, tmp_path / "w").outcomes.append(much_later)
+    run("undelivered --source @/in --target @/out --warehouse @/w --checkpoint @/watched --once")
+    assert FolderTopic(spark, tmp_path / "out").read().count() == flagged
+
+
 def test_the_wall_clock_needs_an_explicit_threshold(run):
     with pytest.raises(SystemExit, match="threshold"):
         run("detect --clock wall --source @/in --target @/out --checkpoint @/c")

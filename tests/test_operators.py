@@ -18,7 +18,7 @@ from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.quantiles import exact_quantiles
 from lullwatch.operators.runs import find_runs
 from lullwatch.operators.scans import following, in_even_slices, in_fixed_slices, preceding
-from lullwatch.operators.spacing import keep_spaced
+from lullwatch.operators.spacing import group_into_pauses
 from lullwatch.operators.trailing import trailing_sum
 from lullwatch.session import overridden
 from tests.builders import frame
@@ -119,14 +119,15 @@ def test_trailing_sum(spark, span_ms, rows):
 
 
 @pytest.mark.parametrize("pause_ms", [30_000, 300_000, 2 * HOUR_MS])
-def test_keep_spaced(spark, scattered, pause_ms):
+def test_pauses(spark, scattered, pause_ms):
     rng, sizes = random.Random(pause_ms), {"a": 2_000, "b": 90, "c": 1}
-    rows = {(key, 10_000 * rng.randrange(2_500)) for key, size in sizes.items() for _ in range(size)}
+    rows = [(key, 10_000 * rng.randrange(-500, 2_000)) for key, size in sizes.items() for _ in range(size)]
     expected = []
     for key, ms in sorted(rows):
         if not expected or expected[-1][0] != key or ms >= expected[-1][1] + pause_ms:
-            expected.append((key, ms))
-    assert rows_of(keep_spaced(frame(spark, MOMENTS, rows), pause_ms)) == expected
+            expected.append([key, ms, 0])
+        expected[-1][2] += 1
+    assert rows_of(group_into_pauses(frame(spark, MOMENTS, rows), pause_ms, n=total(F.lit(1)))) == in_order(expected)
 
 
 @pytest.mark.parametrize(("min_lag_ms", "crowd_limit"), [(-1_000, 3), (1, 3), (-1_000, 1_000)])

@@ -4,9 +4,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import EARLIEST_MS, LATEST_MS
-from lullwatch.functions.payloads import text_of
+from lullwatch.functions.payloads import EVENT_TEXTS, field_kinds, has_type, string_field, text_of
 from lullwatch.operators import records
 from lullwatch.plans.delivery import incident_payload
 from lullwatch.sources.datasets import SCHEMAS, load
@@ -73,6 +74,48 @@ def test_events_get_defaults_for_what_is_missing(spark):
     assert read(spark, records.parse_events, cases, "type", "message", "timestamp") == cases
 
 
+def test_payloads_in_or_one_edit_away_from_the_usual_form_are_read_as_python_reads_them(spark):
+    usual = b'{"type":"error","message":"7: up}","timestamp":170}'
+    edits = [b"", b" ", b'"', b"\\", b"\\n", b"\n", b"\x7f", b"\xe2\x82", "é".encode(), b"0", b"-", b".", b"e", b","]
+    edited = {usual[:at] + edit + usual[at + cut :] for at in range(len(usual)) for edit in edits for cut in (0, 1)}
+
+    def expected(payload: bytes) -> tuple:
+        try:
+            event, _ = json.JSONDecoder().raw_decode(payload.decode(errors="replace").lstrip())
+        except ValueError:
+            event = None
+        if not isinstance(event, dict):
+            return None, None, False, None
+        stamp = int(event.get("timestamp", -1))
+        kinds = sorted((name, "string" if isinstance(value, str) else "number") for name, value in event.items())
+        fields = event.get("type", ""), event.get("message", ""), stamp if stamp < 2**63 else -1
+        return fields, event.get("message"), event.get("type") == "error", kinds
+
+    def readings(raw):
+        return records.with_document(records.parse_events(raw), EVENT_TEXTS).withColumns(
+            {
+                "fields": F.expr("IF(defect IS NULL, struct(type, message, timestamp), NULL)"),
+                "string": string_field(F.col("document"), "message"),
+                "error": has_type("error"),
+                "kinds": F.sort_array(field_kinds()),
+            }
+        )
+
+    cases = {payload: expected(payload) for payload in edited}
+    assert read(spark, readings, cases, "fields", "string", "error", "kinds") == cases
+
+
+def test_a_string_field_is_told_from_other_values_with_the_same_text(spark):
+    values = [7, -1.5, True, [], {}]
+    cases = {encoded(message=value): None for value in values}
+    cases |= {encoded(message=json.dumps(value)): json.dumps(value) for value in values}
+
+    def messages(raw):
+        return records.with_document(raw, EVENT_TEXTS).withColumn("string", string_field(F.col("document"), "message"))
+
+    assert read(spark, messages, cases, "string") == cases
+
+
 def test_payloads_that_are_not_objects_get_a_reason(spark):
     cases = {
         None: "null_payload",

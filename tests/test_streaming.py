@@ -1,5 +1,6 @@
 """Streaming jobs through restarts, repeated batches, disorder and silence. Payloads and keys are made up."""
 
+import threading
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -23,7 +24,7 @@ from lullwatch.sources.webhook import Webhook, dry_run_endpoint
 from lullwatch.streaming import detectors, filters, metrics, patterns, relays
 from lullwatch.streaming.loaders import EVENT_FEED, start_loader
 from lullwatch.streaming.monitor import Monitor
-from lullwatch.streaming.runtime import RunOptions
+from lullwatch.streaming.runtime import RunOptions, start, stop_gently
 from tests.builders import MARCH_3_MS, encoded, payloads, records
 from tests.compare import assert_matches_sql, rows_of
 from tests.recording import Recorder, crash, forget_last_batch
@@ -34,10 +35,10 @@ ALERT_SCHEMA = "key string, alert string, timestamp long"
 CUTS = [MARCH_3_MS + 3 * DAY_MS + 2_000, MARCH_3_MS + 3 * DAY_MS + 6_000, MARCH_3_MS + 8 * DAY_MS + 61_000]
 
 
-def jumbled(rows, time_column="arrived_at") -> Replay:
+def jumbled(rows, time_column="arrived_at", close=True) -> Replay:
     """A replay in which each record is up to five seconds late."""
     order_ms = F.unix_millis(time_column) + F.pmod(F.hash("record_id"), F.lit(5_000))
-    return Replay(rows, order_ms, CUTS, time_column=time_column)
+    return Replay(rows, order_ms, CUTS, close=close, time_column=time_column)
 
 
 def run_with_crashes(job, replays: list[Replay], *arguments, options: RunOptions) -> None:
@@ -76,6 +77,16 @@ class TestCrashesAndDisorder:
         run_with_crashes(detectors.start_arrival_detector, [events], target, sender_rule(spark, odd), options=once)
         assert_matches_sql(decode_rows(target.read(), ALERT_SCHEMA), silences.MISSING_EVENTS_SQL, odd)
 
+    def test_send_time_detector(self, spark, odd, target, once):
+        unstamped = jumbled(load(spark, odd, "event_topic").withColumn("payload", F.lit(b"")))
+        run_with_crashes(detectors.start_send_time_detector, [unstamped], target, sender_rule(spark, odd), options=once)
+        assert_matches_sql(decode_rows(target.read(), ALERT_SCHEMA), silences.MISSING_EVENTS_SQL, odd)
+
+    def test_error_rates(self, spark, odd, target, once):
+        events = jumbled(load(spark, odd, "event_topic"), close=False)
+        run_with_crashes(metrics.start_error_rates, [events], load(spark, odd, "senders"), target, options=once)
+        assert_matches_sql(decode_rows(target.read(), metrics.ERROR_RATE_SCHEMA), streams.ERROR_RATE_STREAM_SQL, odd)
+
     def test_outage_transitions(self, spark, odd, events, target, once):
         run_with_crashes(patterns.start_outage_transitions, [events], target, sender_rule(spark, odd), options=once)
         actions = decode_rows(target.read(), patterns.TRANSITION_SCHEMA)
@@ -170,6 +181,21 @@ def test_a_live_job_alerts_although_no_further_record_comes(spark, source, targe
     assert counts(target) == [(sent_ms + 30, 1)]
 
 
+def test_a_gentle_stop_lets_the_batch_under_way_be_committed(spark, source, once):
+    under_way = threading.Event()
+
+    def handle_slowly(batch) -> None:
+        under_way.set()
+        time.sleep(0.5)
+
+    source.publish(payloads(spark, [b"{}"]))
+    query = start(source.stream(), handle_slowly, replace(once, once=False))
+    assert under_way.wait(60)
+    stop_gently(query)
+    assert not query.isActive
+    assert Path(once.checkpoint, "commits", "0").exists()
+
+
 def test_wall_clock_alerts_account_for_every_record(spark, data_dir):
     result = missing_events_live(spark, data_dir)
     assert_matches_sql(result.select("key", "records"), RECORDS_BY_KEY_SQL, data_dir)

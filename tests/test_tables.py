@@ -50,6 +50,41 @@ def test_a_table_does_not_need_its_superseded_folders(spark, tables):
     assert not any(folder in file for folder in superseded for file in tables.events.read().inputFiles())
 
 
+def test_pruning_removes_expired_rows_from_the_disk_but_never_another_runs_files(spark, tmp_path):
+    Warehouse(spark, tmp_path).events.append(stamped(spark, 0))
+    table = Warehouse(spark, tmp_path).events
+    table.append(stamped(spark, DAY_MS, 5 * DAY_MS, 5 * DAY_MS + 1, 9 * DAY_MS))
+    upkeep.expire(table, 1, as_of_ms=6 * DAY_MS + 1)
+    table.prune()
+    on_disk = [ms for file in tmp_path.rglob("*.parquet") for ms in pq.read_table(file)["timestamp"].to_pylist()]
+    assert sorted(on_disk) == [0, *times_in(table)] == [0, 5 * DAY_MS + 1, 9 * DAY_MS]
+    assert [path.split("/events/")[1] for path in table.superseded()] == ["version=0/day=1970-01-01"]
+    table.append(stamped(spark, DAY_MS, 20 * DAY_MS))
+    assert times_in(table) == [DAY_MS, 5 * DAY_MS + 1, 9 * DAY_MS, 20 * DAY_MS]
+
+
+def test_pruning_spares_the_files_of_recent_readers(spark, tmp_path):
+    table, reads = Warehouse(spark, tmp_path).events, []
+    for ms in range(4):
+        table.overwrite(stamped(spark, ms))
+        table.prune(spare=1)
+        reads.append(table.read().select("timestamp"))
+    assert [rows_of(read) for read in reads[2:]] == [[(2,)], [(3,)]]
+    assert sorted(folder.name for folder in (tmp_path / "events").iterdir()) == ["version=2", "version=3"]
+
+
+@pytest.mark.parametrize("name", ["theirs", "own/../theirs", ""])
+def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path, name):
+    (tmp_path / "theirs").mkdir()
+    folder = Folder(spark, tmp_path)
+    folder.make("own")
+    with pytest.raises(FileExistsError):
+        folder.make(name)
+    with pytest.raises(PermissionError):
+        folder.discard(name)
+    assert (tmp_path / "theirs").exists()
+
+
 def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tables, monkeypatch):
     for _ in range(3):
         tables.events.append(stamped(spark, 1, 2))
@@ -125,6 +160,14 @@ def test_a_backfill_carries_runs_over_midnight_and_can_repeat_a_day(spark, tmp_p
         backfill.detect_day(heard, rule, table, date(2025, 3, 6))
 
 
+def test_a_backfill_of_days_without_records_still_raises_what_falls_due(spark, tmp_path):
+    table, rule = backfill.silences_table(spark, tmp_path), SilenceRule(threshold_ms=2 * DAY_MS)
+    heard = records(spark, [(MARCH_3_MS, None, None)])
+    backfill.detect_days(heard, rule, table, date(2025, 3, 3), date(2025, 3, 3))
+    backfill.detect_days(heard, rule, table, date(2025, 3, 4), date(2025, 3, 6))
+    assert rows_of(backfill.daily_alerts(table).select("day")) == [(date(2025, 3, 5),)]
+
+
 def test_rolling_up_a_day_again_replaces_only_that_day(spark, tmp_path):
     table, senders = rollups.rollup_table(spark, tmp_path), frame(spark, SCHEMAS["senders"], [])
     for times in ([1, DAY_MS], [1, 2, 3]):

@@ -1,12 +1,16 @@
 """Folder topics end to end, and Kafka topics up to the connector."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 from lullwatch.jobs.publishing import publish_events
 from lullwatch.plans.topics import ENCODE_EVENTS_SQL
-from lullwatch.sources.datasets import load_stream
+from lullwatch.sources.datasets import load, load_stream
+from lullwatch.sources.replay import Replay
 from lullwatch.sources.topics import KafkaTopic, PublishError, from_kafka, header, open_topic, to_kafka
-from tests.builders import frame, payloads
+from tests.builders import frame, payloads, records
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -19,6 +23,21 @@ def test_a_folder_takes_a_named_batch_once_and_gives_each_record_an_id(spark, ta
     assert rows_of(target.read().select(header("note"))) == [(None,), (None,), ("é",), ("é",)]
 
 
+def test_an_empty_batch_leaves_nothing_in_a_folder(spark, target):
+    target.publish(payloads(spark, [b"x"]).where("record_id < 0"))
+    assert target.folder.glob("*") == []
+
+
+def test_a_replay_releases_its_instalments_in_order_and_removes_its_copy(spark):
+    released = []
+    with Replay(records(spark, [(ms, None, None) for ms in range(10)]), cuts=[2, 3, 3, 7, 50]) as replay:
+        while replay.remaining:
+            replay.release()
+            released.append(replay.topic.read().count())
+    assert released == [2, 3, 3, 7, 10, 10]
+    assert not Path(urlsplit(replay.topic.folder.path).path).exists()
+
+
 def test_a_failed_write_is_reported_and_publishes_nothing(spark, target, caplog):
     failing = "IF(record_id = 1, raise_error('disk full'), payload) AS payload"
     with pytest.raises(PublishError):
@@ -33,6 +52,13 @@ def test_events_can_be_published_from_a_stream(spark, datasets, target, once):
     assert_matches_sql(published, ENCODE_EVENTS_SQL, datasets["odd"])
 
 
+def test_a_dataset_may_be_a_folder_of_several_files(spark, datasets, target, once, tmp_path):
+    outbox = load(spark, datasets["odd"], "event_outbox")
+    outbox.repartition(3).write.parquet(str(tmp_path / "event_outbox.parquet"))
+    publish_events(load_stream(spark, tmp_path, "event_outbox"), target, once).awaitTermination()
+    assert target.read().count() == outbox.count()
+
+
 def test_a_kafka_address_becomes_connector_options(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/events?maxOffsetsPerTrigger=9")
     assert isinstance(topic, KafkaTopic)
