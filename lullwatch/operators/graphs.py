@@ -1,7 +1,7 @@
 """Connected components and PageRank on a DataFrame of edges ``(source, target)`` between named nodes."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,9 @@ from lullwatch.session import checkpointed
 
 _TOLERANCE = 1e-12
 
+# How many Arrow batches of edges a task connects at once: a million edges under Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node on an edge; a component is named after one of its nodes.
@@ -23,9 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("source", "target")
     members = None
     for iteration in count():
-        drawn = edges.withColumns(
-            {f"{end}_draw": F.xxhash64(F.lit(iteration), end) for end in ("source", "target")}
-        )
+        drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(iteration), end) for end in ("source", "target")})
         leaders = checkpointed(
             drawn.hint("rebalance")
             .mapInPandas(_local_leaders, "node string, leader string, draw long")
@@ -51,7 +52,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Name, for each node of a batch, the node with the lowest draw that the batch connects it to."""
-    for batch in batches:
+    for batch in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
         nodes, sources, targets = _numbered(batch)
         draws = np.empty(len(nodes), dtype=np.int64)
         draws[sources], draws[targets] = batch["source_draw"], batch["target_draw"]
@@ -80,8 +81,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 500
     """Return ``(node, score)`` for edges with a ``weight``. Scores sum to 1.
 
     A node without outgoing edges shares its score with all nodes, which only rescales the solution of
-    ``mass = 1 + damping * inflow``. That equation separates by component: one of up to ``max_task_edges``
-    edges is solved inside a task, and larger ones are iterated with joins.
+    ``mass = 1 + damping * inflow``. That equation separates by component: those of up to ``max_task_edges``
+    edges are solved inside tasks, many at a time, and larger ones are iterated with joins.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
@@ -93,10 +94,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 500
     sizes = flows.groupBy("component").agg((F.count("*") > max_task_edges).alias("large"))
     flows = checkpointed(lookup(flows, sizes, ["component"], salt_by="target"))
 
-    masses = flows.where("NOT large").groupBy("component").applyInPandas(_masses_in_task, "node string, mass double")
-    large = flows.where("large")
-    if not large.isEmpty():
-        masses = masses.unionByName(_masses_by_joins(large))
+    small_edges, large_edges = flows.selectExpr("count_if(NOT large)", "count_if(large)").first()
+    bundles = small_edges // max_task_edges + edges.sparkSession.sparkContext.defaultParallelism
+    small = flows.where("NOT large").groupBy(F.pmod(F.xxhash64("component"), F.lit(bundles)))
+    masses = small.applyInPandas(_masses_in_task, "node string, mass double")
+    if large_edges:
+        masses = masses.unionByName(_masses_by_joins(flows.where("large")))
     masses = checkpointed(masses)
     return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
 
@@ -112,17 +115,21 @@ def _masses_in_task(flows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _masses_by_joins(flows: DataFrame) -> DataFrame:
-    """Push on only the mass that arrived in the last iteration, until what still moves is negligible."""
+    """Run power iteration on scores that sum to 1, then scale them so that each node's even share is 1.
+
+    Handing out evenly whatever does not flow along an edge lets a well-connected graph settle in a few steps.
+    """
     nodes = flows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = checkpointed(nodes.withColumns({"mass": F.lit(1.0), "moving": F.lit(1.0)}))
-    while state.agg(F.avg("moving")).first()[0] > _TOLERANCE:
-        senders = state.where("moving > 0").selectExpr("node AS source", "moving")
-        arrivals = flows.join(senders, "source").selectExpr(
-            "target AS node", "moving * share AS mass", "moving * share AS moving"
-        )
+    state = checkpointed(nodes.withColumn("inflow", F.lit(0.0)))
+    size = state.count()
+    even_share, change = 1 / size, 1.0
+    while change > _TOLERANCE:
+        scores = state.select(F.col("node").alias("source"), (F.col("inflow") + even_share).alias("score"))
+        arrivals = flows.join(scores, "source").selectExpr("target AS node", "score * share AS inflow", "0D AS before")
         state = checkpointed(
-            arrivals.unionByName(state.withColumn("moving", F.lit(0.0)))
+            arrivals.union(state.selectExpr("node", "0D", "inflow"))
             .groupBy("node")
-            .agg(F.sum("mass").alias("mass"), F.sum("moving").alias("moving"))
+            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
         )
-    return state.select("node", "mass")
+        even_share, change = state.selectExpr(f"(1 - sum(inflow)) / {size}", "sum(abs(inflow - before))").first()
+    return state.select("node", (F.col("inflow") / even_share + 1).alias("mass"))

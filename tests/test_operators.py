@@ -130,16 +130,17 @@ def test_pauses(spark, scattered, pause_ms):
     assert rows_of(group_into_pauses(frame(spark, MOMENTS, rows), pause_ms, n=total(F.lit(1)))) == in_order(expected)
 
 
-@pytest.mark.parametrize(("min_lag_ms", "crowd_limit"), [(-1_000, 3), (1, 3), (-1_000, 1_000)])
-def test_repeated_coincidences(spark, min_lag_ms, crowd_limit):
-    rng = random.Random(crowd_limit)
+@pytest.mark.parametrize("breadths", [[2, 6, 20] * 5, [25, 25] + [2, 3] * 20], ids=["many storms", "two crowds"])
+@pytest.mark.parametrize(("min_lag_ms", "moments_per_block"), [(-1_000, 12), (1, 12), (-1_000, 1_000)])
+def test_repeated_coincidences(spark, breadths, min_lag_ms, moments_per_block):
+    rng = random.Random(moments_per_block)
     rows = [
         (f"k{key}", storm * 60_000 + rng.choice([0, 1, 500, 999, 1_000, 1_001, 2_000]))
-        for storm in range(14)
-        for key in rng.sample(range(25), rng.choice([2, 6, 20]))
+        for storm, breadth in enumerate(breadths)
+        for key in rng.sample(range(25), breadth)
     ]
     pairs = Counter((a, b) for (a, t), (b, u) in product(rows, rows) if a != b and min_lag_ms <= t - u <= 1_000)
-    result = repeated_coincidences(frame(spark, MOMENTS, rows), min_lag_ms, 1_000, 3, crowd_limit)
+    result = repeated_coincidences(frame(spark, MOMENTS, rows), min_lag_ms, 1_000, 3, moments_per_block)
     assert rows_of(result) == in_order((*pair, weight) for pair, weight in pairs.items() if weight >= 3) != []
 
 
