@@ -30,7 +30,7 @@ from lullwatch.sources.topics import FolderTopic, Topic, open_topic
 from lullwatch.sources.webhook import HttpEndpoint, Webhook, dry_run_endpoint
 from lullwatch.streaming import detectors, filters, loaders, metrics, patterns, relays
 from lullwatch.streaming.monitor import Detector, Monitor
-from lullwatch.streaming.runtime import RunOptions, stop_gently
+from lullwatch.streaming.runtime import RunOptions, await_any_end, stop_gently
 
 ROUTING_KEY_VARIABLE = "LULLWATCH_ROUTING_KEY"
 
@@ -322,8 +322,7 @@ def execute(spark: SparkSession, args: Namespace) -> None:
     result = _COMMANDS[args.command][0](spark, args)
     if isinstance(result, StreamingQuery):
         try:
-            while not result.awaitTermination(1):
-                pass
+            await_any_end([result])
         finally:
             stop_gently(result)
     elif result is not None and args.output:
@@ -336,5 +335,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An interrupt or a termination signal stops it cleanly."""
     args = parse(argv)
     with build_session() as spark, suppress(KeyboardInterrupt):
-        signal.signal(signal.SIGTERM, signal.default_int_handler)
+        # Spark's own handler would cancel the batch under way.
+        for stop in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(stop, signal.default_int_handler)
         execute(spark, args)

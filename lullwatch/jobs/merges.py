@@ -7,7 +7,7 @@ from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.functions.alerts import stated_count
 from lullwatch.operators.records import encode_alerts, parse_alerts, parse_events, rejects, without_read_payloads
 from lullwatch.session import cached
-from lullwatch.sources.tables import Table, not_yet_in
+from lullwatch.sources.tables import Table
 
 _EVENT = ["sender", "type", "message", "timestamp"]
 _ALERT_IDENTITY = ["key", "timestamp"]
@@ -20,7 +20,7 @@ def merge_events(records: DataFrame, events: Table, quarantine: Table) -> None:
     Only the days that the records fall in are read. Stored rows stay as they are, repeats included.
     """
     with cached(without_read_payloads(parse_events(records))) as parsed:
-        quarantine.append(not_yet_in(quarantine, rejects(parsed, EVENTS)))
+        quarantine.append_missing(rejects(parsed, EVENTS))
         readable = parsed.where("defect IS NULL")
         stored = events.read(events.partitions_of(readable)).select(*_EVENT, F.lit(True).alias("stored"))
         # One aggregation merges the copies and meets the stored rows, where a null-safe join would shuffle again.
@@ -50,7 +50,7 @@ def upsert_alerts(records: DataFrame, alerts: Table, quarantine: Table) -> None:
     """
     parsed = parse_alerts(records).withColumn("defect", F.coalesce("defect", F.expr(_IDENTITY_DEFECT)))
     with cached(without_read_payloads(parsed)) as judged:
-        quarantine.append(not_yet_in(quarantine, rejects(judged, ALERTS)))
+        quarantine.append_missing(rejects(judged, ALERTS))
         _upsert(judged.where("defect IS NULL"), alerts)
 
 

@@ -17,6 +17,8 @@ _WRITE_SETTINGS = {
     # A task whose rows fall into few partitions writes them side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+# Each open file buffers one row group, so with several open at once they are kept smaller than usual.
+_WRITE_OPTIONS = {"parquet.block.size": 32 << 20}
 
 
 class Usage(NamedTuple):
@@ -76,7 +78,7 @@ class Folder:
         self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), options: Mapping[str, int] | None = None
     ) -> None:
         """Add rows to a folder as Parquet files."""
-        writer = rows.write.mode("append").partitionBy(*partition_by).options(**(options or {}))
+        writer = rows.write.mode("append").partitionBy(*partition_by).options(**{**_WRITE_OPTIONS, **(options or {})})
         # With an attempt number of its own, a write never commits task output that a crashed write left behind.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         with overridden(rows.sparkSession, _WRITE_SETTINGS):

@@ -15,7 +15,7 @@ from lullwatch.sources.topics import FolderTopic, closing_tick
 
 _MAX_INSTALMENTS = 500
 _MIN_ROW_GROUP_BYTES = 256 << 10
-_MAX_ROW_GROUP_BYTES = 64 << 20
+_MAX_ROW_GROUP_BYTES = 32 << 20
 
 
 def even_cuts(records: DataFrame, at_least: int = 3) -> list[int]:

@@ -38,7 +38,6 @@ class Table:
         self._folder = Folder(spark, path)
         self._fields = StructType.fromDDL(schema).fields
         self._stored_schema = f"{schema}, {partition_name} string"
-        self._version_for_new: int | None = None
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or the named partitions of it, as it is now. Later writes don't change the result."""
@@ -78,13 +77,19 @@ class Table:
 
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows, in files of at most ``rows_per_file`` rows if that is set. Missing columns become null."""
-        if self._version_for_new is None:
-            # Partitions that this object starts go into a version of its own, so that it may prune them one day.
-            self._version_for_new = self._new_version()
-            self._folder.commit(f"version={self._version_for_new}")
-        version = self.per_partition(self._current_versions(), default=self._version_for_new)
-        placed = self._conformed(rows).withColumn("version", version)
+        # Partitions that do not exist yet start in a version of their own, so that this object may prune them one day.
+        fresh = self._new_version()
+        self._folder.commit(f"version={fresh}")
+        placed = self._conformed(rows).withColumn("version", self.per_partition(self._current_versions(), fresh))
         self._folder.write(placed, "", ["version", self.partition_name], {"maxRecordsPerFile": rows_per_file})
+        if not self._folder.glob(self._name(fresh, "*")):
+            self._folder.discard(f"version={fresh}")
+
+    def append_missing(self, records: DataFrame, rows_per_file: int = 0) -> None:
+        """Add those topic records that have no row yet, looking only in the partitions that they belong in."""
+        if self.partitions():
+            records = not_yet_in(self.read(self.partitions_of(records)), records)
+        self.append(records, rows_per_file)
 
     def overwrite(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Replace, all at once, the named partitions and any others that ``rows`` has rows for."""
@@ -105,7 +110,7 @@ class Table:
         """
         for name in filter(self._folder.owns, self._replaced(spare)):
             self._folder.discard(name)
-        needed = {self._version_for_new, *(version for version, _ in self._folders())}
+        needed = {version for version, _ in self._folders()}
         for name in self._folder.made():
             if int(_value(name)) not in needed:
                 self._folder.discard(name)
@@ -150,18 +155,16 @@ def _value(folder_name: str) -> str:
     return folder_name.partition("=")[2]
 
 
-def not_yet_in(table: Table, records: DataFrame) -> DataFrame:
-    """The topic records that ``table`` has no row for, so that a batch can be repeated without doubling any.
+def not_yet_in(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The topic records without a ``stored`` row, so that a batch can be repeated without doubling any.
 
     Only stored rows from the records' own span of arrivals are compared; Parquet statistics skip the rest.
     """
-    if not table.partitions():
-        return records
     arrival = F.unix_micros("arrived_at")
     bounds = records.agg(F.min(arrival), F.max(arrival)).first()
     earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    stored = table.read().where(F.col("arrived_at").between(earliest, latest))
-    return records.join(stored.select("record_id"), "record_id", "left_anti")
+    candidates = stored.where(F.col("arrived_at").between(earliest, latest))
+    return records.join(candidates.select("record_id"), "record_id", "left_anti")
 
 
 _ORIGIN = "record_id long, arrived_at timestamp"

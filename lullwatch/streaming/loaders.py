@@ -10,7 +10,7 @@ from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.jobs.upkeep import ALERT_RETENTION_DAYS, EVENT_RETENTION_DAYS, Upkeep
 from lullwatch.operators.records import parse_alerts, parse_events, rejects, without_read_payloads
 from lullwatch.session import cached
-from lullwatch.sources.tables import Table, not_yet_in
+from lullwatch.sources.tables import Table
 from lullwatch.sources.topics import is_tick
 from lullwatch.streaming.runtime import Batch, RunOptions, start
 
@@ -41,7 +41,8 @@ def start_loader(
     def load(batch: Batch) -> None:
         with cached(without_read_payloads(feed.parse(batch.rows))) as parsed:
             for target, rows in ((table, parsed.where("defect IS NULL")), (quarantine, rejects(parsed, feed.topic))):
-                target.append(not_yet_in(target, rows) if batch.may_repeat else rows, feed.rows_per_file)
+                append = target.append_missing if batch.may_repeat else target.append
+                append(rows, feed.rows_per_file)
         if upkeep:
             keep_up(table)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,7 @@ from lullwatch.sources.webhook import Webhook
 from lullwatch.streaming.detectors import start_arrival_detector
 from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, start_loader
 from lullwatch.streaming.relays import start_forwarder
-from lullwatch.streaming.runtime import RunOptions, stop_gently
+from lullwatch.streaming.runtime import RunOptions, await_any_end, stop_gently
 
 Detector = Callable[[DataFrame, Topic, SilenceRule, RunOptions], StreamingQuery]
 
@@ -47,7 +48,7 @@ class Monitor:
             "forwarder": lambda own: start_forwarder(alerts.stream(), webhook, warehouse.outcomes, own),
         }
 
-    def __enter__(self) -> "Monitor":
+    def __enter__(self) -> Self:
         with ExitStack() as started:
             for name, start in self._starters.items():
                 job = self.jobs[name] = start(self._options.nested(name))
@@ -68,8 +69,4 @@ class Monitor:
 
     def wait(self) -> None:
         """Block until any of the jobs ends, and raise its failure if it had one."""
-        while all(job.isActive for job in self.jobs.values()):
-            self.jobs["detector"].awaitTermination(1)
-        for job in self.jobs.values():
-            if failure := job.exception():
-                raise failure
+        await_any_end(self.jobs.values())

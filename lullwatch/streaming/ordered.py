@@ -13,11 +13,11 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lullwatch.functions.clock import arrival_ms
+from lullwatch.functions.clock import EARLIEST_MS, arrival_ms
 from lullwatch.session import cached, empty_frame
 from lullwatch.sources.files import Folder
 from lullwatch.sources.topics import is_tick
@@ -37,6 +37,42 @@ class Step(NamedTuple):
     cache: Callable[[DataFrame], DataFrame]
 
 
+class _Carried(NamedTuple):
+    """What one batch leaves for the next."""
+
+    held: DataFrame
+    state: DataFrame
+    horizon_ms: int
+
+
+class _Snapshots:
+    """A folder with what the last batches left, each in a sub-folder named after its batch and horizon."""
+
+    def __init__(self, spark: SparkSession, path: str, held_schema: str, state_schema: str):
+        self._folder = Folder(spark, path)
+        self._schema = f"held struct<{held_schema}>, state struct<{state_schema}>"
+
+    def before(self, batch: Batch) -> _Carried:
+        spark = batch.rows.sparkSession
+        earlier = [name for name in self._folder.committed("*") if int(name.split("_")[0]) < batch.number]
+        if earlier:
+            saved = spark.read.schema(self._schema).parquet(self._folder.path_of(max(earlier)))
+            horizon_ms = int(max(earlier).split("_")[1])
+        else:
+            saved, horizon_ms = empty_frame(spark, self._schema), EARLIEST_MS
+        held, state = (saved.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in ("held", "state"))
+        return _Carried(held, state, horizon_ms)
+
+    def save(self, batch: Batch, carried: _Carried) -> None:
+        name = self._folder.make(f"{batch.number:019d}_{carried.horizon_ms}_{uuid.uuid4().hex}")
+        held, state = carried.held.selectExpr("struct(*) AS held"), carried.state.selectExpr("struct(*) AS state")
+        self._folder.write(held.unionByName(state, allowMissingColumns=True), name)
+        self._folder.commit(name)
+        # This batch may yet be repeated, and would then start from the previous snapshot again.
+        for outdated in self._folder.made()[:-2]:
+            self._folder.discard(outdated)
+
+
 def start_in_order(
     stream: DataFrame,
     columns: list[Column | str],
@@ -52,24 +88,7 @@ def start_in_order(
     wanted = ~is_tick() if keep is None else ~is_tick() & keep
     timed = options.clocked(stream).select(wanted.alias("_wanted"), arrival_ms().alias("ms"), *columns)
     held_schema = timed.drop("_wanted").schema.toNullable().toDDL()
-    saved_schema = f"held struct<{held_schema}>, state struct<{state_schema}>"
-    snapshots = Folder(stream.sparkSession, f"{options.checkpoint}/carried")
-
-    def restore(batch: Batch) -> DataFrame:
-        spark = batch.rows.sparkSession
-        earlier = [name for name in snapshots.committed("*") if int(name.partition("-")[0]) < batch.number]
-        if not earlier:
-            return empty_frame(spark, saved_schema)
-        return spark.read.schema(saved_schema).parquet(snapshots.path_of(max(earlier)))
-
-    def save(batch: Batch, held: DataFrame, state: DataFrame) -> None:
-        name = snapshots.make(f"{batch.number:019d}-{uuid.uuid4().hex}")
-        held, state = held.selectExpr("struct(*) AS held"), state.selectExpr("struct(*) AS state")
-        snapshots.write(held.unionByName(state, allowMissingColumns=True), name)
-        snapshots.commit(name)
-        # This batch may yet be repeated, and would then start from the previous snapshot again.
-        for outdated in snapshots.made()[:-2]:
-            snapshots.discard(outdated)
+    snapshots = _Snapshots(stream.sparkSession, f"{options.checkpoint}/carried", held_schema, state_schema)
 
     def handle(batch: Batch) -> None:
         with ExitStack() as caches:
@@ -81,11 +100,10 @@ def start_in_order(
             newest = rows.select("ms").orderBy(F.desc("ms")).first()
             if newest is None:
                 return
-            horizon_ms = newest.ms - options.disorder_ms
-            saved = restore(batch)
-            waiting = rows.where("_wanted").drop("_wanted").union(saved.select("held.*"))
-            state = saved.where("state IS NOT NULL").select("state.*")
-            new_state = advance(Step(waiting.where(f"ms <= {horizon_ms}"), state, horizon_ms, batch.name, cache))
-            save(batch, waiting.where(f"ms > {horizon_ms}"), new_state)
+            carried = snapshots.before(batch)
+            horizon_ms = max(newest.ms - options.disorder_ms, carried.horizon_ms)
+            waiting = rows.where("_wanted").drop("_wanted").union(carried.held)
+            state = advance(Step(waiting.where(f"ms <= {horizon_ms}"), carried.state, horizon_ms, batch.name, cache))
+            snapshots.save(batch, _Carried(waiting.where(f"ms > {horizon_ms}"), state, horizon_ms))
 
     return start(timed, handle, options)

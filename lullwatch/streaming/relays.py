@@ -55,7 +55,7 @@ def start_forwarder(
     """
 
     def forward(batch: Batch) -> None:
-        pending = not_yet_in(outcomes, batch.rows) if batch.may_repeat else batch.rows
+        pending = not_yet_in(outcomes.read(), batch.rows) if batch.may_repeat and outcomes.partitions() else batch.rows
         tap_records(pending, RECEIVED_LABEL, tap)
         outcomes.append(webhook.post(pending))
 

@@ -1,7 +1,7 @@
 """How streaming jobs start and stop. A job takes a stream, returns the running query, and resumes from a checkpoint."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -93,6 +93,15 @@ def await_batch(query: StreamingQuery, wanted: Callable[[StreamingQueryProgress]
     raise query.exception() or RuntimeError("the job was stopped")
 
 
+def await_any_end(queries: Collection[StreamingQuery]) -> None:
+    """Wait until one of the jobs ends, and raise its failure if it had one. An interrupt leaves them running."""
+    while all(query.isActive for query in queries):
+        time.sleep(10 * _POLL_S)
+    for query in queries:
+        if failure := query.exception():
+            raise failure
+
+
 def stop_gently(query: StreamingQuery, patience_s: float = 60) -> None:
     """Let the batch under way finish, so that a restart need not repeat its calls and writes; then stop the job."""
 

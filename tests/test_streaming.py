@@ -137,6 +137,14 @@ def test_the_arrival_detector_counts_a_record_beyond_the_allowed_disorder(spark,
     assert counts(target) == [(100_030, 1), (150_030, 1), (200_030, 1)]
 
 
+def test_a_batch_of_latecomers_does_not_trigger_an_open_incident_again(spark, source, target, once):
+    for sent in ([(100_000, "a"), (200_000, "b")], [(50_000, "c")], [(300_000, "b")]):
+        source.publish(records(spark, [(ms, sender, None) for ms, sender in sent]))
+        patterns.start_outage_transitions(source.stream(), target, SilenceRule("sender"), once).awaitTermination()
+    actions = decode_rows(target.read(), patterns.TRANSITION_SCHEMA)
+    assert rows_of(actions.where("key = 'a'")) == [("a", 100_030, "trigger", 100_030)]
+
+
 def test_the_send_time_detector_alerts_when_the_watermark_reaches_the_deadline(spark, source, target, once):
     def feed(*sent):
         source.publish(records(spark, [(0, sender, encoded(timestamp=ms)) for sender, ms in sent]))
