@@ -16,7 +16,7 @@ from lullwatch.functions.clock import arrival_ms
 from lullwatch.functions.payloads import HEARTBEAT, has_type
 from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.measures import highest, lowest, total
-from lullwatch.operators.runs import find_runs
+from lullwatch.operators.runs import find_runs, run_window
 from lullwatch.operators.scans import in_even_slices, in_fixed_slices, preceding
 from lullwatch.operators.sizing import lookup, spread
 from lullwatch.session import checkpointed
@@ -57,16 +57,32 @@ class SilenceRule:
 def detect_runs(signs: DataFrame, rule: SilenceRule, open_runs: DataFrame | None = None) -> DataFrame:
     """Group signs of life ``(key, ms)`` into runs with the columns of ``RUN_SCHEMA``.
 
-    ``open_runs`` are runs from earlier input that these signs may continue.
+    Any further columns of the signs are kept, and signs that differ in them never share a run. ``open_runs`` are
+    runs from earlier input that these signs may continue.
     """
-    points = signs.selectExpr("key", "ms", "bigint(NULL) AS since_ms", "1L AS records")
+    keys = [name for name in signs.columns if name != "ms"]
+    points = signs.selectExpr(*keys, "ms", "bigint(NULL) AS since_ms", "1L AS records")
     if open_runs is not None:
-        points = points.union(open_runs.select("key", "last_ms", "first_ms", "records"))
+        points = points.union(open_runs.select(*keys, "last_ms", "first_ms", "records"))
     runs = find_runs(
-        rule.with_threshold(points), ["key"], "threshold_ms", since_ms=lowest("since_ms"), records=total("records")
+        rule.with_threshold(points), keys, "threshold_ms", since_ms=lowest("since_ms"), records=total("records")
     )
     return runs.selectExpr(
-        "key", "least(since_ms, first_ms) AS first_ms", "last_ms", "records", "last_ms + threshold_ms AS deadline_ms"
+        *keys, "least(since_ms, first_ms) AS first_ms", "last_ms", "records", "last_ms + threshold_ms AS deadline_ms"
+    )
+
+
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Join a key's runs where one begins by another's deadline. Meant for a few runs per key."""
+    return (
+        runs.groupBy("key", run_window("first_ms", F.col("deadline_ms") - F.col("first_ms")))
+        .agg(
+            F.min("first_ms").alias("first_ms"),
+            F.max("last_ms").alias("last_ms"),
+            F.sum("records").alias("records"),
+            F.max_by("deadline_ms", "last_ms").alias("deadline_ms"),
+        )
+        .drop("session_window")
     )
 
 

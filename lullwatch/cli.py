@@ -191,10 +191,11 @@ def _delays(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return metrics.start_delay_quantiles(_stream(spark, args), _target(spark, args), _options(args))
 
 
-@_command("status", _SOURCE, _TABLE, _RUN)
+@_command("status", _SOURCE, _TABLE, _RUN, {"--buckets": {"type": int, "default": metrics.STATUS_BUCKETS}})
 def _status(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table with each sender's total and latest record."""
-    return metrics.start_sender_status(_stream(spark, args), metrics.status_table(spark, args.table), _options(args))
+    table = metrics.status_table(spark, args.table, args.buckets)
+    return metrics.start_sender_status(_stream(spark, args), table, _options(args))
 
 
 @_command("expire", _STORED, {"--days": {"type": int}, "--as-of-ms": {"type": int, "help": "by default, now"}})

@@ -5,51 +5,50 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullwatch.analysis.silences import RUN_SCHEMA, SilenceRule, alerts_of, detect_runs
-from lullwatch.functions.clock import arrival_ms, arrived_on, start_of, utc_date
+from lullwatch.analysis.silences import RUN_SCHEMA, SilenceRule, detect_runs, join_runs
+from lullwatch.functions.alerts import alert_text
+from lullwatch.functions.clock import DAY_MS, arrival_ms, arrived_on, start_of, utc_date
 from lullwatch.sources.files import StagingFolder
 from lullwatch.sources.tables import Table
 
 
 def silences_table(spark: SparkSession, path: str) -> Table:
-    """By day, the runs whose alert fell due on it and those still open at its end, so both change together."""
-    return Table(spark, path, f"{RUN_SCHEMA}, processed date", F.col("processed").cast("string"))
+    """Each day's alerts with their runs and, without an ``alert``, the runs it left open, so both change together."""
+    return Table(spark, path, f"{RUN_SCHEMA}, alert string, processed date", F.col("processed").cast("string"))
 
 
 def detect_day(records: DataFrame, rule: SilenceRule, silences: Table, day: date) -> None:
     """Detect one UTC day from its own records and the runs left open the day before, replacing its output."""
-    _advance(_signs(records, rule, day, day), rule, silences, day)
+    detect_days(records, rule, silences, day, day)
 
 
 def detect_days(records: DataFrame, rule: SilenceRule, silences: Table, first: date, last: date) -> None:
     """Detect the days from ``first`` to ``last`` in turn. After correcting a day, repeat those that follow it.
 
-    Keys and times are first laid out by day, so that the records are read once even if they are in no order.
+    The runs within a day depend on that day's records alone, so they are found for all days side by side, in one
+    pass over the records. Only carrying them over midnight has to wait for the day before.
     """
-    if first == last:
-        detect_day(records, rule, silences, first)
-        return
-    signs = _signs(records, rule, first, last).withColumn("day", utc_date("ms"))
+    signs = records.where(arrived_on(first, last)).select(rule.key_column(), arrival_ms().alias("ms"))
+    runs = detect_runs(signs.withColumn("day", utc_date("ms")), rule)
     with StagingFolder(silences.spark, "days") as staging:
-        staging.write(signs, "", ["day"])
-        by_day = silences.spark.read.schema(signs.schema).parquet(staging.path)
+        staging.write(runs, "", ["day"])
+        by_day = silences.spark.read.schema(runs.schema).parquet(staging.path)
         for day in (first + timedelta(days=number) for number in range((last - first).days + 1)):
-            _advance(by_day.where(F.col("day") == str(day)), rule, silences, day)
+            _finish_day(by_day.where(F.col("day") == str(day)).drop("day"), silences, day)
 
 
-def _signs(records: DataFrame, rule: SilenceRule, first: date, last: date) -> DataFrame:
-    return records.where(arrived_on(first, last)).select(rule.key_column(), arrival_ms().alias("ms"))
-
-
-def _advance(signs: DataFrame, rule: SilenceRule, silences: Table, day: date) -> None:
-    day_before = str(day - timedelta(days=1))
+def _finish_day(runs: DataFrame, silences: Table, day: date) -> None:
+    day_before, midnight = str(day - timedelta(days=1)), start_of(day)
     if max((done for done in silences.partitions() if done <= day_before), default=day_before) != day_before:
         raise ValueError(f"detect {day_before} first, or the runs left open before it would be lost")
-    open_runs = silences.read([day_before]).where(f"deadline_ms >= {start_of(day)}")
-    silences.overwrite(detect_runs(signs, rule, open_runs).withColumn("processed", F.lit(str(day))), [str(day)])
+    left_open = silences.read([day_before]).where("alert IS NULL").select(*runs.columns)
+    within_reach = F.expr(f"first_ms - {midnight} < deadline_ms - last_ms")
+    whole_runs = join_runs(left_open.union(runs.where(within_reach))).unionByName(runs.where(~within_reach))
+    alert = F.when(F.col("deadline_ms") < midnight + DAY_MS, alert_text("records"))
+    silences.overwrite(whole_runs.withColumns({"alert": alert, "processed": F.lit(str(day))}), [str(day)])
 
 
 def daily_alerts(silences: Table) -> DataFrame:
     """The alerts that have fallen due, each with its ``day``."""
-    due = silences.read().where(utc_date("deadline_ms") <= F.col("processed"))
-    return alerts_of(due, F.col("processed").alias("day"))
+    due = silences.read().where("alert IS NOT NULL")
+    return due.selectExpr("key", "alert", "deadline_ms AS timestamp", "processed AS day")

@@ -23,23 +23,22 @@ def consume(
 ) -> DataFrame:
     """Read a topic's records from the group's positions on, pass them to ``handle``, then save the new positions.
 
-    A partition without a position is read from its start. The records are fixed before they are handled, so
-    the positions cover exactly those, and they are returned.
+    A partition without a position is read from its start. The ranges of offsets are fixed before the records are
+    handled, so the new positions cover exactly those records, which are also returned.
     """
     own = commits.read().where((F.col("consumer_group") == group) & (F.col("topic") == topic))
-    positions = committed_positions(own).select("partition_id", "next_offset", "committed_at")
-    unread = checkpointed(
-        lookup(records, positions, ["partition_id"], salt_by="log_offset").where(
-            "next_offset IS NULL OR log_offset >= next_offset"
-        )
+    positions = committed_positions(own).selectExpr("partition_id", "next_offset AS from_offset", "committed_at")
+    ends = records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("next_offset"))
+    behind = "from_offset IS NULL OR from_offset < next_offset"
+    ranges = checkpointed(ends.join(positions, "partition_id", "left").where(behind))
+    unread = (
+        lookup(records, ranges, ["partition_id"], salt_by="log_offset", how="inner")
+        .where("(from_offset IS NULL OR log_offset >= from_offset) AND log_offset < next_offset")
+        .select(*records.columns)
     )
-    read = unread.select(*records.columns)
     if handle is not None:
-        handle(read)
-    reached = unread.groupBy("partition_id").agg(
-        (F.max("log_offset") + 1).alias("next_offset"),
-        # The new commit must be the latest even if the last one came from a clock that runs ahead.
-        F.expr("greatest(current_timestamp(), max(committed_at) + INTERVAL 1 MICROSECOND) AS committed_at"),
-    )
-    commits.append(reached.withColumns({"consumer_group": F.lit(group), "topic": F.lit(topic)}))
-    return read
+        handle(unread)
+    # The new commit must be the latest even if the last one came from a clock that runs ahead.
+    now = F.expr("greatest(current_timestamp(), committed_at + INTERVAL 1 MICROSECOND)")
+    commits.append(ranges.withColumns({"consumer_group": F.lit(group), "topic": F.lit(topic), "committed_at": now}))
+    return unread

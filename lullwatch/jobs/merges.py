@@ -33,7 +33,7 @@ def merge_events(records: DataFrame, events: Table, quarantine: Table) -> None:
                 F.count("stored").alias("stored"),
             )
         )
-        events.append(events.clustered(distinct.where("stored = 0")))
+        events.append(distinct.where("stored = 0"))
 
 
 def import_alerts(stored: DataFrame, alerts: Table, quarantine: Table) -> None:

@@ -1,7 +1,5 @@
 """Small daily summaries that outlive the retention of raw events. Running a day again replaces it."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,8 @@ def rollup_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, day_label("hour_ms"))
 
 
-def roll_up_events(events: DataFrame, senders: DataFrame, rollup: Table, days: Iterable[str] = ()) -> None:
-    """Replace the rollup of the whole days in ``events``. Named ``days`` are replaced even if they have none."""
+def roll_up_events(events: DataFrame, senders: DataFrame, rollup: Table) -> None:
+    """Replace the rollup of the whole days in ``events``."""
     by_sender = (
         events.where(is_plausible("timestamp"))
         .groupBy(floor_to("timestamp", HOUR_MS).alias("hour_ms"), "sender", F.col("type").alias("event_type"))
@@ -36,7 +34,7 @@ def roll_up_events(events: DataFrame, senders: DataFrame, rollup: Table, days: I
             F.max("last_ms").alias("last_ms"),
         )
     )
-    rollup.overwrite(rollup.clustered(by_service), days)
+    rollup.overwrite(rollup.clustered(by_service))
 
 
 def activity_table(spark: SparkSession, path: str) -> Table:

@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,17 +44,19 @@ def expire(table: Table, retention_days: int, as_of_ms: int) -> None:
 
 
 def compact(table: Table, days: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the given days, by default all, into files of about ``target_bytes`` where that makes fewer files.
+    """Rewrite the given days, by default all, into files of about ``target_bytes``.
 
-    Rows are dealt to a day's files by their position, so the files come out even whatever the rows hold.
+    A day is left alone unless that at least halves its files, so a few late rows never cause a large day to be
+    rewritten. Rows are dealt to a day's files by their position, so the files come out even whatever the rows hold.
     """
     usage = table.usage(days)
     wanted = {day: math.ceil(used.size_bytes / target_bytes) for day, used in usage.items()}
-    files = {day: count for day, count in wanted.items() if count < usage[day].files}
+    files = {day: count for day, count in wanted.items() if 2 * count <= usage[day].files}
     if files:
+        first_file = dict(zip(files, accumulate(files.values(), initial=0)))
         position = F.hash("_metadata.file_name", "_metadata.row_index")
-        shard = F.pmod(position, table.per_partition(files))
-        table.overwrite(table.read(files).repartition(sum(files.values()), table.partition_name, shard))
+        file = table.per_partition(first_file) + F.pmod(position, table.per_partition(files))
+        table.overwrite(table.read(files).repartitionById(sum(files.values()), file))
 
 
 class Upkeep:

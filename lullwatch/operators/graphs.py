@@ -20,7 +20,7 @@ _BATCHES_AT_ONCE = 100
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for every node on an edge; a component is named after one of its nodes.
 
-    Each iteration merges whatever is connected within a batch of edges, then contracts the graph. Nodes are
+    Each iteration merges whatever is connected within a batch of edges, then collapses the graph. Nodes are
     merged towards a hash that changes every time, so that even a long chain shrinks by a constant factor.
     """
     edges = edges.select("source", "target")

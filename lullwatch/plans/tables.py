@@ -107,6 +107,7 @@ def compact_events_table(spark: SparkSession, data_dir: str, appends: int = 3) -
     """Store the events in several appends of small files, as a loader does, compact them and describe each day."""
     table = Warehouse(spark, Workspace(spark, "compact").root).events
     events = stored_events(spark, data_dir)
+    # Every row lands in exactly one of the appends.
     for number in range(appends):
         table.append(events.where(F.pmod(F.hash("timestamp"), F.lit(appends)) == number), EVENT_FEED.rows_per_file)
     files_before = _file_counts(table)

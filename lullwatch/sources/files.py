@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lullwatch.session import overridden, shared_folder
 
+# How many partitions a task writes side by side; it sorts its rows first only if they fall into more.
+OPEN_FILES_PER_TASK = 16
+
 _COMMITTED = "_COMMITTED"
 
 _WRITE_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so a filter on a time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task whose rows fall into few partitions writes them side by side instead of sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
 }
 # Each open file buffers one row group, so with several open at once they are kept smaller than usual.
 _WRITE_OPTIONS = {"parquet.block.size": 32 << 20}
@@ -36,7 +38,7 @@ class Folder:
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString()
-        self._made: list[str] = []
+        self._claimed: list[str] = []
 
     def path_of(self, name: str) -> str:
         """The full path of ``name``."""
@@ -50,29 +52,32 @@ class Folder:
         """See to it that a folder, by default this one, exists."""
         self._fs.mkdirs(self._at(name))
 
-    def make(self, name: str) -> str:
-        """Make a sub-folder that does not exist yet, so that it may be discarded later, and return its name."""
+    def claim(self, name: str) -> str:
+        """Take a name that is still free for a sub-folder that this object is about to make, and return it."""
         if self.exists(name):
             raise FileExistsError(self.path_of(name))
-        self.create(name)
-        self._made.append(name)
+        self._claimed.append(name)
         return name
 
-    def made(self) -> list[str]:
-        """The sub-folders that this object made and has not discarded, oldest first."""
-        return list(self._made)
+    def claimed(self) -> list[str]:
+        """This object's own sub-folders, oldest first."""
+        return list(self._claimed)
 
     def owns(self, name: str) -> bool:
         """Whether ``name`` is, or lies inside, a sub-folder that this very object made."""
         parts = name.split("/")
-        return parts[0] in self._made and ".." not in parts
+        return parts[0] in self._claimed and ".." not in parts
 
     def discard(self, name: str) -> None:
         """Remove a folder that this object owns."""
         if not self.owns(name):
             raise PermissionError(f"{self.path_of(name)} was not made by this run")
         self._fs.delete(self._at(name), True)
-        self._made = [made for made in self._made if made != name]
+        self.release(name)
+
+    def release(self, name: str) -> None:
+        """Give up the claim to a name, if there is one."""
+        self._claimed = [claimed for claimed in self._claimed if claimed != name]
 
     def write(
         self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), options: Mapping[str, int] | None = None
@@ -116,7 +121,7 @@ class StagingFolder(Folder):
 
     def __init__(self, spark: SparkSession, label: str):
         self._parent = Folder(spark, shared_folder(spark))
-        self._name = self._parent.make(f"lullwatch-{label}-{uuid.uuid4().hex}")
+        self._name = self._parent.claim(f"lullwatch-{label}-{uuid.uuid4().hex}")
         super().__init__(spark, self._parent.path_of(self._name))
 
     def __enter__(self) -> Self:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lullwatch.functions.clock import arrival_ms
 from lullwatch.operators.sizing import estimated_bytes
 from lullwatch.sources.datasets import MAX_BATCH_BYTES
-from lullwatch.sources.files import StagingFolder
+from lullwatch.sources.files import OPEN_FILES_PER_TASK, StagingFolder
 from lullwatch.sources.topics import FolderTopic, closing_tick
 
 _MAX_INSTALMENTS = 500
@@ -29,8 +29,8 @@ class Replay:
     """Rows staged in a new folder topic, to be released in order, one instalment at a time.
 
     Each of ``cuts`` starts a new instalment of ``order_ms``, by default ``time_column``. Unless ``close`` is
-    false, the last instalment ends with a closing tick. Staging copies the rows without a shuffle, so select
-    only the columns that the job reads. Leaving a ``with`` block removes the copy.
+    false, the last instalment ends with a closing tick. Staging copies the rows, so select only the columns
+    that the job reads. Leaving a ``with`` block removes the copy.
     """
 
     def __init__(
@@ -53,6 +53,9 @@ class Replay:
         if close:
             tick = closing_tick(spark, time_column).withColumn("instalment", F.lit(len(self.cuts)))
             staged = staged.unionByName(tick, allowMissingColumns=True)
+        if self.remaining > OPEN_FILES_PER_TASK:
+            # Otherwise rows in no order would make a file for every task and instalment.
+            staged = staged.hint("rebalance", "instalment")
         # History in time order leaves each instalment in a few files, which split no finer than their row groups.
         per_core = estimated_bytes(rows) // (self.remaining * spark.sparkContext.defaultParallelism)
         row_group = min(max(per_core // 4, _MIN_ROW_GROUP_BYTES), _MAX_ROW_GROUP_BYTES)

@@ -24,14 +24,7 @@ from lullwatch.sources.files import Folder, Usage
 class Table:
     """Rows of a fixed schema, partitioned by a text that is computed from them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition: Column,
-        partition_name: str = "day",
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, partition_name: str = "day"):
         self.spark = spark
         self.partition = partition
         self.partition_name = partition_name
@@ -79,11 +72,12 @@ class Table:
         """Add rows, in files of at most ``rows_per_file`` rows if that is set. Missing columns become null."""
         # Partitions that do not exist yet start in a version of their own, so that this object may prune them one day.
         fresh = self._new_version()
-        self._folder.commit(f"version={fresh}")
         placed = self._conformed(rows).withColumn("version", self.per_partition(self._current_versions(), fresh))
         self._folder.write(placed, "", ["version", self.partition_name], {"maxRecordsPerFile": rows_per_file})
-        if not self._folder.glob(self._name(fresh, "*")):
-            self._folder.discard(f"version={fresh}")
+        if self._folder.exists(f"version={fresh}"):
+            self._folder.commit(f"version={fresh}")
+        else:
+            self._folder.release(f"version={fresh}")
 
     def append_missing(self, records: DataFrame, rows_per_file: int = 0) -> None:
         """Add those topic records that have no row yet, looking only in the partitions that they belong in."""
@@ -111,13 +105,13 @@ class Table:
         for name in filter(self._folder.owns, self._replaced(spare)):
             self._folder.discard(name)
         needed = {version for version, _ in self._folders()}
-        for name in self._folder.made():
+        for name in self._folder.claimed():
             if int(_value(name)) not in needed:
                 self._folder.discard(name)
 
     def _new_version(self) -> int:
         version = max((int(_value(name)) for name in self._folder.glob("version=*")), default=-1) + 1
-        self._folder.make(f"version={version}")
+        self._folder.claim(f"version={version}")
         return version
 
     def _replaced(self, spare: int = 0) -> list[str]:
@@ -125,10 +119,9 @@ class Table:
         return [self._name(version, part) for version, part in self._folders() if version < current.get(part, 0)]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
+        present = {name: f"`{name}`" for name in rows.columns}
         columns = [
-            f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS `{field.name}`"
+            f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self._fields
         ]
         return rows.selectExpr(*columns).withColumn(self.partition_name, self.partition)

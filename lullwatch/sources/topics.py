@@ -132,7 +132,7 @@ class FolderTopic(Topic):
             "headers": _headers_from(_extra_columns(records)),
         }
         columns = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _RECORD_TYPES.items()]
-        draft = self.folder.make(f"_draft-{uuid.uuid4().hex}")
+        draft = self.folder.claim(f"_draft-{uuid.uuid4().hex}")
         # A partition gets a folder only if it has rows, so the empty batches of a live job leave nothing behind.
         self.folder.write(records.select(*columns, F.lit("records").alias("part")), draft, ["part"])
         # A repeated batch is computed all the same, because that is what commits a streaming job's state.

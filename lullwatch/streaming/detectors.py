@@ -5,6 +5,9 @@
 * By the *wall clock*: needs no time in the records and alerts when input stops altogether.
 
 The first two learn the time from their input; run them ``live`` to alert without any.
+The last two keep a key's open run in one state partition, but every task first merges its own records into runs,
+so a busy key sends that partition at most one row per task and threshold of time.
+
 Each publishes ``{key, alert, timestamp}`` as JSON, with the run's ``first_ms`` and ``last_ms`` as headers.
 """
 

@@ -17,6 +17,8 @@ from lullwatch.streaming.runtime import Batch, RunOptions, start, start_publishi
 ERROR_RATE_SCHEMA = "service string, window_start_ms long, records long, errors long, error_share double"
 DELAY_SCHEMA = "hour_ms long, records long, over_5s long, p50_ms long, p95_ms long, p99_ms long"
 
+STATUS_BUCKETS = 8
+
 _SKETCH_ACCURACY = 2_000
 
 # How many updates of the status table a query on it may outlast.
@@ -72,8 +74,11 @@ def start_delay_quantiles(records: DataFrame, target: Topic, options: RunOptions
     return start_publishing(encode_rows(quantiles), target, options)
 
 
-def status_table(spark: SparkSession, path: str, buckets: int = 8) -> Table:
-    """One row per key, hashed into buckets so that an update rewrites only the buckets that it touches."""
+def status_table(spark: SparkSession, path: str, buckets: int = STATUS_BUCKETS) -> Table:
+    """One row per key, hashed into buckets so that an update rewrites only the buckets that it touches.
+
+    A table keeps its number of buckets for life.
+    """
     schema = "key string, records long, first_seen_ms long, last_seen_ms long, last_record_id long, last_value string"
     return Table(spark, path, schema, F.pmod(F.hash("key"), F.lit(buckets)).cast("string"), "bucket")
 

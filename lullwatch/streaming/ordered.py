@@ -64,12 +64,12 @@ class _Snapshots:
         return _Carried(held, state, horizon_ms)
 
     def save(self, batch: Batch, carried: _Carried) -> None:
-        name = self._folder.make(f"{batch.number:019d}_{carried.horizon_ms}_{uuid.uuid4().hex}")
+        name = self._folder.claim(f"{batch.number:019d}_{carried.horizon_ms}_{uuid.uuid4().hex}")
         held, state = carried.held.selectExpr("struct(*) AS held"), carried.state.selectExpr("struct(*) AS state")
         self._folder.write(held.unionByName(state, allowMissingColumns=True), name)
         self._folder.commit(name)
         # This batch may yet be repeated, and would then start from the previous snapshot again.
-        for outdated in self._folder.made()[:-2]:
+        for outdated in self._folder.claimed()[:-2]:
             self._folder.discard(outdated)
 
 

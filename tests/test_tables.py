@@ -77,9 +77,9 @@ def test_pruning_spares_the_files_of_recent_readers(spark, tmp_path):
 def test_a_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path, name):
     (tmp_path / "theirs").mkdir()
     folder = Folder(spark, tmp_path)
-    folder.make("own")
+    folder.claim("own")
     with pytest.raises(FileExistsError):
-        folder.make(name)
+        folder.claim(name)
     with pytest.raises(PermissionError):
         folder.discard(name)
     assert (tmp_path / "theirs").exists()
@@ -105,6 +105,13 @@ def test_compaction_spreads_a_large_day_of_equal_rows_over_several_files(spark,
     assert tables.events.read().count() == 2_000
 
 
+def test_a_late_file_does_not_cause_a_large_day_to_be_compacted_again(spark, tables):
+    tables.events.append(stamped(spark, *range(4_000)).coalesce(1), rows_per_file=1_000)
+    tables.events.append(stamped(spark, 5))
+    upkeep.compact(tables.events, target_bytes=tables.events.usage()["1970-01-01"].size_bytes // 4 + 1)
+    assert tables.events.superseded() == []
+
+
 def test_compacting_the_stored_events_keeps_every_row(spark, data_dir):
     days = compact_events_table(spark, data_dir)
     assert_matches_sql(days.drop("files_before", "files_after"), EVENTS_BY_DAY_SQL, data_dir)

@@ -38,6 +38,12 @@ def test_a_replay_releases_its_instalments_in_order_and_removes_its_copy(spark):
     assert not Path(urlsplit(replay.topic.folder.path).path).exists()
 
 
+def test_a_long_replay_of_unordered_records_stages_few_files(spark):
+    unordered = records(spark, [(ms, None, None) for ms in range(400)]).repartition(10)
+    with Replay(unordered, cuts=range(20, 400, 20), close=False) as replay:
+        assert len(replay.topic.folder.glob("_staged/*/*.parquet")) == replay.remaining == 20
+
+
 def test_a_failed_write_is_reported_and_publishes_nothing(spark, target, caplog):
     failing = "IF(record_id = 1, raise_error('disk full'), payload) AS payload"
     with pytest.raises(PublishError):

@@ -5,6 +5,7 @@ import json
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lullwatch.jobs.redelivery import redeliver
 from lullwatch.sources.tables import outcomes_table
@@ -12,7 +13,7 @@ from lullwatch.sources.webhook import HttpEndpoint, Request, Webhook
 from lullwatch.streaming.relays import start_forwarder
 from tests.builders import payloads
 from tests.compare import rows_of
-from tests.recording import Recorder, forget_last_batch
+from tests.recording import Recorder, crash, forget_last_batch
 
 KEY = "made-up-routing-key"
 
@@ -70,6 +71,16 @@ def test_a_restarted_forwarder_does_not_repeat_recorded_calls(spark, source, end
     assert tap.seen() == ["Received alert: 202", "Received alert: 202", "Received alert: 500"]
 
 
+def test_a_forwarder_that_dies_before_recording_posts_again(spark, source, endpoint, outcomes, once, monkeypatch):
+    source.publish(payloads(spark, [b"202"]))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(outcomes, "append", lambda calls: crash(calls.collect()))
+        start_forwarder(source.stream(), Webhook(endpoint, KEY), outcomes, once).awaitTermination()
+    start_forwarder(source.stream(), Webhook(endpoint, KEY), outcomes, once).awaitTermination()
+    assert len(endpoint.bodies.seen()) == 2
+    assert rows_of(outcomes.read().select("record_id", "outcome")) == [(0, "sent")]
+
+
 def test_redelivery_sends_only_what_was_never_accepted(spark, endpoint, outcomes):
     alerts, webhook = payloads(spark, [b"202", b"202", b"500"]), Webhook(endpoint, KEY)
     outcomes.append(Webhook(endpoint, "").post(alerts.where("record_id = 0")))
