@@ -1,5 +1,6 @@
 """Connected components and PageRank on a DataFrame of edges ``(source, target)`` between named nodes."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched, count
 
@@ -99,7 +100,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 500
     small = flows.where("NOT large").groupBy(F.pmod(F.xxhash64("component"), F.lit(bundles)))
     masses = small.applyInPandas(_masses_in_task, "node string, mass double")
     if large_edges:
-        masses = masses.unionByName(_masses_by_joins(flows.where("large")))
+        masses = masses.unionByName(_masses_by_joins(flows.where("large"), damping))
     masses = checkpointed(masses)
     return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
 
@@ -114,7 +115,7 @@ def _masses_in_task(flows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "mass": mass})
 
 
-def _masses_by_joins(flows: DataFrame) -> DataFrame:
+def _masses_by_joins(flows: DataFrame, damping: float) -> DataFrame:
     """Run power iteration on scores that sum to 1, then scale them so that each node's even share is 1.
 
     Handing out evenly whatever does not flow along an edge lets a well-connected graph settle in a few steps.
@@ -122,8 +123,9 @@ def _masses_by_joins(flows: DataFrame) -> DataFrame:
     nodes = flows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     state = checkpointed(nodes.withColumn("inflow", F.lit(0.0)))
     size = state.count()
-    even_share, change = 1 / size, 1.0
-    while change > _TOLERANCE:
+    even_share = 1 / size
+    # Each step shrinks the error by at least the damping, so after this many only rounding can be left.
+    for _ in range(math.ceil(math.log(_TOLERANCE / 2, damping))):
         scores = state.select(F.col("node").alias("source"), (F.col("inflow") + even_share).alias("score"))
         arrivals = flows.join(scores, "source").selectExpr("target AS node", "score * share AS inflow", "0D AS before")
         state = checkpointed(
@@ -132,4 +134,6 @@ def _masses_by_joins(flows: DataFrame) -> DataFrame:
             .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
         )
         even_share, change = state.selectExpr(f"(1 - sum(inflow)) / {size}", "sum(abs(inflow - before))").first()
+        if change <= _TOLERANCE:
+            break
     return state.select("node", (F.col("inflow") / even_share + 1).alias("mass"))
