@@ -13,12 +13,12 @@ from tests import builders
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session whose time zone is deliberately not UTC."""
+    """A local session that retries a failed task, and whose time zone is deliberately not UTC."""
     root = str(Path(__file__).resolve().parent.parent)
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",

@@ -3,6 +3,9 @@
 import uuid
 from pathlib import Path
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from lullwatch.streaming.runtime import RunOptions
 
 
@@ -25,6 +28,17 @@ def crash(*arguments: object) -> None:
     raise OSError("made-up crash")
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each die after their last row and have to be run again."""
+
+    def then_crash(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            crash()
+
+    return rows.mapInArrow(then_crash, rows.schema)
+
+
 def forget_last_batch(options: RunOptions) -> None:
     """Leave a test's checkpoint as if the job had died after its last batch's work but before the commit."""
     commits = Path(options.checkpoint, "commits")

@@ -6,10 +6,11 @@ from unittest.mock import MagicMock
 import pytest
 
 from lullwatch import cli
+from lullwatch.jobs import backfill
 from lullwatch.session import shared_folder
 from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import FolderTopic
-from tests.builders import MARCH_3_MS, write_datasets
+from tests.builders import MARCH_3_MS, records, write_datasets
 from tests.compare import rows_of
 
 
@@ -90,6 +91,14 @@ def test_the_undelivered_watch_follows_the_outcomes_table(spark, run, tmp_path,
     assert FolderTopic(spark, tmp_path / "out").read().count() == flagged
 
 
+def test_a_backfill_takes_a_range_of_days_or_a_single_one(spark, run, source, tmp_path):
+    source.publish(records(spark, [(MARCH_3_MS - 1, "a", None)]))
+    for days in ("2025-03-02 2025-03-03", "2025-03-03"):
+        run(f"backfill {days} --source @/source --table @/t --key sender --senders @/senders.parquet")
+        alerts = backfill.daily_alerts(backfill.silences_table(spark, tmp_path / "t"))
+        assert rows_of(alerts.select("key", "timestamp")) == [("a", MARCH_3_MS + 44)]
+
+
 def test_the_wall_clock_needs_an_explicit_threshold(run):
     with pytest.raises(SystemExit, match="threshold"):
         run("detect --clock wall --source @/in --target @/out --checkpoint @/c")

@@ -15,7 +15,7 @@ from lullwatch.sources.files import Folder
 from lullwatch.sources.tables import Warehouse
 from tests.builders import MARCH_3_MS, arrow_table, encoded, frame, payloads, records
 from tests.compare import assert_matches_sql, rows_of
-from tests.recording import crash
+from tests.recording import crash, losing_first_attempts
 
 
 @pytest.fixture
@@ -118,6 +118,11 @@ def test_compacting_the_stored_events_keeps_every_row(spark, data_dir):
     assert days.where("files_after <> 1 OR files_before < 1").isEmpty()
 
 
+def test_retried_tasks_append_each_row_once(spark, tables):
+    tables.events.append(losing_first_attempts(spark.range(0, 50_000, 1, 2).toDF("timestamp")), rows_per_file=5_000)
+    assert times_in(tables.events) == list(range(50_000))
+
+
 def test_an_append_ignores_what_a_crashed_write_left_behind(spark, tables, tmp_path):
     leftover = tmp_path / "ware house/events/_temporary/0/task_202503030000_0001_m_000000/version=0/day=1970-01-01"
     leftover.mkdir(parents=True)

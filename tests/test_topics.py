@@ -12,6 +12,7 @@ from lullwatch.sources.replay import Replay
 from lullwatch.sources.topics import KafkaTopic, PublishError, from_kafka, header, open_topic, to_kafka
 from tests.builders import frame, payloads, records
 from tests.compare import assert_matches_sql, rows_of
+from tests.recording import losing_first_attempts
 
 
 def test_a_folder_takes_a_named_batch_once_and_gives_each_record_an_id(spark, target):
@@ -23,6 +24,12 @@ def test_a_folder_takes_a_named_batch_once_and_gives_each_record_an_id(spark, ta
     assert rows_of(target.read().select(header("note"))) == [(None,), (None,), ("é",), ("é",)]
 
 
+def test_retried_tasks_publish_each_record_once(spark, target):
+    target.publish(losing_first_attempts(spark.range(0, 50_000, 1, 2).selectExpr("binary(string(id)) AS payload")))
+    counts = target.read().selectExpr("count(*)", "count(DISTINCT record_id)", "count(DISTINCT payload)")
+    assert rows_of(counts) == [(50_000, 50_000, 50_000)]
+
+
 def test_an_empty_batch_leaves_nothing_in_a_folder(spark, target):
     target.publish(payloads(spark, [b"x"]).where("record_id < 0"))
     assert target.folder.glob("*") == []
