@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged towards a hash that changes every time, so that even a long chain shrinks by a constant factor.
     """
     edges = edges.select("source", "target")
+    node_type = edges.schema["source"].dataType.simpleString()
     members = None
     for iteration in count():
         drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(iteration), end) for end in ("source", "target")})
         leaders = checkpointed(
             drawn.hint("rebalance")
-            .mapInPandas(_local_leaders, "node string, leader string, draw long")
+            .mapInPandas(_local_leaders, f"node {node_type}, leader {node_type}, draw long")
             .groupBy("node")
             .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
         )
@@ -59,12 +60,15 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         draws[sources], draws[targets] = batch["source_draw"], batch["target_draw"]
         by_draw = np.argsort(draws)
         place = np.argsort(by_draw)
-        leaders = by_draw[_lowest_connected(len(nodes), place[sources], place[targets])[place]]
+        leaders = by_draw[lowest_connected(len(nodes), place[sources], place[targets])[place]]
         yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "draw": draws[leaders]})
 
 
-def _lowest_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Hook each tree to its lowest neighbouring tree and flatten the trees, until no edge joins two of them."""
+def lowest_connected(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the lowest node that the edges connect it to.
+
+    Each tree is hooked to its lowest neighbouring tree and the trees are flattened, until no edge joins two of them.
+    """
     root = np.arange(size)
     while not np.array_equal(left := root[sources], right := root[targets]):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
