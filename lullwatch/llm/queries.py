@@ -84,6 +84,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+TEXT_DIGESTS_SQL = "SELECT doc_id, sha256(coalesce(text, '')) AS decoded_sha256 FROM documents"
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, how many, and the one that it holds most of."""
     docs = load(spark, data_dir, "documents")
@@ -130,6 +133,21 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+# The same for pages whose article element holds nothing but a heading and paragraphs.
+DECLARED_ARTICLES_SQL = r"""
+WITH blocks AS (
+    SELECT page_id, url, list_transform(
+        regexp_split_to_array(regexp_extract(coalesce(html, ''), '(?s)<article>(.*)</article>', 1), '</?(p|h1)>'),
+        lambda block: trim(regexp_replace(regexp_replace(block, '<[^>]*>', '', 'g'), '\s+', ' ', 'g'))) AS texts
+    FROM pages)
+SELECT page_id, url,
+       array_to_string(list_filter(texts, lambda block: block <> ''), chr(10) || chr(10))
+           .replace('&quot;', '"').replace('&lt;', '<').replace('&gt;', '>').replace('&amp;', '&') AS text,
+       length(text) AS n_chars
+FROM blocks
+"""
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score and perplexity under a trigram model of all other documents."""
     return backoff.score_against_the_rest(load(spark, data_dir, "documents"))
