@@ -1,98 +1,41 @@
 """Pairs of keys whose moments repeatedly lie close together.
 
-In a large fleet nearly every pair coincides once or twice by chance, so a self-join on time would shuffle far more
-pairs than it keeps. Here keys are hashed into blocks instead, and each *tile* of one block of sources and one of
-targets is a task that sees all moments of its keys. Its counts are final, and only those that qualify leave it.
+Moments meet in an equi-join on buckets of time, so the work follows the length of the history and its density.
+A partner that is met ``min_count`` times is met outside any ``min_count - 1`` moments. So each key's largest crowds,
+such as fleet-wide failures, are not gone through, but only searched for the partners found elsewhere.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lullwatch.functions.clock import floor_to
 from lullwatch.session import checkpointed
 
-_TASKS_PER_CORE = 16
-_PAIRS_AT_ONCE = 1 << 20
-
 
 def repeated_coincidences(
-    moments: DataFrame, min_lag_ms: int, max_lag_ms: int, min_count: int, moments_per_block: int = 1_000_000
+    moments: DataFrame, min_lag_ms: int, max_lag_ms: int, min_count: int, moments_per_slice: int = 1_000
 ) -> DataFrame:
     """Return ``(source, target, weight)`` where at least ``min_count`` of the source's moments lag the target's.
 
-    ``moments`` is ``(key, ms)``. A key's moments must be sparse enough to fit one array, as are onsets that lie
-    minutes apart.
+    ``moments`` is ``(key, ms)``. A key's moments must lie further apart than the lags differ, as do onsets that lie
+    minutes apart. A bucket of more than ``moments_per_slice`` moments is split over several tasks.
     """
-    by_key = moments.groupBy("key").agg(F.sort_array(F.collect_list("ms")).alias("times"))
-    histories = checkpointed(by_key.where(F.size("times") >= min_count))
-    size = histories.agg(F.sum(F.size("times"))).first()[0] or 0
-    cores = moments.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(size / moments_per_block, math.sqrt(2 * cores)))
-
-    own, each = F.pmod(F.hash("key"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    sources = histories.select("*", F.lit(True).alias("is_source"), own.alias("row"), each.alias("column"))
-    targets = histories.select("*", F.lit(False), each, own)
-    tiled = sources.union(targets).withColumn("tile", F.col("row") * blocks + F.col("column"))
-
-    def count_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        return _count_partners(tile[tile["is_source"]], tile[~tile["is_source"]], min_lag_ms, max_lag_ms, min_count)
-
-    # Tiles are small for the work that they hold, so they are dealt out evenly rather than merged by their size.
-    tiles = tiled.repartitionById(min(blocks**2, _TASKS_PER_CORE * cores), "tile").groupBy("tile")
-    return tiles.applyInPandas(count_tile, "source string, target string, weight long").where("source <> target")
-
-
-def _count_partners(
-    sources: pd.DataFrame, targets: pd.DataFrame, min_lag_ms: int, max_lag_ms: int, min_count: int
-) -> pd.DataFrame:
-    """Count each source's partners among the targets.
-
-    With the targets' moments in order of time, each moment of a source meets a range of places in that order. A
-    partner that is met ``min_count`` times is met outside any ``min_count - 1`` of those ranges. So that many
-    crowds, such as fleet-wide failures, are not gone through but only searched for the partners found elsewhere.
-    """
-    target, target_ms = _flattened(targets)
-    by_time = np.argsort(target_ms)
-    target, target_ms, places = target[by_time], target_ms[by_time], len(by_time)
-    places_by_target = np.sort(target * places + np.arange(places))
-
-    source, ms = _flattened(sources)
-    start = np.searchsorted(target_ms, ms - max_lag_ms)
-    size = np.searchsorted(target_ms, ms - min_lag_ms, side="right") - start
-    widest_first = np.lexsort((-size, source))
-    start, size = start[widest_first], size[widest_first]
-    first_range = np.searchsorted(source, np.arange(len(sources)))
-    is_wide = np.arange(len(source)) - first_range[source] < min_count - 1
-    crowd_size = size * (is_wide & (size > np.bincount(source, size * ~is_wide)[source]))
-    size = size - crowd_size
-
-    found = []
-    portion = (np.cumsum(np.bincount(source, size)) // _PAIRS_AT_ONCE)[source]
-    for ranges in np.split(np.arange(len(source)), np.flatnonzero(np.diff(portion)) + 1):
-        met = np.repeat(source[ranges], size[ranges]) * places + target[_places_in(start[ranges], size[ranges])]
-        pairs, weight = np.unique(met, return_counts=True)
-        left, right = np.divmod(pairs, places)
-        for rank in range(min_count - 1):
-            crowded = np.flatnonzero(crowd_size[first_range[left] + rank])
-            crowd = first_range[left[crowded]] + rank
-            low = right[crowded] * places + start[crowd]
-            before, through = np.searchsorted(places_by_target, [low, low + crowd_size[crowd]])
-            weight[crowded] += through - before
-        found.append(np.stack([left, right, weight])[:, weight >= min_count])
-    left, right, weight = np.concatenate(found, axis=1)
-    names = {"source": sources["key"].to_numpy()[left], "target": targets["key"].to_numpy()[right]}
-    return pd.DataFrame({**names, "weight": weight})
-
-
-def _flattened(histories: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the time of every moment."""
-    rows = np.repeat(np.arange(len(histories)), [len(times) for times in histories["times"]])
-    return rows, np.concatenate([np.empty(0, np.int64), *histories["times"]])
-
-
-def _places_in(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All places of the given ranges, one range after the other."""
-    return np.repeat(start + size - np.cumsum(size), size) + np.arange(size.sum())
+    width = max((max_lag_ms - min_lag_ms) // 2, 1)
+    placed = checkpointed(moments.select("key", "ms", floor_to("ms", width).alias("bucket")))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    sizes = sizes.withColumn("slices", F.ceil(F.col("crowd") / moments_per_slice))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("crowd"), "ms"))
+    placed = checkpointed(placed.join(sizes, "bucket").withColumn("deferred", rank < min_count))
+
+    ms = F.col("ms")
+    reached = F.explode(F.sequence(floor_to(ms - max_lag_ms, width), floor_to(ms - min_lag_ms, width), F.lit(width)))
+    lagging = (ms - F.col("target_ms")).between(min_lag_ms, max_lag_ms)
+    sources = placed.select(F.col("key").alias("source"), "ms", "deferred", reached.alias("bucket"))
+    targets = placed.selectExpr("key AS target", "ms AS target_ms", "bucket", "pmod(hash(key), slices) AS slice")
+
+    searching = sources.where("NOT deferred").join(sizes, "bucket")
+    met = searching.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice").join(targets, ["bucket", "slice"])
+    candidates = met.where(lagging).where("source <> target").groupBy("source", "target").count()
+    in_crowds = candidates.join(sources.where("deferred"), "source").join(targets, ["target", "bucket"]).where(lagging)
+    weights = candidates.union(in_crowds.selectExpr("source", "target", "1L")).groupBy("source", "target")
+    return weights.agg(F.sum("count").alias("weight")).where(F.col("weight") >= min_count)

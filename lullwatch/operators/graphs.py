@@ -1,6 +1,5 @@
 """Connected components and PageRank on a DataFrame of edges ``(source, target)`` between named nodes."""
 
-import math
 from collections.abc import Iterator
 from itertools import batched, count
 
@@ -9,7 +8,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
 _TOLERANCE = 1e-12
@@ -82,62 +80,44 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, numbers[: len(edges)], numbers[len(edges) :]
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 500_000) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, block_edges: int = 500_000) -> DataFrame:
     """Return ``(node, score)`` for edges with a ``weight``. Scores sum to 1.
 
     A node without outgoing edges shares its score with all nodes, which only rescales the solution of
-    ``mass = 1 + damping * inflow``. That equation separates by component: those of up to ``max_task_edges``
-    edges are solved inside tasks, many at a time, and larger ones are iterated with joins.
+    ``mass = 1 + damping * inflow``. That equation is solved by block iteration. The nodes are dealt into blocks of
+    about ``block_edges`` edges, each component into as few as it needs. In every step, a block lets the mass that has
+    reached it flow until it has settled or left for other blocks. The steps end when next to none is under way.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    by_source = outgoing.join(connected_components(edges).toDF("source", "component"), "source")
-    flows = edges.join(by_source, "source").select(
-        "component", "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
+    nodes = checkpointed(connected_components(edges).join(outgoing, "node", "left"))
+    size, edge_count = nodes.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    blocks = edge_count // block_edges + edges.sparkSession.sparkContext.defaultParallelism
+    pieces = nodes.groupBy("component").agg(F.ceil(F.sum("n") / block_edges).alias("pieces"))
+    block = F.expr(f"pmod(hash(component) + pmod(xxhash64(node), pieces), {blocks}) AS block")
+    nodes = checkpointed(nodes.join(pieces, "component").select("node", block, "total"))
+    flows = checkpointed(
+        edges.join(nodes.toDF("source", "block", "total"), "source")
+        .join(nodes.selectExpr("node AS target", "block AS target_block"), "target")
+        .select("block", "source", "target", "target_block", (damping * F.col("weight") / F.col("total")).alias("share"))
     )
-    sizes = flows.groupBy("component").agg((F.count("*") > max_task_edges).alias("large"))
-    flows = checkpointed(lookup(flows, sizes, ["component"], salt_by="target"))
-
-    small_edges, large_edges = flows.selectExpr("count_if(NOT large)", "count_if(large)").first()
-    bundles = small_edges // max_task_edges + edges.sparkSession.sparkContext.defaultParallelism
-    small = flows.where("NOT large").groupBy(F.pmod(F.xxhash64("component"), F.lit(bundles)))
-    masses = small.applyInPandas(_masses_in_task, "node string, mass double")
-    if large_edges:
-        masses = masses.unionByName(_masses_by_joins(flows.where("large"), damping))
-    masses = checkpointed(masses)
-    return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
-
-
-def _masses_in_task(flows: pd.DataFrame) -> pd.DataFrame:
-    nodes, sources, targets = _numbered(flows)
-    shares = flows["share"].to_numpy()
-    mass, moving = np.ones(len(nodes)), np.ones(len(nodes))
-    while moving.mean() > _TOLERANCE:
-        moving = np.bincount(targets, weights=moving[sources] * shares, minlength=len(nodes))
-        mass += moving
-    return pd.DataFrame({"node": nodes, "mass": mass})
-
 
-def _masses_by_joins(flows: DataFrame, damping: float) -> DataFrame:
-    """Run power iteration on scores that sum to 1, then scale them so that each node's even share is 1.
-
-    Handing out evenly whatever does not flow along an edge lets a well-connected graph settle in a few steps.
-    """
-    nodes = flows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = checkpointed(nodes.withColumn("inflow", F.lit(0.0)))
-    size = state.count()
-    even_share = 1 / size
-    # Each step shrinks the error by at least the damping, so after this many only rounding can be left.
-    for _ in range(math.ceil(math.log(_TOLERANCE / 2, damping))):
-        scores = state.select(F.col("node").alias("source"), (F.col("inflow") + even_share).alias("score"))
-        arrivals = flows.join(scores, "source").selectExpr("target AS node", "score * share AS inflow", "0D AS before")
-        state = checkpointed(
-            arrivals.union(state.selectExpr("node", "0D", "inflow"))
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
-        )
-        even_share, change = state.selectExpr(f"(1 - sum(inflow)) / {size}", "sum(abs(inflow - before))").first()
-        if change <= _TOLERANCE:
-            break
-    return state.select("node", (F.col("inflow") / even_share + 1).alias("mass"))
+    state, under_way = nodes.selectExpr("block", "node", "0D AS mass", "1D AS arriving"), size
+    while under_way > _TOLERANCE * size:
+        state = checkpointed(state.groupBy("block").cogroup(flows.groupBy("block")).applyInPandas(_settle, state.schema))
+        under_way = state.agg(F.sum("arriving")).first()[0]
+    return state.where("mass > 0").select("node", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
+
+
+def _settle(state: pd.DataFrame, flows: pd.DataFrame) -> pd.DataFrame:
+    """Return a block's own nodes with their new mass, and other blocks' nodes with what is arriving there."""
+    reached = pd.DataFrame({"block": flows["target_block"], "node": flows["target"], "mass": 0.0, "arriving": 0.0})
+    nodes = pd.concat([state, reached]).groupby(["node", "block"]).sum().reset_index("block")
+    sources, targets = (nodes.index.get_indexer(flows[end]) for end in ("source", "target"))
+    own, shares = nodes["block"].to_numpy() == state["block"].iloc[0], flows["share"].to_numpy()
+    moving, received = nodes["arriving"].to_numpy(), np.zeros(len(nodes))
+    while moving.max() > _TOLERANCE / 1_000:
+        received += moving
+        moving = np.bincount(targets, weights=moving[sources] * shares, minlength=len(nodes))
+    return nodes.assign(mass=nodes["mass"] + received * own, arriving=received * ~own).reset_index()
