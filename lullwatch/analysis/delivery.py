@@ -85,8 +85,9 @@ def webhook_outages(calls: DataFrame, min_failures: int = 5) -> DataFrame:
     order = ["called_at", "record_id", "attempt"]
     call = F.struct(*order)
     requests = calls.where("has_routing_key").select(*order, call_succeeded().alias("succeeded")).distinct()
+    sliced = in_even_slices(requests, [], order, F.unix_millis("called_at"))
     return (
-        following(in_even_slices(requests, [], order), [], order, recovery=lowest(F.when(F.col("succeeded"), call)))
+        following(sliced, [], order, recovery=lowest(F.when(F.col("succeeded"), call)))
         .where("NOT succeeded")
         .groupBy("recovery")
         .agg(

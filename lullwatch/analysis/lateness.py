@@ -37,7 +37,7 @@ def watermark_sweep(records: DataFrame, delays_ms: Sequence[int] = CANDIDATE_DEL
     parsed = checkpointed(with_send_time(records).where("send_ms IS NOT NULL").select(*order, "send_ms"))
     results = (F.expr(f"struct({ms}L AS delay_ms, count_if(send_ms < newest_ms - {ms}) AS late)") for ms in delays_ms)
     return (
-        preceding(in_even_slices(parsed, [], order), [], order, newest_ms=highest("send_ms"))
+        preceding(in_even_slices(parsed, [], order, arrival_ms()), [], order, newest_ms=highest("send_ms"))
         .groupBy(utc_date(arrival_ms()).alias("day"))
         .agg(F.count("*").alias("records"), F.array(*results).alias("results"))
         .select("day", "records", F.inline("results"))

@@ -35,7 +35,7 @@ def heartbeat_jitter(records: DataFrame, senders: DataFrame) -> DataFrame:
         .withColumn("deviation_rank", F.sum("weight").over(Window.partitionBy("sender").orderBy("deviation_ms")))
     )
     return (
-        with_settings(deviations, senders, salt_by="gap_ms")
+        with_settings(deviations, senders, salt_by=None)
         .groupBy("sender")
         .agg(
             F.sum("weight").alias("gaps"),
@@ -65,7 +65,7 @@ def threshold_for_budget(records: DataFrame, senders: DataFrame, alerts_per_day:
         return 1 + F.sum(F.when(raises, F.col("weight")).otherwise(0))
 
     return (
-        with_settings(budgets, senders, salt_by="sender")
+        with_settings(budgets, senders, salt_by=None)
         .join(histogram, "sender", "left")
         .groupBy("sender", "budget", "threshold_ms")
         .agg(

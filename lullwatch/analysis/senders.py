@@ -23,7 +23,7 @@ def latest_arrival(records: DataFrame) -> Column:
     return records.agg(F.max(arrival_ms())).scalar()
 
 
-def with_settings(rows: DataFrame, senders: DataFrame, salt_by: str = "ms") -> DataFrame:
+def with_settings(rows: DataFrame, senders: DataFrame, salt_by: str | None = "ms") -> DataFrame:
     """Add the sender's ``service``, ``interval_ms`` (null unless positive) and effective ``threshold_ms``."""
     return lookup(rows, senders, ["sender"], salt_by).withColumns(
         {
@@ -33,7 +33,7 @@ def with_settings(rows: DataFrame, senders: DataFrame, salt_by: str = "ms") -> D
     )
 
 
-def with_service(rows: DataFrame, senders: DataFrame, salt_by: str) -> DataFrame:
+def with_service(rows: DataFrame, senders: DataFrame, salt_by: str | None) -> DataFrame:
     """Add the sender's ``service``, or ``unknown`` if it has none."""
     joined = lookup(rows, senders.select("sender", "service"), ["sender"], salt_by)
     return joined.withColumn("service", F.coalesce("service", F.lit(UNKNOWN_SERVICE)))

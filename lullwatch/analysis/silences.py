@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, sender_silences
 from lullwatch.functions.alerts import SHARED_KEY, alert_text, key_of
-from lullwatch.functions.clock import arrival_ms
+from lullwatch.functions.clock import MINUTE_MS, arrival_ms
 from lullwatch.functions.payloads import HEARTBEAT, has_type
-from lullwatch.operators.gaps import gaps_of, time_chains
 from lullwatch.operators.measures import highest, lowest, total
-from lullwatch.operators.runs import find_runs, run_window
-from lullwatch.operators.scans import in_even_slices, in_fixed_slices, preceding
-from lullwatch.operators.sizing import lookup, spread
+from lullwatch.operators.runs import EarlierRuns, find_runs, run_window
+from lullwatch.operators.scans import following, in_even_slices, in_fixed_slices, preceding
+from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
 RUN_SCHEMA = "key string, first_ms long, last_ms long, records long, deadline_ms long"
@@ -44,7 +43,7 @@ class SilenceRule:
         """A record's ``key``."""
         return (F.lit(SHARED_KEY) if self.key is None else key_of(self.key)).alias("key")
 
-    def with_threshold(self, rows: DataFrame, salt_by: str = "ms") -> DataFrame:
+    def with_threshold(self, rows: DataFrame, salt_by: str | None = "ms") -> DataFrame:
         """Add ``threshold_ms`` to rows that have a ``key``."""
         default = F.lit(self.threshold_ms).cast("long")
         if self.senders is None:
@@ -54,22 +53,17 @@ class SilenceRule:
         return joined.withColumn("threshold_ms", F.coalesce("threshold_ms", default))
 
 
-def detect_runs(signs: DataFrame, rule: SilenceRule, open_runs: DataFrame | None = None) -> DataFrame:
+def detect_runs(signs: DataFrame, rule: SilenceRule, earlier: EarlierRuns | None = None) -> DataFrame:
     """Group signs of life ``(key, ms)`` into runs with the columns of ``RUN_SCHEMA``.
 
-    Any further columns of the signs are kept, and signs that differ in them never share a run. ``open_runs`` are
-    runs from earlier input that these signs may continue.
+    Any further columns of the signs are kept, and signs that differ in them never share a run. ``earlier`` holds
+    the runs that earlier input left open, which these signs may continue or fall into.
     """
     keys = [name for name in signs.columns if name != "ms"]
-    points = signs.selectExpr(*keys, "ms", "bigint(NULL) AS since_ms", "1L AS records")
-    if open_runs is not None:
-        points = points.union(open_runs.select(*keys, "last_ms", "first_ms", "records"))
-    runs = find_runs(
-        rule.with_threshold(points), keys, "threshold_ms", since_ms=lowest("since_ms"), records=total("records")
-    )
-    return runs.selectExpr(
-        *keys, "least(since_ms, first_ms) AS first_ms", "last_ms", "records", "last_ms + threshold_ms AS deadline_ms"
-    )
+    if earlier is not None:
+        earlier = earlier._replace(runs=rule.with_threshold(earlier.runs.drop("deadline_ms"), salt_by=None))
+    runs = find_runs(rule.with_threshold(signs), keys, "threshold_ms", earlier, records=total(F.lit(1)))
+    return runs.selectExpr(*keys, "first_ms", "last_ms", "records", "last_ms + threshold_ms AS deadline_ms")
 
 
 def join_runs(runs: DataFrame) -> DataFrame:
@@ -109,7 +103,7 @@ def last_seen(records: DataFrame, rule: SilenceRule, now_ms: int | None = None)
     latest = records.groupBy(rule.key_column()).agg(F.max(arrival_ms()).alias("ms"))
     now = latest.agg(F.max("ms")).scalar() if now_ms is None else F.lit(now_ms)
     return (
-        rule.with_threshold(latest)
+        rule.with_threshold(latest, salt_by=None)
         .withColumn("silent_ms", now - F.col("ms"))
         .selectExpr(
             "key",
@@ -125,7 +119,7 @@ def count_since_alert(records: DataFrame, rule: SilenceRule) -> DataFrame:
     """Give each record the number of its run and its position in it, the count that an alert resets."""
     order = ["arrival_ms", "record_id"]
     keyed = records.select("record_id", rule.key_column(), arrival_ms().alias("arrival_ms"))
-    sliced = in_even_slices(rule.with_threshold(keyed, salt_by="record_id"), ["key"], order)
+    sliced = in_even_slices(rule.with_threshold(keyed, salt_by="record_id"), ["key"], order, "arrival_ms")
     placed = preceding(sliced, ["key"], order, previous_ms=highest("arrival_ms"), earlier=total(F.lit(1)))
     starts_run = F.expr("previous_ms IS NULL OR arrival_ms - previous_ms > threshold_ms")
     numbered = preceding(
@@ -144,7 +138,7 @@ def missing_heartbeats(records: DataFrame, rule: SilenceRule) -> DataFrame:
 
     ``other_records`` counts those that arrived between the last heartbeat and the alert.
     """
-    signs = spread(records).select(rule.key_column(), arrival_ms().alias("ms"), has_type(HEARTBEAT).alias("beat"))
+    signs = records.select(rule.key_column(), arrival_ms().alias("ms"), has_type(HEARTBEAT).alias("beat"))
     # One pass finds the runs of heartbeats and, allowing no gap, counts the other records by millisecond.
     limited = rule.with_threshold(signs).withColumn("gap_ms", F.expr("IF(beat, threshold_ms, 0)"))
     runs = find_runs(limited, ["key", "beat"], "gap_ms", records=total(F.lit(1)))
@@ -163,8 +157,8 @@ def missing_heartbeats(records: DataFrame, rule: SilenceRule) -> DataFrame:
 
 def masked_silences(records: DataFrame, senders: DataFrame) -> DataFrame:
     """Count each sender's silences, and those that one shared key would miss because others kept sending."""
-    all_gaps = gaps_of(time_chains(records.select(arrival_ms().alias("ms")), []))
-    successors = all_gaps.where("gap_ms > 0").selectExpr("from_ms", "to_ms AS next_ms")
+    moments = in_fixed_slices(records.select(arrival_ms().alias("from_ms")).distinct(), "from_ms", 10 * MINUTE_MS)
+    successors = following(moments, [], ["from_ms"], next_ms=lowest("from_ms"))
     masked_at = F.when(F.col("next_ms") <= F.col("down_ms"), F.col("down_ms"))
     return (
         sender_silences(records, senders)

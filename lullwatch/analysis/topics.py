@@ -13,7 +13,7 @@ from lullwatch.functions.payloads import field_kinds, timestamp_of
 from lullwatch.operators.measures import highest
 from lullwatch.operators.records import with_defect
 from lullwatch.operators.scans import in_fixed_slices, preceding
-from lullwatch.operators.sizing import lookup, spread
+from lullwatch.operators.sizing import lookup
 
 EVENTS = "events"
 ALERTS = "alerts"
@@ -58,8 +58,7 @@ def field_drift(records: DataFrame) -> DataFrame:
     declared = ", ".join(map(str, DECLARED_FIELDS))
     # For a plain inline, Spark would add a filter on the array and so parse every payload twice.
     return (
-        spread(records)
-        .withColumn("fields", field_kinds())
+        records.withColumn("fields", field_kinds())
         .select("topic", arrival_ms().alias("ms"), F.inline_outer("fields"))
         .groupBy("topic", "field", "kind")
         .agg(F.count("*").alias("records"), F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
@@ -95,8 +94,12 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return grouped.select("consumer_group", "topic", "partition_id", "latest.*")
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Show how many records each consumer group has yet to read in each partition, and the oldest of them."""
+def consumer_lag(records: DataFrame, commits: DataFrame, readers: DataFrame | None = None) -> DataFrame:
+    """Show how many records each consumer group has yet to read in each partition, and the oldest of them.
+
+    ``readers`` lists each ``consumer_group`` with its ``topic``; by default, those that have ever committed.
+    """
+    readers = (commits if readers is None else readers).select("consumer_group", "topic").distinct()
     partition = ["topic", "partition_id"]
     reader = ["consumer_group", *partition]
     positions = committed_positions(commits).drop("committed_at")
@@ -111,7 +114,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("unread"), F.min("ms").alias("oldest_unread_ms"))
     )
     return (
-        ends.join(commits.select("consumer_group", "topic").distinct(), "topic")
+        ends.join(readers, "topic")
         .join(positions.join(unread, reader, "left"), reader, "left")
         .selectExpr(
             *reader,

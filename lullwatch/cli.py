@@ -3,33 +3,38 @@
 A TOPIC is kafka://host:port/name or a folder. The webhook's routing key is read from LULLWATCH_ROUTING_KEY.
 """
 
+import logging
 import os
 import signal
+import sys
 import time
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lullwatch.analysis.maintenance import MaintenancePlan
 from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS
 from lullwatch.analysis.silences import SilenceRule
-from lullwatch.analysis.topics import ALERTS, EVENTS
+from lullwatch.analysis.topics import ALERTS, EVENTS, by_topic, consumer_lag
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS, SECOND_MS
 from lullwatch.jobs import adhoc, backfill, merges, publishing, redelivery, rollups, upkeep
+from lullwatch.jobs.consumers import Reader
 from lullwatch.plans.catalogue import all_queries
 from lullwatch.session import build_session
 from lullwatch.sources.datasets import SCHEMAS
 from lullwatch.sources.tables import Table, Warehouse
-from lullwatch.sources.topics import FolderTopic, Topic, open_topic
+from lullwatch.sources.topics import BATCH_FILES, FolderTopic, Topic, open_topic
 from lullwatch.sources.webhook import HttpEndpoint, Webhook, dry_run_endpoint
-from lullwatch.streaming import detectors, filters, loaders, metrics, patterns, relays
-from lullwatch.streaming.monitor import Detector, Monitor
+from lullwatch.streaming import detectors, filters, incidents, loaders, metrics, patterns, relays
+from lullwatch.streaming.monitor import Monitor
 from lullwatch.streaming.runtime import RunOptions, await_any_end, stop_gently
 
 ROUTING_KEY_VARIABLE = "LULLWATCH_ROUTING_KEY"
@@ -37,9 +42,9 @@ ROUTING_KEY_VARIABLE = "LULLWATCH_ROUTING_KEY"
 Command = Callable[[SparkSession, Namespace], StreamingQuery | DataFrame | None]
 Arguments = dict[str, dict[str, Any]]
 
-_DETECTORS: dict[str, Detector] = {
+_DETECTORS: dict[str, detectors.Detector] = {
     "arrival": detectors.start_arrival_detector,
-    "send": detectors.start_send_time_detector,
+    "send": partial(detectors.start_send_time_detector, max_lead_ms=ALLOWED_DISORDER_MS),
     "wall": detectors.start_wall_clock_detector,
 }
 _FEEDS = {EVENTS: loaders.EVENT_FEED, ALERTS: loaders.ALERT_FEED}
@@ -56,6 +61,7 @@ _RUN: Arguments = {
     "--checkpoint": {"required": True, "help": "the folder that the job resumes from"},
     "--interval-ms": {"type": int, "default": SECOND_MS, "help": "time between batches"},
     "--disorder-ms": {"type": int, "default": ALLOWED_DISORDER_MS, "help": "how far out of order records may come"},
+    "--batch-files": {"type": int, "default": BATCH_FILES, "help": "how many files of a folder make a batch"},
     "--live": {"action": "store_true", "help": "let the wall clock move time on while no record comes"},
     "--once": {"action": "store_true", "help": "handle what is there and stop"},
 }
@@ -64,7 +70,9 @@ _RULE: Arguments = {
     "--threshold-ms": {"type": int, "help": f"the silence that alerts (default {DEFAULT_THRESHOLD_MS})"},
     "--senders": {"help": "Parquet with a threshold_ms per sender"},
 }
-_CLOCK: Arguments = {"--clock": {"choices": list(_DETECTORS), "default": "arrival"}}
+_CLOCK: Arguments = {"--clock": {"choices": list(_DETECTORS), "help": "by default wall, or arrival with --once"}}
+_WATCH: Arguments = {**_RUN, "--live": {**_RUN["--live"], "action": BooleanOptionalAction, "default": True}}
+_TOPICS: Arguments = {f"--{name}": {"required": True, "metavar": "TOPIC"} for name in _FEEDS}
 _UPKEEP: Arguments = {"--upkeep": {"action": "store_true", "help": "also expire and compact the tables every hour"}}
 _WEBHOOK: Arguments = {
     "--url": {"required": True, "help": "the incident webhook, or dry-run to post nothing"},
@@ -83,16 +91,16 @@ def _command(name: str, *groups: Arguments) -> Callable[[Command], Command]:
     return register
 
 
-@_command("monitor", _SOURCE, _TARGET, _WAREHOUSE, _WEBHOOK, _RULE, _CLOCK, _RUN, _UPKEEP)
+@_command("monitor", _SOURCE, _TARGET, _WAREHOUSE, _WEBHOOK, _RULE, _CLOCK, _WATCH, _UPKEEP)
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Detect silences, forward the alerts and load both topics into tables."""
-    topics = open_topic(spark, args.source), _target(spark, args)
+    topics = (open_topic(spark, address, args.batch_files) for address in (args.source, args.target))
     settings = _webhook(args), _rule(spark, args), _options(args), _detector(args), args.upkeep
     with Monitor(*topics, Warehouse(spark, args.warehouse), *settings) as monitor:
         monitor.wait()
 
 
-@_command("detect", _SOURCE, _TARGET, _RULE, _CLOCK, _RUN)
+@_command("detect", _SOURCE, _TARGET, _RULE, _CLOCK, _WATCH)
 def _detect(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish one alert per silence."""
     return _detector(args)(_stream(spark, args), _target(spark, args), _rule(spark, args), _options(args))
@@ -101,8 +109,9 @@ def _detect(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("forward", _SOURCE, _WAREHOUSE, _WEBHOOK, _TAP, _RUN)
 def _forward(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Post each alert to the incident webhook and record the outcome."""
-    outcomes = Warehouse(spark, args.warehouse).outcomes
-    return relays.start_forwarder(_stream(spark, args), _webhook(args), outcomes, _options(args), args.tap)
+    tables, options = Warehouse(spark, args.warehouse), _reporting(spark, args, "forwarder", ALERTS)
+    log = tables.failures.of("forwarder")
+    return relays.start_forwarder(_stream(spark, args), _webhook(args), tables.outcomes, options, args.tap, log)
 
 
 @_command("load", _STORED, _SOURCE, _RUN, _UPKEEP, {"--rows-per-file": {"type": int}})
@@ -110,7 +119,8 @@ def _load(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Load a topic into its table."""
     feed = _FEEDS[args.table]
     feed = replace(feed, rows_per_file=args.rows_per_file or feed.rows_per_file)
-    return loaders.start_loader(_stream(spark, args), feed, *_tables(spark, args), _options(args), args.upkeep)
+    options = _reporting(spark, args, "event_loader" if args.table == EVENTS else "alert_loader", args.table)
+    return loaders.start_loader(_stream(spark, args), feed, *_tables(spark, args), options, args.upkeep)
 
 
 @_command(
@@ -158,7 +168,7 @@ def _gate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return filters.start_lateness_gate(_stream(spark, args), _target(spark, args), late, _options(args))
 
 
-@_command("transitions", _SOURCE, _TARGET, _RULE, _RUN)
+@_command("transitions", _SOURCE, _TARGET, _RULE, _WATCH)
 def _transitions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish a trigger for each silence and a resolve for each return."""
     rule = _rule(spark, args)
@@ -191,32 +201,59 @@ def _delays(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return metrics.start_delay_quantiles(_stream(spark, args), _target(spark, args), _options(args))
 
 
-@_command("status", _SOURCE, _TABLE, _RUN, {"--buckets": {"type": int, "default": metrics.STATUS_BUCKETS}})
+@_command("status", _SOURCE, _TABLE, _RUN)
 def _status(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table with each sender's total and latest record."""
-    table = metrics.status_table(spark, args.table, args.buckets)
+    table = metrics.status_table(spark, args.table)
     return metrics.start_sender_status(_stream(spark, args), table, _options(args))
 
 
+@_command("suppress", _SOURCE, _TARGET, _TABLE, _SENDERS, _RUN, {"--windows": {"required": True, "help": "Parquet"}})
+def _suppress(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Pass on the alerts outside planned maintenance, and keep the others in a table."""
+    plan = MaintenancePlan(spark.read.parquet(args.windows), spark.read.parquet(args.senders))
+    held_back = incidents.held_back_table(spark, args.table)
+    return incidents.start_suppression(_stream(spark, args), plan, _target(spark, args), held_back, _options(args))
+
+
+@_command("incidents", {"actions": {"help": "a folder of Parquet files with actions"}}, _WAREHOUSE, _TABLE, _RUN)
+def _incidents(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a table of when each paged incident was open, acknowledged or resolved."""
+    reader = spark.readStream.schema(SCHEMAS["incident_actions"]).option("maxFilesPerTrigger", args.batch_files)
+    calls, history = Warehouse(spark, args.warehouse).outcomes.stream(), incidents.history_table(spark, args.table)
+    return incidents.start_incident_history(reader.parquet(args.actions), calls, history, _options(args))
+
+
+@_command("lag", _TOPICS, _WAREHOUSE, _OUTPUT)
+def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far the monitor's flows are behind their topics."""
+    records = by_topic(**{name: open_topic(spark, getattr(args, name)).read() for name in _FEEDS})
+    return consumer_lag(records, Warehouse(spark, args.warehouse).commits.read())
+
+
 @_command("expire", _STORED, {"--days": {"type": int}, "--as-of-ms": {"type": int, "help": "by default, now"}})
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Take the rows past their retention out of a table."""
     days = _FEEDS[args.table].retention_days if args.days is None else args.days
     as_of_ms = time.time_ns() // 1_000_000 if args.as_of_ms is None else args.as_of_ms
     upkeep.expire(_tables(spark, args)[0], days, as_of_ms)
+    _superseded(spark, args)
 
 
 @_command("compact", _STORED, {"--days": {"nargs": "+", "metavar": "YYYY-MM-DD"}})
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files into few."""
     upkeep.compact(_tables(spark, args)[0], args.days)
+    _superseded(spark, args)
 
 
 @_command("superseded", _STORED)
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer uses."""
-    for path in _tables(spark, args)[0].superseded():
-        print(path)
+    table = _tables(spark, args)[0]
+    if paths := table.superseded():
+        print(*paths, sep="\n")
+        print(f"These {len(paths)} folders still hold {table.superseded_bytes():,} bytes, for you to delete.", file=sys.stderr)
 
 
 @_command("merge", _STORED, _SOURCE)
@@ -272,7 +309,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(spark, args.source).stream()
+    return open_topic(spark, args.source, args.batch_files).stream()
 
 
 def _target(spark: SparkSession, args: Namespace) -> Topic:
@@ -285,7 +322,11 @@ def _tables(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
 
 
 def _options(args: Namespace) -> RunOptions:
-    return RunOptions(args.checkpoint, args.interval_ms, args.once, args.disorder_ms, args.live)
+    return RunOptions(args.checkpoint, args.interval_ms, args.once, args.disorder_ms, args.live and not args.once)
+
+
+def _reporting(spark: SparkSession, args: Namespace, group: str, topic: str) -> RunOptions:
+    return replace(_options(args), reader=Reader(group, topic, Warehouse(spark, args.warehouse).commits.of(group)))
 
 
 def _rule(spark: SparkSession, args: Namespace) -> SilenceRule:
@@ -296,10 +337,10 @@ def _rule(spark: SparkSession, args: Namespace) -> SilenceRule:
     )
 
 
-def _detector(args: Namespace) -> Detector:
+def _detector(args: Namespace) -> detectors.Detector:
     if args.clock == "wall" and args.threshold_ms is None:
-        raise SystemExit("--clock wall needs a --threshold-ms well above the time between batches")
-    return _DETECTORS[args.clock]
+        raise SystemExit("--clock wall needs a --threshold-ms above the time between batches")
+    return _DETECTORS.get(args.clock, detectors.start_detector)
 
 
 def _webhook(args: Namespace) -> Webhook:
@@ -335,6 +376,7 @@ def execute(spark: SparkSession, args: Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An interrupt or a termination signal stops it cleanly."""
     args = parse(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     with build_session() as spark, suppress(KeyboardInterrupt):
         # Spark's own handler would cancel the batch under way.
         for stop in (signal.SIGINT, signal.SIGTERM):

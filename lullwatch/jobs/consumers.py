@@ -1,21 +1,30 @@
-"""Reading a topic in scheduled batches as a consumer group, from a log of committed positions."""
+"""Consumer groups: saving how far they have read, and reading on from there in scheduled batches."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.analysis.topics import committed_positions
-from lullwatch.functions.clock import day_label
 from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
-from lullwatch.sources.datasets import SCHEMAS
 from lullwatch.sources.tables import Table
+from lullwatch.sources.topics import POSITION
 
 
-def commits_table(spark: SparkSession, path: str) -> Table:
-    """The positions that consumer groups saved, by the day of the commit."""
-    return Table(spark, path, SCHEMAS["offset_commits"], day_label(F.unix_millis("committed_at")))
+class Reader(NamedTuple):
+    """A streaming job as a consumer group. It resumes from its checkpoint, and saves positions for the lag report."""
+
+    group: str
+    topic: str
+    commits: Table
+
+    def save_position(self, handled: DataFrame) -> None:
+        """Note the offsets that follow the handled records."""
+        ends = handled.dropna(subset=POSITION).groupBy("partition_id").agg(_next_offset()).coalesce(1)
+        labels = {"consumer_group": F.lit(self.group), "topic": F.lit(self.topic), "committed_at": F.current_timestamp()}
+        self.commits.append(ends.withColumns(labels))
 
 
 def consume(
@@ -28,9 +37,12 @@ def consume(
     """
     own = commits.read().where((F.col("consumer_group") == group) & (F.col("topic") == topic))
     positions = committed_positions(own).selectExpr("partition_id", "next_offset AS from_offset", "committed_at")
-    ends = records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("next_offset"))
-    behind = "from_offset IS NULL OR from_offset < next_offset"
+    unplaced = F.expr("bool_or(partition_id IS NULL OR log_offset IS NULL) AS unplaced")
+    ends = records.groupBy("partition_id").agg(_next_offset(), unplaced)
+    behind = "unplaced OR from_offset IS NULL OR from_offset < next_offset"
     ranges = checkpointed(ends.join(positions, "partition_id", "left").where(behind))
+    if not ranges.where("unplaced").isEmpty():
+        raise ValueError(f"the topic {topic} has records without a partition or an offset")
     unread = (
         lookup(records, ranges, ["partition_id"], salt_by="log_offset", how="inner")
         .where("(from_offset IS NULL OR log_offset >= from_offset) AND log_offset < next_offset")
@@ -42,3 +54,7 @@ def consume(
     now = F.expr("greatest(current_timestamp(), committed_at + INTERVAL 1 MICROSECOND)")
     commits.append(ranges.withColumns({"consumer_group": F.lit(group), "topic": F.lit(topic), "committed_at": now}))
     return unread
+
+
+def _next_offset() -> Column:
+    return (F.max("log_offset") + 1).alias("next_offset")

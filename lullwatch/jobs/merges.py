@@ -33,7 +33,7 @@ def merge_events(records: DataFrame, events: Table, quarantine: Table) -> None:
                 F.count("stored").alias("stored"),
             )
         )
-        events.append(distinct.where("stored = 0"))
+        events.append(events.clustered(distinct.where("stored = 0")))
 
 
 def import_alerts(stored: DataFrame, alerts: Table, quarantine: Table) -> None:
@@ -67,7 +67,8 @@ def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _upsert(incoming: DataFrame, alerts: Table) -> None:
-    stored = alerts.read(alerts.partitions_of(incoming) if alerts.partitions() else [])
+    days = alerts.partitions_of(incoming) if alerts.partitions() else []
+    usage, stored = alerts.usage(days), alerts.read(days)
     winners = (
         stored.dropna(subset=_ALERT_IDENTITY)
         .unionByName(incoming, allowMissingColumns=True)
@@ -77,4 +78,4 @@ def _upsert(incoming: DataFrame, alerts: Table) -> None:
     )
     # A loader may have stored alerts without a key or time. Nothing can replace those, so they stay.
     unidentified = stored.where(f"{_IDENTITY_DEFECT} IS NOT NULL")
-    alerts.overwrite(alerts.clustered(winners.unionByName(unidentified, allowMissingColumns=True)))
+    alerts.overwrite(alerts.clustered(winners.unionByName(unidentified, allowMissingColumns=True)), based_on=usage)

@@ -25,7 +25,7 @@ def roll_up_events(events: DataFrame, senders: DataFrame, rollup: Table) -> None
         .agg(F.count("*").alias("events"), F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"))
     )
     by_service = (
-        with_service(by_sender, senders, salt_by="hour_ms")
+        with_service(by_sender, senders, salt_by=None)
         .groupBy("hour_ms", "service", "event_type")
         .agg(
             F.sum("events").alias("events"),

@@ -39,8 +39,8 @@ def expire(table: Table, retention_days: int, as_of_ms: int) -> None:
     edge_day = day_of(min(max(edge_ms, 0), LATEST_MS)).isoformat()
     affected = [day for day in table.partitions() if day <= edge_day or day == UNKNOWN_DAY]
     if holding_rows := table.usage(affected):
-        survivors = table.read([edge_day, UNKNOWN_DAY]).where(is_retained(retention_days, as_of_ms))
-        table.overwrite(survivors, holding_rows)
+        survivors = table.read(holding_rows.keys() & {edge_day, UNKNOWN_DAY})
+        table.overwrite(survivors.where(is_retained(retention_days, as_of_ms)), holding_rows, based_on=holding_rows)
 
 
 def compact(table: Table, days: Collection[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -56,7 +56,7 @@ def compact(table: Table, days: Collection[str] | None = None, target_bytes: int
         first_file = dict(zip(files, accumulate(files.values(), initial=0)))
         position = F.hash("_metadata.file_name", "_metadata.row_index")
         file = table.per_partition(first_file) + F.pmod(position, table.per_partition(files))
-        table.overwrite(table.read(files).repartitionById(sum(files.values()), file))
+        table.overwrite(table.read(files).repartitionById(sum(files.values()), file), based_on=usage)
 
 
 class Upkeep:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, arrivals, with_settings
 from lullwatch.functions.payloads import ERROR, has_type
 from lullwatch.operators.measures import highest, lowest
-from lullwatch.operators.scans import following, in_even_slices, preceding
+from lullwatch.operators.scans import in_even_slices, scan
 
 # Each level's features refine the groups of the level before. None looks beyond the record itself.
 _LEVELS = (
@@ -38,9 +38,8 @@ def describe_records(records: DataFrame, senders: DataFrame) -> DataFrame:
     order = ["ms", "record_id"]
     signs = with_settings(arrivals(records, "record_id", has_type(ERROR).alias("error")), senders).drop("service")
     sliced = in_even_slices(signs, ["sender"], order)
-    error_ms = F.expr("IF(error, ms, NULL)")
-    past = preceding(sliced, ["sender"], order, previous_ms=highest("ms"), error_ms=highest(error_ms))
-    return following(past, ["sender"], order, next_ms=lowest("ms")).selectExpr(
+    past = {"previous_ms": highest("ms"), "error_ms": highest(F.expr("IF(error, ms, NULL)"))}
+    return scan(sliced, ["sender"], order, past, {"next_ms": lowest("ms")}).selectExpr(
         "record_id",
         "sender",
         "ms",

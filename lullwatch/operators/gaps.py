@@ -26,8 +26,10 @@ def time_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hours = Window.partitionBy(*keys).orderBy("hour_ms")
     opening = F.when(F.lag("last_ms").over(hours).isNull(), F.array(F.lit(None), "first_ms"))
     onward = F.array("last_ms", F.lead("first_ms").over(hours))
+    # Using every column of the hourly chains lets the bridges share their shuffle instead of reading the rows again.
     bridges = (
-        by_hour.agg(F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms"))
+        within.where("repeats >= 0")
+        .selectExpr(*keys, "hour_ms", "array_min(times) AS first_ms", "array_max(times) AS last_ms")
         .select(*keys, "hour_ms", F.array(opening, onward).alias("bridges"))
         .selectExpr(*keys, "hour_ms", "explode(bridges) AS times", "0L AS repeats")
     )

@@ -18,7 +18,6 @@ from lullwatch.functions.payloads import (
     text_of,
     timestamp_of,
 )
-from lullwatch.operators.sizing import spread
 
 # What an event's missing or null fields are stored as.
 MISSING_TEXT = ""
@@ -27,7 +26,7 @@ MISSING_TIME = -1
 
 def with_document(records: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
     """Add ``document``, the payload's ``timestamp`` and the named text fields."""
-    return _with_costly(spread(records), "document", document_of(texts))
+    return _with_costly(records, "document", document_of(texts))
 
 
 def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:

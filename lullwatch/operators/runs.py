@@ -1,6 +1,7 @@
 """Runs: maximal sequences of a key's rows in which no gap exceeds a limit."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,21 @@ def run_window(ms: str, reach_ms: Column) -> Column:
     return F.session_window(F.timestamp_millis(ms), session_length(reach_ms + 0.5))
 
 
-def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **measures: Measure) -> DataFrame:
+class EarlierRuns(NamedTuple):
+    """Runs found in earlier input, with the columns that :func:`find_runs` returns. None has a row after ``until_ms``."""
+
+    runs: DataFrame
+    until_ms: Column | int
+
+
+def find_runs(
+    rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, earlier: EarlierRuns | None = None, **measures: Measure
+) -> DataFrame:
     """Group rows into runs by their ``ms``; a gap of exactly ``max_gap_ms`` continues a run.
 
     ``max_gap_ms`` is a number, or the name of a column that is constant per key and is kept in the result.
-    Returns the keys, ``first_ms``, ``last_ms`` and one column per measure.
+    Returns the keys, ``first_ms``, ``last_ms`` and one column per measure. The rows may extend ``earlier`` runs at
+    either end, or fall inside them.
 
     Runs are first formed within each hour, after a map-side merge of rows that share a millisecond. Only
     those close enough to the edge of their hour to continue beyond it, at most two per hour, then meet the
@@ -46,6 +57,9 @@ def find_runs(rows: DataFrame, keys: Sequence[str], max_gap_ms: int | str, **mea
 
     first, last, hour = F.col("first_ms"), F.col("last_ms"), F.col(_HOUR)
     enclosed = (first - gap >= hour) & (last + gap < hour + HOUR_MS)
+    if earlier is not None:
+        hourly = hourly.unionByName(earlier.runs, allowMissingColumns=True)
+        enclosed &= first - gap > earlier.until_ms
     regrouped = hourly.withColumn(_HOUR, F.when(enclosed, hour))
     return _merge_touching(regrouped, group, last - first + gap, measures).drop(_HOUR)
 

@@ -6,21 +6,21 @@ per slice, and the two results are combined. Previous and next values, running c
 and as-of lookups are all scans of this kind.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import HOUR_MS, floor_to
 from lullwatch.operators.measures import Measure
+from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
 SLICE = "_slice"
+PART = "_part"
 
-_ROWS_PER_SLICE = 1 << 16
 
-
-def in_fixed_slices(rows: DataFrame, position: str = "ms", width: int = HOUR_MS) -> DataFrame:
+def in_fixed_slices(rows: DataFrame, position: Column | str = "ms", width: int = HOUR_MS) -> DataFrame:
     """Slice by ranges of an integer position, by default the hours of ``ms``.
 
     Meant for rows that are unique per key and position, so that no slice exceeds ``width`` rows.
@@ -28,15 +28,24 @@ def in_fixed_slices(rows: DataFrame, position: str = "ms", width: int = HOUR_MS)
     return rows.withColumn(SLICE, floor_to(position, width))
 
 
-def in_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Slice into ranges of a bounded number of rows, even if most rows share their key and their instant.
+def in_even_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ms: Column | str = "ms", rows_per_part: int = 1 << 17
+) -> DataFrame:
+    """Slice by the hours of ``ms``, and cut a crowded hour into parts, even if all its rows share their instant.
 
-    The slices follow a sort whose partitions come from a sample, so they are checkpointed to be the same for
-    every reader.
+    ``ms`` must never fall along ``order``. A hash marks one row in ``rows_per_part`` as the start of a part, so
+    every reader finds the same parts, and the rows need no sorting beforehand.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = ordered.withColumn(SLICE, F.monotonically_increasing_id())
-    return checkpointed(in_fixed_slices(placed, SLICE, _ROWS_PER_SLICE))
+    sliced, place = in_fixed_slices(rows, ms).withColumn("_draw", F.xxhash64(*order)), F.struct(*order)
+    marked = sliced.where(F.col("_draw") % rows_per_part == 0).groupBy(*keys, SLICE)
+    crowded = checkpointed(marked.agg(F.sort_array(F.collect_set(place)).alias("_starts")).where("size(_starts) > 1"))
+    most_parts = crowded.agg(F.max(F.size("_starts"))).first()[0] or 0
+
+    parted = lookup(sliced, crowded, [*keys, SLICE], salt_by="_draw").withColumn(PART, F.lit(0))
+    for bit in reversed(range(most_parts.bit_length())):
+        further = F.col(PART) + (1 << bit)
+        parted = parted.withColumn(PART, F.when(F.get("_starts", further - 1) <= place, further).otherwise(F.col(PART)))
+    return parted.drop("_starts", "_draw")
 
 
 def preceding(
@@ -47,40 +56,47 @@ def preceding(
     Keys must not be null, and ``order`` must be unique within a key. With nothing to aggregate, a total is 0
     and an extreme is null.
     """
-    return _scan(sliced, keys, order, measures, inclusive, F.asc)
+    return scan(sliced, keys, order, measures, {}, inclusive)
 
 
 def following(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], *, inclusive: bool = False, **measures: Measure
 ) -> DataFrame:
     """Like :func:`preceding`, over the key's later rows."""
-    return _scan(sliced, keys, order, measures, inclusive, F.desc)
+    return scan(sliced, keys, order, {}, measures, inclusive)
 
 
-def _scan(
+def scan(
     sliced: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    measures: Mapping[str, Measure],
-    inclusive: bool,
-    direction: Callable[[str], Column],
+    earlier: Mapping[str, Measure],
+    later: Mapping[str, Measure],
+    inclusive: bool = False,
 ) -> DataFrame:
-    group = [*keys, SLICE]
-    within_slice = (
-        Window.partitionBy(*group)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
-    across_slices = Window.partitionBy(*keys).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    carry = {name: f"_carried_{name}" for name in measures}
+    """:func:`preceding` and :func:`following` at once, with one shuffle of the rows and one table of carries."""
+    measures = {**earlier, **later}
+    has_parts = PART in sliced.columns
+    group = [*keys, SLICE, PART] if has_parts else [*keys, SLICE]
+
+    def running(name: str, value: Column | str, within: Sequence[str], by: Sequence[str], end: int) -> Column:
+        ordered = Window.partitionBy(*within).orderBy(*map(F.asc if name in earlier else F.desc, by))
+        return measures[name].aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, end))
 
     summaries = sliced.groupBy(*group).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    carried = summaries.select(
-        *group, *(m.aggregate(name).over(across_slices).alias(carry[name]) for name, m in measures.items())
-    )
+    if has_parts:
+        # The parts' summaries are scanned like rows, so that a key's task still gets only one row per slice.
+        of_parts = ({name: m._replace(value=F.col(name)) for name, m in side.items()} for side in (earlier, later))
+        carried = scan(summaries.withColumnRenamed(PART, "_place"), keys, ["_place"], *of_parts)
+        carried = carried.withColumnRenamed("_place", PART)
+    else:
+        carried = summaries.withColumns({name: running(name, name, keys, [SLICE], -1) for name in measures})
+
+    carry = {name: f"_carried_{name}" for name in measures}
+    inside = {name: running(name, m.value, group, order, 0 if inclusive else -1) for name, m in measures.items()}
     return (
-        sliced.withColumns({name: m.aggregate(m.value).over(within_slice) for name, m in measures.items()})
-        .join(carried, group, "left")
+        sliced.withColumns(inside)
+        .join(carried.withColumnsRenamed(carry), group, "left")
         .withColumns({name: m.combine(name, carry[name]) for name, m in measures.items()})
         .drop(*carry.values())
     )

@@ -1,12 +1,12 @@
-"""Choices that depend on how large an input is."""
+"""Joins that depend on how large, and how skewed, their inputs are."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 64
-_MEGABYTE = 1 << 20
+_HOT_SHARE = 1 / 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,33 +14,34 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], salt_by: str, how: str = "left") -> DataFrame:
-    """Join skewed ``facts``, a table or a stream, to a dimension with few rows per key.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], salt_by: str | None, how: str = "left"
+) -> DataFrame:
+    """Join ``facts``, a table or a stream, to a dimension with few rows per key.
 
     The dimension is broadcast if its estimated or, failing that, its measured size is within the session's
-    broadcast threshold. Beyond that, each key's facts are spread by a hash of the column ``salt_by``, and the
-    dimension is repeated for every salt.
+    broadcast threshold. Beyond that, the facts of hot keys are spread by a hash of the column ``salt_by``, and only
+    those keys' rows of the dimension are repeated. Facts that are aggregated by key need no ``salt_by``.
     """
     limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit >= 0 and (estimated_bytes(dimension) <= limit or _measured_bytes(dimension) <= limit):
         return facts.join(F.broadcast(dimension), [*on], how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    if salt_by is None:
+        return facts.join(dimension, [*on], how)
+    salts = F.when(_is_hot(facts, on), _SALTS).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # The optimizer's estimate misses the repetition, so it must not be left to choose a broadcast.
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
+def _is_hot(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a key may be hot, by a sketch of fixed size. On a stream, any key may become so."""
+    if facts.isStreaming:
+        return F.lit(True)
+    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    return key.isin(facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
 
-def spread(records: DataFrame) -> DataFrame:
-    """Hand a few megabytes of records to all cores before costly per-record work.
 
-    Compressed input of that size scans as one or two splits. Anything larger has enough splits of its own
-    and is left alone, as are streams.
-    """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming or not _MEGABYTE < estimated_bytes(records) < 4 * _MEGABYTE * cores:
-        return records
-    return records.repartition(cores, "record_id")
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -1,8 +1,8 @@
 """Cutting a key's history into pauses: its first row starts one, and so does each first row after a pause has ended.
 
 The rule is sequential, since where a pause starts depends on the one before. But an hour can only be entered at
-one of its first few times, so every hour works out, in parallel, where each entry would leave it. One short walk
-per key then picks the true entries, and the hours fill in the rest.
+one of its first few times, so every hour works out, in parallel, where each entry would leave it. One search per
+hour then follows a key from hour to hour, and the hours fill in the rest.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from lullwatch.functions.clock import HOUR_MS, floor_to
 from lullwatch.operators.measures import Measure
 
+# The start of the pause before a key's first, so long ago that it has ended.
+_NEVER_MS = -(1 << 62)
+
 
 def group_into_pauses(rows: DataFrame, pause_ms: int, **measures: Measure) -> DataFrame:
     """Aggregate rows with a ``key`` and a time ``ms`` by pause. Returns the key, the pause's start and the measures."""
@@ -32,23 +35,25 @@ def _pause_starts(placed: DataFrame, pause_ms: int) -> DataFrame:
     """For each hour of a key, the ``starts`` of the pauses that begin in it and of the last one before it."""
     if pause_ms <= 0:
         raise ValueError("the pause must be positive")
+
+    def step(starts: Column, ms: Column) -> Column:
+        return F.when(ms >= F.element_at(starts, -1) + pause_ms, F.concat(starts, F.array(ms))).otherwise(starts)
+
     # An hour has at most 3.6 million distinct times, however many rows it has.
     hours = placed.groupBy("key", "hour_ms").agg(F.sort_array(F.collect_set("ms")).alias("times"))
+    crossings = "key string, hour_ms long, entries array<long>, exits array<long>"
     entered = (
-        hours.mapInArrow(partial(_crossings, pause_ms=pause_ms), "key string, hour_ms long, entry long, exit long")
+        hours.mapInArrow(partial(_crossings, pause_ms=pause_ms), crossings)
         .repartition("key")
-        .sortWithinPartitions("key", "hour_ms", F.asc_nulls_last("entry"))
-        .mapInArrow(partial(_true_entries, pause_ms=pause_ms), "key string, hour_ms long, entry long, before long")
+        .sortWithinPartitions("key", "hour_ms")
+        .mapInArrow(partial(_starts_before, pause_ms=pause_ms), "key string, hour_ms long, before long")
     )
-    starts = F.array_prepend(_walk(F.col("times"), F.col("entry"), pause_ms), F.col("before"))
+    starts = F.aggregate("times", F.array("before"), step)
     return hours.join(entered, ["key", "hour_ms"]).select("key", "hour_ms", starts.alias("starts"))
 
 
 def _crossings(hours: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.RecordBatch]:
-    """List each time at which an hour's first pause could start, with the start of its last pause in that case.
-
-    A crossing without times stands for an hour that lies wholly within an earlier pause.
-    """
+    """List each time at which an hour's last pause could start, with the latest entry into the hour that leads there."""
     for batch in hours:
         sizes = batch["times"].value_lengths().to_numpy()
         times = batch["times"].flatten().to_numpy()
@@ -61,34 +66,21 @@ def _crossings(hours: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.Re
         while not np.array_equal(further := last[last], last):
             last = further
         entries = places[places <= follower[ends - sizes][hour]]
-        labels, no_times = batch.select(["key", "hour_ms"]), pa.nulls(len(batch), pa.int64())
-        yield _extended(labels.take(hour[entries]), entry=times[entries], exit=times[last[entries]])
-        yield _extended(labels, entry=no_times, exit=no_times)
+        entries = entries[np.diff(last[entries], append=-1) != 0]
+        offsets = np.searchsorted(entries, [0, *ends]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, times[chosen]) for chosen in (entries, last[entries])]
+        yield pa.record_batch([batch["key"], batch["hour_ms"], *lists], ["key", "hour_ms", "entries", "exits"])
 
 
-def _true_entries(crossings: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.RecordBatch]:
-    """Follow each key through its sorted crossings, taking for each hour the first that the last pause allows."""
-    current_key = entered_hour = last_start = None
+def _starts_before(crossings: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.RecordBatch]:
+    """Follow each key through its sorted hours, giving each the start of the last pause before it."""
+    current_key, last_start = None, _NEVER_MS
     for batch in crossings:
-        taken, before = [], []
-        for row, (key, hour_ms, entry, exit_ms) in enumerate(zip(*batch.to_pydict().values())):
+        before = []
+        for key, entries, exits in zip(batch["key"].to_pylist(), batch["entries"], batch["exits"]):
             if key != current_key:
-                current_key, entered_hour, last_start = key, None, None
-            if hour_ms != entered_hour and (None in (entry, last_start) or entry >= last_start + pause_ms):
-                taken.append(row)
-                before.append(last_start)
-                entered_hour, last_start = hour_ms, last_start if entry is None else exit_ms
-        yield _extended(batch.drop_columns("exit").take(pa.array(taken, pa.int64())), before=before)
-
-
-def _extended(batch: pa.RecordBatch, **times: object) -> pa.RecordBatch:
-    for name, values in times.items():
-        batch = batch.append_column(name, pa.array(values, pa.int64()))
-    return batch
-
-
-def _walk(times: Column, entry: Column, pause_ms: int) -> Column:
-    def step(starts: Column, ms: Column) -> Column:
-        return F.when(ms >= F.element_at(starts, -1) + pause_ms, F.concat(starts, F.array(ms))).otherwise(starts)
-
-    return F.aggregate(times, F.array(entry), step)
+                current_key, last_start = key, _NEVER_MS
+            before.append(last_start)
+            if (taken := np.searchsorted(entries.values, last_start + pause_ms)) < len(exits):
+                last_start = exits[taken].as_py()
+        yield batch.select(["key", "hour_ms"]).append_column("before", pa.array(before, pa.int64()))

@@ -10,8 +10,10 @@ from lullwatch.plans import (
     delivery,
     detectors,
     errors,
+    incidents,
     lateness,
     models,
+    monitor,
     outages,
     rhythm,
     silences,
@@ -22,14 +24,15 @@ from lullwatch.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (silences, detectors, streams, topics, tables, delivery, outages, rhythm, lateness, alerts, errors, models)
+_JOBS = (detectors, monitor, streams, topics, tables, delivery, incidents)
+_REPORTS = (silences, outages, rhythm, lateness, alerts, errors, models)
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the plan modules."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_JOBS, *_REPORTS)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

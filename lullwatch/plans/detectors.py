@@ -1,6 +1,5 @@
-"""The streaming detectors and the whole monitor, run on a replay of the events topic."""
+"""The streaming detectors, run on a replay of the events topic."""
 
-import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +8,14 @@ from pyspark.sql import functions as F
 from lullwatch.analysis.silences import SilenceRule
 from lullwatch.functions.alerts import key_of, stated_count
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS, SECOND_MS, start_of
-from lullwatch.functions.delivery import SENT
 from lullwatch.operators.records import decode_alerts, with_send_time
 from lullwatch.plans import sql_parts as sql
-from lullwatch.plans.inputs import DUMMY_ROUTING_KEY, Workspace, event_columns, sender_rule
+from lullwatch.plans.inputs import Workspace, event_columns, sender_rule
 from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.replay import Replay, even_cuts
-from lullwatch.sources.tables import Warehouse
-from lullwatch.sources.topics import header
-from lullwatch.sources.webhook import Request, Webhook, dry_run_endpoint
+from lullwatch.sources.topics import FolderTopic, header
 from lullwatch.streaming import detectors
 from lullwatch.streaming.filters import start_lateness_gate
-from lullwatch.streaming.monitor import Monitor
 from lullwatch.streaming.runtime import RunOptions, stop_gently
 
 RESTART_AT_MS = start_of(date(2025, 3, 5))
@@ -59,8 +54,7 @@ def missing_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each sender's silences by send time, and return the alerts that the final watermark has reached."""
     workspace, records = Workspace(spark, "send-time"), load(spark, data_dir, "event_topic")
     alerts, rule = workspace.topic("alerts"), sender_rule(spark, data_dir)
-    timed = with_send_time(records).select("record_id", "arrived_at", "sender", "send_ms")
-    with Replay(timed, detectors.sender_clock_ms(), even_cuts(records), close=False) as replay:
+    with Replay(_send_times(records), detectors.sender_clock_ms(), even_cuts(records), close=False) as replay:
         replay.play(detectors.start_send_time_detector(replay.topic.stream(), alerts, rule, workspace.options))
     return decode_alerts(alerts.read())
 
@@ -76,13 +70,20 @@ def missing_events_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     Every record is either in ``dropped_records`` or, through the count of an alert, in ``counted_records``.
     """
     workspace, rule = Workspace(spark, "late-drop"), sender_rule(spark, data_dir)
-    on_time, late, alerts = (workspace.topic(name) for name in ("on-time", "late", "alerts"))
-    with Replay(event_columns(spark, data_dir, "sender", "payload")) as replay:
-        replay.play(start_lateness_gate(replay.topic.stream(), on_time, late, workspace.options))
-    on_time.close()
+    records = load(spark, data_dir, "event_topic")
+    late, alerts = workspace.topic("late"), workspace.topic("alerts")
+    on_time = FolderTopic(spark, workspace.path("topics/on-time"), batch_files=None)
+    passed = on_time.stream().withColumn("send_ms", header("send_ms").cast("long"))
     # The gate passes a record that is exactly on its watermark, so the detector waits a millisecond longer.
-    options = RunOptions(workspace.path("detector"), once=True, disorder_ms=ALLOWED_DISORDER_MS + 1)
-    detectors.start_send_time_detector(on_time.stream(), alerts, rule, options).awaitTermination()
+    options = RunOptions(workspace.path("detector"), disorder_ms=ALLOWED_DISORDER_MS + 1)
+    detector = detectors.start_send_time_detector(passed, alerts, rule, options, max_lead_ms=ALLOWED_DISORDER_MS)
+    try:
+        with Replay(_send_times(records), cuts=even_cuts(records)) as replay:
+            replay.play(start_lateness_gate(replay.topic.stream(), on_time, late, workspace.options))
+        on_time.close()
+        detector.processAllAvailable()
+    finally:
+        detector.stop()
     dropped = late.read().select(key_of().alias("key"))
     return (
         decode_alerts(alerts.read())
@@ -116,7 +117,7 @@ def missing_events_live(spark: SparkSession, data_dir: str, threshold_ms: int =
     stream, alerts = load_stream(spark, data_dir, "event_topic"), workspace.topic("alerts")
     query = detectors.start_wall_clock_detector(stream, alerts, rule, workspace.options)
     try:
-        detectors.await_silence(query)
+        detectors.await_silence(query, threshold_ms)
     finally:
         stop_gently(query)
     by_key = decode_alerts(alerts.read()).groupBy("key")
@@ -126,74 +127,6 @@ def missing_events_live(spark: SparkSession, data_dir: str, threshold_ms: int =
 RECORDS_BY_KEY_SQL = "SELECT coalesce(sender, 'all') AS key, count(*) AS records FROM event_topic GROUP BY key"
 
 
-def monitor_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole monitor against an unreliable dry-run endpoint; return each stored alert with its outcome."""
-    workspace = Workspace(spark, "monitor")
-    tables, webhook = Warehouse(spark, workspace.root), Webhook(_unreliable_endpoint, DUMMY_ROUTING_KEY)
-    with (
-        Replay(load(spark, data_dir, "event_topic")) as replay,
-        Monitor(replay.topic, workspace.topic("alerts"), tables, webhook, SilenceRule(), workspace.options) as monitor,
-    ):
-        while replay.remaining:
-            replay.release()
-            monitor.jobs["detector"].processAllAvailable()
-        monitor.catch_up()
-    stored_events = F.lit(tables.events.read().count()).cast("long")
-    return (
-        tables.alerts.read()
-        .join(tables.outcomes.read(), "record_id", "left")
-        .select("key", "alert", "timestamp", "outcome", stored_events.alias("stored_events"))
-    )
-
-
-def _unreliable_endpoint(request: Request) -> int:
-    """Fail, without any network, the alerts whose timestamp ends in 0."""
-    alert = json.loads(json.loads(request.body)["payload"]["summary"])
-    return 500 if alert["timestamp"] % 10 == 0 else 202
-
-
-MONITOR_END_TO_END_SQL = f"""
-SELECT *, CASE WHEN timestamp % 10 = 0 THEN 'http_error' ELSE 'sent' END AS outcome,
-       (SELECT count(*) FROM {sql.PARSED_EVENTS}) AS stored_events
-FROM ({SILENCE_DETECTOR_JOB_SQL})"""
-
-
-def live_paging(spark: SparkSession, data_dir: str, threshold_ms: int = SECOND_MS) -> DataFrame:
-    """Run the monitor on the wall clock, stop it with deadlines pending, restart it and let its input end.
-
-    Returns each stored alert with the ``records`` it counts, its ``calls``, whether it was ``paged``, and how
-    long after its deadline.
-    """
-    workspace, records = Workspace(spark, "paging"), load(spark, data_dir, "event_topic")
-    tables, alerts = Warehouse(spark, workspace.root), workspace.topic("alerts")
-    webhook, rule = Webhook(dry_run_endpoint, DUMMY_ROUTING_KEY, attempts=3), SilenceRule("sender", threshold_ms)
-    with Replay(records, cuts=even_cuts(records, 2), close=False) as replay:
-        detector = detectors.start_wall_clock_detector
-        monitor = Monitor(replay.topic, alerts, tables, webhook, rule, workspace.options, detector)
-        replay.release()
-        with monitor:
-            detectors.await_input(monitor.jobs["detector"])
-        with monitor:
-            while replay.remaining:
-                replay.release()
-                detectors.await_input(monitor.jobs["detector"])
-            detectors.await_silence(monitor.jobs["detector"])
-            monitor.catch_up()
-    by_alert = tables.outcomes.read().groupBy("record_id")
-    pages = by_alert.agg(
-        F.count("*").alias("calls"),
-        F.min(F.when(F.col("outcome") == SENT, F.unix_millis("called_at"))).alias("paged_ms"),
-    )
-    return (
-        tables.alerts.read()
-        .join(pages, "record_id", "left")
-        .selectExpr(
-            "key",
-            "alert",
-            "timestamp",
-            "event_count AS records",
-            "coalesce(calls, 0) AS calls",
-            "paged_ms IS NOT NULL AS paged",
-            "paged_ms - timestamp AS page_delay_ms",
-        )
-    )
+def _send_times(records: DataFrame) -> DataFrame:
+    """The records with their payloads parsed once and left behind."""
+    return with_send_time(records).select("record_id", "arrived_at", "sender", "send_ms")

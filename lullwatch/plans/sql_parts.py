@@ -63,12 +63,15 @@ def quantile(value: str, percent: int) -> str:
 
 ALERT_COLUMNS = "key, 'missing_event, count: ' || n AS alert, deadline AS timestamp"
 
+# The integer ``stated`` in the field timestamp of ``doc``, if that is a plausible number or string of digits.
+SEND_TIME = f"""CASE WHEN stated {PLAUSIBLE} AND (json_type(doc, '$.timestamp') <> 'VARCHAR'
+    OR regexp_full_match(doc ->> '$.timestamp', '[0-9]+')) THEN stated END"""
+
 # Every events record with its key, its sender's settings, its threshold t and its times.
 RECORDS = f"""(
-    SELECT *, coalesce(sender, 'all') AS key, CASE WHEN threshold_ms > 0 THEN threshold_ms ELSE 30 END AS t,
-           doc ->> '$.type' AS type,
-           CASE WHEN stated {PLAUSIBLE} AND (json_type(doc, '$.timestamp') <> 'VARCHAR'
-                OR regexp_full_match(doc ->> '$.timestamp', '[0-9]+')) THEN stated END AS send_ms,
+    SELECT *, coalesce(sender, 'all') AS key,
+           CASE WHEN threshold_ms > 0 AND key <> 'all' THEN threshold_ms ELSE 30 END AS t,
+           doc ->> '$.type' AS type, {SEND_TIME} AS send_ms,
            CASE WHEN ts BETWEEN -62135596800000 AND 253402300799999 THEN ts END AS declared_ms
     FROM (SELECT *, {integer("timestamp")} AS stated,
                  CASE WHEN json_type(doc, '$.ts') = 'BOOLEAN' THEN ((doc ->> '$.ts') = 'true')::BIGINT

@@ -18,7 +18,7 @@ def sender_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     status = metrics.status_table(spark, workspace.path("status"))
     with Replay(event_columns(spark, data_dir, "sender", "payload"), close=False) as replay:
         replay.play(metrics.start_sender_status(replay.topic.stream(), status, workspace.options))
-    return status.read().drop("bucket")
+    return status.read()
 
 
 SENDER_STATUS_STREAM_SQL = f"""

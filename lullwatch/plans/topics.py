@@ -11,7 +11,7 @@ from lullwatch.operators import records
 from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.inputs import Workspace, both_topics, stored_alerts
 from lullwatch.sources.datasets import load, load_stream
-from lullwatch.sources.tables import quarantine_table
+from lullwatch.sources.tables import commits_table, quarantine_table
 from lullwatch.sources.topics import Topic
 from lullwatch.streaming.relays import ALERT_MARK, RECEIVED_LABEL, labelled, start_copy
 from lullwatch.streaming.runtime import start_publishing
@@ -43,7 +43,7 @@ ALERT_SOURCE_SQL = f"SELECT {_RAW_COLUMNS} FROM alert_topic"
 
 def alert_source_resume(spark: SparkSession, data_dir: str, group: str = "forwarder") -> DataFrame:
     """Read the alerts topic from a consumer group's saved positions, and save the new ones."""
-    commits = consumers.commits_table(spark, Workspace(spark, "resume").path("commits"))
+    commits = commits_table(spark, Workspace(spark, "resume").path("commits"))
     commits.append(load(spark, data_dir, "offset_commits"))
     read = consumers.consume(load(spark, data_dir, "alert_topic"), topics.ALERTS, group, commits)
     return read.select("record_id", "partition_id", "log_offset", labelled(RECEIVED_LABEL))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_BATCH_BYTES = 256 << 30
+# The session setting for how many bytes of a recording a streaming job gets in one batch, and its default.
+BATCH_BYTES = "spark.lullwatch.batchBytes"
+_DEFAULT_BATCH_BYTES = 256 << 30
 
 _POSITION = "record_id long, partition_id long, log_offset long, arrived_at timestamp"
 
@@ -21,6 +23,8 @@ SCHEMAS = {
     "offset_commits": (
         "consumer_group string, topic string, partition_id long, next_offset long, committed_at timestamp"
     ),
+    "maintenance_windows": "window_id long, sender string, service string, start_ms long, end_ms long, reason string",
+    "incident_actions": "record_id long, action string, acted_at timestamp, logged_at timestamp, responder string",
     "events": "event_id long, ts timestamp, user_id long, event_type string, value double, props string",
 }
 
@@ -30,8 +34,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The batch size that the session asks for."""
+    return int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset as a stream, in no particular order."""
     # A file stream takes a folder or a pattern; the braces make a pattern that also fits a single file.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(spark))
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

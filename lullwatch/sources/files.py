@@ -12,6 +12,7 @@ from lullwatch.session import overridden, shared_folder
 # How many partitions a task writes side by side; it sorts its rows first only if they fall into more.
 OPEN_FILES_PER_TASK = 16
 
+_RESERVED = "_RESERVED"
 _COMMITTED = "_COMMITTED"
 
 _WRITE_SETTINGS = {
@@ -59,6 +60,13 @@ class Folder:
         self._claimed.append(name)
         return name
 
+    def reserve(self, name: str) -> None:
+        """Claim a name and make its folder at once. Of two processes that try at the same moment, one fails."""
+        if self.exists(name):
+            raise FileExistsError(self.path_of(name))
+        self._fs.create(self._at(f"{name}/{_RESERVED}"), False).close()
+        self._claimed.append(name)
+
     def claimed(self) -> list[str]:
         """This object's own sub-folders, oldest first."""
         return list(self._claimed)

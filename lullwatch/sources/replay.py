@@ -1,5 +1,6 @@
 """Playing recorded history back as a stream, to backfill or to try a streaming job on real data."""
 
+import math
 from collections.abc import Sequence
 from typing import Self
 
@@ -7,22 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lullwatch.functions.clock import arrival_ms
 from lullwatch.operators.sizing import estimated_bytes
-from lullwatch.sources.datasets import MAX_BATCH_BYTES
+from lullwatch.sources.datasets import batch_bytes
 from lullwatch.sources.files import OPEN_FILES_PER_TASK, StagingFolder
 from lullwatch.sources.topics import FolderTopic, closing_tick
 
-_MAX_INSTALMENTS = 500
 _MIN_ROW_GROUP_BYTES = 256 << 10
 _MAX_ROW_GROUP_BYTES = 32 << 20
 
 
-def even_cuts(records: DataFrame, at_least: int = 3) -> list[int]:
-    """Arrival times that cut records into instalments of about equal size: a few, or more for a large input."""
-    instalments = min(max(estimated_bytes(records) // MAX_BATCH_BYTES, at_least), _MAX_INSTALMENTS)
+def even_cuts(records: DataFrame, at_least: int = 3, time_column: str = "arrived_at") -> list[int]:
+    """Times that cut records into instalments of about equal size, none above the session's batch size."""
+    instalments = max(math.ceil(estimated_bytes(records) / batch_bytes(records.sparkSession)), at_least)
     shares = [number / instalments for number in range(1, instalments)]
-    return sorted(set(records.agg(F.percentile_approx(arrival_ms(), shares, 10 * instalments)).first()[0] or []))
+    times = F.percentile_approx(F.unix_millis(time_column), shares, 10 * instalments)
+    return sorted(set(records.agg(times).first()[0] or []))
 
 
 class Replay:
@@ -44,10 +44,10 @@ class Replay:
     ):
         spark = rows.sparkSession
         order_ms = F.unix_millis(time_column) if order_ms is None else order_ms
-        self.cuts = even_cuts(rows) if cuts is None else sorted(cuts)
+        self.cuts = even_cuts(rows, time_column=time_column) if cuts is None else sorted(cuts)
         self._released = 0
         self._staging = StagingFolder(spark, "replay")
-        self.topic = FolderTopic(spark, self._staging.path, rows.schema.toNullable().toDDL())
+        self.topic = FolderTopic(spark, self._staging.path, rows.schema.toNullable().toDDL(), batch_files=None)
 
         staged = rows.withColumn("instalment", _cuts_passed(order_ms, self.cuts))
         if close:

@@ -6,11 +6,13 @@ interrupted rewrite is therefore invisible, and running queries keep their files
 replaced folders that the same object wrote. Those of other runs are never deleted here: :meth:`Table.superseded`
 lists them for the storage's own clean-up.
 
-A table has one writer at a time.
+A table has one writer at a time. If an append and a rewrite do overlap, one of them fails with a
+:class:`WriteConflict` and can be run again.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,14 @@ from pyspark.sql.types import StructType
 
 from lullwatch.functions.clock import arrival_ms, day_label
 from lullwatch.session import empty_frame
+from lullwatch.sources.datasets import SCHEMAS
 from lullwatch.sources.files import Folder, Usage
 
 
+class WriteConflict(RuntimeError):
+    """Another writer changed a table in the meantime."""
+
+
 class Table:
     """Rows of a fixed schema, partitioned by a text that is computed from them."""
 
@@ -31,6 +38,8 @@ class Table:
         self._folder = Folder(spark, path)
         self._fields = StructType.fromDDL(schema).fields
         self._stored_schema = f"{schema}, {partition_name} string"
+        # A complete version gains no partitions, so each is listed only once.
+        self._listed: dict[int, list[str]] = {}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or the named partitions of it, as it is now. Later writes don't change the result."""
@@ -71,13 +80,16 @@ class Table:
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows, in files of at most ``rows_per_file`` rows if that is set. Missing columns become null."""
         # Partitions that do not exist yet start in a version of their own, so that this object may prune them one day.
-        fresh = self._new_version()
-        placed = self._conformed(rows).withColumn("version", self.per_partition(self._current_versions(), fresh))
+        fresh, before = self._new_version(), self._current_versions()
+        placed = self._conformed(rows).withColumn("version", self.per_partition(before, fresh))
         self._folder.write(placed, "", ["version", self.partition_name], {"maxRecordsPerFile": rows_per_file})
-        if self._folder.exists(f"version={fresh}"):
+        started = self._partitions_in(fresh)
+        if started and self._current_versions() == before:
             self._folder.commit(f"version={fresh}")
         else:
-            self._folder.release(f"version={fresh}")
+            self._folder.discard(f"version={fresh}")
+        if self._current_versions() != before | dict.fromkeys(started, fresh):
+            raise WriteConflict(f"{self._folder.path} was rewritten during an append, which may now lack rows")
 
     def append_missing(self, records: DataFrame, rows_per_file: int = 0) -> None:
         """Add those topic records that have no row yet, looking only in the partitions that they belong in."""
@@ -85,13 +97,33 @@ class Table:
             records = not_yet_in(self.read(self.partitions_of(records)), records)
         self.append(records, rows_per_file)
 
-    def overwrite(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Replace, all at once, the named partitions and any others that ``rows`` has rows for."""
+    def overwrite(
+        self, rows: DataFrame, partitions: Iterable[str] = (), based_on: Mapping[str, Usage] | None = None
+    ) -> None:
+        """Replace, all at once, the named partitions and any others that ``rows`` has rows for.
+
+        If the rows were read from this table, pass its :meth:`usage` from before that as ``based_on``. Nothing is then
+        replaced if one of these partitions has changed since.
+        """
         version = self._new_version()
         self._folder.write(self._conformed(rows), f"version={version}", [self.partition_name])
         for partition in partitions:
             self._folder.create(self._name(version, partition))
+        replaced = self._current_folders(self._partitions_in(version)) if based_on is not None else {}
+
+        def changed() -> list[str]:
+            return [name for part, name in replaced.items() if self._folder.usage(name) != based_on.get(part, (0, 0))]
+
+        if folders := changed():
+            self._folder.discard(f"version={version}")
+            raise WriteConflict(f"{self._folder.path} was left as it is, because another writer changed {folders}")
         self._folder.commit(f"version={version}")
+        if folders := changed():
+            raise WriteConflict(f"rows added to {folders} at the last moment are missing from {self._folder.path}")
+
+    def superseded_bytes(self) -> int:
+        """The size of the :meth:`superseded` folders."""
+        return sum(self._folder.usage(name).size_bytes for name in self._replaced())
 
     def superseded(self) -> list[str]:
         """The paths of folders that were replaced, and that no query started from now on will read."""
@@ -111,7 +143,7 @@ class Table:
 
     def _new_version(self) -> int:
         version = max((int(_value(name)) for name in self._folder.glob("version=*")), default=-1) + 1
-        self._folder.claim(f"version={version}")
+        self._folder.reserve(f"version={version}")
         return version
 
     def _replaced(self, spare: int = 0) -> list[str]:
@@ -135,8 +167,12 @@ class Table:
 
     def _current_versions(self, versions_ago: int = 0) -> dict[str, int]:
         newest_first = sorted((int(_value(name)) for name in self._folder.committed("version=*")), reverse=True)
-        complete = set(newest_first[versions_ago:])
-        return {partition: version for version, partition in self._folders() if version in complete}
+        listed = {version: self._listed.get(version) or self._partitions_in(version) for version in newest_first}
+        self._listed = listed
+        return {partition: version for version in reversed(newest_first[versions_ago:]) for partition in listed[version]}
+
+    def _partitions_in(self, version: int) -> list[str]:
+        return [_value(name.split("/")[1]) for name in self._folder.glob(self._name(version, "*"))]
 
     def _current_folders(self, partitions: Iterable[str] | None) -> dict[str, str]:
         versions = self._current_versions()
@@ -190,6 +226,32 @@ def outcomes_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, day_label(F.unix_millis("called_at")))
 
 
+def commits_table(spark: SparkSession, path: str) -> Table:
+    """The positions that consumer groups saved, by the day of the commit."""
+    return Table(spark, path, SCHEMAS["offset_commits"], day_label(F.unix_millis("committed_at")))
+
+
+def failures_table(spark: SparkSession, path: str) -> Table:
+    """Flows that broke off and posts that failed, with their cause, by the day of the failure."""
+    schema = "flow string, kind string, logged_at timestamp, record_id long, alert string, cause string"
+    return Table(spark, path, schema, day_label(F.unix_millis("logged_at")))
+
+
+class SharedLog:
+    """A log that several jobs write at once, each to a table of its own in a common folder."""
+
+    def __init__(self, spark: SparkSession, path: str, table: Callable[[SparkSession, str], Table]):
+        self._spark, self._table, self._folder = spark, table, Folder(spark, path)
+
+    def of(self, writer: str) -> Table:
+        """The part that one job writes."""
+        return self._table(self._spark, self._folder.path_of(writer))
+
+    def read(self) -> DataFrame:
+        """What all jobs have written so far."""
+        return reduce(DataFrame.union, (self.of(writer).read() for writer in self._folder.glob("*") or ["nobody"]))
+
+
 class Warehouse:
     """The monitor's tables, side by side in one folder."""
 
@@ -199,3 +261,5 @@ class Warehouse:
         self.rejected_events = quarantine_table(spark, f"{path}/rejected_events")
         self.rejected_alerts = quarantine_table(spark, f"{path}/rejected_alerts")
         self.outcomes = outcomes_table(spark, f"{path}/outcomes")
+        self.commits = SharedLog(spark, f"{path}/commits", commits_table)
+        self.failures = SharedLog(spark, f"{path}/failures", failures_table)

@@ -2,8 +2,11 @@
 
 A stream may also carry *ticks*, rows without a ``record_id``. A tick is not data. It says that the clock has
 reached its ``arrived_at``, which lets a job notice a silence when no record comes at all.
+
+Streams come in batches of limited size. Their column ``QUOTA`` lets a job tell that a batch was cut short.
 """
 
+import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
@@ -32,7 +35,18 @@ _RECORD_TYPES = {
 }
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RECORD_TYPES.items())
 
+POSITION = ("partition_id", "log_offset")
+
+QUOTA = "_quota"
+_QUOTA_TYPE = "struct<file: long, size: long>"
+
+# The default limits of a batch: files of a folder, each of limited length, and records of a Kafka topic.
+BATCH_FILES = 1_000
+RECORDS_PER_FILE = 1_000_000
+BATCH_RECORDS = 10_000_000
+
 _OFFSET_BITS = 48
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 class PublishError(RuntimeError):
@@ -57,6 +71,22 @@ def with_wall_clock(stream: DataFrame, time_column: str = "arrived_at") -> DataF
     return stream.unionByName(ticks.select(F.current_timestamp().alias(time_column)), allowMissingColumns=True)
 
 
+def with_quota(stream: DataFrame) -> DataFrame:
+    """See to it that a stream has the column ``QUOTA``. Where it is null, batches have no limit."""
+    return stream if QUOTA in stream.columns else stream.withColumn(QUOTA, F.lit(None).cast(_QUOTA_TYPE))
+
+
+def has_backlog() -> Column:
+    """Aggregate a batch to whether it has used up its quota of files or records, so that more may be waiting."""
+    quota = F.col(QUOTA)
+    used = F.size(F.collect_set(quota["file"])) + F.count_if(quota.isNotNull() & quota["file"].isNull())
+    return F.coalesce(used >= F.max(quota["size"]), F.lit(False))
+
+
+def _limited(stream: DataFrame, size: int, file: Column | None = None) -> DataFrame:
+    return stream.withColumn(QUOTA, F.struct(F.lit(file), F.lit(size)).cast(_QUOTA_TYPE))
+
+
 def header(name: str) -> Column:
     """The text of a record's last header of this name, or null."""
     named = F.filter("headers", lambda entry: entry["key"] == name)
@@ -69,7 +99,7 @@ def _headers_from(names: list[str]) -> Column:
 
 
 def _extra_columns(records: DataFrame) -> list[str]:
-    return [name for name in records.columns if name not in _RECORD_TYPES]
+    return [name for name in records.columns if name not in _RECORD_TYPES and name != QUOTA]
 
 
 class Topic(ABC):
@@ -102,12 +132,27 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet files, one sub-folder per published batch.
 
-    A batch appears all at once, by a rename, so the file system must rename folders atomically.
+    A batch appears all at once, by a rename, so the file system must rename folders atomically. Records that bring
+    no position get one: each writing task appends to a partition, which takes one publisher at a time.
+
+    A stream reads up to ``batch_files`` files at a time, oldest first. A job that depends on order needs that to be
+    no less than the files of a published batch, unless those all arrived together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = RECORD_SCHEMA):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str = RECORD_SCHEMA,
+        batch_files: int | None = BATCH_FILES,
+        records_per_file: int = RECORDS_PER_FILE,
+    ):
         self.spark = spark
         self.schema = schema
+        self._batch_files = batch_files
+        self._records_per_file = records_per_file
+        self._ends: dict[int, int] = {}
+        self._counted: set[str] = set()
         self.folder = Folder(spark, path)
         self.folder.create()
 
@@ -118,7 +163,12 @@ class FolderTopic(Topic):
         return self.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True).where(~is_tick())
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if self._batch_files is None:
+            return reader.parquet(self.folder.path)
+        # From a cached listing, a batch could come out short although newer files are waiting.
+        stream = reader.options(maxFilesPerTrigger=self._batch_files, maxCachedFiles=0).parquet(self.folder.path)
+        return _limited(stream, self._batch_files, F.xxhash64("_metadata.file_name"))
 
     def close(self) -> None:
         """Declare that nothing more will be published, so that jobs on this topic emit what is pending."""
@@ -128,18 +178,32 @@ class FolderTopic(Topic):
         values = {
             "record_id": F.xxhash64(F.lit(batch_name), F.monotonically_increasing_id()),
             "arrived_at": F.current_timestamp(),
+            **({} if "log_offset" in records.columns else self._next_positions()),
             **{name: F.col(name) for name in records.columns},
             "headers": _headers_from(_extra_columns(records)),
         }
         columns = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _RECORD_TYPES.items()]
         draft = self.folder.claim(f"_draft-{uuid.uuid4().hex}")
         # A partition gets a folder only if it has rows, so the empty batches of a live job leave nothing behind.
-        self.folder.write(records.select(*columns, F.lit("records").alias("part")), draft, ["part"])
+        parted = records.select(*columns, F.lit("records").alias("part"))
+        self.folder.write(parted, draft, ["part"], {"maxRecordsPerFile": self._records_per_file})
         # A repeated batch is computed all the same, because that is what commits a streaming job's state.
         if self.folder.exists(f"{draft}/part=records") and not self.folder.exists(batch_name):
             self.folder.rename(f"{draft}/part=records", batch_name)
         self.folder.discard(draft)
 
+    def _next_positions(self) -> dict[str, Column]:
+        """Positions from the partitions' ends on. Only the batches published since the last look are read for these."""
+        if uncounted := set(self.folder.glob("[!_.]*")) - self._counted:
+            batches = self.spark.read.schema(RECORD_SCHEMA).parquet(*map(self.folder.path_of, uncounted))
+            placed = batches.dropna(subset=["record_id", *POSITION])
+            for partition, last in placed.groupBy("partition_id").max("log_offset").collect():
+                self._ends[partition] = max(self._ends.get(partition, 0), last + 1)
+            self._counted |= uncounted
+        ends = F.from_json(F.lit(json.dumps(self._ends)), "map<string, long>")
+        offset = F.zeroifnull(ends[F.spark_partition_id().cast("string")])
+        return dict(zip(POSITION, [F.spark_partition_id(), offset + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)]))
+
 
 class KafkaTopic(Topic):
     """A Kafka topic. It needs Spark's Kafka connector on the class path."""
@@ -149,6 +213,7 @@ class KafkaTopic(Topic):
         self.name = name
         connection = {"kafka.bootstrap.servers": servers, **(options or {})}
         self.read_options = {"subscribe": name, "startingOffsets": "earliest", "includeHeaders": "true", **connection}
+        self.stream_options = {"maxOffsetsPerTrigger": str(BATCH_RECORDS), **self.read_options}
         self.write_options = {"topic": name, **connection}
 
     def __str__(self) -> str:
@@ -158,7 +223,9 @@ class KafkaTopic(Topic):
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options).load())
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options).load())
+        stream = from_kafka(self.spark.readStream.format("kafka").options(**self.stream_options).load())
+        # A full batch has fewer records than offsets, since shares are rounded and some offsets hold no record.
+        return _limited(stream, max(int(self.stream_options["maxOffsetsPerTrigger"]) // 2, 1))
 
     def _write(self, records: DataFrame, batch_name: str) -> None:
         to_kafka(records).write.format("kafka").options(**self.write_options).save()
@@ -184,9 +251,9 @@ def to_kafka(records: DataFrame) -> DataFrame:
     return records.select(F.col("payload").cast("binary").alias("value"), _headers_from(beside).alias("headers"))
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, batch_files: int = BATCH_FILES) -> Topic:
     """Open ``kafka://host:port[,host:port]/name[?option=value&...]``, or else the folder at ``address``."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(spark, address)
+    return FolderTopic(spark, address, batch_files=batch_files)

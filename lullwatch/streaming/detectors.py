@@ -1,27 +1,37 @@
 """Silence detection on a stream, under three clocks.
 
-* By *arrival*: exact for any threshold, and parallel even with one key for the whole stream.
-* By *send time*: follows the senders' own clocks, so delays within the watermark raise no alert.
 * By the *wall clock*: needs no time in the records and alerts when input stops altogether.
+* By *arrival*: exact for any threshold.
+* By *send time*: follows the senders' own clocks, so delays within the watermark raise no alert.
 
-The first two learn the time from their input; run them ``live`` to alert without any.
-The last two keep a key's open run in one state partition, but every task first merges its own records into runs,
-so a busy key sends that partition at most one row per task and threshold of time.
+The last two learn the time from their input; run them ``live`` to alert without any. No clock runs on while a
+backlog is being read, and all three stay parallel even with one key for the whole stream.
 
 Each publishes ``{key, alert, timestamp}`` as JSON, with the run's ``first_ms`` and ``last_ms`` as headers.
 """
 
+import time
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lullwatch.analysis.silences import RUN_SCHEMA, SilenceRule, alerts_of, detect_runs
-from lullwatch.functions.clock import arrival_ms
+from lullwatch.functions.clock import EARLIEST_MS, arrival_ms
 from lullwatch.operators.records import encode_alerts, with_send_time
-from lullwatch.operators.runs import session_length
-from lullwatch.sources.topics import Topic, is_tick, with_wall_clock
-from lullwatch.streaming.ordered import Step, start_in_order
-from lullwatch.streaming.runtime import RunOptions, await_batch, start_publishing, with_watermark
+from lullwatch.operators.runs import EarlierRuns
+from lullwatch.session import cached
+from lullwatch.sources.keyed import KeyedTable
+from lullwatch.sources.topics import QUOTA, Topic, has_backlog, is_tick, with_quota, with_wall_clock
+from lullwatch.streaming.ordered import Clock, Memory, Step, start_in_order
+from lullwatch.streaming.runtime import Batch, RunOptions, await_batch, start
+
+Detector = Callable[[DataFrame, Topic, SilenceRule, RunOptions], StreamingQuery]
+
+_OPEN_RUNS = Memory(RUN_SCHEMA, due="deadline_ms")
 
 
 def sender_clock_ms() -> Column:
@@ -29,28 +39,37 @@ def sender_clock_ms() -> Column:
     return F.coalesce("send_ms", arrival_ms())
 
 
+def start_detector(records: DataFrame, target: Topic, rule: SilenceRule, options: RunOptions) -> StreamingQuery:
+    """Detect by the wall clock; or by arrival in a job that runs ``once``, and so sees no time pass."""
+    detector = start_arrival_detector if options.once else start_wall_clock_detector
+    return detector(records, target, rule, options)
+
+
 def start_arrival_detector(records: DataFrame, target: Topic, rule: SilenceRule, options: RunOptions) -> StreamingQuery:
-    """Alert on silences between the times at which records reached the topic. The state is the open runs."""
+    """Alert on silences between the times at which records reached the topic. Latecomers count too."""
 
     def advance(step: Step) -> DataFrame:
-        runs = step.cache(detect_runs(step.records, rule, step.state))
-        due = F.col("deadline_ms") <= step.horizon_ms
-        target.publish(_alert_records(runs.where(due)), step.name)
-        return runs.where(~due)
+        return _alert_and_carry_on(step, rule, target)
 
-    return start_in_order(records, [rule.key_column()], advance, RUN_SCHEMA, options)
+    return start_in_order(records, [rule.key_column()], advance, _OPEN_RUNS, options)
 
 
 def start_send_time_detector(
-    records: DataFrame, target: Topic, rule: SilenceRule, options: RunOptions
+    records: DataFrame, target: Topic, rule: SilenceRule, options: RunOptions, max_lead_ms: int | None = None
 ) -> StreamingQuery:
     """Alert on silences between send times, once the watermark reaches the alert's time.
 
-    A record whose own alert would already be behind the watermark is dropped. To see and count late records,
-    put :func:`lullwatch.streaming.filters.start_lateness_gate` in front.
+    With ``max_lead_ms``, a clock that is further ahead of its arrival does not move the watermark. Latecomers are
+    counted in the log, and a run of them whose alert would be behind the watermark is dropped. To keep them, put
+    :func:`lullwatch.streaming.filters.start_lateness_gate` in front.
     """
-    runs = _closed_runs(options.clocked(with_send_time(records)), rule, sender_clock_ms(), options.disorder_ms)
-    return start_publishing(_alert_records(runs), target, options)
+
+    def advance(step: Step) -> DataFrame:
+        return _alert_and_carry_on(step, rule, target, after_ms=step.since_ms)
+
+    believed = F.lit(True) if max_lead_ms is None else sender_clock_ms() <= arrival_ms() + max_lead_ms
+    clock = Clock(sender_clock_ms(), believed)
+    return start_in_order(with_send_time(records), [rule.key_column()], advance, _OPEN_RUNS, options, clock=clock)
 
 
 def start_wall_clock_detector(
@@ -58,40 +77,65 @@ def start_wall_clock_detector(
 ) -> StreamingQuery:
     """Alert when no record of a key has been handled for its threshold, whether or not more input comes.
 
-    A batch's records share one handling time, so the threshold should be well above the time a batch takes.
+    A key alerts only in a batch that has read all there was and found nothing of it, so neither a backlog nor a slow
+    batch raises a false alarm. A silence shorter than the time between batches goes unseen.
     """
-    now_ms = F.unix_millis(F.current_timestamp())
-    return start_publishing(_alert_records(_closed_runs(with_wall_clock(records), rule, now_ms, 0)), target, options)
-
-
-def await_silence(query: StreamingQuery) -> None:
-    """Wait until a wall-clock detector has read all its input and every key has alerted."""
-    await_input(query)
-    await_batch(query, lambda batch: not batch.stateOperators[0].numRowsTotal)
-
-
-def await_input(query: StreamingQuery) -> None:
+    memory = KeyedTable(records.sparkSession, f"{options.checkpoint}/keys", RUN_SCHEMA)
+    deadline, checked_ms = F.col("deadline_ms"), EARLIEST_MS
+
+    def handle(batch: Batch) -> None:
+        nonlocal checked_ms
+        with cached(batch.rows) as rows:
+            fresh, backlog, now_ms = rows.agg(F.count_if(F.isnull("tick_ms")), has_backlog(), F.max("tick_ms")).first()
+            now_ms = checked_ms if backlog or now_ms is None else max(now_ms, checked_ms)
+            maybe_due = memory.written(batch.name).where(deadline.between(checked_ms + 1, now_ms)).select("key")
+            if fresh or not maybe_due.isEmpty():
+                heard = _handled_now(rows.where("tick_ms IS NULL"), rule)
+                earlier = memory.read(heard.select("key").union(maybe_due), batch.name).where(deadline.isNotNull())
+                with cached(_one_run_per_key(heard.unionByName(earlier))) as runs:
+                    due = runs.where(deadline <= now_ms)
+                    target.publish(_alert_records(due), batch.name)
+                    still_open = runs.where(deadline > now_ms)
+                    memory.upsert(still_open.unionByName(due.select("key"), allowMissingColumns=True), batch.name)
+            if fresh:
+                options.save_position(rows)
+            checked_ms = now_ms
+
+    tick_ms = F.when(is_tick(), arrival_ms()).alias("tick_ms")
+    ticking = with_quota(with_wall_clock(records))
+    return start(ticking.select(rule.key_column(), tick_ms, QUOTA, *options.position_columns), handle, options)
+
+
+def await_silence(query: StreamingQuery, threshold_ms: int) -> None:
+    """Wait until a wall-clock detector has read all its input, and every key under this threshold has alerted."""
+    deadline = datetime.fromisoformat(await_input(query).timestamp) + timedelta(milliseconds=threshold_ms)
+    await_batch(query, lambda batch: datetime.fromisoformat(batch.timestamp) >= deadline)
+
+
+def await_input(query: StreamingQuery) -> StreamingQueryProgress:
     """Wait until a job with a wall clock, which is never idle, has run a batch that found nothing to read."""
     # The batch under way chose its input before this call. So did a restarted job's first, which is a repeat.
     last = query.lastProgress
     stale = last.batchId + 1 if last else await_batch(query, lambda batch: True).batchId
-    await_batch(query, lambda batch: batch.batchId > stale and not batch.sources[0].numInputRows)
-
-
-def _closed_runs(records: DataFrame, rule: SilenceRule, clock_ms: Column, delay_ms: int) -> DataFrame:
-    keyed = rule.with_threshold(records.withColumn("key", rule.key_column()), salt_by="record_id")
-    # A tick moves the watermark; its session has no length, which leaves it out of every run.
-    length = session_length(F.when(is_tick(), 0).otherwise(F.col("threshold_ms")))
-    return (
-        with_watermark(keyed, clock_ms, delay_ms)
-        .groupBy("key", F.session_window("at", length))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("ms").alias("first_ms"),
-            F.max("ms").alias("last_ms"),
-            F.expr("max(ms + threshold_ms) AS deadline_ms"),
-        )
-    )
+    return await_batch(query, lambda batch: batch.batchId > stale and not batch.sources[0].numInputRows)
+
+
+def _alert_and_carry_on(step: Step, rule: SilenceRule, target: Topic, after_ms: int = EARLIEST_MS) -> DataFrame:
+    runs = step.cache(detect_runs(step.records, rule, EarlierRuns(step.state, step.since_ms)))
+    target.publish(_alert_records(runs.where(F.col("deadline_ms").between(after_ms + 1, step.horizon_ms))), step.name)
+    return runs.where(F.col("deadline_ms") > step.horizon_ms)
+
+
+def _handled_now(records: DataFrame, rule: SilenceRule) -> DataFrame:
+    now = F.lit(time.time_ns() // 1_000_000)
+    counts = rule.with_threshold(records.groupBy("key").agg(F.count("*").alias("records")), salt_by=None)
+    times = {"first_ms": now, "last_ms": now, "deadline_ms": now + F.col("threshold_ms")}
+    return counts.withColumns(times).drop("threshold_ms")
+
+
+def _one_run_per_key(runs: DataFrame) -> DataFrame:
+    merges = {"first_ms": F.min, "last_ms": F.max, "records": F.sum, "deadline_ms": F.max}
+    return runs.groupBy("key").agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 def _alert_records(runs: DataFrame) -> DataFrame:

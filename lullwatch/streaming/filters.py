@@ -14,7 +14,7 @@ from lullwatch.operators.scans import in_fixed_slices, preceding
 from lullwatch.operators.spacing import group_into_pauses
 from lullwatch.sources.topics import Topic
 from lullwatch.streaming.detectors import sender_clock_ms
-from lullwatch.streaming.ordered import Step, start_in_order
+from lullwatch.streaming.ordered import Memory, Step, start_in_order
 from lullwatch.streaming.runtime import RunOptions
 
 _MEMORIES_PER_BLOCK = 30
@@ -45,7 +45,7 @@ def start_dedup(records: DataFrame, target: Topic, options: RunOptions, memory_m
         return runs.select("sender", "payload", "ms").where(F.col("ms") > step.horizon_ms - memory_ms)
 
     columns = ["record_id", "arrived_at", "sender", "payload"]
-    return start_in_order(records, columns, advance, "sender string, payload binary, ms long", options)
+    return start_in_order(records, columns, advance, Memory("sender string, payload binary, ms long"), options)
 
 
 def start_throttle(
@@ -54,7 +54,7 @@ def start_throttle(
     """Pass a key's alert only if ``pause_ms`` have gone by since the last one that passed.
 
     Each passed alert carries the headers ``key`` and ``suppressed_before``. The state is each key's last pass
-    and the number of records from then on; it takes part in the next step as the key's first row.
+    and the number of records from then on; it takes part in the key's next step as its first row.
     """
 
     def advance(step: Step) -> DataFrame:
@@ -72,7 +72,7 @@ def start_throttle(
 
     columns = ["record_id", "arrived_at", "payload", key_of(string_field(F.col("document"), "key")).alias("key")]
     keyed = with_document(alerts, ALERT_TEXTS)
-    return start_in_order(keyed, columns, advance, "key string, ms long, records long", options)
+    return start_in_order(keyed, columns, advance, Memory("key string, ms long, records long", by_key=True), options)
 
 
 def start_lateness_gate(
@@ -81,20 +81,24 @@ def start_lateness_gate(
     """Split a stream by a watermark on the senders' clocks.
 
     A record is late if its clock is more than ``delay_ms`` behind that of any record from an earlier
-    millisecond of arrival. Unlike Spark's own watermark, this does not depend on where batches end. The state
-    is the greatest clock so far.
+    millisecond of arrival. Unlike Spark's own watermark, this does not depend on where batches end. A clock
+    more than ``delay_ms`` ahead of its own arrival is not believed, so one bad sender cannot make all others late.
+    Records keep their ``send_ms`` as a header. The state is the greatest believed clock so far.
     """
 
     def advance(step: Step) -> DataFrame:
-        moments = step.records.select("ms", "clock_ms").union(step.state)
+        believed = F.expr(f"IF(clock_ms <= ms + {delay_ms}, clock_ms, NULL) AS clock_ms")
+        moments = step.records.select("ms", believed).union(step.state)
         newest = moments.groupBy("ms").agg(F.max("clock_ms").alias("clock_ms"))
-        marks = preceding(in_fixed_slices(newest), [], ["ms"], watermark_ms=highest(F.col("clock_ms") - delay_ms))
+        sliced = in_fixed_slices(newest, width=10 * MINUTE_MS)
+        marks = preceding(sliced, [], ["ms"], watermark_ms=highest(F.col("clock_ms") - delay_ms))
         judged = step.cache(step.records.join(marks.select("ms", "watermark_ms"), "ms"))
         is_late = F.expr("(clock_ms < watermark_ms) IS TRUE")
         on_time.publish(judged.where(~is_late).select(*record), step.name)
         late.publish(judged.where(is_late).select(*record, "watermark_ms"), step.name)
         return moments.agg(F.max("ms").alias("ms"), F.max("clock_ms").alias("clock_ms")).dropna()
 
-    record = ["record_id", "arrived_at", "sender", "payload"]
+    timed = with_send_time(records)
+    record = [name for name in ("record_id", "arrived_at", "sender", "payload", "send_ms") if name in timed.columns]
     columns = [*record, sender_clock_ms().alias("clock_ms")]
-    return start_in_order(with_send_time(records), columns, advance, "ms long, clock_ms long", options)
+    return start_in_order(timed, columns, advance, Memory("ms long, clock_ms long"), options)

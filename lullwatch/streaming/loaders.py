@@ -11,7 +11,7 @@ from lullwatch.jobs.upkeep import ALERT_RETENTION_DAYS, EVENT_RETENTION_DAYS, Up
 from lullwatch.operators.records import parse_alerts, parse_events, rejects, without_read_payloads
 from lullwatch.session import cached
 from lullwatch.sources.tables import Table
-from lullwatch.sources.topics import is_tick
+from lullwatch.sources.topics import QUOTA, is_tick
 from lullwatch.streaming.runtime import Batch, RunOptions, start
 
 
@@ -43,7 +43,8 @@ def start_loader(
             for target, rows in ((table, parsed.where("defect IS NULL")), (quarantine, rejects(parsed, feed.topic))):
                 append = target.append_missing if batch.may_repeat else target.append
                 append(rows, feed.rows_per_file)
+            options.save_position(parsed)
         if upkeep:
             keep_up(table)
 
-    return start(records.where(~is_tick()).drop("headers"), load, options)
+    return start(records.where(~is_tick()).drop("headers", QUOTA), load, options)

@@ -10,20 +10,15 @@ from lullwatch.functions.clock import SECOND_MS, arrival_ms
 from lullwatch.functions.payloads import ERROR, has_type, text_of
 from lullwatch.operators.records import encode_rows, with_send_time
 from lullwatch.session import cached
-from lullwatch.sources.tables import Table
+from lullwatch.sources.keyed import KeyedTable
 from lullwatch.sources.topics import Topic, is_tick
 from lullwatch.streaming.runtime import Batch, RunOptions, start, start_publishing, with_watermark
 
 ERROR_RATE_SCHEMA = "service string, window_start_ms long, records long, errors long, error_share double"
 DELAY_SCHEMA = "hour_ms long, records long, over_5s long, p50_ms long, p95_ms long, p99_ms long"
 
-STATUS_BUCKETS = 8
-
 _SKETCH_ACCURACY = 2_000
 
-# How many updates of the status table a query on it may outlast.
-_STATUS_VERSIONS = 20
-
 
 def start_error_rates(
     records: DataFrame,
@@ -74,16 +69,13 @@ def start_delay_quantiles(records: DataFrame, target: Topic, options: RunOptions
     return start_publishing(encode_rows(quantiles), target, options)
 
 
-def status_table(spark: SparkSession, path: str, buckets: int = STATUS_BUCKETS) -> Table:
-    """One row per key, hashed into buckets so that an update rewrites only the buckets that it touches.
-
-    A table keeps its number of buckets for life.
-    """
+def status_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per key, of which an update writes only those that it changes."""
     schema = "key string, records long, first_seen_ms long, last_seen_ms long, last_record_id long, last_value string"
-    return Table(spark, path, schema, F.pmod(F.hash("key"), F.lit(buckets)).cast("string"), "bucket")
+    return KeyedTable(spark, path, schema)
 
 
-def start_sender_status(records: DataFrame, status: Table, options: RunOptions) -> StreamingQuery:
+def start_sender_status(records: DataFrame, status: KeyedTable, options: RunOptions) -> StreamingQuery:
     """Keep each sender's total and newest record in a status table, whatever order the records come in.
 
     Batches carry totals, not increments, so writing one twice does no harm.
@@ -103,9 +95,6 @@ def start_sender_status(records: DataFrame, status: Table, options: RunOptions)
 
     def upsert(batch: Batch) -> None:
         with cached(batch.rows) as changed:
-            if buckets := status.partitions_of(changed):
-                unchanged = status.read(buckets).join(changed, "key", "left_anti")
-                status.overwrite(changed.unionByName(unchanged.select(*changed.columns)))
-                status.prune(_STATUS_VERSIONS)
+            status.upsert(changed, batch.name)
 
     return start(totals, upsert, options, output_mode="update")

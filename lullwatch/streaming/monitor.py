@@ -1,26 +1,51 @@
 """The whole monitor: events feed the detector, its alerts feed the webhook, and both topics feed tables."""
 
+import threading
+import time
 from collections.abc import Callable
-from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.analysis.silences import SilenceRule
+from lullwatch.analysis.topics import ALERTS, EVENTS
+from lullwatch.jobs.consumers import Reader
 from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import Topic
 from lullwatch.sources.webhook import Webhook
-from lullwatch.streaming.detectors import start_arrival_detector
+from lullwatch.streaming.detectors import Detector, start_detector
+from lullwatch.streaming.failures import log_failed_flow
 from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, start_loader
 from lullwatch.streaming.relays import start_forwarder
-from lullwatch.streaming.runtime import RunOptions, await_any_end, stop_gently
+from lullwatch.streaming.runtime import RunOptions, stop_gently
 
-Detector = Callable[[DataFrame, Topic, SilenceRule, RunOptions], StreamingQuery]
+# Each flow with the topic that it reads. Upstream flows come first, so that waiting for each in turn drains them all.
+FLOWS = {"detector": EVENTS, "event_loader": EVENTS, "alert_loader": ALERTS, "forwarder": ALERTS}
+
+_WATCH_S = 0.1
+_MAX_BACKOFF_S = 30
+
+
+@dataclass
+class _Flow:
+    """A flow's latest job, and how it has been failing."""
+
+    start: Callable[[], StreamingQuery]
+    job: StreamingQuery | None = None
+    failures_in_a_row: int = 0
+    start_at: float | None = 0
+    given_up: Exception | None = None
 
 
 class Monitor:
-    """Four streaming jobs that run for the length of a ``with`` block, each resuming from its own position."""
+    """Four streaming flows that run for the length of a ``with`` block, each resuming from its own position.
+
+    Each saves its positions to the warehouse's commit log. One that fails is logged and started again, after a
+    growing pause, while the others run on. It is given up only after ``max_failures`` in a row, or at its first
+    failure in a run ``once``. The detector publishes to ``raised``, by default the ``alerts`` that the others read.
+    """
 
     def __init__(
         self,
@@ -30,43 +55,101 @@ class Monitor:
         webhook: Webhook,
         rule: SilenceRule,
         options: RunOptions,
-        detector: Detector = start_arrival_detector,
+        detector: Detector = start_detector,
         upkeep: bool = False,
+        max_failures: int | None = None,
+        raised: Topic | None = None,
     ):
-        self.jobs: dict[str, StreamingQuery] = {}
-        self._options = options
-        self._stops = ExitStack()
-        # Upstream jobs come first, so that waiting for each in turn drains the whole monitor.
-        self._starters: dict[str, Callable[[RunOptions], StreamingQuery]] = {
-            "detector": lambda own: detector(events.stream(), alerts, rule, own),
-            "event_loader": lambda own: start_loader(
-                events.stream(), EVENT_FEED, warehouse.events, warehouse.rejected_events, own, upkeep
+        def own(name: str) -> RunOptions:
+            return replace(options.nested(name), reader=Reader(name, FLOWS[name], warehouse.commits.of(name)))
+
+        starts = {
+            "detector": lambda: detector(events.stream(), raised or alerts, rule, own("detector")),
+            "event_loader": lambda: start_loader(
+                events.stream(), EVENT_FEED, warehouse.events, warehouse.rejected_events, own("event_loader"), upkeep
             ),
-            "alert_loader": lambda own: start_loader(
-                alerts.stream(), ALERT_FEED, warehouse.alerts, warehouse.rejected_alerts, own, upkeep
+            "alert_loader": lambda: start_loader(
+                alerts.stream(), ALERT_FEED, warehouse.alerts, warehouse.rejected_alerts, own("alert_loader"), upkeep
+            ),
+            "forwarder": lambda: start_forwarder(
+                alerts.stream(), webhook, warehouse.outcomes, own("forwarder"), log=warehouse.failures.of("forwarder")
             ),
-            "forwarder": lambda own: start_forwarder(alerts.stream(), webhook, warehouse.outcomes, own),
         }
+        self._flows = {name: _Flow(starts[name]) for name in FLOWS}
+        self._once, self._max_failures = options.once, 1 if options.once else max_failures
+        self._failures = warehouse.failures
+        self._stopping = threading.Event()
+        self._watcher: threading.Thread | None = None
+
+    @property
+    def jobs(self) -> dict[str, StreamingQuery]:
+        """Each flow's latest job."""
+        return {name: flow.job for name, flow in self._flows.items() if flow.job}
 
     def __enter__(self) -> Self:
-        with ExitStack() as started:
-            for name, start in self._starters.items():
-                job = self.jobs[name] = start(self._options.nested(name))
-                started.callback(stop_gently, job)
-                if self._options.once:
-                    job.awaitTermination()
-            self._stops = started.pop_all()
+        self._flows = {name: _Flow(flow.start) for name, flow in self._flows.items()}
+        self._stopping.clear()
+        try:
+            self._tend()
+        except BaseException:
+            self.__exit__()
+            raise
+        if not self._once:
+            self._watcher = threading.Thread(target=self._watch, name="monitor", daemon=True)
+            self._watcher.start()
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._stops.close()
+        self._stopping.set()
+        if self._watcher:
+            self._watcher.join()
+        for job in self.jobs.values():
+            stop_gently(job)
+
+    def await_flow(self, name: str, wait: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable) -> None:
+        """Wait on a flow's job, by default until it has handled all there is, through any restarts."""
+        flow, failed = self._flows[name], None
+        while not flow.given_up:
+            if (job := flow.job) is failed:
+                time.sleep(_WATCH_S)
+                continue
+            try:
+                wait(job)
+                return
+            except StreamingQueryException:
+                failed = job
+        raise flow.given_up
 
     def catch_up(self) -> None:
         """Wait until everything published so far has been stored and forwarded."""
-        for name, job in self.jobs.items():
-            if name != "detector":
-                job.processAllAvailable()
+        for name in list(FLOWS)[1:]:
+            self.await_flow(name)
 
     def wait(self) -> None:
-        """Block until any of the jobs ends, and raise its failure if it had one."""
-        await_any_end(self.jobs.values())
+        """Block until a run ``once`` is over or a flow is given up, and raise that flow's failure."""
+        while not (failures := [flow.given_up for flow in self._flows.values() if flow.given_up]):
+            if self._once or self._stopping.wait(_WATCH_S):
+                return
+        raise failures[0]
+
+    def _watch(self) -> None:
+        while not self._stopping.wait(_WATCH_S):
+            self._tend()
+
+    def _tend(self) -> None:
+        """Start the flows that are due, and log and reschedule those that have failed."""
+        for name, flow in self._flows.items():
+            if flow.given_up or flow.start_at is not None and time.monotonic() < flow.start_at:
+                continue
+            try:
+                if flow.start_at is not None:
+                    flow.job, flow.start_at = flow.start(), None
+                if self._once or not flow.job.isActive:
+                    flow.job.awaitTermination()
+                elif flow.failures_in_a_row and flow.job.lastProgress:
+                    flow.failures_in_a_row = 0
+            except Exception as failure:
+                log_failed_flow(self._failures.of(name), name, failure)
+                flow.failures_in_a_row += 1
+                flow.start_at = time.monotonic() + min(_WATCH_S * flow.failures_in_a_row**3, _MAX_BACKOFF_S)
+                flow.given_up = failure if flow.failures_in_a_row == self._max_failures else None

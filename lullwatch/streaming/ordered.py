@@ -1,13 +1,14 @@
 """Streaming jobs whose logic depends on the order of a key's records.
 
-Spark's custom stateful operators give all of a key's records to one task, and here a single key may be the
-whole stream. These jobs therefore run the sliced batch operators on each micro-batch, together with a small
-DataFrame of state that the previous batch returned. The state is kept as Parquet beside the checkpoint.
+Spark's stateful operators give all of a key's rows to one task, and here a single key may be the whole stream.
+These jobs therefore run the sliced batch operators on each micro-batch, together with a DataFrame of state that
+earlier batches returned. The state is kept as Parquet beside the checkpoint.
 
 Records are held back until the stream's clock is ``disorder_ms`` past them, so every step sees only records
-later than those of the step before. One that comes later still is handled when it comes, never dropped.
+later than those of the step before. One that comes later still is logged, and passed on when it comes.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -20,18 +21,41 @@ from pyspark.sql.streaming import StreamingQuery
 from lullwatch.functions.clock import EARLIEST_MS, arrival_ms
 from lullwatch.session import cached, empty_frame
 from lullwatch.sources.files import Folder
-from lullwatch.sources.topics import is_tick
+from lullwatch.sources.keyed import KeyedTable
+from lullwatch.sources.topics import QUOTA, has_backlog, is_tick, with_quota
 from lullwatch.streaming.runtime import Batch, RunOptions, start
 
+logger = logging.getLogger(__name__)
+
+
+class Memory(NamedTuple):
+    """The state of a job. ``due`` names its column, if any, with the time at which a row needs a step without input.
+
+    A step gets and replaces the whole state, which suits one that holds only recent rows. A state that keeps every
+    key ever seen goes ``by_key``: a step then gets, and replaces, only the keys that have records or are due.
+    """
+
+    schema: str
+    due: str | None = None
+    by_key: bool = False
+
+
+class Clock(NamedTuple):
+    """The time that orders the records, and whether a record's time is believed enough to move the stream's on."""
+
+    ms: Column
+    believed: Column
+
 
 class Step(NamedTuple):
-    """The new ``records`` with an arrival ``ms`` up to ``horizon_ms``, and the ``state`` left by earlier ones.
+    """The new ``records`` with a time ``ms`` up to ``horizon_ms``, and the ``state`` left by those up to ``since_ms``.
 
     ``name`` identifies the step's output; ``cache`` keeps a DataFrame until the step's state has been saved.
     """
 
     records: DataFrame
     state: DataFrame
+    since_ms: int
     horizon_ms: int
     name: str
     cache: Callable[[DataFrame], DataFrame]
@@ -77,33 +101,57 @@ def start_in_order(
     stream: DataFrame,
     columns: list[Column | str],
     advance: Callable[[Step], DataFrame],
-    state_schema: str,
+    memory: Memory,
     options: RunOptions,
     keep: Column | None = None,
+    clock: Clock | None = None,
 ) -> StreamingQuery:
     """Pass ``columns`` of a stream's records to ``advance``, which writes its output and returns the new state.
 
-    Records that fail ``keep`` only move the clock, as ticks do.
+    The clock is by default the arrival. Records that fail ``keep`` only move it, as ticks do.
     """
-    wanted = ~is_tick() if keep is None else ~is_tick() & keep
-    timed = options.clocked(stream).select(wanted.alias("_wanted"), arrival_ms().alias("ms"), *columns)
-    held_schema = timed.drop("_wanted").schema.toNullable().toDDL()
-    snapshots = _Snapshots(stream.sparkSession, f"{options.checkpoint}/carried", held_schema, state_schema)
+    spark, clock = stream.sparkSession, clock or Clock(arrival_ms(), F.lit(True))
+    held_schema = stream.select(clock.ms.alias("ms"), *columns).schema.toNullable()
+    snapshots = _Snapshots(spark, f"{options.checkpoint}/carried", held_schema.toDDL(), memory.schema)
+    keyed = KeyedTable(spark, f"{options.checkpoint}/keys", memory.schema)
+    due_ms = F.col(memory.due) if memory.due else F.lit(None)
+
+    def step_on(batch: Batch, cache: Callable[[DataFrame], DataFrame]) -> None:
+        held, state, since_ms = snapshots.before(batch)
+        fresh, late, newest_ms = _surveyed(batch.rows, since_ms)
+        if late:
+            logger.warning("%d records of batch %s came behind the watermark", late, batch.name)
+        horizon_ms = since_ms if newest_ms is None else max(newest_ms - options.disorder_ms, since_ms)
+        waiting = batch.rows.where("_wanted").select(*held_schema.names).union(held)
+        records = waiting.where(f"ms <= {horizon_ms}")
+        due = (keyed.written(batch.name) if memory.by_key else state).where(due_ms.between(since_ms + 1, horizon_ms))
+        if not fresh and records.select().union(due.select()).isEmpty():
+            return
+        if memory.by_key:
+            state = cache(keyed.read(records.select("key").union(due.select("key")), batch.name))
+        state = advance(Step(records, state, since_ms, horizon_ms, batch.name, cache))
+        if memory.by_key:
+            keyed.upsert(state, batch.name)
+            state = state.limit(0)
+        snapshots.save(batch, _Carried(waiting.where(f"ms > {horizon_ms}"), state, horizon_ms))
+        if fresh:
+            options.save_position(batch.rows)
 
     def handle(batch: Batch) -> None:
-        with ExitStack() as caches:
-
-            def cache(rows: DataFrame) -> DataFrame:
-                return caches.enter_context(cached(rows))
-
-            rows = cache(batch.rows)
-            newest = rows.select("ms").orderBy(F.desc("ms")).first()
-            if newest is None:
-                return
-            carried = snapshots.before(batch)
-            horizon_ms = max(newest.ms - options.disorder_ms, carried.horizon_ms)
-            waiting = rows.where("_wanted").drop("_wanted").union(carried.held)
-            state = advance(Step(waiting.where(f"ms <= {horizon_ms}"), carried.state, horizon_ms, batch.name, cache))
-            snapshots.save(batch, _Carried(waiting.where(f"ms > {horizon_ms}"), state, horizon_ms))
-
-    return start(timed, handle, options)
+        with cached(batch.rows) as rows, ExitStack() as caches:
+            step_on(batch._replace(rows=rows), lambda frame: caches.enter_context(cached(frame)))
+
+    wanted = ~is_tick() if keep is None else ~is_tick() & keep
+    marks = wanted.alias("_wanted"), clock.believed.alias("_believed"), QUOTA, *options.position_columns
+    return start(with_quota(options.clocked(stream)).select(*marks, clock.ms.alias("ms"), *columns), handle, options)
+
+
+def _surveyed(rows: DataFrame, since_ms: int) -> tuple[int, int, int | None]:
+    """A batch's records, its latecomers, and the time that it has reached. The wall clock waits for a backlog."""
+    believed_ms = F.when(F.col("_believed"), F.col("ms"))
+    read_ms = F.max(F.when(F.col(QUOTA).isNotNull(), believed_ms))
+    return rows.agg(
+        F.count_if("_wanted"),
+        F.count_if(F.col("_wanted") & (F.col("ms") < since_ms)),
+        F.when(has_backlog(), read_ms).otherwise(F.max(believed_ms)),
+    ).first()

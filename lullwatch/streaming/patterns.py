@@ -15,7 +15,7 @@ from lullwatch.operators.records import encode_rows
 from lullwatch.operators.runs import session_length
 from lullwatch.operators.trailing import trailing_sum
 from lullwatch.sources.topics import Topic, is_tick
-from lullwatch.streaming.ordered import Step, start_in_order
+from lullwatch.streaming.ordered import Memory, Step, start_in_order
 from lullwatch.streaming.runtime import RunOptions, start_publishing, with_watermark
 
 TRANSITION_SCHEMA = "key string, incident_ms long, action string, at_ms long"
@@ -28,15 +28,22 @@ def start_outage_transitions(
 ) -> StreamingQuery:
     """Publish a ``trigger`` when a key falls silent and a ``resolve`` for the same incident when it returns.
 
-    The state is each key's last arrival and its open incident, if it has one.
+    The state is each key's last arrival with its open incident or its pending deadline. A step touches only the keys
+    that it hears from and those that fall due.
     """
 
     def advance(step: Step) -> DataFrame:
-        chains = time_chains(step.records.unionByName(step.state.drop("incident_ms")), ["key"])
+        chains = time_chains(step.records.unionByName(step.state.select("key", "ms")), ["key"])
         is_incident = f"coalesce(to_ms - 1, {step.horizon_ms}) - from_ms >= threshold_ms"
         ends = step.cache(
             gaps_of(rule.with_threshold(chains, salt_by="hour_ms"))
-            .selectExpr("key", "from_ms", "to_ms", f"IF({is_incident}, from_ms + threshold_ms, NULL) AS incident_ms")
+            .selectExpr(
+                "key",
+                "from_ms",
+                "to_ms",
+                f"IF({is_incident}, from_ms + threshold_ms, NULL) AS incident_ms",
+                f"IF({is_incident}, NULL, from_ms + threshold_ms) AS deadline_ms",
+            )
             .where("incident_ms IS NOT NULL OR to_ms IS NULL")
         )
         incidents = ends.where("incident_ms IS NOT NULL")
@@ -44,9 +51,10 @@ def start_outage_transitions(
         triggers = opened.selectExpr("key", "incident_ms", "'trigger' AS action", "incident_ms AS at_ms")
         resolves = incidents.where("to_ms IS NOT NULL").selectExpr("key", "incident_ms", "'resolve'", "to_ms")
         target.publish(encode_rows(triggers.union(resolves)), step.name)
-        return ends.where("to_ms IS NULL").selectExpr("key", "from_ms AS ms", "incident_ms")
+        return ends.where("to_ms IS NULL").selectExpr("key", "from_ms AS ms", "incident_ms", "deadline_ms")
 
-    return start_in_order(records, [rule.key_column()], advance, "key string, ms long, incident_ms long", options)
+    memory = Memory("key string, ms long, incident_ms long, deadline_ms long", due="deadline_ms", by_key=True)
+    return start_in_order(records, [rule.key_column()], advance, memory, options)
 
 
 def start_error_bursts(
@@ -72,7 +80,8 @@ def start_error_bursts(
         return moments.where(F.col("ms") > step.horizon_ms - span_ms)
 
     columns = ["record_id", key_of().alias("key")]
-    return start_in_order(records, columns, advance, "key string, ms long, errors long", options, keep=has_type(ERROR))
+    memory = Memory("key string, ms long, errors long")
+    return start_in_order(records, columns, advance, memory, options, keep=has_type(ERROR))
 
 
 def start_undelivered_watch(

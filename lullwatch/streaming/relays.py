@@ -1,18 +1,25 @@
 """Streaming jobs that hand every record on: to another topic, or to the incident webhook."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.functions.delivery import summary_of
 from lullwatch.functions.payloads import text_of
+from lullwatch.session import cached
 from lullwatch.sources.tables import Table, not_yet_in
-from lullwatch.sources.topics import Topic, is_tick
+from lullwatch.sources.topics import POSITION, QUOTA, Topic, is_tick
 from lullwatch.sources.webhook import Webhook
+from lullwatch.streaming.failures import log_failed_posts
 from lullwatch.streaming.runtime import Batch, RunOptions, start
 
+logger = logging.getLogger(__name__)
+
 # What is put before a record's text in the taps' lines and on a marked alert.
 INCOMING_LABEL = "DEBUG-INCOMING> "
 RECEIVED_LABEL = "Received alert: "
@@ -29,8 +36,15 @@ def labelled(label: str) -> Column:
 
 def tap_records(records: DataFrame, label: str, tap: Tap | None) -> None:
     """Show every record to ``tap``, if there is one."""
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line in batch["line"].to_pylist():
+                tap(line)
+            yield batch.slice(0, 0)
+
     if tap is not None:
-        records.select(labelled(label)).foreach(lambda row: tap(row.line))
+        records.select(labelled(label)).mapInArrow(show, "line string").count()
 
 
 def start_copy(
@@ -39,24 +53,36 @@ def start_copy(
     """Publish each record's text, behind ``prefix``, to another topic. A null payload stays null."""
 
     def copy(batch: Batch) -> None:
-        tap_records(batch.rows, INCOMING_LABEL, tap)
-        copies = batch.rows.withColumn("payload", F.concat(F.lit(prefix), text_of()).cast("binary"))
-        target.publish(copies.drop("partition_id", "log_offset", "arrived_at"), batch.name)
+        with cached(batch.rows) if tap else nullcontext(batch.rows) as rows:
+            tap_records(rows, INCOMING_LABEL, tap)
+            copies = rows.withColumn("payload", F.concat(F.lit(prefix), text_of()).cast("binary"))
+            target.publish(copies.drop(*POSITION, "arrived_at"), batch.name)
 
-    return start(records.where(~is_tick()), copy, options)
+    return start(records.where(~is_tick()).drop(QUOTA), copy, options)
 
 
 def start_forwarder(
-    alerts: DataFrame, webhook: Webhook, outcomes: Table, options: RunOptions, tap: Tap | None = None
+    alerts: DataFrame,
+    webhook: Webhook,
+    outcomes: Table,
+    options: RunOptions,
+    tap: Tap | None = None,
+    log: Table | None = None,
 ) -> StreamingQuery:
-    """Post every alert to the webhook and record what happened. No failure stops the job.
+    """Post every alert to the webhook and record what happened. A failed post is logged and stops nothing.
 
     After a restart, alerts whose outcome is recorded are not posted again.
     """
+    if not webhook.routing_key:
+        logger.error("There is no routing key, so nobody is being paged")
 
     def forward(batch: Batch) -> None:
-        pending = not_yet_in(outcomes.read(), batch.rows) if batch.may_repeat and outcomes.partitions() else batch.rows
-        tap_records(pending, RECEIVED_LABEL, tap)
-        outcomes.append(webhook.post(pending))
-
-    return start(alerts.where(~is_tick()), forward, options)
+        with cached(batch.rows) as rows:
+            pending = not_yet_in(outcomes.read(), rows) if batch.may_repeat and outcomes.partitions() else rows
+            tap_records(pending, RECEIVED_LABEL, tap)
+            with cached(webhook.post(pending)) as calls:
+                outcomes.append(calls)
+                log_failed_posts(log, calls)
+            options.save_position(rows)
+
+    return start(alerts.where(~is_tick()).drop("headers", QUOTA), forward, options)

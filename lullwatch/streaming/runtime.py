@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lullwatch.functions.clock import ALLOWED_DISORDER_MS
+from lullwatch.jobs.consumers import Reader
 from lullwatch.session import is_local, overridden
-from lullwatch.sources.topics import Topic, with_wall_clock
+from lullwatch.sources.topics import POSITION, Topic, with_wall_clock
 
 _POLL_S = 0.02
 
@@ -30,8 +31,9 @@ class RunOptions:
 
     A job starts a batch every ``interval_ms``, or as soon as it can. With ``once``, it handles what is there
     and stops. A job normally learns the time from its records, so time stands still when they stop; if it is
-    ``live``, the wall clock moves time on as well. That suits input that is read as it arrives, without a rate
-    limit, because the clock would overtake a backlog.
+    ``live``, the wall clock moves time on as well. Detectors and the other jobs that keep order hold that clock back
+    while they read a backlog; the jobs on Spark's own watermark cannot. With a ``reader``, the detectors, loaders and
+    the forwarder report how far they have come.
     """
 
     checkpoint: str
@@ -39,6 +41,17 @@ class RunOptions:
     once: bool = False
     disorder_ms: int = ALLOWED_DISORDER_MS
     live: bool = False
+    reader: Reader | None = None
+
+    @property
+    def position_columns(self) -> tuple[str, ...]:
+        """The columns that :meth:`save_position` needs."""
+        return POSITION if self.reader else ()
+
+    def save_position(self, handled: DataFrame) -> None:
+        """Report a batch as handled, if the job has a reader."""
+        if self.reader:
+            self.reader.save_position(handled)
 
     def clocked(self, stream: DataFrame, time_column: str = "arrived_at") -> DataFrame:
         """The stream, with the wall clock's ticks if the job is live."""

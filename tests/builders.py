@@ -94,7 +94,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for ms, key in _moments(rng, STORE_AS_OF_MS - days_back * DAY_MS, 90, days=4)
     ]
     events = [(ms, name, _event_payload(rng, ms)) for ms, name in _moments(rng, MARCH_3_MS, 250)]
-    return {
+    tables = {
         "senders": _SENDERS,
         "event_topic": _topic(rng, events),
         "alert_topic": alert_topic,
@@ -112,6 +112,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for n, (ms, _) in enumerate(_moments(rng, MARCH_3_MS, 12))
         ],
     }
+    tables["maintenance_windows"] = _windows(rng, alert_topic)
+    tables["incident_actions"] = _actions(rng, tables["webhook_calls"])
+    return tables
 
 
 def _moments(rng: random.Random, start_ms: int, spells: int, days: int = 14) -> list[tuple[int, str | None]]:
@@ -180,3 +183,21 @@ def _calls(rng: random.Random, alerts: list[tuple]) -> list[tuple]:
         for attempt in rng.sample([1, 2, 3, 5], rng.randrange(4))
     ]
     return calls + calls[::7]
+
+
+def _windows(rng: random.Random, alerts: list[tuple]) -> list[tuple]:
+    windows = [(900, "cron/1", None, -(2**63), 2**63 - 1, None), (901, None, "wide", MARCH_3_MS + 9 * DAY_MS, None, "")]
+    for window_id, (_, _, _, arrived_us, _) in enumerate(rng.sample(alerts, 150), -20):
+        start_ms = arrived_us // 1000 + rng.choice([0, 1, -1, -HOUR_MS, -2 * DAY_MS])
+        end_ms = arrived_us // 1000 + rng.choice([0, 1, 1, 1_000, HOUR_MS + 7])
+        windows.append((window_id, rng.choice([*_NAMES, None, None]), rng.choice(["api", "cron", None]), start_ms, end_ms, "work"))
+    return windows
+
+
+def _actions(rng: random.Random, calls: list[tuple]) -> list[tuple]:
+    actions = []
+    for record_id, _, called_us, *_ in calls + calls[:3] * 60:
+        for action in rng.choices(["acknowledge", "resolve", "reopen"] * 3 + ["note", "RESOLVE", None], k=rng.randrange(3)):
+            acted_us = called_us + rng.choice([-1_000, -1, 0, 1, 1_000, 1000 * rng.randrange(5 * HOUR_MS)])
+            actions.append((record_id, action, acted_us, acted_us + 1000 * rng.choice([0, 1, 5 * DAY_MS]), None))
+    return actions + actions[::7]

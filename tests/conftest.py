@@ -31,13 +31,18 @@ def spark():
     session.stop()
 
 
+class _Folders(dict):
+    """Looks for the recorded history only when a test asks for it, so that all others run without it."""
+
+    def __missing__(self, name: str) -> str:
+        return {"recorded": f"{os.environ['TEST_DATA_DIR']}/sf0.01"}[name]
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Data folders: recorded history, a small one full of edge cases, and one without any rows."""
-    folders = {"recorded": f"{os.environ['TEST_DATA_DIR']}/sf0.01"}
-    for name, tables in {"odd": builders.odd_tables(), "empty": {}}.items():
-        folders[name] = builders.write_datasets(tmp_path_factory.mktemp(name), tables)
-    return folders
+    generated = {"odd": builders.odd_tables(), "empty": {}}
+    return _Folders({name: builders.write_datasets(tmp_path_factory.mktemp(name), generated[name]) for name in generated})
 
 
 @pytest.fixture(params=["recorded", "odd", "empty"])

@@ -6,10 +6,12 @@ from unittest.mock import MagicMock
 import pytest
 
 from lullwatch import cli
+from lullwatch.analysis.incidents import periods
 from lullwatch.jobs import backfill
 from lullwatch.session import shared_folder
 from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import FolderTopic
+from lullwatch.streaming.incidents import history_table
 from tests.builders import MARCH_3_MS, records, write_datasets
 from tests.compare import rows_of
 
@@ -36,6 +38,9 @@ def test_the_monitor_and_the_upkeep_of_its_tables(spark, run, tmp_path, monkeypa
     run("redeliver --source @/out --warehouse @/w --url dry-run")
     assert rows_of(tables.outcomes.read().select("attempt", "outcome")) == [(1, "not_configured"), (2, "sent")]
 
+    run("lag --events @/in --alerts @/out --warehouse @/w --output @/lag")
+    assert rows_of(spark.read.parquet(str(tmp_path / "lag")).selectExpr("count(DISTINCT consumer_group)", "sum(pending)")) == [(4, 0)]
+
     run("merge events --source @/in --warehouse @/w")
     run("compact events --warehouse @/w")
     run("rollup 2025-03-03 --warehouse @/w --senders @/senders.parquet --table @/rollup")
@@ -43,9 +48,11 @@ def test_the_monitor_and_the_upkeep_of_its_tables(spark, run, tmp_path, monkeypa
     assert "|missing_event, count: 6|6 " in capsys.readouterr().out
 
     run("expire events --warehouse @/w")
-    run("superseded events --warehouse @/w")
     assert tables.events.read().isEmpty()
-    assert "version=0/day=2025-03-03" in capsys.readouterr().out
+    left_behind = capsys.readouterr()
+    assert "version=0/day=2025-03-03" in left_behind.out and "bytes" in left_behind.err
+    run("superseded events --warehouse @/w")
+    assert capsys.readouterr().out == left_behind.out
 
 
 @pytest.mark.parametrize(
@@ -55,6 +62,7 @@ def test_the_monitor_and_the_upkeep_of_its_tables(spark, run, tmp_path, monkeypa
         ("copy --prefix ALERT:", 6),
         ("dedup", 5),
         ("throttle", 1),
+        ("suppress --windows @/maintenance_windows.parquet --senders @/senders.parquet --table @/held", 6),
         ("gate --late @/late", 6),
         ("transitions", 1),
         ("bursts", 6),
@@ -91,6 +99,14 @@ def test_the_undelivered_watch_follows_the_outcomes_table(spark, run, tmp_path,
     assert FolderTopic(spark, tmp_path / "out").read().count() == flagged
 
 
+def test_the_incident_history_follows_the_outcomes_table(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.ROUTING_KEY_VARIABLE, "made-up-key")
+    (tmp_path / "actions").mkdir()
+    run("forward --source @/in --warehouse @/w --url dry-run --checkpoint @/forwarded --once")
+    run("incidents @/actions --warehouse @/w --table @/t --checkpoint @/tracked --once")
+    assert rows_of(periods(history_table(spark, tmp_path / "t").read()).select("state")) == [("open",)] * 6
+
+
 def test_a_backfill_takes_a_range_of_days_or_a_single_one(spark, run, source, tmp_path):
     source.publish(records(spark, [(MARCH_3_MS - 1, "a", None)]))
     for days in ("2025-03-02 2025-03-03", "2025-03-03"):

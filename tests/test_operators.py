@@ -17,7 +17,7 @@ from lullwatch.operators.graphs import connected_components, page_rank
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.quantiles import exact_quantiles
 from lullwatch.operators.runs import find_runs
-from lullwatch.operators.scans import following, in_even_slices, in_fixed_slices, preceding
+from lullwatch.operators.scans import PART, SLICE, following, in_even_slices, in_fixed_slices, preceding, scan
 from lullwatch.operators.spacing import group_into_pauses
 from lullwatch.operators.trailing import trailing_sum
 from lullwatch.session import overridden
@@ -79,10 +79,12 @@ def test_scans_over_fixed_slices(spark, rows):
 
 def test_scans_over_even_slices_split_a_single_instant(spark, scattered):
     order = ["ms", "id"]
-    sliced = in_even_slices(spark.range(3_000).selectExpr("'hot' AS key", "5L AS ms", "id"), ["key"], order)
-    assert max(row["count"] for row in sliced.groupBy("_slice").count().collect()) < 1_500
-    scanned = following(sliced, ["key"], order, next_id=lowest("id"))
-    assert rows_of(scanned.select("id", "next_id")) == [(n, n + 1 if n < 2_999 else None) for n in range(3_000)]
+    rows = spark.range(3_000).selectExpr("'hot' AS key", f"IF(id < 2990, 5L, id * {HOUR_MS}) AS ms", "id")
+    sliced = in_even_slices(rows, ["key"], order, rows_per_part=64)
+    assert max(row["count"] for row in sliced.groupBy(SLICE, PART).count().collect()) < 500
+    scanned = scan(sliced, ["key"], order, {"earlier": total(F.lit(1))}, {"next_id": lowest("id")})
+    expected = [(n, n, n + 1 if n < 2_999 else None) for n in range(3_000)]
+    assert rows_of(scanned.select("id", "earlier", "next_id")) == expected
 
 
 @few_examples
@@ -131,19 +133,31 @@ def test_pauses(spark, scattered, pause_ms):
 
 
 @pytest.mark.parametrize("breadths", [[2, 6, 20] * 5, [25, 25] + [2, 3] * 20], ids=["many storms", "two crowds"])
-@pytest.mark.parametrize(("min_lag_ms", "moments_per_block"), [(-1_000, 12), (1, 12), (-1_000, 1_000)])
-def test_repeated_coincidences(spark, breadths, min_lag_ms, moments_per_block):
-    rng = random.Random(moments_per_block)
+@pytest.mark.parametrize(("min_lag_ms", "moments_per_slice"), [(-1_000, 12), (1, 12), (-1_000, 1_000)])
+def test_repeated_coincidences(spark, breadths, min_lag_ms, moments_per_slice):
+    rng = random.Random(moments_per_slice)
     rows = [
         (f"k{key}", storm * 60_000 + rng.choice([0, 1, 500, 999, 1_000, 1_001, 2_000]))
         for storm, breadth in enumerate(breadths)
         for key in rng.sample(range(25), breadth)
     ]
     pairs = Counter((a, b) for (a, t), (b, u) in product(rows, rows) if a != b and min_lag_ms <= t - u <= 1_000)
-    result = repeated_coincidences(frame(spark, MOMENTS, rows), min_lag_ms, 1_000, 3, moments_per_block)
+    result = repeated_coincidences(frame(spark, MOMENTS, rows), min_lag_ms, 1_000, 3, moments_per_slice)
     assert rows_of(result) == in_order((*pair, weight) for pair, weight in pairs.items() if weight >= 3) != []
 
 
+def test_a_fleet_that_fails_together_three_times_loses_no_pair(spark):
+    storms = spark.range(900).selectExpr("string(id % 300) AS key", "id div 300 * 600000 + id % 300 * 3 AS ms")
+    pairs = repeated_coincidences(storms, -1_000, 1_000, 3, moments_per_slice=50)
+    assert rows_of(pairs.distinct().groupBy("weight").count()) == [(3, 300 * 299)]
+
+
+def test_two_failures_of_a_huge_fleet_are_not_gone_through(spark):
+    storms = spark.range(200_000).selectExpr("string(id div 2) AS key", "id % 2 * 600000 AS ms")
+    third = frame(spark, MOMENTS, [("7", 1_200_000), ("8", 1_200_001)])
+    assert rows_of(repeated_coincidences(storms.union(third), -1_000, 1_000, 3)) == [("7", "8", 3), ("8", "7", 3)]
+
+
 def test_components_of_chains_and_stars_that_span_many_batches(spark, scattered):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(150)]
     star = [("s", f"s{n}") for n in range(60)]
@@ -153,8 +167,8 @@ def test_components_of_chains_and_stars_that_span_many_batches(spark, scattered)
     assert all(row.node[0] == row.component[0] for row in members)
 
 
-@pytest.mark.parametrize("max_task_edges", [1, 100])
-def test_page_rank_inside_tasks_and_by_joins(spark, max_task_edges):
+@pytest.mark.parametrize("block_edges", [1, 100])
+def test_page_rank_whether_or_not_components_span_blocks(spark, block_edges):
     edges = [("0", "1", 3), ("1", "2", 1), ("2", "0", 1), ("2", "3", 9), ("0", "3", 1), ("4", "5", 2)]
     damping, transitions = 0.3, np.zeros((6, 6))
     for source, target, weight in edges:
@@ -162,5 +176,5 @@ def test_page_rank_inside_tasks_and_by_joins(spark, max_task_edges):
     transitions[:, transitions.sum(axis=0) == 0] = 1
     transitions /= transitions.sum(axis=0)
     expected = np.linalg.solve(np.eye(6) - damping * transitions, np.full(6, (1 - damping) / 6))
-    result = page_rank(frame(spark, "source string, target string, weight long", edges), damping, max_task_edges)
+    result = page_rank(frame(spark, "source string, target string, weight long", edges), damping, block_edges)
     assert [score for _, score in rows_of(result)] == pytest.approx(expected, rel=1e-9)

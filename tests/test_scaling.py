@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,14 @@ from pyspark.sql import functions as F
 from lullwatch.analysis.silences import SilenceRule, count_since_alert, missing_events
 from lullwatch.functions.clock import MINUTE_MS
 from lullwatch.operators.gaps import gaps_of, time_chains
+from lullwatch.operators.measures import total
+from lullwatch.operators.sizing import lookup
+from lullwatch.operators.spacing import group_into_pauses
 from lullwatch.operators.trailing import trailing_sum
 from lullwatch.plans import errors, lateness, models, outages, silences, topics
 from lullwatch.session import overridden
+from lullwatch.streaming import detectors, filters, metrics, patterns
+from tests.builders import encoded, records
 
 BUSY_ROWS = 600_000
 
@@ -74,6 +80,7 @@ def test_senders_are_broadcast_only_within_the_threshold(spark, recorded, capsys
         pytest.param(lambda rows: count_since_alert(rows, SilenceRule("sender")).where("run_no > 0"), id="scans"),
         pytest.param(lambda rows: gaps_of(time_chains(rows, ["sender"])), id="gaps"),
         pytest.param(lambda rows: trailing_sum(rows, ["sender"], "ms", MINUTE_MS, "sum").where("sum > 0"), id="sums"),
+        pytest.param(lambda rows: group_into_pauses(rows.selectExpr("sender AS key", "ms"), MINUTE_MS, n=total("ms")), id="pauses"),
     ],
 )
 def test_a_single_key_is_spread_over_tasks(busy, work):
@@ -84,3 +91,53 @@ def test_copies_of_one_instant_travel_as_a_count(spark):
     copies = spark.range(BUSY_ROWS).selectExpr("'busy' AS sender", "5L AS ms")
     chains = time_chains(copies, ["sender"]).agg(F.max(F.size("times")), F.sum("repeats"))
     assert tuple(chains.first()) == (2, BUSY_ROWS - 1)
+
+
+@pytest.mark.parametrize("detector", [detectors.start_arrival_detector, detectors.start_send_time_detector])
+def test_a_single_key_of_a_stream_is_spread_over_tasks(busy, source, target, once, detector):
+    source.publish(busy.where("record_id % 10 = 0").drop("ms"))
+    source.close()
+    detector(source.stream(), target, SilenceRule(), once).awaitTermination()
+    # Each task that finds runs publishes to a partition of its own.
+    sizes = [row["count"] for row in target.read().groupBy("partition_id").count().collect()]
+    assert sum(sizes) == BUSY_ROWS // 10 and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_without_a_broadcast_only_hot_keys_are_salted(spark, busy):
+    facts = busy.withColumn("sender", F.expr("IF(record_id % 2 = 0, 0, record_id div 20)"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup(facts, spark.range(BUSY_ROWS // 20).selectExpr("int(id) AS sender"), ["sender"], "ms", "inner")
+        tasks = joined.groupBy("sender").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"), F.count("*").alias("n"))
+        spread, rows = tasks.selectExpr("count_if(tasks > 1)", "sum(n)").first()
+        assert 1 <= spread <= 256 and rows == BUSY_ROWS and largest_task_share(joined) < 0.3
+
+
+def test_a_report_with_one_row_per_key_repeats_no_senders(spark, recorded, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "_salt" not in plan_of(silences.last_seen(spark, recorded), capsys)
+
+
+def test_running_counts_need_no_global_sort(spark, recorded, capsys):
+    assert not re.search("rangepartitioning|SinglePartition", plan_of(silences.count_since_alert(spark, recorded), capsys))
+
+
+def test_gaps_read_their_input_once(busy, capsys):
+    gaps = gaps_of(time_chains(busy, [])).where("gap_ms IS NULL")
+    gaps.collect()
+    assert plan_of(gaps, capsys).partition("Initial Plan")[0].count("Range (") == 1
+
+
+@pytest.mark.parametrize("job", ["status", "transitions", "throttle"])
+def test_a_batch_writes_state_only_for_the_keys_that_it_changes(spark, source, target, once, tmp_path, job):
+    starts = {
+        "status": lambda: metrics.start_sender_status(source.stream(), metrics.status_table(spark, f"{once.checkpoint}/t"), once),
+        "transitions": lambda: patterns.start_outage_transitions(source.stream(), target, SilenceRule("sender", 10**9), once),
+        "throttle": lambda: filters.start_throttle(source.stream(), target, once),
+    }
+    written = []
+    for ms, keys in ((0, 5_000), (MINUTE_MS, 30)):
+        heard = [(ms, str(key), encoded(key=str(key))) for key in range(keys)]
+        source.publish(records(spark, [*heard, (ms + 9_000, "0", encoded(key="0"))], first_id=ms))
+        starts[job]().awaitTermination()
+        written.append(sum(pq.read_metadata(file).num_rows for file in (tmp_path / "checkpoint").rglob("*.parquet")))
+    assert written[0] >= 5_000 and 30 <= written[1] - written[0] <= 31

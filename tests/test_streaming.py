@@ -14,16 +14,14 @@ from lullwatch.functions.alerts import stated_count
 from lullwatch.functions.clock import DAY_MS, arrival_ms
 from lullwatch.operators.records import decode_rows
 from lullwatch.plans import silences, streams
-from lullwatch.plans.detectors import RECORDS_BY_KEY_SQL, live_paging, missing_events_live
+from lullwatch.plans.detectors import RECORDS_BY_KEY_SQL, missing_events_live
 from lullwatch.plans.inputs import sender_rule
 from lullwatch.sources.datasets import load
 from lullwatch.sources.replay import Replay
 from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import FolderTopic, header
-from lullwatch.sources.webhook import Webhook, dry_run_endpoint
 from lullwatch.streaming import detectors, filters, metrics, patterns, relays
 from lullwatch.streaming.loaders import EVENT_FEED, start_loader
-from lullwatch.streaming.monitor import Monitor
 from lullwatch.streaming.runtime import RunOptions, start, stop_gently
 from tests.builders import MARCH_3_MS, encoded, payloads, records
 from tests.compare import assert_matches_sql, rows_of
@@ -105,7 +103,7 @@ class TestCrashesAndDisorder:
     def test_sender_status(self, spark, odd, events, once, tmp_path):
         status = metrics.status_table(spark, tmp_path / "status")
         run_with_crashes(metrics.start_sender_status, [events], status, options=once)
-        assert_matches_sql(status.read().drop("bucket"), streams.SENDER_STATUS_STREAM_SQL, odd)
+        assert_matches_sql(status.read(), streams.SENDER_STATUS_STREAM_SQL, odd)
 
     def test_throttle(self, odd, alerts, target, once):
         run_with_crashes(filters.start_throttle, [alerts], target, options=once)
@@ -137,6 +135,29 @@ def test_the_arrival_detector_counts_a_record_beyond_the_allowed_disorder(spark,
     assert counts(target) == [(100_030, 1), (150_030, 1), (200_030, 1)]
 
 
+def test_a_latecomer_inside_an_open_run_only_adds_to_its_count(spark, source, target, once, caplog):
+    for times in (range(0, 20_001, 20), [10_010]):
+        source.publish(records(spark, [(ms, "a", None) for ms in times]))
+        detectors.start_arrival_detector(source.stream(), target, SilenceRule("sender"), once).awaitTermination()
+    source.close()
+    detectors.start_arrival_detector(source.stream(), target, SilenceRule("sender"), once).awaitTermination()
+    assert counts(target) == [(20_030, 1_002)]
+    assert "behind the watermark" in caplog.text
+
+
+def test_one_clock_far_ahead_makes_nobody_else_late(spark, source, target, once, tmp_path):
+    late, alerts, year_2096_ms = FolderTopic(spark, tmp_path / "late"), FolderTopic(spark, tmp_path / "alerts"), 4 * 10**12
+    healthy = [(MARCH_3_MS + 20 * n, "a", MARCH_3_MS + 20 * n) for n in range(1, 51)]
+    ending = [(MARCH_3_MS + 2_000, "slow", MARCH_3_MS - 4_001), (MARCH_3_MS + 9_000, "b", MARCH_3_MS + 9_000)]
+    for sent in ([(MARCH_3_MS, "z", year_2096_ms)], healthy + ending):
+        source.publish(records(spark, [(ms, name, encoded(timestamp=clock)) for ms, name, clock in sent]))
+        detector = detectors.start_send_time_detector(source.stream(), alerts, SilenceRule("sender"), once, max_lead_ms=5_000)
+        detector.awaitTermination()
+    filters.start_lateness_gate(source.stream(), target, late, once.nested("gate")).awaitTermination()
+    assert counts(alerts) == [(MARCH_3_MS + 1_030, 50)]
+    assert (target.read().count(), rows_of(late.read().select("sender"))) == (51, [("slow",)])
+
+
 def test_a_batch_of_latecomers_does_not_trigger_an_open_incident_again(spark, source, target, once):
     for sent in ([(100_000, "a"), (200_000, "b")], [(50_000, "c")], [(300_000, "b")]):
         source.publish(records(spark, [(ms, sender, None) for ms, sender in sent]))
@@ -168,9 +189,9 @@ def test_the_wall_clock_detector_keeps_deadlines_over_a_restart_and_then_counts_
     started_ms = now_ms()
     source.publish(records(spark, [(0, "a", None)] * 3))
     run(detectors.await_input)
-    run(detectors.await_silence)
+    run(lambda query: detectors.await_silence(query, 1_500))
     source.publish(records(spark, [(0, "a", None)] * 2))
-    run(detectors.await_silence)
+    run(lambda query: detectors.await_silence(query, 1_500))
     (first_ms, first_count), (second_ms, second_count) = counts(target)
     assert (first_count, second_count) == (3, 2)
     assert started_ms + 1_500 <= first_ms < second_ms - 1_500 < now_ms() - 1_500
@@ -189,6 +210,18 @@ def test_a_live_job_alerts_although_no_further_record_comes(spark, source, targe
     assert counts(target) == [(sent_ms + 30, 1)]
 
 
+def test_the_wall_clock_of_a_live_job_waits_for_a_backlog(spark, target, once, tmp_path):
+    source = FolderTopic(spark, tmp_path / "backlog", batch_files=1)
+    for ms in (0, 20, 40):
+        source.publish(records(spark, [(ms, "a", None)]))
+    query = detectors.start_arrival_detector(source.stream(), target, SilenceRule("sender"), replace(once, once=False, live=True))
+    try:
+        detectors.await_input(query)
+    finally:
+        stop_gently(query)
+    assert counts(target) == [(70, 3)]
+
+
 def test_a_gentle_stop_lets_the_batch_under_way_be_committed(spark, source, once):
     under_way = threading.Event()
 
@@ -210,12 +243,6 @@ def test_wall_clock_alerts_account_for_every_record(spark, data_dir):
     assert result.where("alerts NOT BETWEEN 1 AND records").isEmpty()
 
 
-def test_every_record_is_paged_for_through_a_restart(spark, data_dir):
-    pages = live_paging(spark, data_dir)
-    assert_matches_sql(pages.groupBy("key").agg(F.sum("records").alias("records")), RECORDS_BY_KEY_SQL, data_dir)
-    assert pages.where("NOT paged OR page_delay_ms < 0").isEmpty()
-
-
 def test_a_loader_that_fails_between_its_writes_stores_each_record_once(spark, source, once, tmp_path, monkeypatch):
     tables, feed = Warehouse(spark, tmp_path), replace(EVENT_FEED, rows_per_file=2)
     source.publish(payloads(spark, [encoded(timestamp=MARCH_3_MS)] * 7 + [b"junk", None]).coalesce(1))
@@ -249,30 +276,3 @@ def test_a_copy_taps_every_record_and_resumes_without_doubling_any(spark, source
     relays.start_copy(source.stream(), target, once).awaitTermination()
     assert rows_of(target.read().select("record_id", "payload")) == [(0, b"two\nlines"), (1, None), (2, b"")]
     assert tap.seen() == ["DEBUG-INCOMING> ", "DEBUG-INCOMING> two\nlines"]
-
-
-def test_each_of_the_monitors_jobs_resumes_from_its_own_position(spark, source, target, once, tmp_path):
-    tables = Warehouse(spark, tmp_path)
-    monitor = Monitor(source, target, tables, Webhook(dry_run_endpoint, "made-up-key"), SilenceRule(), once)
-    source.publish(records(spark, [(1_000, "a", b"{}"), (10_000, "b", b"junk")]))
-    with monitor:
-        monitor.wait()
-    source.publish(records(spark, [(10_030, "c", b"{}")], first_id=2))
-    source.close()
-    with monitor:
-        monitor.wait()
-
-    assert not any(job.isActive for job in monitor.jobs.values())
-    assert rows_of(tables.alerts.read().select("timestamp", "event_count")) == [(1_030, 1), (10_060, 2)]
-    assert rows_of(tables.outcomes.read().select("outcome")) == [("sent",)] * 2
-    assert (tables.events.read().count(), tables.rejected_events.read().count()) == (2, 1)
-
-
-def test_the_monitor_stops_all_jobs_when_one_fails(spark, source, target, once, tmp_path, monkeypatch):
-    tables = Warehouse(spark, tmp_path)
-    monkeypatch.setattr(tables.events, "append", crash)
-    source.publish(payloads(spark, [b"{}"]))
-    monitor = Monitor(source, target, tables, Webhook(dry_run_endpoint, ""), SilenceRule(), replace(once, once=False))
-    with pytest.raises(StreamingQueryException), monitor:
-        monitor.wait()
-    assert not any(job.isActive for job in monitor.jobs.values())

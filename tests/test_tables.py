@@ -12,7 +12,8 @@ from lullwatch.jobs import adhoc, backfill, consumers, merges, rollups, upkeep
 from lullwatch.plans.tables import EVENTS_BY_DAY_SQL, compact_events_table
 from lullwatch.sources.datasets import SCHEMAS
 from lullwatch.sources.files import Folder
-from lullwatch.sources.tables import Warehouse
+from lullwatch.sources.keyed import KeyedTable
+from lullwatch.sources.tables import Warehouse, WriteConflict, commits_table
 from tests.builders import MARCH_3_MS, arrow_table, encoded, frame, payloads, records
 from tests.compare import assert_matches_sql, rows_of
 from tests.recording import crash, losing_first_attempts
@@ -98,6 +99,54 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(spark, tables, monk
     assert tables.events.usage()["1970-01-01"].files == 1
 
 
+def interleave(monkeypatch, other_writer, after: bool) -> None:
+    """Let another writer run just before, or just after, the next write of files."""
+    write = Folder.write
+
+    def interrupted(*arguments) -> None:
+        monkeypatch.setattr(Folder, "write", write)
+        steps = [other_writer, lambda: write(*arguments)]
+        for step in reversed(steps) if after else steps:
+            step()
+
+    monkeypatch.setattr(Folder, "write", interrupted)
+
+
+@pytest.mark.parametrize("rewrite", [upkeep.compact, lambda table: upkeep.expire(table, 1, DAY_MS + 1)])
+def test_a_rewrite_gives_way_to_an_append_beside_it(spark, tmp_path, monkeypatch, rewrite):
+    loader, keeper = Warehouse(spark, tmp_path).events, Warehouse(spark, tmp_path).events
+    loader.append(stamped(spark, 1, 2), rows_per_file=1)
+    interleave(monkeypatch, lambda: loader.append(stamped(spark, 3, 5 * DAY_MS)), after=True)
+    with pytest.raises(WriteConflict):
+        rewrite(keeper)
+    assert times_in(keeper) == [1, 2, 3, 5 * DAY_MS]
+    rewrite(keeper)
+    assert times_in(loader) == [1, 2, 3, 5 * DAY_MS]
+
+
+def test_an_append_fails_loudly_if_a_rewrite_overtakes_it(spark, tmp_path, monkeypatch):
+    loader, keeper = Warehouse(spark, tmp_path).events, Warehouse(spark, tmp_path).events
+    loader.append(stamped(spark, 1, 2), rows_per_file=1)
+    interleave(monkeypatch, lambda: upkeep.compact(keeper), after=False)
+    with pytest.raises(WriteConflict):
+        loader.append(stamped(spark, 3))
+    loader.append(stamped(spark, 3))
+    assert times_in(keeper) == [1, 2, 3]
+
+
+def test_a_keyed_table_keeps_each_keys_latest_rows_through_repeats_and_compaction(spark, tmp_path):
+    schema, expected = "key string, n long", {}
+    table = KeyedTable(spark, tmp_path, schema, compact_every=2)
+    for n, key in enumerate("abacbab"):
+        before = sorted(sum(expected.values(), []))
+        expected[key] = [(key, n)] * (1 + n % 2)
+        for _ in range(1 + n % 3 // 2 * 4):
+            table.upsert(frame(spark, schema, expected[key]), f"batch-{n}")
+        assert rows_of(table.read(before=f"batch-{n}")) == before
+    assert rows_of(table.read(frame(spark, "key string", [("a",), ("a",), ("z",)]))) == [("a", 5), ("a", 5)]
+    assert len(list(tmp_path.iterdir())) < 9
+
+
 def test_compaction_spreads_a_large_day_of_equal_rows_over_several_files(spark, tables):
     tables.events.append(stamped(spark, *[5] * 2_000), rows_per_file=100)
     upkeep.compact(tables.events, target_bytes=tables.events.usage()["1970-01-01"].size_bytes // 6 + 1)
@@ -189,7 +238,7 @@ def test_rolling_up_a_day_again_replaces_only_that_day(spark, tmp_path):
 
 
 def test_a_consumer_saves_its_position_only_after_handling_the_records(spark, tmp_path):
-    commits, topic = consumers.commits_table(spark, tmp_path), payloads(spark, [b"0", b"1", b"2"])
+    commits, topic = commits_table(spark, tmp_path), payloads(spark, [b"0", b"1", b"2"])
     far_future_us = 10**17
     saved = [("g", "alerts", 0, 3, 0), ("g", "alerts", 0, 1, far_future_us), ("other", "alerts", 0, 2, far_future_us)]
     commits.append(frame(spark, SCHEMAS["offset_commits"], saved))
@@ -197,3 +246,18 @@ def test_a_consumer_saves_its_position_only_after_handling_the_records(spark, tm
         consumers.consume(topic, "alerts", "g", commits, handle=crash)
     assert rows_of(consumers.consume(topic, "alerts", "g", commits).select("log_offset")) == [(1,), (2,)]
     assert consumers.consume(topic, "alerts", "g", commits).isEmpty()
+
+
+def test_published_records_are_consumed_once(spark, target, tmp_path):
+    def consumed() -> int:
+        return consumers.consume(target.read(), "alerts", "g", commits_table(spark, tmp_path / "commits")).count()
+
+    for size in (5, 2):
+        target.publish(frame(spark, "payload binary", [(b"x",)] * size))
+        assert (consumed(), consumed()) == (size, 0)
+
+
+def test_a_consumer_refuses_records_without_offsets(spark, tmp_path):
+    unplaced = payloads(spark, [b"x"]).withColumn("log_offset", F.lit(None).cast("long"))
+    with pytest.raises(ValueError, match="offset"):
+        consumers.consume(unplaced, "alerts", "g", commits_table(spark, tmp_path))

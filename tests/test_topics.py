@@ -9,7 +9,7 @@ from lullwatch.jobs.publishing import publish_events
 from lullwatch.plans.topics import ENCODE_EVENTS_SQL
 from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.replay import Replay
-from lullwatch.sources.topics import KafkaTopic, PublishError, from_kafka, header, open_topic, to_kafka
+from lullwatch.sources.topics import FolderTopic, KafkaTopic, PublishError, from_kafka, header, open_topic, to_kafka
 from tests.builders import frame, payloads, records
 from tests.compare import assert_matches_sql, rows_of
 from tests.recording import losing_first_attempts
@@ -24,6 +24,14 @@ def test_a_folder_takes_a_named_batch_once_and_gives_each_record_an_id(spark, ta
     assert rows_of(target.read().select(header("note"))) == [(None,), (None,), ("é",), ("é",)]
 
 
+def test_offsets_go_on_without_holes_from_one_publisher_to_the_next(spark, target):
+    batch = spark.range(0, 6, 1, 2).selectExpr("binary('x') AS payload")
+    for publisher in (target, FolderTopic(spark, target.folder.path), target):
+        publisher.publish(batch)
+    positions = target.read().select("partition_id", "log_offset")
+    assert rows_of(positions) == [(partition, offset) for partition in (0, 1) for offset in range(9)]
+
+
 def test_retried_tasks_publish_each_record_once(spark, target):
     target.publish(losing_first_attempts(spark.range(0, 50_000, 1, 2).selectExpr("binary(string(id)) AS payload")))
     counts = target.read().selectExpr("count(*)", "count(DISTINCT record_id)", "count(DISTINCT payload)")
@@ -83,6 +91,8 @@ def test_a_kafka_address_becomes_connector_options(spark):
         "maxOffsetsPerTrigger": "9",
     }
     assert topic.write_options["topic"] == "events"
+    assert topic.stream_options == topic.read_options
+    assert "maxOffsetsPerTrigger" in open_topic(spark, "kafka://one:9092/events").stream_options
 
 
 def test_records_survive_the_kafka_connectors_row_format(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lullwatch.jobs.redelivery import redeliver
-from lullwatch.sources.tables import outcomes_table
+from lullwatch.sources.tables import failures_table, outcomes_table
 from lullwatch.sources.webhook import HttpEndpoint, Request, Webhook
 from lullwatch.streaming.relays import start_forwarder
 from tests.builders import payloads
@@ -71,6 +71,21 @@ def test_a_restarted_forwarder_does_not_repeat_recorded_calls(spark, source, end
     assert tap.seen() == ["Received alert: 202", "Received alert: 202", "Received alert: 500"]
 
 
+def test_each_failed_post_is_logged_without_the_routing_key(spark, source, endpoint, outcomes, once, tmp_path, caplog):
+    log = failures_table(spark, tmp_path / "failures")
+    source.publish(payloads(spark, [b"202", b"500", b"no reply"]))
+    start_forwarder(source.stream(), Webhook(endpoint, KEY), outcomes, once, log=log).awaitTermination()
+    logged = rows_of(log.read().select("alert", "cause"))
+    assert [(alert, cause.split()[0]) for alert, cause in logged] == [("500", "http_error"), ("no reply", "transport_error")]
+    assert caplog.text.count("Paging failed") == 2
+    assert KEY not in f"{caplog.text} {logged}"
+
+
+def test_a_forwarder_without_a_routing_key_says_so(source, endpoint, outcomes, once, caplog):
+    start_forwarder(source.stream(), Webhook(endpoint, ""), outcomes, once).awaitTermination()
+    assert "nobody is being paged" in caplog.text
+
+
 def test_a_forwarder_that_dies_before_recording_posts_again(spark, source, endpoint, outcomes, once, monkeypatch):
     source.publish(payloads(spark, [b"202"]))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
