@@ -1,7 +1,7 @@
 """Connected components and PageRank on a DataFrame of edges ``(source, target)`` between named nodes."""
 
 from collections.abc import Iterator
-from itertools import batched, count
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -12,37 +12,36 @@ from lullwatch.session import checkpointed
 
 _TOLERANCE = 1e-12
 
-# How many Arrow batches of edges a task connects at once: a million edges under Spark's default batch size.
-_BATCHES_AT_ONCE = 100
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Return ``(node, component)`` for every node on an edge; a component is named after one of its nodes.
 
-    Each iteration merges whatever is connected within a batch of edges, then collapses the graph. Nodes are
-    merged towards a hash that changes every time, so that even a long chain shrinks by a constant factor.
+    Each iteration merges whatever is connected within a task's edges, then collapses the graph, until all tasks
+    agree on every node. Nodes are merged towards a hash that changes every time, so that even a long chain shrinks
+    by a constant factor. The edges are read more than once, so checkpoint costly ones first.
     """
     edges = edges.select("source", "target")
     node_type = edges.schema["source"].dataType.simpleString()
     members = None
     for iteration in count():
         drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(iteration), end) for end in ("source", "target")})
-        leaders = checkpointed(
-            drawn.hint("rebalance")
+        votes = checkpointed(
+            drawn.repartition(edges.count() // edges_per_task + 1)
             .mapInPandas(_local_leaders, f"node {node_type}, leader {node_type}, draw long")
             .groupBy("node")
-            .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
+            .agg(F.expr("min(struct(draw, leader)).leader AS leader"), F.expr("min(leader) <> max(leader) AS disputed"))
         )
+        leaders = votes.select("node", "leader")
         if members is None:
             members = leaders.toDF("node", "component")
         else:
             members = checkpointed(_follow(members, "component", leaders))
+        if not votes.where("disputed").count():
+            return members.select("node", "component")
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders).where("source <> target")
         edges = checkpointed(
             contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
         )
-        if edges.isEmpty():
-            return members.select("node", "component")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -51,8 +50,9 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Name, for each node of a batch, the node with the lowest draw that the batch connects it to."""
-    for batch in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
+    """Name, for each node of a task's edges, the node with the lowest draw that they connect it to."""
+    if parts := list(batches):
+        batch = pd.concat(parts)
         nodes, sources, targets = _numbered(batch)
         draws = np.empty(len(nodes), dtype=np.int64)
         draws[sources], draws[targets] = batch["source_draw"], batch["target_draw"]
@@ -100,12 +100,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, block_edges: int = 500_00
     flows = checkpointed(
         edges.join(nodes.toDF("source", "block", "total"), "source")
         .join(nodes.selectExpr("node AS target", "block AS target_block"), "target")
-        .select("block", "source", "target", "target_block", (damping * F.col("weight") / F.col("total")).alias("share"))
+        .selectExpr("block", "source", "target", "target_block", f"{damping}D * weight / total AS share")
     )
 
     state, under_way = nodes.selectExpr("block", "node", "0D AS mass", "1D AS arriving"), size
     while under_way > _TOLERANCE * size:
-        state = checkpointed(state.groupBy("block").cogroup(flows.groupBy("block")).applyInPandas(_settle, state.schema))
+        by_block = state.groupBy("block").cogroup(flows.groupBy("block"))
+        state = checkpointed(by_block.applyInPandas(_settle, state.schema))
         under_way = state.agg(F.sum("arriving")).first()[0]
     return state.where("mass > 0").select("node", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
 

@@ -158,10 +158,11 @@ def test_two_failures_of_a_huge_fleet_are_not_gone_through(spark):
     assert rows_of(repeated_coincidences(storms.union(third), -1_000, 1_000, 3)) == [("7", "8", 3), ("8", "7", 3)]
 
 
-def test_components_of_chains_and_stars_that_span_many_batches(spark, scattered):
+def test_components_of_chains_and_stars_that_span_many_tasks(spark, scattered):
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(150)]
     star = [("s", f"s{n}") for n in range(60)]
-    members = connected_components(frame(spark, "source string, target string", [*chain, *star, ("p", "p2")])).collect()
+    edges = frame(spark, "source string, target string", [*chain, *star, ("p", "p2")])
+    members = connected_components(edges, edges_per_task=40).collect()
     assert len({row.node for row in members}) == len(members)
     assert sorted(Counter((row.node[0], row.component) for row in members).values()) == [2, 61, 151]
     assert all(row.node[0] == row.component[0] for row in members)
