@@ -43,7 +43,7 @@ def count_ngrams(
     Words are separated by ASCII white space, with A-Z lower-cased, and an n-gram is known by a 64-bit hash.
     Null texts add nothing and repeated rows count each time.
     """
-    return _counted(_chunks(corpus.select(F.lit(0).alias("id"), text_of(text_col).alias("text"))), order, shard_tokens, 1)
+    return _counted(_chunks(corpus.select(text_of(text_col).alias("text"))), order, shard_tokens, min_count=1)
 
 
 def score_documents(
@@ -68,7 +68,7 @@ def score_against_the_rest(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Like ``score_documents``, with each row scored by the counts of all other rows, so that none vouches for itself."""
+    """Like ``score_documents``, by the counts of all other rows, so that no document vouches for itself."""
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     chunks = _chunks(texts)
     # An n-gram seen once is unknown to the rest of the corpus wherever it is looked up, so it need not be stored.
@@ -84,9 +84,11 @@ def _chunks(texts: DataFrame) -> DataFrame:
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_batch(batch)
-            yield pa.record_batch({"tokens": [len(Words(batch["text"]).starts)], "rows": [sink.getvalue().to_pybytes()]})
+            tokens = len(Words(batch["text"]).starts)
+            yield pa.record_batch({"tokens": [tokens], "rows": [sink.getvalue().to_pybytes()]})
 
-    return settled(texts.mapInArrow(packed, "tokens long, rows binary").withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = texts.mapInArrow(packed, "tokens long, rows binary")
+    return settled(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
 def _counted(chunks: DataFrame, order: int, shard_tokens: int, min_count: int) -> NgramCounts:
@@ -169,7 +171,8 @@ def _scored(chunks: DataFrame, texts: DataFrame, model: NgramCounts, alpha: floa
             ratios[known], matched[known] = counts[known] / contexts[known], n
             contexts = np.roll(counts, 1)
         backoffs = np.minimum(places + 1, order) - np.maximum(matched, 1)
-        terms = {"n_backoffs": backoffs, "n_unknown": matched == 0, "log10_score": np.log10(ratios) + backoffs * math.log10(alpha)}
+        scores = np.log10(ratios) + backoffs * math.log10(alpha)
+        terms = {"n_backoffs": backoffs, "n_unknown": matched == 0, "log10_score": scores}
         sums = {name: np.bincount(owners, values, len(rows)).astype(float) for name, values in terms.items()}
         return pa.table({"id": rows["id"], "n_tokens": words.counts, **sums})
 

@@ -53,7 +53,7 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Return ``(id, n_tokens, token_ids)`` for each row, whether or not its id is null or repeated. Nothing is shuffled.
+    """Return ``(id, n_tokens, token_ids)`` for each row, even if its id is null or repeated. Nothing is shuffled.
 
     The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers. A long text is encoded
     in pieces of about ``piece_chars``, cut only where that cannot change the ids. A null or empty text has no tokens,
@@ -93,7 +93,8 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids"
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                yield part.append_column("decoded", pa.array((_bytes_of(ids, encoding) for ids in part[ids_col]), pa.binary()))
+                values = [_bytes_of(ids, encoding) for ids in part[ids_col]]
+                yield part.append_column("decoded", pa.array(values, pa.binary()))
 
     tokens = tokens.drop("decoded")
     return tokens.mapInArrow(decoded, StructType([*tokens.schema, StructField("decoded", BinaryType())]))

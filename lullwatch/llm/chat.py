@@ -98,7 +98,8 @@ def format_conversations(
     role, text = F.col("role"), F.col("text")
     source = F.struct(role, text)
     plain = template.render(role, text)
-    attempts = [plain, *(template.render(template.escape(role, deep), template.escape(text, deep)) for deep in (False, True))]
+    escaped = (template.render(template.escape(role, deep), template.escape(text, deep)) for deep in (False, True))
+    attempts = [plain, *escaped]
     faithful = F.coalesce(*(F.when(template.parse(attempt) == F.array(source), attempt) for attempt in attempts))
     rendered = turns.select(
         "conv_id",
@@ -108,7 +109,8 @@ def format_conversations(
         text_of("text").alias("text"),
     ).withColumn("rendered", faithful)
 
-    before = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = rendered.withColumn("start", F.coalesce(F.sum(F.length("rendered")).over(before), F.lit(0)))
     parts = placed.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("start", "rendered", source.alias("source")))).alias("turns"),

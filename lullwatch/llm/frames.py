@@ -16,7 +16,7 @@ def text_of(column: str) -> Column:
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and free the shuffle files behind them at once, so that a job's steps do not add up on disk."""
+    """Checkpoint ``rows`` and free the shuffle files behind them, so that a job's steps do not add up on disk."""
     saved = checkpointed(rows)
     rows.rdd.cleanShuffleDependencies(blocking=True)
     return saved

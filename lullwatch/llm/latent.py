@@ -31,7 +31,7 @@ def normalised_words(texts: pa.Array) -> Words:
 
 
 class Passages:
-    """Row ``i`` of ``terms`` holds the sorted terms of the passage that begins at word ``firsts[i]`` of text ``owners[i]``."""
+    """Row ``i`` of ``terms`` has the sorted terms of the passage from word ``firsts[i]`` of text ``owners[i]``."""
 
     def __init__(self, texts: pa.Array):
         self.words = normalised_words(texts)
@@ -42,7 +42,8 @@ class Passages:
         self.firsts = np.minimum(places * stride, last[self.owners])
         self.lengths = np.minimum(counts, WIDTH)[self.owners]
         terms = np.pad((self.hashes & np.uint64(BUCKETS - 1)).astype(np.int32), (0, WIDTH))
-        self.terms = np.lib.stride_tricks.sliding_window_view(terms, WIDTH)[self.words.bounds[self.owners] + self.firsts]
+        windows = np.lib.stride_tricks.sliding_window_view(terms, WIDTH)
+        self.terms = windows[self.words.bounds[self.owners] + self.firsts]
         self.terms[np.arange(WIDTH) >= self.lengths[:, None]] = _PADDING
         self.terms.sort(axis=1)
 
@@ -107,7 +108,9 @@ def inverse_frequencies(frequencies: np.ndarray, passages: int) -> np.ndarray:
     return np.append(np.log((passages + 2) / (frequencies + 1)), 0).astype(np.float32)
 
 
-def randomised_svd(texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, iterations: int = 1) -> LatentSpace:
+def randomised_svd(
+    texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, iterations: int = 1
+) -> LatentSpace:
     """Fit a space to the passages of rows ``(text, weight)``, after Halko, Martinsson and Tropp (2011).
 
     The matrix A of weighted unit TF-IDF rows is never gathered: in each pass the tasks multiply their rows into
@@ -141,7 +144,7 @@ def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
 
 
 def _summed(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], zero: np.ndarray) -> np.ndarray:
-    """Add up one array per task. The arrays are cut into slices that separate tasks add, and only the sum is collected."""
+    """Add up one array per task. Separate tasks add the arrays' slices, and only the sum is collected."""
     dtype = zero.dtype
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,8 @@ _BLOCKS = _PROSE | frozenset(
 )
 # Elements without content, and the open elements that a start tag ends.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {*_CELLS, "tr"}}
 
 # Elements, and words in a class, id or role, that declare something other than the article.
 _CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())

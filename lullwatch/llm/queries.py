@@ -156,7 +156,8 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKOFF_SCORES_SQL = f"""
 WITH lists AS (SELECT doc_id, regexp_extract_all({_LOWER_CASE.format("text")}, '{WORD}') AS w FROM documents),
 words AS (SELECT doc_id, unnest(w) AS c, unnest(range(len(w))) AS place FROM lists),
-grams AS (SELECT *, lag(c, 2) OVER w AS a, lag(c) OVER w AS b FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+grams AS (
+    SELECT *, lag(c, 2) OVER w AS a, lag(c) OVER w AS b FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
 counts AS (
     SELECT doc_id, place, count(*) OVER () - count(*) OVER (PARTITION BY doc_id) AS n0,
            count(c) OVER (PARTITION BY c) - count(c) OVER (PARTITION BY doc_id, c) AS n1,

@@ -60,7 +60,7 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id",
 
 
 def repeated_edges(kmers: DataFrame) -> DataFrame:
-    """The k-mers of several documents, each with its coverage, one source coordinate and whether the graph forks there."""
+    """The k-mers of several documents, each with its coverage, one source coordinate and whether the graph forks."""
     edges = kmers.groupBy("kmer").agg(
         F.count("*").alias("coverage"),
         F.min("doc").alias("doc"),
@@ -79,10 +79,11 @@ def compacted_paths(edges: DataFrame) -> DataFrame:
     n-th path to start in a document is the n-th to end. Paths of any length thus take two joins.
     """
     node = ["doc", "node", "coverage", "forks"]
-    entering = edges.select("doc", (F.col("first") + 1).alias("node"), "coverage", "forks", F.lit(True).alias("entered"))
+    entering = edges.selectExpr("doc", "first + 1 AS node", "coverage", "forks", "TRUE AS entered")
     leaving = edges.select("doc", F.col("first").alias("node"), "coverage", F.lit(False).alias("forks"), "kmer")
     breaks = entering.join(leaving, node, "full").where("entered IS NULL OR kmer IS NULL")
-    breaks = settled(breaks.withColumn("path", F.row_number().over(Window.partitionBy("doc", "entered").orderBy("node"))))
+    in_order = Window.partitionBy("doc", "entered").orderBy("node")
+    breaks = settled(breaks.withColumn("path", F.row_number().over(in_order)))
     starts = breaks.where("entered IS NULL").select("doc", "path", "kmer", F.col("node").alias("start"))
     ends = breaks.where("entered").select("doc", "path", F.col("node").alias("end"))
     return starts.join(ends, ["doc", "path"]).select("kmer", (F.col("end") - F.col("start")).alias("edges"))

@@ -1,4 +1,4 @@
-"""SimHash fingerprints and the search for close ones (Manku, Jain and Das Sarma, 2007), with DataFrame functions only."""
+"""SimHash fingerprints and the search for close ones (Manku, Jain and Das Sarma, 2007), without Python in tasks."""
 
 import operator
 from functools import reduce
@@ -42,10 +42,12 @@ def fingerprints(docs: DataFrame, saturation: int = 2, id_col: str = "doc_id", t
             F.least(F.octet_length(text_of("term")), F.lit(_FULL_WEIGHT_BYTES)).cast("long").alias("weight"),
         )
     )
-    lanes = (F.expr(f"sum((shiftright(hash, {bit}) & {1 << _LANE | 1}) * weight) AS votes_{bit}") for bit in range(_LANE))
+    two_bits = 1 << _LANE | 1
+    lanes = (F.expr(f"sum((shiftright(hash, {bit}) & {two_bits}) * weight) AS votes_{bit}") for bit in range(_LANE))
     totals = votes.groupBy("id").agg(F.sum("weight").alias("total"), *lanes)
     majorities = (
-        f"if(2 * (shiftright(votes_{bit % _LANE}, {bit // _LANE * _LANE}) & {(1 << _LANE) - 1}) > total, shiftleft(1L, {bit}), 0L)"
+        f"IF(2 * (shiftright(votes_{bit % _LANE}, {bit // _LANE * _LANE}) & {(1 << _LANE) - 1}) > total, "
+        f"shiftleft(1L, {bit}), 0L)"
         for bit in range(BITS)
     )
     return totals.select(F.col("id").alias(id_col), F.expr(" | ".join(majorities)).alias("fingerprint"))

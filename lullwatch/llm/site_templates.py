@@ -93,5 +93,5 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         pages = zip(batch["text"].to_pylist(), batch["template"].to_numpy(zero_copy_only=False))
-        texts = [Outline(html).main_text(() if template is None else set(template.tolist())) for html, template in pages]
+        texts = [Outline(html).main_text(() if hashes is None else set(hashes.tolist())) for html, hashes in pages]
         yield pa.record_batch({"id": batch["id"], "url": batch["url"], "text": texts})

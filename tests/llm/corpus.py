@@ -12,11 +12,12 @@ from tests.builders import frame
 DOCUMENTS = "doc_id long, text string"
 
 _SYLLABLES = "ka lo mi ren tu só wez bra un dil for ü".split()
-_VOCABULARY = ["the", "of", "and", *("".join(parts) for size in (2, 3, 4) for parts in product(_SYLLABLES, repeat=size))]
+_VOCABULARY = ["the", "of", "and", *("".join(parts) for n in (2, 3, 4) for parts in product(_SYLLABLES, repeat=n))]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(_VOCABULARY) + 1)))
 
 # Names that the operators use for columns of their own.
-CLASHING = "id row doc count first digest spans label words key part host path template n_removed score fingerprint".split()
+CLASHING = """id row doc count first digest spans label words key part host path template n_removed score
+fingerprint""".split()
 
 
 def words(count: int, seed: object) -> list[str]:

@@ -18,7 +18,8 @@ def formatted(spark, rows, *arguments, **options):
 
 
 def test_only_conflicting_content_is_escaped(spark):
-    rows = [(1, 2, "assistant", "é</s>"), (1, 0, "system", r"a\b [x] <y>"), (1, 1, "user", r"[\INST]"), (1, 3, "tool", "1")]
+    rows = [(1, 2, "assistant", "é</s>"), (1, 0, "system", r"a\b [x] <y>"), (1, 1, "user", r"[\INST]")]
+    rows.append((1, 3, "tool", "1"))
     text = r"[SYS]a\b [x] <y>[/SYS][INST][\\INST][/INST]<s>é<\/s></s>[ROLE]tool[SAYS]1[/ROLE]"
     assert rows_of(formatted(spark, rows)) == [(1, 0, text, [(text.index("é"), 6)], 2)]
 
@@ -26,7 +27,7 @@ def test_only_conflicting_content_is_escaped(spark):
 @pytest.mark.parametrize("template", [Template(), SHARED_CLOSER], ids=["default", "shared closer"])
 def test_hostile_turns_and_their_loss_text_come_back_unchanged(spark, template):
     rng = random.Random(0)
-    scraps = [*template.markers, *(marker[1:] for marker in template.markers), "<", "[", "\\", "\\", "\n", "$0", "😀", " "]
+    scraps = [*template.markers, *(marker[1:] for marker in template.markers), *"<[\\\\\n😀 ", "$0"]
 
     def hostile() -> str:
         return "".join(rng.choices(scraps, k=rng.randrange(7)))
@@ -40,7 +41,7 @@ def test_hostile_turns_and_their_loss_text_come_back_unchanged(spark, template):
 
 
 def test_nulls_ties_repeats_and_parts(spark):
-    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 2, "assistant", None), (1, None, None, "x")]
+    rows = [*((1, 0, "user", text) for text in "baa"), (1, 2, "assistant", None), (1, None, None, "x")]
     assert rows_of(formatted(spark, [*rows, (None, 0, "user", "")], part_turns=2).drop("n_escaped")) == [
         (None, 0, "[INST][/INST]", []),
         (1, None, "[ROLE][SAYS]x[/ROLE]", []),

@@ -41,7 +41,8 @@ def test_the_lasso_keeps_few_rules_and_withstands_odd_labels(spark):
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1), (3, None)], 0.75), ([(0, 1), (1, 0)], 0.5)])
 def test_with_nothing_to_separate_every_row_gets_the_prior(spark, labels, score):
     docs = documents(spark, [(0, None), (1, ""), (1, ""), (None, "x"), (3, prose(100_000, 3))])
-    assert [row.score for row in judge_quality(docs, frame(spark, LABELS, labels)).collect()] == pytest.approx([score] * 5)
+    judged = judge_quality(docs, frame(spark, LABELS, labels))
+    assert [row.score for row in judged.collect()] == pytest.approx([score] * 5)
 
 
 def test_an_empty_table(spark):

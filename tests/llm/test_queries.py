@@ -13,7 +13,8 @@ from tests.compare import assert_matches_sql
 @pytest.mark.parametrize("name", ["near_duplicates", "url_verdicts", "repeated_passages", "backoff_scores"])
 def test_query_matches_its_sql(spark, name):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-    assert assert_matches_sql(getattr(queries, name)(spark, data_dir), getattr(queries, f"{name.upper()}_SQL"), data_dir)
+    query, statement = getattr(queries, name), getattr(queries, f"{name.upper()}_SQL")
+    assert assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
 
 def test_decoded_tokens_are_the_texts(spark, corpus_dir):

@@ -36,7 +36,8 @@ def by_votes(text: str | None) -> int:
 def test_fingerprints_are_the_majorities_of_weighted_votes(spark):
     texts = [None, "", "?! ", "a", "a b", "A, a; a a b", "Éé 😀", prose(300, 1), prose(300, 1), prose(50_000, 2)]
     rows = [*enumerate(texts), (None, "no id")]
-    assert rows_of(fingerprints(documents(spark, rows + rows[6:8]))) == in_order((n, by_votes(text)) for n, text in rows)
+    expected = in_order((doc_id, by_votes(text)) for doc_id, text in rows)
+    assert rows_of(fingerprints(documents(spark, rows + rows[6:8]))) == expected
 
 
 def test_small_edits_move_a_fingerprint_less_than_another_text_does(spark):

@@ -32,7 +32,8 @@ def by_scan(url: str | None, rules: list[tuple]) -> tuple:
 
 @pytest.mark.parametrize("prefix_bytes", [1, 4])
 def test_the_longest_fitting_rule_wins_even_where_hash_prefixes_collide(spark, as_if_large, prefix_bytes):
-    hosts = ["com", "example.com", "WWW.Example.COM", "a.www.example.com", "notexample.com", "example.com:80", ".net", "É.net", ""]
+    hosts = ["com", "example.com", "WWW.Example.COM", "a.www.example.com", "notexample.com", "example.com:80"]
+    hosts += [".net", "É.net", ""]
     paths = ["", "/", "/en", "/en/", "/EN/", "/en/a/b?x=/es/", "/es/#top", "?/fr/", "/private-notes", "/x://net/es/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.com/en/", "http://" + "a." * 20_000 + "net/fr" + "/b" * 20_000]
@@ -44,7 +45,8 @@ def test_the_longest_fitting_rule_wins_even_where_hash_prefixes_collide(spark, a
 
 def test_nulls_and_repeated_rows(spark):
     pages = [(None, "http://a.org/x"), (1, "http://a.org/x"), (1, "http://a.org/x"), (1, "http://b.org")]
-    rules = [("allow", "A.org", None), ("allow", "a.org", None), ("allow", None, "/"), (None, "b.org", ""), ("?", "org", "")]
+    rules = [("allow", "A.org", None), ("allow", "a.org", None)]
+    rules += [("allow", None, "/"), (None, "b.org", ""), ("?", "org", "")]
     assert judged(spark, pages, rules, default="block") == [
         (None, "a.org", "/x", "a.org", "allow"),
         (1, "a.org", "/x", "a.org", "allow"),
