@@ -41,7 +41,8 @@ def timelines(moments: DataFrame) -> DataFrame:
     """
     incident, order = ["record_id"], ["ms"]
     merged = moments.groupBy("record_id", "ms").agg(F.max("rank").alias("rank"), F.max("paged").alias("paged"))
-    placed = preceding(in_fixed_slices(merged), incident, order, opened=highest("paged"), last=highest(F.struct("ms", "rank")))
+    last = highest(F.struct("ms", "rank"))
+    placed = preceding(in_fixed_slices(merged), incident, order, opened=highest("paged"), last=last)
     begins = F.expr("IF(opened, rank <> last.rank, paged)")
     ended = following(placed, incident, order, to_ms=lowest(F.when(begins, F.col("ms"))))
     state = F.when(begins, F.get(F.lit(list(STATES.values())), "rank"))
@@ -58,7 +59,7 @@ def response_times(alerts: DataFrame, calls: DataFrame, actions: DataFrame, send
 
     An acknowledgement after the first resolution does not count.
     """
-    opened = calls.where(call_succeeded()).groupBy("record_id").agg(F.min(F.unix_millis("called_at")).alias("opened_ms"))
+    opened = calls.where(call_succeeded()).groupBy("record_id").agg(F.expr("min(unix_millis(called_at)) AS opened_ms"))
     opened = checkpointed(opened)
     firsts = (
         lookup(actions, opened, ["record_id"], salt_by="acted_at", how="inner")
@@ -68,7 +69,8 @@ def response_times(alerts: DataFrame, calls: DataFrame, actions: DataFrame, send
         .agg(*(F.expr(f"min(IF(action = '{name}', wait_ms, NULL)) AS {name}") for name in ("acknowledge", "resolve")))
         .selectExpr("record_id", "IF(resolve < acknowledge, NULL, acknowledge) AS ack_ms", "resolve AS resolve_ms")
     )
-    keyed = with_document(alerts, ALERT_TEXTS).select("record_id", string_field(F.col("document"), "key").alias("sender"))
+    sender = string_field(F.col("document"), "key").alias("sender")
+    keyed = with_document(alerts, ALERT_TEXTS).select("record_id", sender)
     incidents = checkpointed(
         with_service(keyed, senders, salt_by="record_id")
         .join(opened, "record_id")

@@ -26,6 +26,8 @@ from lullwatch.operators.records import with_document
 from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
+_BLOCK = ("scope", "width", "block")
+
 # Each width divides the next.
 _WIDTHS = (1, 40, SECOND_MS, MINUTE_MS, HOUR_MS, *(DAY_MS * 32**power for power in range(5)))
 
@@ -34,7 +36,8 @@ def with_key_and_time(alerts: DataFrame) -> DataFrame:
     """Add a raw alert's ``key``, if it is a string, and ``alert_ms``: its plausible ``timestamp``, else its arrival."""
     document = F.col("document")
     stated = timestamp_of(document, digits_only=True)
-    fields = {"key": string_field(document, "key"), "alert_ms": F.when(is_plausible(stated), stated).otherwise(arrival_ms())}
+    alert_ms = F.when(is_plausible(stated), stated).otherwise(arrival_ms())
+    fields = {"key": string_field(document, "key"), "alert_ms": alert_ms}
     return with_document(alerts, ALERT_TEXTS).withColumns(fields).drop("document")
 
 
@@ -54,19 +57,19 @@ class MaintenancePlan:
             F.least("end_ms", F.lit(LATEST_MS + 1)).alias("end"),
         ).where("scope IS NOT NULL AND start < end")
         stretches = spans.select("window_id", "scope", F.inline(F.array(*_stretches()))).where("low < high")
-        blocks = stretches.selectExpr("window_id", "scope", "width", "explode(sequence(low, high - width, width)) AS block")
-        self._blocks = checkpointed(blocks.groupBy("scope", "width", "block").agg(F.min("window_id").alias("window_id")))
+        blocks = stretches.selectExpr("*", "explode(sequence(low, high - width, width)) AS block")
+        self._blocks = checkpointed(blocks.groupBy(*_BLOCK).agg(F.min("window_id").alias("window_id")))
         self._widths = sorted(self._blocks.agg(F.collect_set("width")).first()[0])
 
     def with_window(self, alerts: DataFrame) -> DataFrame:
-        """Add to alerts with a ``record_id``, ``key`` and ``alert_ms`` the least ``window_id`` that covers them, or null."""
+        """Add the least ``window_id`` that covers each alert ``(record_id, key, alert_ms)``, or null."""
         served = lookup(alerts.select("record_id", "key", "alert_ms"), self._services, ["key"], salt_by="record_id")
         asked = (
             served.withColumn("scope", F.explode(F.array_compact(F.array(*_scopes("key")))))
             .withColumn("width", F.explode(F.lit(self._widths).cast("array<long>")))
             .selectExpr("record_id", "scope", "width", "alert_ms - pmod(alert_ms, width) AS block")
         )
-        hits = lookup(asked, self._blocks, ["scope", "width", "block"], salt_by="record_id", how="inner")
+        hits = lookup(asked, self._blocks, _BLOCK, salt_by="record_id", how="inner")
         return alerts.join(hits.groupBy("record_id").agg(F.min("window_id").alias("window_id")), "record_id", "left")
 
 
@@ -86,5 +89,6 @@ def _stretches() -> list[Column]:
     stretches = [stretch(_WIDTHS[-1], *whole(_WIDTHS[-1]))]
     for width, wider in pairwise(_WIDTHS):
         (low, high), (inner_low, inner_high) = whole(width), whole(wider)
-        stretches += [stretch(width, low, F.least(inner_low, high)), stretch(width, F.greatest(inner_low, inner_high), high)]
+        stretches.append(stretch(width, low, F.least(inner_low, high)))
+        stretches.append(stretch(width, F.greatest(inner_low, inner_high), high))
     return stretches

@@ -253,7 +253,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
     table = _tables(spark, args)[0]
     if paths := table.superseded():
         print(*paths, sep="\n")
-        print(f"These {len(paths)} folders still hold {table.superseded_bytes():,} bytes, for you to delete.", file=sys.stderr)
+        print(f"These folders still hold {table.superseded_bytes():,} bytes, for you to delete.", file=sys.stderr)
 
 
 @_command("merge", _STORED, _SOURCE)

@@ -23,7 +23,7 @@ class Reader(NamedTuple):
     def save_position(self, handled: DataFrame) -> None:
         """Note the offsets that follow the handled records."""
         ends = handled.dropna(subset=POSITION).groupBy("partition_id").agg(_next_offset()).coalesce(1)
-        labels = {"consumer_group": F.lit(self.group), "topic": F.lit(self.topic), "committed_at": F.current_timestamp()}
+        labels = {"consumer_group": F.lit(self.group), "topic": F.lit(self.topic), "committed_at": F.now()}
         self.commits.append(ends.withColumns(labels))
 
 

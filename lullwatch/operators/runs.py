@@ -27,7 +27,7 @@ def run_window(ms: str, reach_ms: Column) -> Column:
 
 
 class EarlierRuns(NamedTuple):
-    """Runs found in earlier input, with the columns that :func:`find_runs` returns. None has a row after ``until_ms``."""
+    """Runs found in earlier input up to ``until_ms``, with the columns that :func:`find_runs` returns."""
 
     runs: DataFrame
     until_ms: Column | int

@@ -53,7 +53,7 @@ def _pause_starts(placed: DataFrame, pause_ms: int) -> DataFrame:
 
 
 def _crossings(hours: Iterator[pa.RecordBatch], pause_ms: int) -> Iterator[pa.RecordBatch]:
-    """List each time at which an hour's last pause could start, with the latest entry into the hour that leads there."""
+    """List each time at which an hour's last pause could start, with the latest entry that leads there."""
     for batch in hours:
         sizes = batch["times"].value_lengths().to_numpy()
         times = batch["times"].flatten().to_numpy()

@@ -25,7 +25,8 @@ def maintenance_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "maintenance")
     plan = MaintenancePlan(load(spark, data_dir, "maintenance_windows"), load(spark, data_dir, "senders"))
     passed, held_back = workspace.topic("alerts"), incidents.held_back_table(spark, workspace.path("held_back"))
-    with Replay(load(spark, data_dir, "alert_topic").select("record_id", "arrived_at", "payload"), close=False) as replay:
+    alerts = load(spark, data_dir, "alert_topic").select("record_id", "arrived_at", "payload")
+    with Replay(alerts, close=False) as replay:
         replay.play(incidents.start_suppression(replay.topic.stream(), plan, passed, held_back, workspace.options))
     both = with_key_and_time(passed.read()).unionByName(held_back.read(), allowMissingColumns=True)
     return both.selectExpr("record_id", "key", "alert_ms", "window_id IS NOT NULL AS suppressed", "window_id")
@@ -73,12 +74,14 @@ def incident_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCIDENT_RESPONSE_TIMES_SQL = f"""
 WITH waits AS (
-    SELECT record_id, min(wait) FILTER (action = 'resolve') AS resolve, min(wait) FILTER (action = 'acknowledge') AS seen,
+    SELECT record_id, min(wait) FILTER (action = 'resolve') AS resolve,
+           min(wait) FILTER (action = 'acknowledge') AS seen,
            CASE WHEN resolve IS NULL OR seen <= resolve THEN seen END AS ack
     FROM {_ACTIONS} GROUP BY record_id)
 SELECT coalesce(service, 'unknown') AS service, {sql.day("opened_ms")} AS day, count(*) AS incidents,
        count(ack) AS acknowledged, count(resolve) AS resolved, avg(ack) AS mean_ack_ms,
        {sql.quantile("ack", 90)} AS p90_ack_ms, avg(resolve) AS mean_resolve_ms,
        {sql.quantile("resolve", 90)} AS p90_resolve_ms
-FROM {_KEYED_ALERTS} JOIN {_OPENED} USING (record_id) LEFT JOIN waits USING (record_id) LEFT JOIN senders ON sender = key
+FROM {_KEYED_ALERTS} JOIN {_OPENED} USING (record_id)
+LEFT JOIN waits USING (record_id) LEFT JOIN senders ON sender = key
 GROUP BY 1, 2"""

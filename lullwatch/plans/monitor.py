@@ -63,7 +63,9 @@ def monitor_fault_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.alerts.read().selectExpr("'alert_loader'", "1", "1", "0", "0"),
         tables.rejected_alerts.read().selectExpr("'alert_loader'", "1", "0", "1", "0"),
         tables.outcomes.read().selectExpr("'forwarder'", "1", f"int(outcome = '{SENT}')", "0", "0"),
-        tables.failures.read().selectExpr("flow", "0", "0", f"int(kind = '{FAILED_POST}')", f"int(kind = '{FAILED_FLOW}')"),
+        tables.failures.read().selectExpr(
+            "flow", "0", "0", f"int(kind = '{FAILED_POST}')", f"int(kind = '{FAILED_FLOW}')"
+        ),
     ]
     figures = ["records", "done", "rejected", "read_errors"]
     by_flow = reduce(DataFrame.union, (rows.toDF("flow", *figures) for rows in tallies)).groupBy("flow")
@@ -71,11 +73,13 @@ def monitor_fault_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONITOR_FAULT_RECOVERY_SQL = f"""
-WITH raised AS (SELECT count(*) AS alerts, count(*) FILTER (timestamp % 10 = 0) AS refused FROM ({SILENCE_DETECTOR_JOB_SQL})),
+WITH raised AS (
+    SELECT count(*) AS alerts, count(*) FILTER (timestamp % 10 = 0) AS refused FROM ({SILENCE_DETECTOR_JOB_SQL})),
 heard AS (SELECT count(*) AS events, count(doc) AS objects FROM {sql.RECORDS})
 SELECT * FROM (
     SELECT unnest(['detector', 'event_loader', 'alert_loader', 'forwarder']) AS flow,
-           unnest([events, events, alerts, alerts]) AS records, unnest([alerts, objects, alerts, alerts - refused]) AS done,
+           unnest([events, events, alerts, alerts]) AS records,
+           unnest([alerts, objects, alerts, alerts - refused]) AS done,
            unnest([0, events - objects, 0, refused]) AS rejected, 1::BIGINT AS read_errors
     FROM raised, heard)
 WHERE records > 0"""
@@ -85,12 +89,14 @@ def monitor_reader_positions(spark: SparkSession, data_dir: str, pause_ms: int =
     """Run the monitor's flows up to a moment and then to the end, and report their lag after either phase."""
     workspace = Workspace(spark, "positions")
     tables, topics = Warehouse(spark, workspace.root), {name: workspace.topic(name) for name in (EVENTS, ALERTS)}
-    monitor = Monitor(*topics.values(), tables, _ACCEPTING, SilenceRule(), workspace.once, raised=workspace.topic("raised"))
+    elsewhere = workspace.topic("raised")
+    monitor = Monitor(*topics.values(), tables, _ACCEPTING, SilenceRule(), workspace.once, raised=elsewhere)
     recorded = {EVENTS: load(spark, data_dir, "event_topic"), ALERTS: load(spark, data_dir, "alert_topic")}
     readers = spark.sql(f"VALUES {', '.join(map(repr, FLOWS.items()))}").toDF("consumer_group", "topic")
 
     def lag_after(phase: int) -> DataFrame:
-        return consumer_lag(both_topics(spark, data_dir), tables.commits.read(), readers).withColumn("phase", F.lit(phase))
+        lag = consumer_lag(both_topics(spark, data_dir), tables.commits.read(), readers)
+        return lag.withColumn("phase", F.lit(phase))
 
     lags = [lag_after(0)]
     phased = {name: _in_phases(records, pause_ms) for name, records in recorded.items()}
@@ -100,7 +106,8 @@ def monitor_reader_positions(spark: SparkSession, data_dir: str, pause_ms: int =
         with monitor:
             monitor.wait()
         lags.append(lag_after(phase))
-    handled = F.lag("pending").over(Window.partitionBy("consumer_group", "partition_id").orderBy("phase")) - F.col("pending")
+    by_phase = Window.partitionBy("consumer_group", "partition_id").orderBy("phase")
+    handled = F.lag("pending").over(by_phase) - F.col("pending")
     return (
         reduce(DataFrame.union, lags)
         .select("phase", "consumer_group", "topic", "partition_id", "next_offset", handled.alias("handled"), "pending")
@@ -111,7 +118,7 @@ def monitor_reader_positions(spark: SparkSession, data_dir: str, pause_ms: int =
 MONITOR_READER_POSITIONS_SQL = f"""
 WITH phased AS (
     SELECT topic, partition_id, log_offset,
-           1 + (bool_or(ms >= {SECOND_WEEK_MS}) OVER (PARTITION BY topic, partition_id ORDER BY log_offset))::INT AS added
+           1 + max((ms >= {SECOND_WEEK_MS})::INT) OVER (PARTITION BY topic, partition_id ORDER BY log_offset) AS added
     FROM {sql.BOTH_TOPICS})
 SELECT phase, consumer_group, topic, partition_id, max(log_offset + 1) FILTER (added <= phase) AS next_offset,
        count(*) FILTER (added = phase) AS handled, count(*) FILTER (added > phase) AS pending
@@ -129,7 +136,8 @@ def live_paging(spark: SparkSession, data_dir: str, threshold_ms: int = SECOND_M
     workspace, records = Workspace(spark, "paging"), load(spark, data_dir, "event_topic")
     tables, alerts = Warehouse(spark, workspace.root), FaultyTopic(workspace.topic("alerts"), crashing_writes=1)
     with Replay(records, cuts=even_cuts(records, 2), close=False) as replay:
-        monitor = _rehearsal(replay.topic, alerts, tables, _ACCEPTING, SilenceRule("sender", threshold_ms), workspace.options)
+        rule = SilenceRule("sender", threshold_ms)
+        monitor = _rehearsal(replay.topic, alerts, tables, _ACCEPTING, rule, workspace.options)
         replay.release()
         with monitor:
             monitor.await_flow("detector", await_input)
@@ -160,7 +168,7 @@ def live_paging(spark: SparkSession, data_dir: str, threshold_ms: int = SECOND_M
 
 
 def total_silence_paging(
-    spark: SparkSession, data_dir: str, threshold_ms: int = 5 * SECOND_MS, pause_ms: int = SECOND_WEEK_MS, batches: int = 4
+    spark: SparkSession, data_dir: str, threshold_ms: int = 5_000, pause_ms: int = SECOND_WEEK_MS, batches: int = 4
 ) -> DataFrame:
     """Give the default monitor two backlogs, each followed by total silence, and return the pages that it sends.
 
@@ -169,7 +177,8 @@ def total_silence_paging(
     workspace, records = Workspace(spark, "silence"), load(spark, data_dir, "event_topic")
     batch_files = spark.sparkContext.defaultParallelism
     records_per_file = min(math.ceil(records.count() / (batches * batch_files)), RECORDS_PER_FILE)
-    events = FolderTopic(spark, workspace.path("topics/events"), batch_files=batch_files, records_per_file=records_per_file)
+    events = FolderTopic(spark, workspace.path("backlog"), batch_files=batch_files, records_per_file=records_per_file)
+    rule = SilenceRule(threshold_ms=threshold_ms)
     tables, alerts = Warehouse(spark, workspace.root), workspace.topic("alerts")
 
     def await_page() -> None:
@@ -177,7 +186,7 @@ def total_silence_paging(
         monitor.await_flow("forwarder")
 
     events.publish(records.where(arrival_ms() < pause_ms))
-    with _rehearsal(events, alerts, tables, _ACCEPTING, SilenceRule(threshold_ms=threshold_ms), workspace.options) as monitor:
+    with _rehearsal(events, alerts, tables, _ACCEPTING, rule, workspace.options) as monitor:
         await_page()
         events.publish(records.where(arrival_ms() >= pause_ms))
         await_page()

@@ -169,7 +169,7 @@ class Table:
         newest_first = sorted((int(_value(name)) for name in self._folder.committed("version=*")), reverse=True)
         listed = {version: self._listed.get(version) or self._partitions_in(version) for version in newest_first}
         self._listed = listed
-        return {partition: version for version in reversed(newest_first[versions_ago:]) for partition in listed[version]}
+        return {part: version for version in reversed(newest_first[versions_ago:]) for part in listed[version]}
 
     def _partitions_in(self, version: int) -> list[str]:
         return [_value(name.split("/")[1]) for name in self._folder.glob(self._name(version, "*"))]

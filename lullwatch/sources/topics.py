@@ -202,7 +202,8 @@ class FolderTopic(Topic):
             self._counted |= uncounted
         ends = F.from_json(F.lit(json.dumps(self._ends)), "map<string, long>")
         offset = F.zeroifnull(ends[F.spark_partition_id().cast("string")])
-        return dict(zip(POSITION, [F.spark_partition_id(), offset + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)]))
+        row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        return {"partition_id": F.spark_partition_id(), "log_offset": offset + row}
 
 
 class KafkaTopic(Topic):

@@ -31,7 +31,7 @@ def log_failed_flow(log: Table, flow: str, failure: Exception) -> None:
 def log_failed_posts(log: Table | None, calls: DataFrame) -> None:
     """Record each failed call with its alert and reason. Of a flood, the process's log shows the first few."""
     cause = F.concat_ws(" ", "outcome", "http_status", "error_text").alias("cause")
-    failed = calls.where(F.col("outcome") != SENT).select("record_id", F.col("summary").alias("alert"), cause, "called_at")
+    failed = calls.where(F.col("outcome") != SENT).select("record_id", F.expr("summary AS alert"), cause, "called_at")
     shown = failed.select("record_id", F.substring("alert", 1, 200), "cause").take(_LINES_PER_BATCH + 1)
     for call in shown[:_LINES_PER_BATCH]:
         logger.error("Paging failed for record %s, %r: %s", *call)

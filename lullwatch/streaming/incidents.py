@@ -39,7 +39,9 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TIMELINE_SCHEMA, key="record_id")
 
 
-def start_incident_history(actions: DataFrame, calls: DataFrame, history: KeyedTable, options: RunOptions) -> StreamingQuery:
+def start_incident_history(
+    actions: DataFrame, calls: DataFrame, history: KeyedTable, options: RunOptions
+) -> StreamingQuery:
     """Rewrite, after each batch of the two streams, the timelines of the incidents that it touches.
 
     Neither repeated rows nor the order of delivery matter, so a late action corrects what was written before.

@@ -106,7 +106,9 @@ class Monitor:
         for job in self.jobs.values():
             stop_gently(job)
 
-    def await_flow(self, name: str, wait: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable) -> None:
+    def await_flow(
+        self, name: str, wait: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable
+    ) -> None:
         """Wait on a flow's job, by default until it has handled all there is, through any restarts."""
         flow, failed = self._flows[name], None
         while not flow.given_up:

@@ -190,14 +190,16 @@ def _windows(rng: random.Random, alerts: list[tuple]) -> list[tuple]:
     for window_id, (_, _, _, arrived_us, _) in enumerate(rng.sample(alerts, 150), -20):
         start_ms = arrived_us // 1000 + rng.choice([0, 1, -1, -HOUR_MS, -2 * DAY_MS])
         end_ms = arrived_us // 1000 + rng.choice([0, 1, 1, 1_000, HOUR_MS + 7])
-        windows.append((window_id, rng.choice([*_NAMES, None, None]), rng.choice(["api", "cron", None]), start_ms, end_ms, "work"))
+        sender, service = rng.choice([*_NAMES, None, None]), rng.choice(["api", "cron", None])
+        windows.append((window_id, sender, service, start_ms, end_ms, "work"))
     return windows
 
 
 def _actions(rng: random.Random, calls: list[tuple]) -> list[tuple]:
     actions = []
     for record_id, _, called_us, *_ in calls + calls[:3] * 60:
-        for action in rng.choices(["acknowledge", "resolve", "reopen"] * 3 + ["note", "RESOLVE", None], k=rng.randrange(3)):
+        for _ in range(rng.randrange(3)):
+            action = rng.choice(["acknowledge", "resolve", "reopen"] * 3 + ["note", "RESOLVE", None])
             acted_us = called_us + rng.choice([-1_000, -1, 0, 1, 1_000, 1000 * rng.randrange(5 * HOUR_MS)])
             actions.append((record_id, action, acted_us, acted_us + 1000 * rng.choice([0, 1, 5 * DAY_MS]), None))
     return actions + actions[::7]

@@ -42,7 +42,9 @@ class _Folders(dict):
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Data folders: recorded history, a small one full of edge cases, and one without any rows."""
     generated = {"odd": builders.odd_tables(), "empty": {}}
-    return _Folders({name: builders.write_datasets(tmp_path_factory.mktemp(name), generated[name]) for name in generated})
+    return _Folders(
+        {name: builders.write_datasets(tmp_path_factory.mktemp(name), tables) for name, tables in generated.items()}
+    )
 
 
 @pytest.fixture(params=["recorded", "odd", "empty"])

@@ -111,7 +111,11 @@ EXPECTED = {
         *[("a", 1200, 1201, 1, 3), ("a", 1301, None, 699, 26)],
         *[("b", 1230, 1500, 270, None), ("b", 1530, None, 470, None), (" A", 1930, None, 70, None)],
     ],
-    "daily_availability": [("a", DAY_ONE, 1000, 300, 0.3), ("b", DAY_ONE, 800, 60, 0.075), (" A", DAY_ONE, 100, 30, 0.3)],
+    "daily_availability": [
+        ("a", DAY_ONE, 1000, 300, 0.3),
+        ("b", DAY_ONE, 800, 60, 0.075),
+        (" A", DAY_ONE, 100, 30, 0.3),
+    ],
     "service_recovery_stats": [("api", 2, 2, 135.5, 1, 270, 115.0)],
     "service_blackouts": [("api", 1301, 1500, 199, 2), ("api", 1530, None, 470, 1)],
     "peak_silent_senders": [(0, 0, 3, 1930)],
@@ -136,7 +140,8 @@ EXPECTED = {
     "alert_source_resume": [(4, 0, 3, 'Received alert: {"key": "a"}'), (5, 0, 4, "Received alert: ")],
     "corrupt_records": [
         *[("events", 6, 1, 8, "not_json", 4), ("events", 7, 1, 9, "null_payload", None)],
-        *[("events", 8, 1, 10, "not_object", 2), ("alerts", 4, 0, 3, "no_timestamp", 12), ("alerts", 5, 0, 4, "empty", 0)],
+        ("events", 8, 1, 10, "not_object", 2),
+        *[("alerts", 4, 0, 3, "no_timestamp", 12), ("alerts", 5, 0, 4, "empty", 0)],
     ],
     "payload_field_drift": [
         ("events", "type", "string", 5, 1000, 1201, True),
@@ -204,7 +209,8 @@ EXPECTED = {
         *[(4, "a", 301_000, True, 8), (5, None, 301_000, False, None)],
     ],
     "incident_state_history": [
-        *[(1, 1010, 1110, "open"), (1, 1110, 1310, "acknowledged"), (1, 1310, 1400, "resolved"), (1, 1400, None, "open")],
+        *[(1, 1010, 1110, "open"), (1, 1110, 1310, "acknowledged")],
+        *[(1, 1310, 1400, "resolved"), (1, 1400, None, "open")],
         *[(2, 62_001, 62_500, "resolved"), (2, 62_500, None, "acknowledged"), (3, 360_999, None, "open")],
     ],
     "incident_response_times": [("api", DAY_ONE, 3, 1, 2, 100.0, 100, 150.0, 300)],
@@ -222,7 +228,11 @@ def results(request, spark, tmp_path_factory):
     data_dir = write_datasets(tmp_path_factory.mktemp("fleet"), FLEET)
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(lambda query: rows_of(query(spark.newSession(), data_dir)), all_queries()[name]) for name in names}
+
+    def run(name: str) -> list[tuple]:
+        return rows_of(all_queries()[name](spark.newSession(), data_dir))
+
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

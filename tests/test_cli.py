@@ -39,7 +39,8 @@ def test_the_monitor_and_the_upkeep_of_its_tables(spark, run, tmp_path, monkeypa
     assert rows_of(tables.outcomes.read().select("attempt", "outcome")) == [(1, "not_configured"), (2, "sent")]
 
     run("lag --events @/in --alerts @/out --warehouse @/w --output @/lag")
-    assert rows_of(spark.read.parquet(str(tmp_path / "lag")).selectExpr("count(DISTINCT consumer_group)", "sum(pending)")) == [(4, 0)]
+    lag = spark.read.parquet(str(tmp_path / "lag"))
+    assert rows_of(lag.selectExpr("count(DISTINCT consumer_group)", "sum(pending)")) == [(4, 0)]
 
     run("merge events --source @/in --warehouse @/w")
     run("compact events --warehouse @/w")

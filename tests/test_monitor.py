@@ -63,11 +63,12 @@ def test_each_flow_resumes_from_its_own_position_and_reports_it(spark, source, t
     assert (tables.events.read().count(), tables.rejected_events.read().count()) == (2, 1)
 
 
-def test_a_loader_that_keeps_failing_is_logged_and_does_not_end_paging(spark, source, target, tables, once, monkeypatch):
+def test_a_failing_loader_is_logged_and_does_not_end_paging(spark, source, target, tables, once, monkeypatch):
     monkeypatch.setattr(tables.events, "append", crash)
     source.publish(payloads(spark, [b"{}"]))
     options = replace(once, once=False)
-    with Monitor(source, target, tables, WEBHOOK, SilenceRule(), options, start_arrival_detector, max_failures=2) as monitor:
+    monitor = Monitor(source, target, tables, WEBHOOK, SilenceRule(), options, start_arrival_detector, max_failures=2)
+    with monitor:
         with pytest.raises(StreamingQueryException):
             monitor.wait()
         source.close()

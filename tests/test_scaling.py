@@ -1,6 +1,7 @@
 """What keeps the queries fast on large inputs: narrow scans, checked broadcasts and busy keys that are split."""
 
 import re
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,7 +81,10 @@ def test_senders_are_broadcast_only_within_the_threshold(spark, recorded, capsys
         pytest.param(lambda rows: count_since_alert(rows, SilenceRule("sender")).where("run_no > 0"), id="scans"),
         pytest.param(lambda rows: gaps_of(time_chains(rows, ["sender"])), id="gaps"),
         pytest.param(lambda rows: trailing_sum(rows, ["sender"], "ms", MINUTE_MS, "sum").where("sum > 0"), id="sums"),
-        pytest.param(lambda rows: group_into_pauses(rows.selectExpr("sender AS key", "ms"), MINUTE_MS, n=total("ms")), id="pauses"),
+        pytest.param(
+            lambda rows: group_into_pauses(rows.selectExpr("sender AS key", "ms"), MINUTE_MS, n=total("ms")),
+            id="pauses",
+        ),
     ],
 )
 def test_a_single_key_is_spread_over_tasks(busy, work):
@@ -107,7 +111,8 @@ def test_without_a_broadcast_only_hot_keys_are_salted(spark, busy):
     facts = busy.withColumn("sender", F.expr("IF(record_id % 2 = 0, 0, record_id div 20)"))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup(facts, spark.range(BUSY_ROWS // 20).selectExpr("int(id) AS sender"), ["sender"], "ms", "inner")
-        tasks = joined.groupBy("sender").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"), F.count("*").alias("n"))
+        by_sender = joined.withColumn("task", F.spark_partition_id()).groupBy("sender")
+        tasks = by_sender.agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("n"))
         spread, rows = tasks.selectExpr("count_if(tasks > 1)", "sum(n)").first()
         assert 1 <= spread <= 256 and rows == BUSY_ROWS and largest_task_share(joined) < 0.3
 
@@ -118,7 +123,8 @@ def test_a_report_with_one_row_per_key_repeats_no_senders(spark, recorded, capsy
 
 
 def test_running_counts_need_no_global_sort(spark, recorded, capsys):
-    assert not re.search("rangepartitioning|SinglePartition", plan_of(silences.count_since_alert(spark, recorded), capsys))
+    plan = plan_of(silences.count_since_alert(spark, recorded), capsys)
+    assert not re.search("rangepartitioning|SinglePartition", plan)
 
 
 def test_gaps_read_their_input_once(busy, capsys):
@@ -130,14 +136,14 @@ def test_gaps_read_their_input_once(busy, capsys):
 @pytest.mark.parametrize("job", ["status", "transitions", "throttle"])
 def test_a_batch_writes_state_only_for_the_keys_that_it_changes(spark, source, target, once, tmp_path, job):
     starts = {
-        "status": lambda: metrics.start_sender_status(source.stream(), metrics.status_table(spark, f"{once.checkpoint}/t"), once),
-        "transitions": lambda: patterns.start_outage_transitions(source.stream(), target, SilenceRule("sender", 10**9), once),
-        "throttle": lambda: filters.start_throttle(source.stream(), target, once),
+        "status": partial(metrics.start_sender_status, status=metrics.status_table(spark, f"{once.checkpoint}/t")),
+        "transitions": partial(patterns.start_outage_transitions, target=target, rule=SilenceRule("sender", 10**9)),
+        "throttle": partial(filters.start_throttle, target=target),
     }
     written = []
     for ms, keys in ((0, 5_000), (MINUTE_MS, 30)):
         heard = [(ms, str(key), encoded(key=str(key))) for key in range(keys)]
         source.publish(records(spark, [*heard, (ms + 9_000, "0", encoded(key="0"))], first_id=ms))
-        starts[job]().awaitTermination()
+        starts[job](source.stream(), options=once).awaitTermination()
         written.append(sum(pq.read_metadata(file).num_rows for file in (tmp_path / "checkpoint").rglob("*.parquet")))
     assert written[0] >= 5_000 and 30 <= written[1] - written[0] <= 31

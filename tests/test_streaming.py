@@ -146,12 +146,13 @@ def test_a_latecomer_inside_an_open_run_only_adds_to_its_count(spark, source, ta
 
 
 def test_one_clock_far_ahead_makes_nobody_else_late(spark, source, target, once, tmp_path):
-    late, alerts, year_2096_ms = FolderTopic(spark, tmp_path / "late"), FolderTopic(spark, tmp_path / "alerts"), 4 * 10**12
+    late, alerts = FolderTopic(spark, tmp_path / "late"), FolderTopic(spark, tmp_path / "alerts")
+    rule, year_2096_ms = SilenceRule("sender"), 4 * 10**12
     healthy = [(MARCH_3_MS + 20 * n, "a", MARCH_3_MS + 20 * n) for n in range(1, 51)]
     ending = [(MARCH_3_MS + 2_000, "slow", MARCH_3_MS - 4_001), (MARCH_3_MS + 9_000, "b", MARCH_3_MS + 9_000)]
     for sent in ([(MARCH_3_MS, "z", year_2096_ms)], healthy + ending):
         source.publish(records(spark, [(ms, name, encoded(timestamp=clock)) for ms, name, clock in sent]))
-        detector = detectors.start_send_time_detector(source.stream(), alerts, SilenceRule("sender"), once, max_lead_ms=5_000)
+        detector = detectors.start_send_time_detector(source.stream(), alerts, rule, once, max_lead_ms=5_000)
         detector.awaitTermination()
     filters.start_lateness_gate(source.stream(), target, late, once.nested("gate")).awaitTermination()
     assert counts(alerts) == [(MARCH_3_MS + 1_030, 50)]
@@ -214,7 +215,8 @@ def test_the_wall_clock_of_a_live_job_waits_for_a_backlog(spark, target, once, t
     source = FolderTopic(spark, tmp_path / "backlog", batch_files=1)
     for ms in (0, 20, 40):
         source.publish(records(spark, [(ms, "a", None)]))
-    query = detectors.start_arrival_detector(source.stream(), target, SilenceRule("sender"), replace(once, once=False, live=True))
+    options = replace(once, once=False, live=True)
+    query = detectors.start_arrival_detector(source.stream(), target, SilenceRule("sender"), options)
     try:
         detectors.await_input(query)
     finally:

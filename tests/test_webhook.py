@@ -76,7 +76,7 @@ def test_each_failed_post_is_logged_without_the_routing_key(spark, source, endpo
     source.publish(payloads(spark, [b"202", b"500", b"no reply"]))
     start_forwarder(source.stream(), Webhook(endpoint, KEY), outcomes, once, log=log).awaitTermination()
     logged = rows_of(log.read().select("alert", "cause"))
-    assert [(alert, cause.split()[0]) for alert, cause in logged] == [("500", "http_error"), ("no reply", "transport_error")]
+    assert {alert: cause.split()[0] for alert, cause in logged} == {"500": "http_error", "no reply": "transport_error"}
     assert caplog.text.count("Paging failed") == 2
     assert KEY not in f"{caplog.text} {logged}"
 
