@@ -68,6 +68,19 @@ class RuleEnsemble:
         return "\n".join([f"{self.intercept:+.3f}", *lines])
 
 
+def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = 0.7) -> DataFrame:
+    """Fit a rule ensemble and return ``(doc_id, held_out, score, predicted)`` for each row of ``docs``.
+
+    The labels of a quarter of the ids, chosen by CRC-32, are held out so that the model can be checked on them. Only
+    the text decides a score, and a null text is scored as an empty one. ``held_out`` is null for a null id.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    statistics = checkpointed(text_statistics(docs))
+    model = fit_rule_ensemble(statistics, labels.where(~held_out))
+    scores = statistics.select("doc_id", held_out.alias("held_out"), model.probability().alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
+
+
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return each row's id, null or repeated as it may be, and the ``STATISTICS`` of its whole text.
 

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullwatch.llm import backoff, byte_bpe, quality
+from lullwatch.llm import backoff, byte_bpe
 from lullwatch.llm.datasets import load
 from lullwatch.llm.decontamination import find_leaks
 from lullwatch.llm.frames import WORD, text_of
 from lullwatch.llm.lsh_forest import Forest, near_duplicate_groups
+from lullwatch.llm.quality import judge_quality
 from lullwatch.llm.repeated_spans import remove_repeated_spans
 from lullwatch.llm.site_templates import extract_main_text
 from lullwatch.llm.url_rules import judge_urls
-from lullwatch.session import checkpointed
-
-MIN_QUALITY = 0.7
 
 # The default URL rules: verdict, host and path.
 URL_RULES = (
@@ -179,12 +177,3 @@ FROM lists LEFT JOIN tokens USING (doc_id) GROUP BY doc_id
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, from a model that has not seen the labels of a quarter of them."""
     return judge_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
-
-
-def judge_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_QUALITY) -> DataFrame:
-    """Fit a rule ensemble and return ``(doc_id, held_out, score, predicted)`` for each row of ``docs``."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    statistics = checkpointed(quality.text_statistics(docs))
-    model = quality.fit_rule_ensemble(statistics, labels.where(~held_out))
-    scores = statistics.select("doc_id", held_out.alias("held_out"), model.probability().alias("score"))
-    return scores.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

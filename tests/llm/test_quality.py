@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lullwatch.llm.datasets import load
-from lullwatch.llm.quality import STATISTICS, Condition, RuleEnsemble, fit_rule_ensemble, text_statistics, tree_paths
-from lullwatch.llm.queries import judge_quality
+from lullwatch.llm.quality import (
+    STATISTICS,
+    Condition,
+    RuleEnsemble,
+    fit_rule_ensemble,
+    judge_quality,
+    text_statistics,
+    tree_paths,
+)
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import cluttered, documents, prose
