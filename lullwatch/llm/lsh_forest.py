@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lullwatch.llm.frames import settled, text_of
 from lullwatch.llm.words import LOWER_CASE, Words, expanded, in_slices, mixed, run_hashes
 from lullwatch.operators.graphs import connected_components, lowest_connected
+from lullwatch.operators.sizing import lookup
 
 _BATCHES_AT_ONCE = 32
 _BLOCK_DOCUMENTS = 1024
@@ -33,7 +34,7 @@ class Forest:
     Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``min_percent`` or more.
     Two at similarity s share no region with probability ``(1 - s ** min_depth) ** trees``: 5e-8 at the defaults.
     A region is followed from ``min_depth`` towards ``max_depth`` until it holds at most ``leaf_size`` documents.
-    A task confirms blocks of about ``block_shingles`` shingles.
+    A task confirms blocks of about ``block_bytes`` of text.
     """
 
     shingle_words: int = 5
@@ -42,7 +43,7 @@ class Forest:
     min_depth: int = 4
     max_depth: int = 12
     leaf_size: int = 6
-    block_shingles: int = 1_000_000
+    block_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         if not (0 < self.trees <= 256 and 0 < self.min_depth <= self.max_depth <= self.signature_size):
@@ -81,9 +82,7 @@ def near_duplicate_groups(
     distinct = settled(distinct)
 
     candidates = settled(_screened(_prefix_neighbours(distinct, forest), distinct, forest))
-    members = connected_components(candidates).toDF("id", "neighbourhood").join(distinct, "id")
-    weight = F.greatest("n_shingles", F.lit(forest.block_shingles // _BLOCK_DOCUMENTS)) / forest.block_shingles
-    members = settled(members.select("id", "neighbourhood", weight.alias("weight")).join(texts, "id").distinct())
+    members = settled(connected_components(candidates).toDF("id", "neighbourhood").join(texts, "id").distinct())
 
     components = _confirmed_components(members, forest)
     least = components.groupBy("component").agg(F.min("node").alias("least"))
@@ -91,7 +90,10 @@ def near_duplicate_groups(
     named = distinct.join(names, "id", "left").select("digest", F.coalesce("least", "id").alias("least"))
     component = F.coalesce("least", "id")
     return signed.join(named, "digest", "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
+        F.col("id").alias(id_col),
+        "n_shingles",
+        component.alias("component_id"),
+        (component == F.col("id")).alias("kept"),
     )
 
 
@@ -161,7 +163,7 @@ def _walk(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Reco
         yield pa.record_batch({"source": ids[left], "target": ids[right], "label": pa.nulls(len(left), pa.binary())})
         places = np.arange(len(ids))
         ends = stretch.filter(np.minimum(places, places[::-1]) < forest.leaf_size)
-        yield pa.record_batch({"source": ends["source"], "target": pa.nulls(len(ends), pa.int64()), "label": ends["label"]})
+        yield ends.append_column("target", pa.nulls(len(ends), pa.int64())).select(["source", "target", "label"])
 
 
 def _leaf_pairs(labels: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +199,7 @@ def _confirmed_components(members: DataFrame, forest: Forest) -> DataFrame:
     Most neighbourhoods fit one block. A larger one is dealt into blocks twice, which connects the bulk of a group of
     copies at linear cost. Only the documents left outside its largest group are then held against every block.
     """
-    members = members.join(_block_counts(members, "blocks"), "neighbourhood")
+    members = _with_blocks(members, _block_counts(members, forest), "blocks")
     dealt = members.withColumn("deal", _each_below(F.least("blocks", F.lit(2)))).withColumns(
         {"block": F.pmod(F.xxhash64("id", "deal"), "blocks"), "group": F.col("id"), "probe": F.lit(True)}
     )
@@ -207,23 +209,27 @@ def _confirmed_components(members: DataFrame, forest: Forest) -> DataFrame:
     split = members.where("blocks > 1").join(components.toDF("id", "group"), "id", "left")
     split = settled(split.withColumn("group", F.coalesce("group", "id")))
     sizes = split.groupBy("neighbourhood", "group").count()
-    largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    strays = split.join(largest, ["neighbourhood", "group"], "left_anti")
-    deals = _block_counts(strays, "deals")
-    probes = strays.join(deals, "neighbourhood").withColumns(
+    largest = settled(sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
+    strays = lookup(split, largest, ["neighbourhood"], salt_by="id").where("group <> largest").drop("largest")
+    deals = _block_counts(strays, forest)
+    probes = _with_blocks(strays, deals, "deals").withColumns(
         {"deal": F.pmod(F.xxhash64("id"), "deals"), "block": _each_below(F.col("blocks")), "probe": F.lit(True)}
     )
-    others = split.join(deals, "neighbourhood").withColumns(
+    others = _with_blocks(split, deals, "deals").withColumns(
         {"deal": _each_below(F.col("deals")), "block": F.pmod(F.xxhash64("id"), "blocks"), "probe": F.lit(False)}
     )
     missed = _links_by_block(probes.unionByName(others), forest)
-    return components if missed.isEmpty() else connected_components(links.union(missed))
+    return connected_components(links.union(missed)) if missed.count() else components
 
 
-def _block_counts(members: DataFrame, name: str) -> DataFrame:
-    # Decimals add up alike in any order, so that a repeated task deals the same blocks.
-    total = F.sum(F.col("weight").cast("decimal(20, 9)"))
-    return members.groupBy("neighbourhood").agg(F.ceil(total).cast("int").alias(name))
+def _block_counts(members: DataFrame, forest: Forest) -> DataFrame:
+    """How many blocks the neighbourhoods need that do not fit one."""
+    size = F.sum(F.greatest(F.octet_length("text"), F.lit(forest.block_bytes // _BLOCK_DOCUMENTS)))
+    return settled(members.groupBy("neighbourhood").agg(F.ceil(size / forest.block_bytes).alias("n")).where("n > 1"))
+
+
+def _with_blocks(members: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    return lookup(members, counts.toDF("neighbourhood", name), ["neighbourhood"], salt_by="id").fillna(1, [name])
 
 
 def _links_by_block(dealt: DataFrame, forest: Forest) -> DataFrame:
@@ -240,7 +246,7 @@ def _links_by_block(dealt: DataFrame, forest: Forest) -> DataFrame:
         return pa.table({"source": roots, "target": groups}).filter(roots != groups)
 
     keys = ["neighbourhood", "deal", "block"]
-    blocks = dealt.select(*keys, "group", "probe", "text").groupBy(*keys)
+    blocks = dealt.select(*keys, "group", "probe", "text").repartition(*keys).groupBy(*keys)
     return settled(blocks.applyInArrow(spanning_links, "source long, target long"))
 
 

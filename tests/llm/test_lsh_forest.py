@@ -29,7 +29,7 @@ def test_copies_chains_and_odd_texts(spark, as_if_large, size):
     for step in range(25):
         chain.append(edited(chain[-1], 3, step))
     numbered = [f"w{n}" for n in range(20)]
-    on_the_threshold = [" ".join(numbered[: size + 9]), " ".join(numbered[: size + 7]), " ".join(numbered[3 : size + 9])]
+    on_the_threshold = [" ".join(numbered[first : size + more]) for first, more in [(0, 9), (0, 7), (3, 9)]]
     long = prose(60_000, "long")
     odd = [None, None, "", " \t\n", "One", "oNE", "one  two", "ONE\ntwo", "É", "é", "a\xa0b", "x " * 500, "x " * 9]
     texts = [*chain, *on_the_threshold, long, edited(long, 50, 0), *odd, *(prose(80, n // 2) for n in range(40))]
@@ -43,7 +43,7 @@ def test_a_crowd_around_the_threshold_loses_no_link_between_its_blocks(spark):
     rows = [(n, edited(base, n % 10, n)) for n in range(400)]
     expected = all_pairs_groups(rows, 2)
     assert 20 < sum(kept for *_, kept in expected) < 200
-    forest = Forest(shingle_words=2, block_shingles=3_000)
+    forest = Forest(shingle_words=2, block_bytes=18_000)
     assert rows_of(near_duplicate_groups(documents(spark, rows), forest)) == expected
 
 
