@@ -72,13 +72,18 @@ class Outline:
         """The distinct hashes of the subtrees that are prose, or of those that are not."""
         return sorted({subtree for subtree, is_prose, _, _ in self.subtrees if is_prose == prose})
 
-    def main_text(self, template: Container[int] = ()) -> str:
-        """What is left without the template's subtrees and declared chrome; only the article, if one is declared."""
+    def delete(self, template: Container[int]) -> int:
+        """Take the subtrees with the template's hashes out of the main text; return how many blocks they held."""
         deleted = bytearray(len(self.blocks))
         for subtree, _, first, end in self.subtrees:
             if subtree in template:
                 deleted[first:end] = b"\1" * (end - first)
-        left = [block for block, gone in zip(self.blocks, deleted) if not gone and not block[1] & _CHROME]
+        self.blocks = [(text, flags | _CHROME * gone) for (text, flags), gone in zip(self.blocks, deleted)]
+        return sum(deleted)
+
+    def main_text(self) -> str:
+        """What is left without deleted subtrees and declared chrome; only the article, if one is declared."""
+        left = [(text, flags) for text, flags in self.blocks if not flags & _CHROME]
         article = [text for text, flags in left if flags & _ARTICLE]
         main = [text for text, flags in left if flags & _MAIN and not flags & _LINK]
         return "\n\n".join(article or main or [text for text, flags in left if not flags & _LINK])

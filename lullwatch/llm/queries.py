@@ -126,9 +126,9 @@ FROM lists LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article of each page, without its site's template."""
+    """The article of each page, and how many blocks of its site's template were deleted."""
     texts = extract_main_text(load(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
 
 
 # The same for pages whose article element holds nothing but a heading and paragraphs.

@@ -54,7 +54,7 @@ def site_templates(
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_col: str = "page_id") -> DataFrame:
-    """Return ``(id, url, text)`` for each row, by the given templates or else by those learned from ``pages``.
+    """Return ``(id, url, text, n_template_blocks)`` per row, by the given templates or those learned from ``pages``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
     order by an empty line. A page that declares an article keeps only that. Null, empty or all-template pages give the
@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_c
     """
     templates = site_templates(pages) if templates is None else templates.select("host", "template")
     sources = pages.select(F.col(id_col).alias("id"), "url", _host().alias("host"), _html().alias("text"))
-    schema = f"id {sources.schema['id'].dataType.simpleString()}, url string, text string"
+    schema = f"id {sources.schema['id'].dataType.simpleString()}, url string, text string, n_template_blocks long"
     extracted = lookup(sources, templates, ["host"], salt_by="id").mapInArrow(_main_texts, schema)
     return extracted.withColumnRenamed("id", id_col)
 
@@ -92,6 +92,9 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
-        pages = zip(batch["text"].to_pylist(), batch["template"].to_numpy(zero_copy_only=False))
-        texts = [Outline(html).main_text(() if hashes is None else set(hashes.tolist())) for html, hashes in pages]
-        yield pa.record_batch({"id": batch["id"], "url": batch["url"], "text": texts})
+        texts, deleted = [], []
+        for html, template in zip(batch["text"].to_pylist(), batch["template"].to_numpy(zero_copy_only=False)):
+            outline = Outline(html)
+            deleted.append(0 if template is None else outline.delete(set(template.tolist())))
+            texts.append(outline.main_text())
+        yield pa.record_batch({"id": batch["id"], "url": batch["url"], "text": texts, "n_template_blocks": deleted})

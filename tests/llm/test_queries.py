@@ -23,7 +23,9 @@ def test_decoded_tokens_are_the_texts(spark, corpus_dir):
 
 
 def test_main_texts_are_the_articles(spark, corpus_dir):
-    assert assert_matches_sql(queries.main_texts(spark, corpus_dir), queries.DECLARED_ARTICLES_SQL, corpus_dir)
+    texts = queries.main_texts(spark, corpus_dir)
+    assert assert_matches_sql(texts.drop("n_template_blocks"), queries.DECLARED_ARTICLES_SQL, corpus_dir)
+    assert not texts.where("n_template_blocks > 0").isEmpty()
 
 
 def test_every_document_gets_a_contamination_verdict(spark, corpus_dir):

@@ -12,7 +12,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def extracted(spark, rows) -> list[str]:
-    return [text for _, _, text in rows_of(extract_main_text(cluttered(frame(spark, PAGES, rows))))]
+    return [text for _, _, text, _ in rows_of(extract_main_text(cluttered(frame(spark, PAGES, rows))))]
 
 
 def unmarked(story: str, n: int) -> str:
