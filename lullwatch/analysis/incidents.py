@@ -26,10 +26,10 @@ TIMELINE_SCHEMA = "record_id long, ms long, rank int, paged boolean, state strin
 
 
 def incident_moments(actions: DataFrame, calls: DataFrame) -> DataFrame:
-    """Every accepted call and known action with the ``rank`` of the state that it sets, from tables or streams."""
+    """Every accepted call, and every known action with the ``rank`` of its state, from tables or streams."""
     rank = (F.array_position(F.lit(list(STATES)), F.col("action")) - 1).cast("int")
     acted = actions.where(rank >= 0).select("record_id", F.unix_millis("acted_at"), rank, F.lit(False))
-    paged = calls.where(call_succeeded()).select("record_id", F.unix_millis("called_at"), F.lit(0), F.lit(True))
+    paged = calls.where(call_succeeded()).select("record_id", F.unix_millis("called_at"), F.lit(None), F.lit(True))
     return acted.union(paged).toDF(*MOMENT_COLUMNS)
 
 
@@ -41,11 +41,12 @@ def timelines(moments: DataFrame) -> DataFrame:
     """
     incident, order = ["record_id"], ["ms"]
     merged = moments.groupBy("record_id", "ms").agg(F.max("rank").alias("rank"), F.max("paged").alias("paged"))
-    last = highest(F.struct("ms", "rank"))
-    placed = preceding(in_fixed_slices(merged), incident, order, opened=highest("paged"), last=last)
-    begins = F.expr("IF(opened, rank <> last.rank, paged)")
+    first_page = lowest(F.expr("IF(paged, ms, NULL)"))
+    last_action = highest(F.expr("IF(rank IS NULL, NULL, struct(ms, rank))"))
+    placed = preceding(in_fixed_slices(merged), incident, order, opened_ms=first_page, last=last_action)
+    begins = F.expr("IF(opened_ms IS NULL, paged, rank <> IF(last.ms >= opened_ms, last.rank, 0))")
     ended = following(placed, incident, order, to_ms=lowest(F.when(begins, F.col("ms"))))
-    state = F.when(begins, F.get(F.lit(list(STATES.values())), "rank"))
+    state = F.when(begins, F.get(F.lit(list(STATES.values())), F.zeroifnull("rank")))
     return ended.select(*MOMENT_COLUMNS, state.alias("state"), "to_ms")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import floor_to
+from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
 
@@ -23,9 +24,9 @@ def repeated_coincidences(
     width = max((max_lag_ms - min_lag_ms) // 2, 1)
     placed = checkpointed(moments.select("key", "ms", floor_to("ms", width).alias("bucket")))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    sizes = sizes.withColumn("slices", F.ceil(F.col("crowd") / moments_per_slice))
+    sizes = checkpointed(sizes.withColumn("slices", F.ceil(F.col("crowd") / moments_per_slice)))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("crowd"), "ms"))
-    placed = checkpointed(placed.join(sizes, "bucket").withColumn("deferred", rank < min_count))
+    placed = checkpointed(lookup(placed, sizes, ["bucket"], salt_by="key").withColumn("deferred", rank < min_count))
 
     ms = F.col("ms")
     reached = F.explode(F.sequence(floor_to(ms - max_lag_ms, width), floor_to(ms - min_lag_ms, width), F.lit(width)))
@@ -33,7 +34,7 @@ def repeated_coincidences(
     sources = placed.select(F.col("key").alias("source"), "ms", "deferred", reached.alias("bucket"))
     targets = placed.selectExpr("key AS target", "ms AS target_ms", "bucket", "pmod(hash(key), slices) AS slice")
 
-    searching = sources.where("NOT deferred").join(sizes, "bucket")
+    searching = lookup(sources.where("NOT deferred"), sizes, ["bucket"], salt_by="source", how="inner")
     met = searching.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice").join(targets, ["bucket", "slice"])
     candidates = met.where(lagging).where("source <> target").groupBy("source", "target").count()
     in_crowds = candidates.join(sources.where("deferred"), "source").join(targets, ["target", "bucket"]).where(lagging)

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
 _TOLERANCE = 1e-12
@@ -96,7 +97,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, block_edges: int = 500_00
     blocks = edge_count // block_edges + edges.sparkSession.sparkContext.defaultParallelism
     pieces = nodes.groupBy("component").agg(F.ceil(F.sum("n") / block_edges).alias("pieces"))
     block = F.expr(f"pmod(hash(component) + pmod(xxhash64(node), pieces), {blocks}) AS block")
-    nodes = checkpointed(nodes.join(pieces, "component").select("node", block, "total"))
+    nodes = checkpointed(lookup(nodes, pieces, ["component"], salt_by="node").select("node", block, "total"))
     flows = checkpointed(
         edges.join(nodes.toDF("source", "block", "total"), "source")
         .join(nodes.selectExpr("node AS target", "block AS target_block"), "target")

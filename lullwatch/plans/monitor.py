@@ -18,6 +18,7 @@ from lullwatch.operators.sizing import lookup
 from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.detectors import SILENCE_DETECTOR_JOB_SQL
 from lullwatch.plans.inputs import DUMMY_ROUTING_KEY, Workspace, both_topics
+from lullwatch.session import checkpointed
 from lullwatch.sources.datasets import load
 from lullwatch.sources.drills import FaultyTopic
 from lullwatch.sources.replay import Replay, even_cuts
@@ -96,7 +97,8 @@ def monitor_reader_positions(spark: SparkSession, data_dir: str, pause_ms: int =
 
     def lag_after(phase: int) -> DataFrame:
         lag = consumer_lag(both_topics(spark, data_dir), tables.commits.read(), readers)
-        return lag.withColumn("phase", F.lit(phase))
+        # Within one plan, Spark would take two reads of the commit log at different times for the same.
+        return checkpointed(lag.withColumn("phase", F.lit(phase)))
 
     lags = [lag_after(0)]
     phased = {name: _in_phases(records, pause_ms) for name, records in recorded.items()}

@@ -118,7 +118,7 @@ def start_in_order(
 
     def step_on(batch: Batch, cache: Callable[[DataFrame], DataFrame]) -> None:
         held, state, since_ms = snapshots.before(batch)
-        fresh, late, newest_ms = _surveyed(batch.rows, since_ms)
+        fresh, late, newest_ms = _sized_up(batch.rows, since_ms)
         if late:
             logger.warning("%d records of batch %s came behind the watermark", late, batch.name)
         horizon_ms = since_ms if newest_ms is None else max(newest_ms - options.disorder_ms, since_ms)
@@ -146,7 +146,7 @@ def start_in_order(
     return start(with_quota(options.clocked(stream)).select(*marks, clock.ms.alias("ms"), *columns), handle, options)
 
 
-def _surveyed(rows: DataFrame, since_ms: int) -> tuple[int, int, int | None]:
+def _sized_up(rows: DataFrame, since_ms: int) -> tuple[int, int, int | None]:
     """A batch's records, its latecomers, and the time that it has reached. The wall clock waits for a backlog."""
     believed_ms = F.when(F.col("_believed"), F.col("ms"))
     read_ms = F.max(F.when(F.col(QUOTA).isNotNull(), believed_ms))

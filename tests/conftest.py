@@ -20,6 +20,8 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # On tiny inputs, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
