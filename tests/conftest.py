@@ -10,6 +10,9 @@ from lullwatch.sources.topics import FolderTopic
 from lullwatch.streaming.runtime import RunOptions
 from tests import builders
 
+# On tiny inputs, the optimising compiler and a large young generation cost more time than they save.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +23,7 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # On tiny inputs, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
