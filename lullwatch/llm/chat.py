@@ -16,6 +16,9 @@ from lullwatch.llm.frames import text_of
 # Markers of this shape cannot overlap, or form across the border of a message.
 _MARKER = re.compile(r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]")
 
+# Patterns begin with this, so that the markers are tried one by one only where one could start.
+_BRACKET = r"[<\[]"
+
 # The opener and closer of each role's turns.
 _ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 
@@ -66,7 +69,7 @@ class Template:
         return F.regexp_replace(body, "(" + self._marker_starts(r"\\++") + r")\\", "$1")
 
     def _marker_starts(self, backslashes: str) -> str:
-        return "|".join(f"{re.escape(marker[0])}(?={backslashes}{re.escape(marker[1:])})" for marker in self.markers)
+        return f"{_BRACKET}(?={_after_bracket(self.markers, backslashes)})"
 
     def _parse_turn(self, piece: Column) -> Column:
         marker = _any_of(self.markers)
@@ -139,4 +142,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
 
 
 def _any_of(markers: list[str]) -> str:
-    return "|".join(map(re.escape, markers))
+    return f"{_BRACKET}(?:{_after_bracket(markers)})"
+
+
+def _after_bracket(markers: list[str], backslashes: str = "") -> str:
+    return "|".join(f"(?<={re.escape(marker[0])}){backslashes}{re.escape(marker[1:])}" for marker in markers)
