@@ -101,8 +101,8 @@ def missing_events_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_EVENTS_LATE_DROP_SQL = f"""
 WITH judged AS (
     SELECT key, t, coalesce(send_ms, ms) AS clock,
-           (clock < max(clock) OVER (ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000)
-           IS TRUE AS late
+           (clock < max(clock) FILTER (clock <= ms + 5000)
+                    OVER (ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000) IS TRUE AS late
     FROM {sql.RECORDS})
 SELECT key, count(n) AS alerts, coalesce(sum(n), 0)::BIGINT AS counted_records, count(late) AS dropped_records,
        max(deadline) AS last_alert_ms
