@@ -52,7 +52,8 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows of a table that is only ever appended to, such as the outcomes, as they are added."""
         self._folder.create()
-        reader = self.spark.readStream.schema(StructType(self._fields))
+        # A version that an append reserved but did not need may vanish while the folder is being listed.
+        reader = self.spark.readStream.schema(StructType(self._fields)).option("ignoreMissingFiles", True)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
     def partitions(self) -> list[str]:
