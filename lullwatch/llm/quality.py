@@ -134,18 +134,18 @@ def fit_rule_ensemble(
     prior = RuleEnsemble(math.log((good + 1) / (rows - good + 1)))
     if good in (0, rows):
         return prior
-    sample = checkpointed(sample.repartition(math.ceil(rows / _ROWS_PER_TASK)).sortWithinPartitions(*sample.columns))
-
-    def as_features(columns: list) -> DataFrame:
-        return sample.select("label", array_to_vector(F.array(*columns)).alias("features"))
+    sample = _in_fixed_order(sample)
 
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, seed=0)
-    grown = forest.fit(as_features(list(STATISTICS)))
+    grown = forest.fit(sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
     rules = sorted({rule for tree in grown.trees for rule in tree_paths(tree.toDebugString)})
     if not rules:
         return prior
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5)
-    fitted = lasso.fit(as_features([_holds(rule) for rule in rules]))
+    # Most documents meet the same rules as many others, so the solver's many passes go over a few weighted rows.
+    patterns = checkpointed(sample.groupBy("label", F.array(*map(_holds, rules)).alias("met")).count())
+    patterns = _in_fixed_order(patterns).withColumn("features", array_to_vector(F.col("met")))
+    lasso = LogisticRegression(weightCol="count", elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5)
+    fitted = lasso.fit(patterns)
     weights = zip(rules, fitted.coefficients.toArray().tolist())
     return RuleEnsemble(fitted.intercept, {rule: weight for rule, weight in weights if weight})
 
@@ -160,5 +160,11 @@ def tree_paths(description: str) -> list[Rule]:
     return rules
 
 
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Deal and sort rows by their content alone, so that the same labels always give the same model."""
+    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    return checkpointed(rows.repartitionById(tasks, F.hash(*rows.columns)).sortWithinPartitions(*rows.columns))
+
+
 def _holds(rule: Rule) -> Column:
     return F.expr(" AND ".join(map(str, rule))).cast("double")
