@@ -85,8 +85,8 @@ def near_duplicate_groups(
     members = settled(connected_components(candidates).toDF("id", "neighbourhood").join(texts, "id").distinct())
 
     components = _confirmed_components(members, forest)
-    least = components.groupBy("component").agg(F.min("node").alias("least"))
-    names = components.join(least, "component").select(F.col("node").alias("id"), "least")
+    least = settled(components.groupBy("component").agg(F.min("node").alias("least")))
+    names = lookup(components, least, ["component"], salt_by="node").select(F.col("node").alias("id"), "least")
     named = distinct.join(names, "id", "left").select("digest", F.coalesce("least", "id").alias("least"))
     component = F.coalesce("least", "id")
     return signed.join(named, "digest", "left").select(
