@@ -1,10 +1,12 @@
 """Removing passages that an earlier document already holds, by compacting a De Bruijn graph of word k-mers.
 
 1. Minimizers rule out, without loss, the stretches of text that no other document can share.
-2. Every remaining k-mer is an edge. Those found in several documents make up the graph.
+2. Every remaining k-mer is an edge. Those found in several documents make up the graph. A document walks each edge
+   once, so text that goes round a cycle, such as one phrase over and over, costs no more than its first lap.
 3. Joins compact its nonbranching paths, so that a long passage is one row however many words it has.
 4. Each occurrence of a path is read back at its source coordinates, and goes only if the same words stand in a
-   document with a smaller id. A collision of k-mer hashes therefore never removes text.
+   document with a smaller id. A collision of k-mer hashes therefore never removes text. The later laps of a
+   document share the fate of its first.
 """
 
 from collections.abc import Iterator
@@ -40,9 +42,7 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id",
 
     stretches = settled(_shared_stretches(texts, k))
     suspects = settled(texts.join(stretches, "doc"))
-    kmers = suspects.select("doc", "text", "spans").mapInArrow(
-        lambda batches: _kmers(batches, k), "kmer long, doc long, first int, next_word int"
-    )
+    kmers = walked_kmers(suspects, k)
     paths = settled(compacted_paths(settled(repeated_edges(kmers))))
     occurrences = kmers.join(paths, "kmer").select("doc", "first", (F.col("edges") + k - 1).alias("count"))
     suspects = suspects.drop("spans")
@@ -50,7 +50,8 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id",
 
     cuts = suspects.join(_by_document(repeats), "doc").dropDuplicates(["doc", "id"])
     id_type = texts.schema["id"].dataType.simpleString()
-    cuts = settled(cuts.mapInArrow(_cut, f"doc long, id {id_type}, text string, n_removed long, spans {_SPANS}"))
+    schema = f"doc long, id {id_type}, text string, n_removed long, spans {_SPANS}"
+    cuts = settled(cuts.mapInArrow(lambda batches: _cut(batches, k), schema))
     results = {
         text_col: F.coalesce("text", F.col("row")[text_col]),
         "n_removed": F.coalesce("n_removed", F.lit(0)),
@@ -59,6 +60,13 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id",
     return unpacked(rows.join(cuts, ["doc", "id"], "left"), results)
 
 
+def walked_kmers(suspects: DataFrame, k: int) -> DataFrame:
+    """Return ``(kmer, doc, first, next_word)`` for the k-mers that begin in the ``spans`` of each ``text``."""
+    return suspects.select("doc", "text", "spans").mapInArrow(
+        lambda batches: _kmers(batches, k), "kmer long, doc long, first int, next_word int"
+    )
+
+
 def repeated_edges(kmers: DataFrame) -> DataFrame:
     """The k-mers of several documents, each with its coverage, one source coordinate and whether the graph forks."""
     edges = kmers.groupBy("kmer").agg(
@@ -140,42 +148,67 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _kmers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each different k-mer of a document's stretches, where it first stands. A ``next_word`` of 0 ends a walk."""
     for batch in in_slices(batches):
         words = Words(batch["text"])
         hashes = words.hashes()
         owners, firsts, counts = _flat_spans(batch)
-        stretch, place = expanded(counts)
-        owners, firsts = owners[stretch], firsts[stretch] + place
-        numbers = words.bounds[owners] + firsts
-        next_words = np.where(firsts + k < words.counts[owners], hashes.take(numbers + k, mode="clip"), 0)
+        numbers = np.flatnonzero(_covered(words, words.bounds[owners] + firsts, counts))
+        owners = np.searchsorted(words.bounds, numbers, "right") - 1
+        kmers = run_hashes(hashes, numbers, k)
+        fresh = _origins(words, owners, numbers, kmers, k) == numbers
+        owners, numbers = owners[fresh], numbers[fresh]
+        goes_on = (np.diff(numbers, append=0) == 1) & (numbers + k < words.bounds[owners + 1])
         yield pa.record_batch(
             {
-                "kmer": run_hashes(hashes, numbers, k).view(np.int64),
+                "kmer": kmers[fresh].view(np.int64),
                 "doc": batch["doc"].take(owners),
-                "first": firsts.astype(np.int32),
-                "next_word": next_words.astype(np.int32),
+                "first": (numbers - words.bounds[owners]).astype(np.int32),
+                "next_word": np.where(goes_on, hashes.take(numbers + k, mode="clip"), 0).astype(np.int32),
             }
         )
 
 
+def _origins(words: Words, owners: np.ndarray, numbers: np.ndarray, kmers: np.ndarray, k: int) -> np.ndarray:
+    """For the k-mers that begin at the ascending word ``numbers``, where their very words first stand in their text."""
+    order = np.argsort(kmers, kind="stable")
+    lags = np.zeros(len(numbers), np.int64)
+    lags[order] = np.diff(numbers[order], prepend=0) * ~changes(kmers[order], owners[order])
+    firsts = np.flatnonzero(changes(lags, owners, numbers - np.arange(len(numbers))))
+    sizes, echoes = np.diff(firsts, append=len(numbers)), lags[firsts] > 0
+    for first, size in zip(firsts[echoes].tolist(), sizes[echoes].tolist()):
+        if words.run(numbers[first], size + k - 1) != words.run(numbers[first] - lags[first], size + k - 1):
+            lags[first : first + size] = 0
+    origins = np.empty_like(numbers)
+    origins[order] = numbers[order][np.maximum.accumulate(np.arange(len(order)) * (lags[order] == 0))]
+    return origins
+
+
+def _covered(words: Words, firsts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Mark the words that lie in any of the given runs."""
+    size = len(words.starts) + 1
+    return np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(firsts + counts, minlength=size)) > 0
+
+
 def _span_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         words = Words(batch["text"])
         owners, firsts, counts = _flat_spans(batch)
-        numbers = words.bounds[owners] + firsts
-        places = zip(words.starts[numbers].tolist(), words.ends[numbers + counts - 1].tolist())
-        digests = [sha256(b" ".join(words.data[start:end].split())).digest() for start, end in places]
+        runs = map(words.run, (words.bounds[owners] + firsts).tolist(), counts.tolist())
+        digests = [sha256(b" ".join(run)).digest() for run in runs]
         keys = {name: batch[name].take(owners) for name in ("doc", "id")}
         yield pa.record_batch({**keys, "first": firsts, "count": counts, "digest": digests})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each text's spans and cut them out, each with the white space that follows it."""
+def _cut(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Cut out the k-mers of each text's spans wherever it holds them, along with the white space that follows."""
     for batch in in_slices(batches):
         words = Words(batch["text"])
         owners, firsts, counts = _flat_spans(batch)
-        numbers, size = words.bounds[owners] + firsts, len(words.starts) + 1
-        covered = np.cumsum(np.bincount(numbers, minlength=size) - np.bincount(numbers + counts, minlength=size)) > 0
+        repeated = _covered(words, words.bounds[owners] + firsts, counts - k + 1)
+        owners, numbers = words.windows(k)
+        origins = _origins(words, owners, numbers, run_hashes(words.hashes(), numbers, k), k)
+        covered = _covered(words, numbers[repeated[origins]], k)
         texts, removed, spans = [], [], []
         for row, text in enumerate(batch["text"].cast(pa.large_binary()).to_pylist()):
             own = slice(words.bounds[row], words.bounds[row + 1])

@@ -46,6 +46,10 @@ class Words:
         np.add.at(hashes, word, mixed(rest ^ mixed(skipped.view(np.uint64))))
         return mixed(hashes)
 
+    def run(self, first: int, count: int) -> list[bytes]:
+        """The ``count`` words from number ``first`` on."""
+        return self.data[self.starts[first] : self.ends[first + count - 1]].split()
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of ``size`` words inside one text, the number of that text and of the first word."""
         texts, places = expanded(np.maximum(self.counts - size + 1, 0))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lullwatch.llm.repeated_spans import compacted_paths, remove_repeated_spans, repeated_edges
+from lullwatch.llm.repeated_spans import compacted_paths, remove_repeated_spans, repeated_edges, walked_kmers
 from tests.builders import frame
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ascii_words, documents, edited, prose
@@ -71,3 +71,23 @@ def test_a_nonbranching_path_becomes_one_row_and_a_fork_ends_it(spark):
     kmers = [(kmer, doc, at, [*walk, 0][at + 1]) for doc, walk in walks.items() for at, kmer in enumerate(walk)]
     edges = repeated_edges(frame(spark, "kmer long, doc long, first int, next_word int", kmers))
     assert rows_of(compacted_paths(edges)) == [(1, 4), (5, 2)]
+
+
+def test_a_cycle_is_walked_once_however_many_laps_a_text_makes(spark):
+    texts = frame(spark, "doc long, text string", [(1, "x y " * 5_000), (2, "y x " * 5_000)])
+    suspects = texts.selectExpr("*", "array(named_struct('first', 0, 'count', 9951)) AS spans")
+    kmers = walked_kmers(suspects, 50).selectExpr("doc", "first", "next_word = 0")
+    assert rows_of(kmers) == [(1, 0, False), (1, 1, True), (2, 0, False), (2, 1, True)]
+
+
+def test_later_laps_go_only_where_the_first_one_goes(spark):
+    refrain = prose(80, "refrain")
+    texts = [
+        " ".join(refrain.split()[10:65]),
+        f"{refrain} " * 6,
+        f"{prose(9, 'before')} {'x y z ' * 17}",
+        f"{'z x y ' * 200} {prose(70, 'between')} {'y z x ' * 16} {prose(5, 'and')} {'y z x ' * 17}",
+        f"{refrain} " * 3,
+    ]
+    rows = list(enumerate(texts))
+    assert cut(spark, rows, 50) == by_dictionary(rows, 50)
