@@ -7,7 +7,7 @@ silence alerts once, and a key that never sent never alerts. Every record counts
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lullwatch.analysis.senders import DEFAULT_THRESHOLD_MS, sender_silences
@@ -16,7 +16,7 @@ from lullwatch.functions.clock import MINUTE_MS, arrival_ms
 from lullwatch.functions.payloads import HEARTBEAT, has_type
 from lullwatch.operators.measures import highest, lowest, total
 from lullwatch.operators.runs import EarlierRuns, find_runs, run_window
-from lullwatch.operators.scans import following, in_even_slices, in_fixed_slices, preceding
+from lullwatch.operators.scans import PART, ROWS_PER_PART, SLICE, following, in_even_slices, in_fixed_slices, preceding
 from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
@@ -115,22 +115,57 @@ def last_seen(records: DataFrame, rule: SilenceRule, now_ms: int | None = None)
     )
 
 
-def count_since_alert(records: DataFrame, rule: SilenceRule) -> DataFrame:
-    """Give each record the number of its run and its position in it, the count that an alert resets."""
-    order = ["arrival_ms", "record_id"]
+def count_since_alert(records: DataFrame, rule: SilenceRule, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Give each record the number of its run and its position in it, the count that an alert resets.
+
+    Runs are numbered inside each hour, or inside parts of about ``rows_per_part`` records of a crowded one. One summary
+    row per part then tells what the key's earlier parts add to those numbers.
+    """
+    order, part = ["arrival_ms", "record_id"], ["key", SLICE, PART]
     keyed = records.select("record_id", rule.key_column(), arrival_ms().alias("arrival_ms"))
-    sliced = in_even_slices(rule.with_threshold(keyed, salt_by="record_id"), ["key"], order, "arrival_ms")
-    placed = preceding(sliced, ["key"], order, previous_ms=highest("arrival_ms"), earlier=total(F.lit(1)))
-    starts_run = F.expr("previous_ms IS NULL OR arrival_ms - previous_ms > threshold_ms")
-    numbered = preceding(
-        placed,
+    sliced = in_even_slices(rule.with_threshold(keyed, "record_id"), ["key"], order, "arrival_ms", rows_per_part)
+    in_order = Window.partitionBy(*part).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after_silence = F.col("arrival_ms") - F.lag("arrival_ms").over(in_order) > F.col("threshold_ms")
+    placed = sliced.withColumn("place", F.row_number().over(in_order))
+    inside = placed.withColumn("start", F.when(after_silence, F.col("place"))).withColumns(
+        {"starts": F.count("start").over(so_far), "last_start": F.max("start").over(so_far)}
+    )
+    summaries = inside.groupBy(*part, "threshold_ms").agg(
+        F.min("arrival_ms").alias("first_ms"),
+        F.max("arrival_ms").alias("last_ms"),
+        F.count("*").alias("records"),
+        F.count("start").alias("starts"),
+        F.max("start").alias("last_start"),
+    )
+    return inside.join(_carried_counts(checkpointed(summaries)), part).selectExpr(
+        "record_id",
+        "key",
+        "arrival_ms",
+        "first_run_no + starts AS run_no",
+        "coalesce(place - last_start + 1, open_records + place) AS running_count",
+    )
+
+
+def _carried_counts(summaries: DataFrame) -> DataFrame:
+    """For each part, the number of the run that its first record is in, and that run's records in earlier parts."""
+    parts = summaries.withColumnRenamed(PART, "part")
+    placed = preceding(parts, ["key"], ["part"], previous_ms=highest("last_ms"), earlier=total("records"))
+    placed = placed.withColumn("opens", F.expr("previous_ms IS NULL OR first_ms - previous_ms > threshold_ms"))
+    carried = preceding(
+        checkpointed(placed),
         ["key"],
-        order,
-        inclusive=True,
-        run_no=total(starts_run.cast("long")),
-        before_run=highest(F.when(starts_run, F.col("earlier"))),
+        ["part"],
+        runs=total(F.expr("starts + int(opens)")),
+        run_start=highest(F.expr("earlier + coalesce(last_start, IF(opens, 1, NULL))")),
+    )
+    return carried.selectExpr(
+        "key",
+        SLICE,
+        f"part AS {PART}",
+        "runs + int(opens) AS first_run_no",
+        "IF(opens, 0, earlier - run_start + 1) AS open_records",
     )
-    return numbered.selectExpr("record_id", "key", "arrival_ms", "run_no", "earlier - before_run + 1 AS running_count")
 
 
 def missing_heartbeats(records: DataFrame, rule: SilenceRule) -> DataFrame:

@@ -18,6 +18,7 @@ from lullwatch.session import checkpointed
 
 SLICE = "_slice"
 PART = "_part"
+ROWS_PER_PART = 1 << 17
 
 
 def in_fixed_slices(rows: DataFrame, position: Column | str = "ms", width: int = HOUR_MS) -> DataFrame:
@@ -29,7 +30,11 @@ def in_fixed_slices(rows: DataFrame, position: Column | str = "ms", width: int =
 
 
 def in_even_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ms: Column | str = "ms", rows_per_part: int = 1 << 17
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ms: Column | str = "ms",
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Slice by the hours of ``ms``, and cut a crowded hour into parts, even if all its rows share their instant.
 

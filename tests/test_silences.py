@@ -1,5 +1,8 @@
 """The rules of detection, on cases worked out by hand."""
 
+import random
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +75,16 @@ def test_a_key_is_overdue_from_its_deadline_on(spark, now_ms, overdue):
 def test_a_threshold_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         SilenceRule(threshold_ms=0)
+
+
+@pytest.mark.parametrize("threshold_ms", [30, 5_000_000])
+def test_running_counts_carry_over_hours_and_the_parts_of_a_crowded_hour(spark, threshold_ms):
+    gaps = random.Random(0).choices([0, 30, 31, 4_000_000, 6_000_000], [60, 30, 8, 1, 1], k=600)
+    rows = beats(spark, list(accumulate(gaps)))
+    expected, previous_ms, run_no, count = [], None, 0, 0
+    for ms, record_id in sorted(rows.select(F.unix_millis("arrived_at"), "record_id").collect()):
+        if previous_ms is None or ms - previous_ms > threshold_ms:
+            run_no, count = run_no + 1, 0
+        previous_ms, count = ms, count + 1
+        expected.append((record_id, "all", ms, run_no, count))
+    assert rows_of(count_since_alert(rows, SilenceRule(threshold_ms=threshold_ms), 5)) == in_order(expected)
