@@ -4,6 +4,8 @@
 2. Each tree of the forest is the signatures sorted from another starting point. A document's candidates are its
    neighbours by longest common prefix, down to the depth at which its region of the tree thins out.
 3. Candidates with similar signatures form neighbourhoods, in which links are confirmed on the full sets.
+4. In a crowded region, strangers can sort between two near duplicates. The documents of such regions are therefore
+   also joined on their rarest shingles, which misses no link among them (Bayardo, Ma and Srikant, 2007).
 """
 
 import math
@@ -14,7 +16,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lullwatch.llm.frames import settled, text_of
@@ -34,6 +36,7 @@ class Forest:
     Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``min_percent`` or more.
     Two at similarity s share no region with probability ``(1 - s ** min_depth) ** trees``: 5e-8 at the defaults.
     A region is followed from ``min_depth`` towards ``max_depth`` until it holds at most ``leaf_size`` documents.
+    No link is lost within a larger region; in a smaller one, 1.3e-6 of the weakest links fail ``min_agreement``.
     A task confirms blocks of about ``block_bytes`` of text.
     """
 
@@ -82,9 +85,15 @@ def near_duplicate_groups(
     distinct = settled(distinct)
 
     candidates = settled(_screened(_prefix_neighbours(distinct, forest), distinct, forest))
-    members = settled(connected_components(candidates).toDF("id", "neighbourhood").join(texts, "id").distinct())
-
+    neighbourhoods = connected_components(candidates).toDF("id", "neighbourhood")
+    members = settled(neighbourhoods.join(texts, "id").distinct())
     components = _confirmed_components(members, forest)
+
+    crowd = texts.join(_crowded_ids(distinct, forest).join(neighbourhoods, "id", "left"), "id")
+    parted = _links_across(crowd.withColumn("neighbourhood", F.coalesce("neighbourhood", "id")).distinct(), forest)
+    if parted.count():
+        components = connected_components(components.toDF("source", "target").union(parted))
+
     least = settled(components.groupBy("component").agg(F.min("node").alias("least")))
     names = lookup(components, least, ["component"], salt_by="node").select(F.col("node").alias("id"), "least")
     named = distinct.join(names, "id", "left").select("digest", F.coalesce("least", "id").alias("least"))
@@ -222,6 +231,79 @@ def _confirmed_components(members: DataFrame, forest: Forest) -> DataFrame:
     return connected_components(links.union(missed)) if missed.count() else components
 
 
+def _crowded_ids(signed: DataFrame, forest: Forest) -> DataFrame:
+    """The ids that lie, in any tree, in a region of more than ``leaf_size`` documents at ``min_depth``."""
+    root = F.substring("signature", F.col("tree") * forest.min_depth + 1, forest.min_depth)
+    entries = signed.withColumn("tree", _each_below(F.lit(forest.trees)))
+    entries = entries.select("id", F.xxhash64("tree", root).alias("region"))
+    crowded = settled(entries.groupBy("region").count().where(F.col("count") > forest.leaf_size).select("region"))
+    return settled(lookup(entries, crowded, ["region"], salt_by="id", how="inner").select("id").distinct())
+
+
+def _links_across(crowd: DataFrame, forest: Forest) -> DataFrame:
+    """Return every link ``(source, target)`` between rows ``(id, text, neighbourhood)`` of different neighbourhoods."""
+
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = zip(*(_shingle_sets(batch[name], forest.shingle_words) for name in ("text", "other")))
+            common, total = np.array([(len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in sets]).T
+            yield batch.select(["source", "target"]).filter(100 * common >= forest.min_percent * (total - common))
+
+    # Different texts may share an id, so each gets a number of its own.
+    crowd = settled(crowd.withColumn("doc", F.monotonically_increasing_id()))
+    pairs = _overlapping_prefixes(_prefixes(crowd, forest), forest)
+    pairs = pairs.join(crowd.select("doc", "id", "text").toDF("left", "source", "text"), "left")
+    pairs = pairs.join(crowd.select("doc", "id", "text").toDF("right", "target", "other"), "right")
+    return settled(pairs.mapInArrow(confirmed, "source long, target long"))
+
+
+def _prefixes(crowd: DataFrame, forest: Forest) -> DataFrame:
+    """Return ``(doc, size, shingle, neighbourhood)`` for so many of the rarest shingles that any link shares one.
+
+    Shingles that only one document has come first in that order, and are left out since they join nothing.
+    """
+
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = _shingle_sets(batch["text"], forest.shingle_words)
+            sizes = np.array([len(shingles) for shingles in sets])
+            docs, hashes = np.repeat(batch["doc"].to_numpy(), sizes), np.concatenate(sets).view(np.int64)
+            yield pa.record_batch({"doc": docs, "size": np.repeat(sizes, sizes), "shingle": hashes})
+
+    shingles = crowd.select("doc", "text").mapInArrow(exploded, "doc long, size long, shingle long")
+    counts = settled(shingles.groupBy("shingle").count().where("count > 1"))
+    shared = lookup(shingles, counts, ["shingle"], salt_by="doc", how="inner")
+    commonest_first = Window.partitionBy("doc").orderBy(F.desc("count"), "shingle")
+    ranked = shared.withColumn("place", F.row_number().over(commonest_first).cast("long"))
+    rarest = ranked.where(100 * F.col("place") >= forest.min_percent * F.col("size")).select("doc", "size", "shingle")
+    return settled(rarest.join(crowd.select("doc", "neighbourhood"), "doc"))
+
+
+def _overlapping_prefixes(prefixes: DataFrame, forest: Forest) -> DataFrame:
+    """Return the pairs ``(left, right)`` of different neighbourhoods whose prefixes share enough for a link.
+
+    The neighbourhood that holds a shingle most often stays on one side, so a group of copies never meets itself.
+    """
+    holders = prefixes.groupBy("shingle", "neighbourhood").count().groupBy("shingle")
+    largest = F.max(F.struct("count", "neighbourhood"))["neighbourhood"].alias("largest")
+    contested = settled(holders.agg(largest, F.count("*").alias("n")).where("n > 1").drop("n"))
+    rows = settled(lookup(prefixes, contested, ["shingle"], salt_by="doc", how="inner"))
+    strays = rows.where("neighbourhood <> largest").select("shingle", F.struct("doc", "size", "neighbourhood"))
+    others = rows.select("shingle", F.struct("doc", "size", "neighbourhood", "largest"))
+    pairs = strays.toDF("shingle", "a").join(others.toDF("shingle", "b"), "shingle")
+    pairs = pairs.where("b.neighbourhood = b.largest OR a.neighbourhood < b.neighbourhood").selectExpr(
+        "least(a.doc, b.doc) AS left",
+        "greatest(a.doc, b.doc) AS right",
+        "least(a.size, b.size) AS small",
+        "greatest(a.size, b.size) AS large",
+    )
+    pairs = pairs.where(f"100 * small >= {forest.min_percent} * large").groupBy(*pairs.columns).count()
+    # Whatever else a pair shares lies behind the prefix that ends first, in less than min_percent of that set.
+    most = F.expr(f"count + ({forest.min_percent} * large - 1) div 100")
+    possible = 100 * most >= forest.min_percent * (F.col("small") + F.col("large") - most)
+    return settled(pairs.where(possible).select("left", "right"))
+
+
 def _block_counts(members: DataFrame, forest: Forest) -> DataFrame:
     """How many blocks the neighbourhoods need that do not fit one."""
     size = F.sum(F.greatest(F.octet_length("text"), F.lit(forest.block_bytes // _BLOCK_DOCUMENTS)))

@@ -1,11 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from lullwatch.llm.lsh_forest import Forest, _leaf_pairs, near_duplicate_groups
+from lullwatch.llm.lsh_forest import Forest, _leaf_pairs, _links_across, near_duplicate_groups
+from tests.builders import frame
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ascii_words, documents, edited, prose
 
@@ -47,6 +49,32 @@ def test_a_crowd_around_the_threshold_loses_no_link_between_its_blocks(spark):
     assert rows_of(near_duplicate_groups(documents(spark, rows), forest)) == expected
 
 
+def test_pairs_on_the_threshold_are_found_in_a_crowd_that_shares_a_passage(spark):
+    rng, rows = random.Random(0), []
+    for n in range(4_500):
+        passage = [f"passage{n % 3}x{at}" for at in range(80)]
+        # Three pairs hold all of their passage. The strangers that sort between them hold half of it.
+        shared, own = (passage, 10) if n < 6 else (rng.sample(passage, 40), 12)
+        rows.append((n, " ".join([*shared, *(f"own{n}x{at}" for at in range(own))])))
+    # Shallow trees stay crowded down to their leaves with few documents.
+    result = near_duplicate_groups(documents(spark, rows), Forest(shingle_words=1, max_depth=4))
+    assert rows_of(result.where("NOT kept").select("doc_id", "component_id")) == [(3, 0), (4, 1), (5, 2)]
+
+
+def test_the_join_on_rare_shingles_finds_exactly_the_links_between_neighbourhoods(spark, as_if_large):
+    texts = [" ".join(edited(prose(30, n % 3), n % 4, n).split()[n % 7 :]) for n in range(150)]
+    texts += ["a b c d", "a b c d e"]
+    rows = [(n % 140, text, max(n % 140, 5)) for n, text in enumerate(texts)]
+    sets = [(doc_id, set(text.split()), neighbourhood) for doc_id, text, neighbourhood in rows]
+    expected = [
+        sorted((a, b))
+        for (a, left, here), (b, right, there) in combinations(sets, 2)
+        if here != there and 100 * len(left & right) >= 80 * len(left | right)
+    ]
+    links = _links_across(frame(spark, "id long, text string, neighbourhood long", rows), Forest(shingle_words=1))
+    assert sorted(map(sorted, rows_of(links))) == sorted(expected) != []
+
+
 def test_null_and_repeated_ids(spark):
     first, second = prose(50, 1), prose(50, 2)
     result = near_duplicate_groups(documents(spark, [(None, first), (3, first), (3, first), (4, first), (5, second)]))
