@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by deleting what their site repeats.
 
-Every block element's subtree is hashed, Spark counts on how many of a host's pages each hash occurs, and the
-subtrees that recur are deleted. Markup that declares itself as no content goes too, since counting can find neither
-what differs on every page, such as comments, nor the template of a host with a single page.
+Every block element's subtree is hashed, Spark counts on how many pages of a host, and of each of its sections, each
+hash occurs, and the subtrees that recur are deleted. Markup that declares itself as no content goes too, since counting
+can find neither what differs on every page, such as comments, nor the template of a host with a single page.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from lullwatch.operators.sizing import lookup
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on at least ``pages`` of its host's pages, and on ``share`` of them."""
+    """A subtree is template if it is on at least ``pages`` of a host's or section's pages, and on ``share`` of them."""
 
     pages: int
     share: float
@@ -33,24 +33,35 @@ class Recurrence:
 def site_templates(
     pages: DataFrame, layout: Recurrence = Recurrence(3, 0.05), prose: Recurrence = Recurrence(5, 0.8)
 ) -> DataFrame:
-    """Return ``(host, template)`` with the hashes of the subtrees that recur on pages with ``url`` and ``html``.
+    """Return ``(host, section, template)`` with the hashes of recurring subtrees, for pages with ``url`` and ``html``.
 
     Articles quote each other, so paragraphs, headings and all inside a declared article must reach ``prose``, and
     other subtrees only ``layout``. Pages with the same main text count once, so copies do not erase each other.
     A template holds at most ``1 / share`` times the subtrees of an average page, however large the host is.
+
+    The row with a null section holds for the whole host, and the others add what recurs only in their section. That is
+    the first folder of the URL's path, or the empty text for pages in no folder.
     """
-    sources = pages.select(_host().alias("host"), _html().alias("text")).where("host <> ''")
-    outlines = sources.mapInArrow(_outlines, "host string, content long, layout array<long>, prose array<long>")
-    outlines = settled(outlines.groupBy("host", "content").agg(F.min(F.struct("layout", "prose")).alias("page")))
-    totals = outlines.groupBy("host").agg(F.count("*").alias("total"))
+    sources = pages.select(*_place(), _html().alias("text")).where("host <> ''")
+    schema = "host string, section string, content long, layout array<long>, prose array<long>"
+    outlines = sources.mapInArrow(_outlines, schema).groupBy("host", "section", "content")
+    by_section = settled(outlines.agg(F.min(F.struct("layout", "prose")).alias("page")))
+    by_host = by_section.groupBy("host", "content").agg(F.min("page").alias("page"))
+
+    def recurring(distinct: DataFrame, keys: list[str]) -> DataFrame:
+        totals = distinct.groupBy(*keys).agg(F.count("*").alias("total"))
+
+        def of_kind(kind: str, needed: Recurrence) -> DataFrame:
+            found = distinct.select(*keys, F.explode(f"page.{kind}").alias("subtree"))
+            counts = found.groupBy(*keys, "subtree").count().where(F.col("count") >= needed.pages)
+            return lookup(counts, totals, keys, salt_by="subtree").where(needed.reached(F.col("count"), F.col("total")))
 
-    def recurring(kind: str, needed: Recurrence) -> DataFrame:
-        counts = outlines.select("host", F.explode(f"page.{kind}").alias("subtree")).groupBy("host", "subtree").count()
-        counts = lookup(counts.where(F.col("count") >= needed.pages), totals, ["host"], salt_by="subtree")
-        return counts.where(needed.reached(F.col("count"), F.col("total")))
+        return settled(of_kind("layout", layout).union(of_kind("prose", prose)).select(*keys, "subtree"))
 
-    subtrees = recurring("layout", layout).union(recurring("prose", prose))
-    return settled(subtrees.groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    everywhere = recurring(by_host, ["host"])
+    local = recurring(by_section, ["host", "section"]).join(everywhere, ["host", "subtree"], "left_anti")
+    subtrees = local.unionByName(everywhere, allowMissingColumns=True)
+    return settled(subtrees.groupBy("host", "section").agg(F.collect_list("subtree").alias("template")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_col: str = "page_id") -> DataFrame:
@@ -61,15 +72,23 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None, id_c
     empty text, and broken markup is read as far as it goes. A URL without a host has no template. Null and repeated
     ids pass through, and other columns are ignored.
     """
-    templates = site_templates(pages) if templates is None else templates.select("host", "template")
-    sources = pages.select(F.col(id_col).alias("id"), "url", _host().alias("host"), _html().alias("text"))
+    templates = site_templates(pages) if templates is None else templates
+    if "section" not in templates.columns:
+        templates = templates.withColumn("section", F.lit(None).cast("string"))
+    everywhere = templates.where("section IS NULL").select("host", "template")
+    local = templates.where("section IS NOT NULL").select("host", "section", F.col("template").alias("local"))
+    sources = pages.select(F.col(id_col).alias("id"), "url", *_place(), _html().alias("text"))
     schema = f"id {sources.schema['id'].dataType.simpleString()}, url string, text string, n_template_blocks long"
-    extracted = lookup(sources, templates, ["host"], salt_by="id").mapInArrow(_main_texts, schema)
+    sources = lookup(lookup(sources, everywhere, ["host"], salt_by="id"), local, ["host", "section"], salt_by="id")
+    template = F.concat(*(F.coalesce(name, F.array()) for name in ("template", "local")))
+    extracted = sources.select("id", "url", "text", template.alias("template")).mapInArrow(_main_texts, schema)
     return extracted.withColumnRenamed("id", id_col)
 
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1))
+def _place() -> tuple[Column, Column]:
+    host = F.lower(F.regexp_extract(text_of("url"), "://([^/?#]*)", 1))
+    section = F.regexp_extract(text_of("url"), "^[^/?#]*://[^/?#]*/([^/?#]*)/", 1)
+    return host.alias("host"), section.alias("section")
 
 
 def _html() -> Column:
@@ -83,6 +102,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "host": batch["host"],
+                "section": batch["section"],
                 "content": [hash_of(outline.main_text()) for outline in outlines],
                 "layout": pa.array((outline.hashes(prose=False) for outline in outlines), hashes),
                 "prose": pa.array((outline.hashes(prose=True) for outline in outlines), hashes),

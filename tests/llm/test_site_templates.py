@@ -34,6 +34,13 @@ def test_copies_and_quotations_stay_while_a_sign_off_on_every_page_goes(spark):
     assert extracted(spark, rows) == ["\n\n".join(story) for story in stories]
 
 
+def test_what_recurs_in_one_section_goes_in_that_section_only(spark, as_if_large):
+    sections = [("de/", "<p>Danke!")] * 30 + [("", "<p>Thanks!")] * 85 + [("shop/", "<div>Prices may vary</div>")] * 4
+    rows = [(n, f"http://a.test/{folder}{n}", f"<p>{prose(20, n)}{end}") for n, (folder, end) in enumerate(sections)]
+    rows.append((len(rows), "http://a.test/phrases/1", "<p>Danke!"))
+    assert extracted(spark, rows) == [*(prose(20, n) for n in range(len(sections))), "Danke!"]
+
+
 def test_odd_rows(spark):
     long = prose(100_000, 0)
     rows = [(None, "", "<p>a"), (1, None, None), (2, "http://a.test", ""), *[(3, "http://a.test", f"<div>{long}")] * 4]
