@@ -2,7 +2,8 @@
 
 A range join would pair a busy sender's alerts with all of its windows. Instead every window is cut into aligned
 blocks of time, from milliseconds up to centuries, and each block keeps only its least window. An alert then looks up
-one block of each width, however long the windows last and however many overlap.
+one block of each width that its sender or service uses on that day, however long the windows last and however many
+overlap.
 """
 
 from itertools import pairwise
@@ -23,13 +24,16 @@ from lullwatch.functions.clock import (
 )
 from lullwatch.functions.payloads import ALERT_TEXTS, string_field, timestamp_of
 from lullwatch.operators.records import with_document
-from lullwatch.operators.sizing import lookup
+from lullwatch.operators.sizing import lookup, measured_bytes
 from lullwatch.session import checkpointed
 
-_BLOCK = ("scope", "width", "block")
-
-# Each width divides the next.
-_WIDTHS = (1, 40, SECOND_MS, MINUTE_MS, HOUR_MS, *(DAY_MS * 32**power for power in range(5)))
+# Each width divides the next. Small steps keep the blocks of a window few.
+_WIDTHS = (
+    *(1, 5, 25, 125, 500),
+    *(unit * count for unit in (SECOND_MS, MINUTE_MS) for count in (1, 5, 15)),
+    *(HOUR_MS, 4 * HOUR_MS),
+    *(DAY_MS * 8**power for power in range(8)),
+)
 
 
 def with_key_and_time(alerts: DataFrame) -> DataFrame:
@@ -41,6 +45,17 @@ def with_key_and_time(alerts: DataFrame) -> DataFrame:
     return with_document(alerts, ALERT_TEXTS).withColumns(fields).drop("document")
 
 
+class _Dimension:
+    """Rows that are computed and measured once, and looked up by every batch."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, self._keys = checkpointed(rows), keys
+        self._size_bytes = measured_bytes(self.rows)
+
+    def added_to(self, alerts: DataFrame, how: str = "left") -> DataFrame:
+        return lookup(alerts, self.rows, self._keys, "record_id", how, self._size_bytes)
+
+
 class MaintenancePlan:
     """Windows ``(window_id, sender, service, start_ms, end_ms)``, as they are now, made ready for lookups.
 
@@ -49,7 +64,7 @@ class MaintenancePlan:
     """
 
     def __init__(self, windows: DataFrame, senders: DataFrame):
-        self._services = senders.selectExpr("sender AS key", "service")
+        self._services = _Dimension(senders.selectExpr("sender AS key", "service"), "key")
         spans = windows.select(
             "window_id",
             F.coalesce(*_scopes("sender")).alias("scope"),
@@ -58,23 +73,30 @@ class MaintenancePlan:
         ).where("scope IS NOT NULL AND start < end")
         stretches = spans.select("window_id", "scope", F.inline(F.array(*_stretches()))).where("low < high")
         blocks = stretches.selectExpr("*", "explode(sequence(low, high - width, width)) AS block")
-        self._blocks = checkpointed(blocks.groupBy(*_BLOCK).agg(F.min("window_id").alias("window_id")))
-        self._widths = sorted(self._blocks.agg(F.collect_set("width")).first()[0])
+        block, day = ("scope", "width", "block"), floor_to("block", DAY_MS).alias("day")
+        self._blocks = _Dimension(blocks.groupBy(*block).agg(F.min("window_id").alias("window_id")), *block)
+        short, long = (self._blocks.rows.where(f"width {sign} {DAY_MS}") for sign in ("<=", ">"))
+        self._short = _Dimension(short.groupBy("scope", day).agg(F.collect_set("width").alias("short")), "scope", "day")
+        self._long = _Dimension(long.groupBy("scope").agg(F.collect_set("width").alias("long")), "scope")
 
     def with_window(self, alerts: DataFrame) -> DataFrame:
         """Add the least ``window_id`` that covers each alert ``(record_id, key, alert_ms)``, or null."""
-        served = lookup(alerts.select("record_id", "key", "alert_ms"), self._services, ["key"], salt_by="record_id")
+        served = self._services.added_to(alerts.select("record_id", "key", "alert_ms"))
+        scope = F.explode(F.array(*_scopes("key"))).alias("scope")
+        scoped = served.select("record_id", "alert_ms", floor_to("alert_ms", DAY_MS).alias("day"), scope)
+        widths = F.concat(*(F.coalesce(name, F.array()) for name in ("short", "long")))
         asked = (
-            served.withColumn("scope", F.explode(F.array_compact(F.array(*_scopes("key")))))
-            .withColumn("width", F.explode(F.lit(self._widths).cast("array<long>")))
+            self._short.added_to(self._long.added_to(scoped.where("scope IS NOT NULL")))
+            .withColumn("width", F.explode(widths))
             .selectExpr("record_id", "scope", "width", "alert_ms - pmod(alert_ms, width) AS block")
         )
-        hits = lookup(asked, self._blocks, _BLOCK, salt_by="record_id", how="inner")
+        hits = self._blocks.added_to(asked, "inner")
         return alerts.join(hits.groupBy("record_id").agg(F.min("window_id").alias("window_id")), "record_id", "left")
 
 
 def _scopes(sender: str) -> list[Column]:
-    return [F.concat(F.lit("sender "), sender), F.concat(F.lit("service "), "service")]
+    # The name comes first, because a sort is quick only where the first bytes differ.
+    return [F.concat(sender, F.lit(" sender")), F.concat("service", F.lit(" service"))]
 
 
 def _stretches() -> list[Column]:

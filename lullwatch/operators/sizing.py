@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _SALTS = 64
 _HOT_SHARE = 1 / 256
+_COUNTERS = 1 << 14
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,18 +15,33 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as JSON, which takes a pass over them."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], salt_by: str | None, how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    salt_by: str | None,
+    how: str = "left",
+    size_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, a table or a stream, to a dimension with few rows per key.
 
     The dimension is broadcast if its estimated or, failing that, its measured size is within the session's
     broadcast threshold. Beyond that, the facts of hot keys are spread by a hash of the column ``salt_by``, and only
     those keys' rows of the dimension are repeated. Facts that are aggregated by key need no ``salt_by``.
+
+    The estimate overlooks rows that an explode has added, so give the ``size_bytes`` of such a dimension.
     """
     limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit >= 0 and (estimated_bytes(dimension) <= limit or _measured_bytes(dimension) <= limit):
-        return facts.join(F.broadcast(dimension), [*on], how)
+    if limit >= 0:
+        if size_bytes is None and (size_bytes := estimated_bytes(dimension)) > limit:
+            size_bytes = measured_bytes(dimension)
+        if size_bytes <= limit:
+            return facts.join(F.broadcast(dimension), [*on], how)
     if salt_by is None:
         return facts.join(dimension, [*on], how)
     salts = F.when(_is_hot(facts, on), _SALTS).otherwise(1)
@@ -39,9 +55,7 @@ def _is_hot(facts: DataFrame, on: Sequence[str]) -> Column:
     """Whether a key may be hot, by a sketch of fixed size. On a stream, any key may become so."""
     if facts.isStreaming:
         return F.lit(True)
-    key = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    return key.isin(facts.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-
-
-def _measured_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    counter = F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in on)), _COUNTERS)
+    counts = dict(facts.groupBy(counter).count().collect())
+    usual = _HOT_SHARE * sum(counts.values())
+    return counter.isin([number for number, count in counts.items() if count > usual])

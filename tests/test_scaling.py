@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullwatch.analysis.maintenance import MaintenancePlan
 from lullwatch.analysis.silences import SilenceRule, count_since_alert, missing_events
 from lullwatch.functions.clock import MINUTE_MS
 from lullwatch.operators.gaps import gaps_of, time_chains
@@ -117,6 +118,20 @@ def test_without_a_broadcast_only_hot_keys_are_salted(spark, busy):
         assert 1 <= spread <= 256 and rows == BUSY_ROWS and largest_task_share(joined) < 0.3
 
 
+def test_few_windows_that_make_many_blocks_are_not_broadcast(spark, capsys, tmp_path):
+    times = "id * 7919 + 1 AS start_ms", "id * 7919 + 80000000 AS end_ms"
+    planned = spark.range(2_000).selectExpr("id AS window_id", "string(id) AS sender", "'s' AS service", *times)
+    planned.write.parquet(str(tmp_path / "windows"))
+    windows = spark.read.parquet(str(tmp_path / "windows"))
+    edges = "posexplode(array(start_ms - 1, start_ms, end_ms - 1, end_ms)) AS (edge, alert_ms)"
+    alerts = windows.selectExpr("sender AS key", edges).withColumn("record_id", F.expr("4 * bigint(key) + edge"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        judged = MaintenancePlan(windows, windows.select("sender", "service")).with_window(alerts)
+        assert not re.search(r"BroadcastHashJoin\s+Left keys.*block", plan_of(judged, capsys))
+        held = judged.groupBy("edge").agg(F.count("window_id"), F.expr("count_if(string(window_id) = key)"))
+        assert sorted(map(tuple, held.collect())) == [(0, 0, 0), (1, 2_000, 2_000), (2, 2_000, 2_000), (3, 0, 0)]
+
+
 def test_a_report_with_one_row_per_key_repeats_no_senders(spark, recorded, capsys):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "_salt" not in plan_of(silences.last_seen(spark, recorded), capsys)
