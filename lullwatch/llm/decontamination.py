@@ -33,7 +33,6 @@ from lullwatch.session import empty_frame
 
 _ITEMS_AT_ONCE = 64
 _PASSAGES_AT_ONCE = 512
-_PASSAGES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +45,8 @@ class LeakSearch:
 
     Every such stretch is found, whatever its cosine. Passages are also checked if they reach ``min_cosine`` in a space
     of ``rank`` dimensions, over the benchmark's terms and the corpus's ``corpus_terms`` most frequent ones. The space
-    is fitted to the benchmark and a sample of about ``fit_passages`` passages; IDF weights and the search cover all
-    documents. Each ``block_bytes`` of benchmark take one search.
+    is fitted to the benchmark and every passage of every document. Each ``block_bytes`` of benchmark take one pass to
+    fit it and one to search.
     """
 
     min_overlap: float = 0.7
@@ -58,7 +57,6 @@ class LeakSearch:
     min_cosine: float = 0.35
     rank: int = 128
     corpus_terms: int = 4_096
-    fit_passages: int = 20_000
     block_bytes: int = 250_000
 
 
@@ -84,13 +82,9 @@ def find_leaks(
     schema = f"id {id_type}, item_id {item_type}, cosine double, overlap double, answer_found boolean, first_word long"
 
     frequencies, passages = passage_frequencies(texts.select("text"))
-    share = search.fit_passages / max(passages, search.fit_passages)
-    sample = texts.where(F.abs(F.xxhash64("id", "text").cast("double")) <= share * 2.0**63).select("text")
-    sample = settled(sample.repartition(math.ceil(search.fit_passages / _PASSAGES_PER_TASK)))
-
     leaks = [empty_frame(docs.sparkSession, schema)]
     for block in _blocks(items, search):
-        space = _fitted(block, sample, frequencies, passages, search)
+        space = _fitted(block, texts, frequencies, passages, search)
         leaks.append(settled(texts.mapInArrow(_Searcher(block, space, search), schema)))
     return reduce(DataFrame.union, leaks).withColumnRenamed("id", id_col)
 
@@ -101,8 +95,8 @@ def common_length(places: dict[int, int], size: int, words: Sequence[int]) -> in
     This is the bit-parallel method of Crochemore et al. (2001): one addition stands for a row of the usual table.
     """
     row = full = (1 << size) - 1
-    for word in words:
-        if matches := row & places.get(word, 0):
+    for mask in filter(None, map(places.get, words)):
+        if matches := row & mask:
             row = (row + matches | row - matches) & full
     return size - row.bit_count()
 
@@ -122,15 +116,15 @@ def _blocks(items: DataFrame, search: LeakSearch) -> Iterator[pa.Table]:
 
 
 def _fitted(
-    block: pa.Table, sample: DataFrame, frequencies: np.ndarray, passages: int, search: LeakSearch
+    block: pa.Table, texts: DataFrame, frequencies: np.ndarray, passages: int, search: LeakSearch
 ) -> LatentSpace:
-    """Each item weighs as much as any other, and the sample as much as the whole block."""
+    """Each item weighs as much as any other, and the corpus as much as the whole block."""
     own = Passages(block["text"])
     frequent = np.argsort(-frequencies, kind="stable")[: search.corpus_terms]
     vocabulary = np.union1d(own.terms[own.terms < BUCKETS], frequent[frequencies[frequent] > 0])
     weights = 1 / np.bincount(own.owners)
-    items = sample.sparkSession.createDataFrame(pa.table({"text": block["text"], "weight": weights}))
-    weighted = sample.withColumn("weight", F.lit(len(block) / max(min(passages, search.fit_passages), len(block))))
+    items = texts.sparkSession.createDataFrame(pa.table({"text": block["text"], "weight": weights}))
+    weighted = texts.select("text", F.lit(len(block) / max(passages, len(block))).alias("weight"))
     idf = inverse_frequencies(frequencies, passages)
     return randomised_svd(weighted.union(items.coalesce(1)), idf, vocabulary, search.rank)
 

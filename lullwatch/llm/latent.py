@@ -21,8 +21,12 @@ BUCKETS = 1 << 18
 _PADDING = BUCKETS
 
 _OVERSAMPLING = 8
+_POINTS_AT_ONCE = 1_024
 _SLICE_VALUES = 1 << 14
 
+# Below this share of the largest, an eigenvalue of a sum in single precision is noise.
+_ROUNDING = 1e-6
+
 
 def normalised_words(texts: pa.Array) -> Words:
     """The lower-cased words of texts, without punctuation."""
@@ -31,7 +35,10 @@ def normalised_words(texts: pa.Array) -> Words:
 
 
 class Passages:
-    """Row ``i`` of ``terms`` has the sorted terms of the passage from word ``firsts[i]`` of text ``owners[i]``."""
+    """Row ``i`` of ``terms`` has the sorted terms of the passage from word ``firsts[i]`` of text ``owners[i]``.
+
+    Rows ``ends[i] - 1`` and ``ends[i]`` of ``halves`` have the same terms. A half of two passages is there only once.
+    """
 
     def __init__(self, texts: pa.Array):
         self.words = normalised_words(texts)
@@ -45,6 +52,9 @@ class Passages:
         windows = np.lib.stride_tricks.sliding_window_view(terms, WIDTH)
         self.terms = windows[self.words.bounds[self.owners] + self.firsts]
         self.terms[np.arange(WIDTH) >= self.lengths[:, None]] = _PADDING
+        new = np.ones(2 * len(self.terms), bool)
+        new[2::2] = np.diff(self.firsts) != stride
+        self.halves, self.ends = self.terms.reshape(-1, stride)[new], np.cumsum(new)[1::2] - 1
         self.terms.sort(axis=1)
 
     def repeats(self) -> np.ndarray:
@@ -78,11 +88,14 @@ class LatentSpace:
         weighted = np.pad(self.basis * self.idf[self.vocabulary, None], ((0, 1), (0, 0)))
 
         def project(passages: Passages) -> np.ndarray:
-            rows = rows_by_term.take(passages.terms)
-            points = np.empty((len(rows), weighted.shape[1]), np.float32)
-            for first in range(0, len(rows), 32):
-                weighted.take(rows[first : first + 32].T, axis=0).sum(axis=0, out=points[first : first + 32])
-            return points / passages.norms(self.idf)[:, None]
+            rows = rows_by_term.take(passages.halves)
+            sums = np.empty((len(rows), weighted.shape[1]), np.float32)
+            for first in range(0, len(rows), 64):
+                weighted.take(rows[first : first + 64].T, axis=0).sum(axis=0, out=sums[first : first + 64])
+            points = sums.take(passages.ends, axis=0)
+            points += sums.take(passages.ends - 1, axis=0)
+            points /= passages.norms(self.idf)[:, None]
+            return points
 
         return project
 
@@ -114,35 +127,55 @@ def randomised_svd(
     """Fit a space to the passages of rows ``(text, weight)``, after Halko, Martinsson and Tropp (2011).
 
     The matrix A of weighted unit TF-IDF rows is never gathered: in each pass the tasks multiply their rows into
-    ``A.T @ A @ basis``, and only that product, of the vocabulary's height, is summed and orthonormalised.
+    ``A.T @ A @ basis``, and only that product, of the vocabulary's height, is summed and orthonormalised. The last
+    product also orders the directions, by the paper's Nyström step, so the rows are read only ``iterations`` times.
     """
     width = min(rank + _OVERSAMPLING, len(vocabulary))
     space = LatentSpace(idf, vocabulary, np.random.default_rng(0).standard_normal((len(vocabulary), width), np.float32))
-    for _ in range(iterations):
+    for _ in range(iterations - 1):
         space = replace(space, basis=np.linalg.qr(_gram_product(texts, space)).Q)
-    rotation = np.linalg.eigh(space.basis.T @ _gram_product(texts, space)).eigenvectors
-    return replace(space, basis=space.basis @ rotation[:, ::-1][:, :rank])
+    product = _gram_product(texts, space).astype(np.float64)
+    basis, triangle = np.linalg.qr(product)
+    core = space.basis.T @ product
+    inverse = np.linalg.pinv((core + core.T) / 2, _ROUNDING, hermitian=True)
+    rotation = np.linalg.eigh(triangle @ inverse @ triangle.T).eigenvectors
+    return replace(space, basis=(basis @ rotation[:, ::-1][:, :rank]).astype(np.float32))
 
 
 def _gram_product(texts: DataFrame, space: LatentSpace) -> np.ndarray:
     def multiplied(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         project, rows_by_term = space.projector(), space.rows_by_term()
-        product = np.zeros((len(space.basis) + 1, space.basis.shape[1]), np.float32)
+        product = np.zeros(space.basis.shape, np.float32)
         for batch in in_slices(batches):
             passages = Passages(batch["text"])
             scales = batch["weight"].to_numpy()[passages.owners] / passages.norms(space.idf)
             points = project(passages) * scales[:, None].astype(np.float32)
-            for first in range(0, len(points), 64):
-                terms = passages.terms[first : first + 64]
-                rows, places = np.unique(rows_by_term[terms], return_inverse=True)
-                transposed = np.zeros((len(rows), len(terms)), np.float32)
-                np.add.at(transposed, (places.ravel(), np.arange(terms.size) // WIDTH), space.idf[terms.ravel()])
-                product[rows] += transposed @ points[first : first + 64]
-        return product[:-1]
+            by_half = np.zeros((len(passages.halves), points.shape[1]), np.float32)
+            by_half[passages.ends] = points
+            by_half[passages.ends - 1] += points
+            _add_by_row(product, rows_by_term.take(passages.halves), by_half)
+        return product * space.idf[space.vocabulary, None]
 
     return _summed(texts, multiplied, np.zeros(space.basis.shape, np.float32))
 
 
+def _add_by_row(sums: np.ndarray, rows: np.ndarray, points: np.ndarray) -> None:
+    """Add each of the ``points`` to those of its ``rows`` that ``sums`` has. Rows of like frequency go together."""
+    owners = np.argsort(rows.astype(np.min_scalar_type(len(sums))), axis=None, kind="stable") // rows.shape[1]
+    counts = np.bincount(rows.ravel(), minlength=len(sums))[: len(sums)]
+    starts, pending = np.cumsum(counts) - counts, np.argsort(-counts)[: np.count_nonzero(counts)]
+    padded = np.pad(points, ((0, 1), (0, 0)))
+    while len(pending):
+        nth = np.arange(counts[pending[0]])[:, None]
+        size = _POINTS_AT_ONCE // len(nth) + 1
+        group, pending = pending[:size], pending[size:]
+        members = np.where(nth < counts[group], owners.take(starts[group] + nth, mode="clip"), len(points))
+        for first in range(0, len(members), _POINTS_AT_ONCE):
+            part = members[first : first + _POINTS_AT_ONCE]
+            taken = padded.take(part, axis=0).reshape(len(part), -1)
+            sums[group] += (np.ones(len(part), np.float32) @ taken).reshape(len(group), -1)
+
+
 def _summed(rows: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], zero: np.ndarray) -> np.ndarray:
     """Add up one array per task. Separate tasks add the arrays' slices, and only the sum is collected."""
     dtype = zero.dtype

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from lullwatch.llm import decontamination
 from lullwatch.session import overridden
 
 
@@ -23,3 +24,16 @@ def as_if_large(spark):
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture
+def fitted_rows(monkeypatch) -> list[int]:
+    """How many texts each latent space was fitted to."""
+    counts, fit = [], decontamination.randomised_svd
+
+    def counting(texts, *arguments):
+        counts.append(texts.count())
+        return fit(texts, *arguments)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", counting)
+    return counts

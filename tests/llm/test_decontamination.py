@@ -97,6 +97,13 @@ def test_no_paraphrase_is_lost_with_its_rarest_words(spark, percent, closing):
     assert found == expected
 
 
+def test_the_space_is_fitted_to_every_document(spark, fitted_rows):
+    item = prose(30, "item")
+    docs = [(0, item), *((n, prose(1_000, n)) for n in range(1, 500))]
+    assert leaks(spark, docs, [(7, item)]) == [(0, 7)]
+    assert fitted_rows == [len(docs) + 1]
+
+
 def test_a_copy_amid_a_repeated_rare_word_is_found(spark):
     item = "the of and the and of of the"
     docs = [(1, f"{'zzz ' * 40}{item}{' zzz' * 40}"), *((n, f"the of and {prose(1, n)}") for n in range(2, 200))]
@@ -143,3 +150,16 @@ def test_the_randomised_svd_keeps_as_much_as_a_dense_one(spark):
     basis = latent.randomised_svd(rows, idf, vocabulary, rank=6, iterations=2).basis
     assert basis.T @ basis == pytest.approx(np.eye(6), abs=1e-4)
     assert np.linalg.norm(matrix @ basis, axis=0) == pytest.approx(np.linalg.svdvals(matrix)[:6], rel=0.01)
+
+
+def test_one_pass_over_overlapping_passages_finds_the_dense_singular_values(spark):
+    texts = [" ".join(random.Random(n).choices("abcdefghijkl", range(1, 13), k=n)) for n in range(0, 500, 3)]
+    rows = frame(spark, "text string", zip(texts)).coalesce(1).withColumn("weight", F.lit(1.0))
+    idf, passages = latent.inverse_frequencies(np.zeros(latent.BUCKETS), 1), latent.Passages(pa.array(texts))
+    vocabulary = np.unique(passages.terms)[:-1]
+    matrix = (passages.terms[:, :, None] == vocabulary).sum(axis=1).astype(float)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    space = latent.randomised_svd(rows, idf, vocabulary, rank=6)
+    assert space.projector()(passages) == pytest.approx(matrix @ space.basis, abs=1e-4)
+    assert np.linalg.norm(matrix @ space.basis, axis=0) == pytest.approx(np.linalg.svdvals(matrix)[:6], rel=0.01)
