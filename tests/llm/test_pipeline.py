@@ -62,3 +62,10 @@ def test_a_whole_run(spark, tmp_path, size):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, list(CLEAN.items())[:size]))
     assert tokens.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"]
     assert tokens.where("n_tokens = size(token_ids) AND n_tokens > 0").count() == size
+
+
+def test_leaks_are_sought_in_a_space_fitted_to_every_document(spark, tmp_path, fitted_rows):
+    folder = write_corpus(tmp_path, [(0, ITEM), *((n, prose(1_000, n)) for n in range(1, 500))])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, load(spark, folder, "documents"), folder)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, 500))
+    assert fitted_rows == [501]
