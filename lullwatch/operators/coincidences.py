@@ -1,42 +1,118 @@
 """Pairs of keys whose moments repeatedly lie close together.
 
-Moments meet in an equi-join on buckets of time, so the work follows the length of the history and its density.
+The pairs that meet once or twice by chance grow with the square of the fleet, so they are never shuffled. The keys are
+dealt into blocks with their whole histories, and each *tile*, one block of sources against one of targets, is a task.
+It sees every meeting of its pairs, and emits only those that meet often enough.
+
 A partner that is met ``min_count`` times is met outside any ``min_count - 1`` moments. So each key's largest crowds,
 such as fleet-wide failures, are not gone through, but only searched for the partners found elsewhere.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import floor_to
-from lullwatch.operators.sizing import lookup
 from lullwatch.session import checkpointed
 
+# Searching a crowd for one partner costs about as much as going through this many of its members.
+_SEARCH_COST = 4
+
 
 def repeated_coincidences(
-    moments: DataFrame, min_lag_ms: int, max_lag_ms: int, min_count: int, moments_per_slice: int = 1_000
+    moments: DataFrame,
+    min_lag_ms: int,
+    max_lag_ms: int,
+    min_count: int,
+    moments_per_slice: int = 1_000,
+    moments_per_block: int = 2_000_000,
 ) -> DataFrame:
     """Return ``(source, target, weight)`` where at least ``min_count`` of the source's moments lag the target's.
 
     ``moments`` is ``(key, ms)``. A key's moments must lie further apart than the lags differ, as do onsets that lie
-    minutes apart. A bucket of more than ``moments_per_slice`` moments is split over several tasks.
+    minutes apart. A task holds two blocks of at most about ``moments_per_block`` moments, and goes through as many
+    meetings at a time as a crowd of ``moments_per_slice`` has.
     """
-    width = max((max_lag_ms - min_lag_ms) // 2, 1)
-    placed = checkpointed(moments.select("key", "ms", floor_to("ms", width).alias("bucket")))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("crowd"))
-    sizes = checkpointed(sizes.withColumn("slices", F.ceil(F.col("crowd") / moments_per_slice)))
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("crowd"), "ms"))
-    placed = checkpointed(lookup(placed, sizes, ["bucket"], salt_by="key").withColumn("deferred", rank < min_count))
-
-    ms = F.col("ms")
-    reached = F.explode(F.sequence(floor_to(ms - max_lag_ms, width), floor_to(ms - min_lag_ms, width), F.lit(width)))
-    lagging = (ms - F.col("target_ms")).between(min_lag_ms, max_lag_ms)
-    sources = placed.select(F.col("key").alias("source"), "ms", "deferred", reached.alias("bucket"))
-    targets = placed.selectExpr("key AS target", "ms AS target_ms", "bucket", "pmod(hash(key), slices) AS slice")
-
-    searching = lookup(sources.where("NOT deferred"), sizes, ["bucket"], salt_by="source", how="inner")
-    met = searching.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice").join(targets, ["bucket", "slice"])
-    candidates = met.where(lagging).where("source <> target").groupBy("source", "target").count()
-    in_crowds = candidates.join(sources.where("deferred"), "source").join(targets, ["target", "bucket"]).where(lagging)
-    weights = candidates.union(in_crowds.selectExpr("source", "target", "1L")).groupBy("source", "target")
-    return weights.agg(F.sum("count").alias("weight")).where(F.col("weight") >= min_count)
+    histories = checkpointed(moments.dropna(subset=["key", "ms"]).groupBy("key").agg(F.collect_list("ms").alias("ms")))
+    size = histories.agg(F.sum(F.size("ms"))).first()[0] or 0
+    cores = moments.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(size / moments_per_block), math.isqrt(2 * cores) + 1)
+
+    own, other = F.pmod(F.xxhash64("key"), blocks), F.col("other")
+    tile = F.when(F.col("is_source"), own * blocks + other).otherwise(other * blocks + own)
+    tiles = (
+        histories.withColumn("is_source", F.explode(F.lit([True, False])))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .repartitionById(blocks**2, tile.cast("int"))
+    )
+    key_type = moments.schema["key"].dataType.simpleString()
+    count = _MeetingCounter(min_lag_ms, max_lag_ms, min_count, moments_per_slice**2)
+    return tiles.mapInArrow(count, f"source {key_type}, target {key_type}, weight long").where("source <> target")
+
+
+class _Block:
+    """Some keys' moments in the order of time: ``ms[i]`` belongs to ``keys[owners[i]]``."""
+
+    def __init__(self, histories: pa.Table):
+        self.keys = histories["key"].combine_chunks()
+        self.sizes = pc.list_value_length(histories["ms"]).to_numpy()
+        ms = pc.list_flatten(histories["ms"]).to_numpy().astype(np.int64)
+        order = np.argsort(ms)
+        self.ms, self.owners = ms[order], np.repeat(np.arange(len(self.keys)), self.sizes)[order]
+
+
+@dataclass(frozen=True)
+class _MeetingCounter:
+    """The task that counts the meetings of one tile."""
+
+    min_lag_ms: int
+    max_lag_ms: int
+    min_count: int
+    meetings_at_once: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            tile = pa.Table.from_batches(parts)
+            sources, targets = tile.filter(tile["is_source"]), tile.filter(pc.invert(tile["is_source"]))
+            if len(sources) and len(targets):
+                yield from self._links(_Block(sources), _Block(targets))
+
+    def _crowds(self, sources: _Block, targets: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each source moment's key, and the first and the number of the moments it meets; by key, largest first."""
+        firsts = np.searchsorted(targets.ms, sources.ms - self.max_lag_ms)
+        sizes = np.maximum(np.searchsorted(targets.ms, sources.ms - self.min_lag_ms, "right") - firsts, 0)
+        order = np.argsort(sources.owners * (len(targets.ms) + 1) - sizes)
+        return sources.owners[order], firsts[order], sizes[order]
+
+    def _links(self, sources: _Block, targets: _Block) -> Iterator[pa.RecordBatch]:
+        owners, firsts, sizes = self._crowds(sources, targets)
+        starts = np.cumsum(sources.sizes) - sources.sizes
+        deferred = np.arange(len(owners)) - starts[owners] < self.min_count - 1
+        deferred &= sizes > _SEARCH_COST * np.add.reduceat(sizes * ~deferred, starts)[owners]
+        searches, walked = np.bincount(owners[deferred], minlength=len(starts)), sizes * ~deferred
+        stride = len(targets.ms)
+        by_key = np.sort(targets.owners * stride + np.arange(stride))
+
+        earlier = np.cumsum(walked) - walked
+        cuts = starts[np.unique(earlier[starts] // self.meetings_at_once, return_index=True)[1]]
+        for start, end in pairwise([*cuts, len(owners)]):
+            part = slice(start, end)
+            met = np.repeat(firsts[part] - earlier[part] + earlier[start], walked[part]) + np.arange(walked[part].sum())
+            meetings = np.repeat(owners[part] * stride, walked[part]) + targets.owners[met]
+            pairs, weights = np.unique(meetings, return_counts=True)
+            hopeful = weights + searches[pairs // stride] >= self.min_count
+            (source, target), weights = np.divmod(pairs[hopeful], stride), weights[hopeful]
+            for rank in range(searches[source].max(initial=0)):
+                asked = np.flatnonzero(searches[source] > rank)
+                crowd = starts[source[asked]] + rank
+                low = target[asked] * stride + firsts[crowd]
+                weights[asked] += np.searchsorted(by_key, low + sizes[crowd]) - np.searchsorted(by_key, low)
+            linked = weights >= self.min_count
+            ends = sources.keys.take(source[linked]), targets.keys.take(target[linked])
+            yield pa.record_batch([*ends, weights[linked]], ["source", "target", "weight"])

@@ -152,6 +152,35 @@ def test_a_fleet_that_fails_together_three_times_loses_no_pair(spark):
     assert rows_of(pairs.distinct().groupBy("weight").count()) == [(3, 300 * 299)]
 
 
+@pytest.mark.parametrize("min_count", [1, 2, 4])
+def test_coincidences_do_not_depend_on_the_blocks(spark, min_count):
+    rng = random.Random(min_count)
+    rows = [
+        (key, storm * 60_000 + rng.randrange(1_200))
+        for storm, breadth in enumerate([200] * 3 + [4] * 40)
+        for key in rng.sample([None, *map(str, range(200))], breadth)
+    ]
+    pairs = Counter((a, b) for (a, t), (b, u) in product(rows, rows) if a and b and a != b and abs(t - u) <= 1_000)
+    moments = frame(spark, MOMENTS, [*rows, ("7", None)])
+    result = repeated_coincidences(moments, -1_000, 1_000, min_count, moments_per_slice=9, moments_per_block=200)
+    assert rows_of(result) == in_order((*pair, weight) for pair, weight in pairs.items() if weight >= min_count) != []
+
+
+def test_pairs_that_meet_by_chance_are_not_shuffled(spark):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    costs = []
+    for keys in (1_000, 8_000):
+        times = "id % 10 * 9000000 + pmod(xxhash64(id), 1000000) AS ms"
+        moments, before = spark.range(10 * keys).selectExpr("string(id div 10) AS key", times), shuffled_bytes()
+        repeated_coincidences(moments, -1_000, 1_000, 3).collect()
+        costs.append(shuffled_bytes() - before)
+    assert 0 < costs[1] < 10 * costs[0]
+
+
 def test_two_failures_of_a_huge_fleet_are_not_gone_through(spark):
     storms = spark.range(200_000).selectExpr("string(id div 2) AS key", "id % 2 * 600000 AS ms")
     third = frame(spark, MOMENTS, [("7", 1_200_000), ("8", 1_200_001)])
