@@ -8,7 +8,7 @@ from lullwatch.plans import sql_parts as sql
 from lullwatch.plans.inputs import STORE_AS_OF_MS, Workspace, stored_alerts, stored_events
 from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.tables import Table, Warehouse
-from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, start_loader
+from lullwatch.streaming.loaders import ALERT_FEED, EVENT_FEED, load_backlog
 
 
 def events_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def events_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "load-events")
     tables = Warehouse(spark, workspace.root)
     stream = load_stream(spark, data_dir, "event_topic")
-    start_loader(stream, EVENT_FEED, tables.events, tables.rejected_events, workspace.once).awaitTermination()
+    load_backlog(stream, EVENT_FEED, tables.events, tables.rejected_events, workspace.once)
     return tables.events.read().select("record_id", "sender", "type", "message", "timestamp")
 
 
@@ -28,7 +28,7 @@ def alerts_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "load-alerts")
     tables = Warehouse(spark, workspace.root)
     stream = load_stream(spark, data_dir, "alert_topic")
-    start_loader(stream, ALERT_FEED, tables.alerts, tables.rejected_alerts, workspace.once).awaitTermination()
+    load_backlog(stream, ALERT_FEED, tables.alerts, tables.rejected_alerts, workspace.once)
     return tables.alerts.read().select("record_id", "key", "alert", "timestamp", "event_count")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SPLIT_BYTES = 16 << 20
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -71,6 +73,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """The setting for scans whose rows are cached, and then take many times the room that they had in their files."""
+    allowed = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {"spark.sql.files.maxPartitionBytes": str(min(allowed, _SPLIT_BYTES))}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there."""

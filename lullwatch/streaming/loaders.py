@@ -1,7 +1,7 @@
 """Loading the topics into their tables. Each record ends up exactly once, in the table or in quarantine."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.jobs.upkeep import ALERT_RETENTION_DAYS, EVENT_RETENTION_DAYS, Upkeep
 from lullwatch.operators.records import parse_alerts, parse_events, rejects, without_read_payloads
-from lullwatch.session import cached
+from lullwatch.session import cached, overridden, small_splits
 from lullwatch.sources.tables import Table
 from lullwatch.sources.topics import QUOTA, is_tick
 from lullwatch.streaming.runtime import Batch, RunOptions, start
@@ -48,3 +48,10 @@ def start_loader(
             keep_up(table)
 
     return start(records.where(~is_tick()).drop("headers", QUOTA), load, options)
+
+
+def load_backlog(records: DataFrame, feed: Feed, table: Table, quarantine: Table, options: RunOptions) -> None:
+    """Load all that a stream holds now, in tasks whose size does not grow with the backlog."""
+    # A file stream splits each batch by the settings that its session has then, not by those of the job's start.
+    with overridden(records.sparkSession, small_splits(records.sparkSession)):
+        start_loader(records, feed, table, quarantine, replace(options, once=True)).awaitTermination()

@@ -3,6 +3,7 @@
 import threading
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lullwatch.analysis.silences import SilenceRule
 from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.jobs.consumers import Reader
+from lullwatch.session import overridden, small_splits
 from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import Topic
 from lullwatch.sources.webhook import Webhook
@@ -78,6 +80,7 @@ class Monitor:
         self._flows = {name: _Flow(starts[name]) for name in FLOWS}
         self._once, self._max_failures = options.once, 1 if options.once else max_failures
         self._failures = warehouse.failures
+        self._spark, self._settings = warehouse.events.spark, ExitStack()
         self._stopping = threading.Event()
         self._watcher: threading.Thread | None = None
 
@@ -89,6 +92,7 @@ class Monitor:
     def __enter__(self) -> Self:
         self._flows = {name: _Flow(flow.start) for name, flow in self._flows.items()}
         self._stopping.clear()
+        self._settings.enter_context(overridden(self._spark, small_splits(self._spark)))
         try:
             self._tend()
         except BaseException:
@@ -101,10 +105,11 @@ class Monitor:
 
     def __exit__(self, *failure: object) -> None:
         self._stopping.set()
-        if self._watcher:
-            self._watcher.join()
-        for job in self.jobs.values():
-            stop_gently(job)
+        with self._settings:
+            if self._watcher:
+                self._watcher.join()
+            for job in self.jobs.values():
+                stop_gently(job)
 
     def await_flow(
         self, name: str, wait: Callable[[StreamingQuery], object] = StreamingQuery.processAllAvailable

@@ -203,3 +203,11 @@ def _actions(rng: random.Random, calls: list[tuple]) -> list[tuple]:
             acted_us = called_us + rng.choice([-1_000, -1, 0, 1, 1_000, 1000 * rng.randrange(5 * HOUR_MS)])
             actions.append((record_id, action, acted_us, acted_us + 1000 * rng.choice([0, 1, 5 * DAY_MS]), None))
     return actions + actions[::7]
+
+
+def write_bulky_events(folder: Path) -> str:
+    """An events topic of 600 records in 60 MB, which can be split at every megabyte."""
+    payload = encoded(type="info", message="x" * 100_000, timestamp=MARCH_3_MS)
+    rows = arrow_table(SCHEMAS["event_topic"], ((n, 0, n, MARCH_3_MS * 1000, str(n), payload) for n in range(600)))
+    pq.write_table(rows, folder / "event_topic.parquet", row_group_size=10, compression="none", use_dictionary=False)
+    return str(folder)

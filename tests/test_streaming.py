@@ -16,14 +16,14 @@ from lullwatch.operators.records import decode_rows
 from lullwatch.plans import silences, streams
 from lullwatch.plans.detectors import RECORDS_BY_KEY_SQL, missing_events_live
 from lullwatch.plans.inputs import sender_rule
-from lullwatch.sources.datasets import load
+from lullwatch.sources.datasets import load, load_stream
 from lullwatch.sources.replay import Replay
 from lullwatch.sources.tables import Warehouse
 from lullwatch.sources.topics import FolderTopic, header
 from lullwatch.streaming import detectors, filters, metrics, patterns, relays
-from lullwatch.streaming.loaders import EVENT_FEED, start_loader
+from lullwatch.streaming.loaders import EVENT_FEED, load_backlog, start_loader
 from lullwatch.streaming.runtime import RunOptions, start, stop_gently
-from tests.builders import MARCH_3_MS, encoded, payloads, records
+from tests.builders import MARCH_3_MS, encoded, payloads, records, write_bulky_events
 from tests.compare import assert_matches_sql, rows_of
 from tests.recording import Recorder, crash, forget_last_batch
 
@@ -278,3 +278,11 @@ def test_a_copy_taps_every_record_and_resumes_without_doubling_any(spark, source
     relays.start_copy(source.stream(), target, once).awaitTermination()
     assert rows_of(target.read().select("record_id", "payload")) == [(0, b"two\nlines"), (1, None), (2, b"")]
     assert tap.seen() == ["DEBUG-INCOMING> ", "DEBUG-INCOMING> two\nlines"]
+
+
+def test_a_loader_takes_a_large_batch_in_parts_of_bounded_size(spark, once, tmp_path):
+    tables, stream = Warehouse(spark, tmp_path), load_stream(spark, write_bulky_events(tmp_path), "event_topic")
+    load_backlog(stream, EVENT_FEED, tables.events, tables.rejected_events, once)
+    # Each task writes one file.
+    sizes = [row["count"] for row in tables.events.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 170
