@@ -1,12 +1,15 @@
 """Replaying a topic into a table that may already hold part of it. A replay can safely be run again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.analysis.topics import ALERTS, EVENTS
 from lullwatch.functions.alerts import stated_count
 from lullwatch.operators.records import encode_alerts, parse_alerts, parse_events, rejects, without_read_payloads
-from lullwatch.session import cached
+from lullwatch.session import cached, overridden, small_splits
 from lullwatch.sources.tables import Table
 
 _EVENT = ["sender", "type", "message", "timestamp"]
@@ -19,7 +22,7 @@ def merge_events(records: DataFrame, events: Table, quarantine: Table) -> None:
 
     Only the days that the records fall in are read. Stored rows stay as they are, repeats included.
     """
-    with cached(without_read_payloads(parse_events(records))) as parsed:
+    with _kept_at_hand(parse_events(records)) as parsed:
         quarantine.append_missing(rejects(parsed, EVENTS))
         readable = parsed.where("defect IS NULL")
         stored = events.read(events.partitions_of(readable)).select(*_EVENT, F.lit(True).alias("stored"))
@@ -49,7 +52,7 @@ def upsert_alerts(records: DataFrame, alerts: Table, quarantine: Table) -> None:
     Every day that the records touch is rewritten with one row per key and time.
     """
     parsed = parse_alerts(records).withColumn("defect", F.coalesce("defect", F.expr(_IDENTITY_DEFECT)))
-    with cached(without_read_payloads(parsed)) as judged:
+    with _kept_at_hand(parsed) as judged:
         quarantine.append_missing(rejects(judged, ALERTS))
         _upsert(judged.where("defect IS NULL"), alerts)
 
@@ -66,6 +69,14 @@ def upsert_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, _ALERT_IDENTITY, "left").select(*_ALERT_IDENTITY, "alert", action.alias("action"))
 
 
+@contextmanager
+def _kept_at_hand(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Cache parsed records in parts whose size does not grow with the topic."""
+    spark = parsed.sparkSession
+    with overridden(spark, small_splits(spark)), cached(without_read_payloads(parsed)) as rows:
+        yield rows
+
+
 def _upsert(incoming: DataFrame, alerts: Table) -> None:
     days = alerts.partitions_of(incoming) if alerts.partitions() else []
     usage, stored = alerts.usage(days), alerts.read(days)

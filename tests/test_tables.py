@@ -10,11 +10,11 @@ from lullwatch.analysis.silences import SilenceRule
 from lullwatch.functions.clock import DAY_MS
 from lullwatch.jobs import adhoc, backfill, consumers, merges, rollups, upkeep
 from lullwatch.plans.tables import EVENTS_BY_DAY_SQL, compact_events_table
-from lullwatch.sources.datasets import SCHEMAS
+from lullwatch.sources.datasets import SCHEMAS, load
 from lullwatch.sources.files import Folder
 from lullwatch.sources.keyed import KeyedTable
 from lullwatch.sources.tables import Warehouse, WriteConflict, commits_table
-from tests.builders import MARCH_3_MS, arrow_table, encoded, frame, payloads, records
+from tests.builders import MARCH_3_MS, arrow_table, encoded, frame, payloads, records, write_bulky_events
 from tests.compare import assert_matches_sql, rows_of
 from tests.recording import crash, losing_first_attempts
 
@@ -261,3 +261,15 @@ def test_a_consumer_refuses_records_without_offsets(spark, tmp_path):
     unplaced = payloads(spark, [b"x"]).withColumn("log_offset", F.lit(None).cast("long"))
     with pytest.raises(ValueError, match="offset"):
         consumers.consume(unplaced, "alerts", "g", commits_table(spark, tmp_path))
+
+
+def test_a_merge_caches_a_large_topic_in_parts_of_bounded_size(spark, tables, tmp_path, monkeypatch):
+    sizes, partitions_of = [], tables.events.partitions_of
+
+    def measuring(parsed):
+        sizes.extend(row["count"] for row in parsed.groupBy(F.spark_partition_id()).count().collect())
+        return partitions_of(parsed)
+
+    monkeypatch.setattr(tables.events, "partitions_of", measuring)
+    merges.merge_events(load(spark, write_bulky_events(tmp_path), "event_topic"), tables.events, tables.rejected_events)
+    assert tables.events.read().count() == sum(sizes) == 600 and max(sizes) <= 170
