@@ -19,11 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lullwatch.functions.delivery import FIRST_FAILING_STATUS, call_outcome, incident_fields, summary_of
 
-_CALL_SCHEMA = pa.schema(
+_ALERT_SCHEMA = pa.schema({"record_id": pa.int64(), "arrived_us": pa.int64(), "summary": pa.string()})
+_RESULT_SCHEMA = pa.schema(
     {
-        "record_id": pa.int64(),
-        "arrived_us": pa.int64(),
-        "summary": pa.string(),
         "attempt": pa.int32(),
         "called_us": pa.int64(),
         "http_status": pa.int32(),
@@ -31,6 +29,7 @@ _CALL_SCHEMA = pa.schema(
         "latency_ms": pa.int64(),
     }
 )
+_CALL_SCHEMA = pa.schema([*_ALERT_SCHEMA, *_RESULT_SCHEMA])
 
 
 class Request(NamedTuple):
@@ -130,34 +129,39 @@ class Webhook:
         return calls.withColumn("outcome", call_outcome()).drop("arrived_us", "called_us")
 
     def _post_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opening = f'{{"routing_key":{json.dumps(self.routing_key)},'
         with closing(self.endpoint) if hasattr(self.endpoint, "close") else nullcontext():
-            for batch in batches:
-                calls = [call for alert in batch.to_pylist() for call in self._deliver(alert)]
-                yield pa.RecordBatch.from_pylist(calls, _CALL_SCHEMA)
-
-    def _deliver(self, alert: dict[str, Any]) -> Iterator[dict[str, Any]]:
+            for batch in filter(len, batches):
+                names, calls = batch.schema.names, []
+                for row, values in enumerate(zip(*map(_values_of, batch.columns))):
+                    calls += self._deliver(row, dict(zip(names, values)), opening)
+                rows, *results = zip(*calls)
+                alerts = batch.select(_ALERT_SCHEMA.names).take(pa.array(rows, pa.int64())).cast(_ALERT_SCHEMA)
+                results = map(pa.array, results, _RESULT_SCHEMA.types)
+                yield pa.record_batch([*alerts.columns, *results], schema=_CALL_SCHEMA)
+
+    def _deliver(self, row: int, alert: dict[str, Any], opening: str) -> list[tuple]:
+        """Call until the alert is accepted. Each call gives ``row`` and the values of ``_RESULT_SCHEMA``."""
         first_attempt = alert.get("earlier_attempts", 0) + 1
         if not self.routing_key:
-            yield {**alert, "attempt": first_attempt, "called_us": time.time_ns() // 1_000}
-            return
-        body = f'{{"routing_key":{json.dumps(self.routing_key)},{alert["incident"][1:]}'
+            return [(row, first_attempt, time.time_ns() // 1_000, None, None, None)]
+        request, calls = Request((opening + alert["incident"][1:]).encode(), alert), []
         for retry in range(self.attempts):
             if retry:
                 time.sleep(self.backoff_s * 2 ** (retry - 1))
-            call = self._call(Request(body.encode(), alert))
-            yield {**alert, "attempt": first_attempt + retry, **call}
-            if call["http_status"] is not None and call["http_status"] < FIRST_FAILING_STATUS:
-                return
-
-    def _call(self, request: Request) -> dict[str, Any]:
-        started_ns, status, error_text = time.time_ns(), None, None
-        try:
-            status = self.endpoint(request)
-        except Exception as error:
-            error_text = f"{type(error).__name__}: {error}".replace(self.routing_key, "<routing key>")
-        return {
-            "called_us": started_ns // 1_000,
-            "http_status": status,
-            "error_text": error_text,
-            "latency_ms": (time.time_ns() - started_ns) // 1_000_000,
-        }
+            started_ns, status, error_text = time.time_ns(), None, None
+            try:
+                status = self.endpoint(request)
+            except Exception as error:
+                error_text = f"{type(error).__name__}: {error}".replace(self.routing_key, "<routing key>")
+            latency_ms = (time.time_ns() - started_ns) // 1_000_000
+            calls.append((row, first_attempt + retry, started_ns // 1_000, status, error_text, latency_ms))
+            if status is not None and status < FIRST_FAILING_STATUS:
+                break
+        return calls
+
+
+def _values_of(column: pa.Array) -> list:
+    """A column's values in Python. Where NumPy gives the same ones, it is many times quicker than Arrow."""
+    plain = pa.types.is_string(column.type) or pa.types.is_integer(column.type) and not column.null_count
+    return column.to_numpy(zero_copy_only=False).tolist() if plain else column.to_pylist()

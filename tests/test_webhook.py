@@ -4,6 +4,7 @@ import http.client
 import json
 from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -133,3 +134,19 @@ def test_the_http_endpoint_keeps_its_connection_until_a_request_fails(connect):
 def test_the_http_endpoint_refuses_other_schemes():
     with pytest.raises(ValueError, match="http"):
         HttpEndpoint("incidents.example/enqueue")
+
+
+def test_a_task_encodes_the_routing_key_once_and_keeps_each_call_with_its_alert(monkeypatch):
+    dumps = MagicMock(wraps=json.dumps)
+    monkeypatch.setattr(json, "dumps", dumps)
+    columns = {"record_id": [2**62 + 1, None], "arrived_us": [5, 6], "summary": ["a", None], "incident": ["{}"] * 2}
+    alerts = pa.record_batch(columns)
+    webhook = Webhook(lambda request: 500 if request.alert["record_id"] == 2**62 + 1 else 202, KEY, 2, backoff_s=0)
+    calls = pa.Table.from_batches(webhook._post_batches([alerts.slice(0, 0), alerts]))
+    assert calls.select(["record_id", "summary", "attempt", "http_status"]).to_pydict() == {
+        "record_id": [2**62 + 1, 2**62 + 1, None],
+        "summary": ["a", "a", None],
+        "attempt": [1, 2, 1],
+        "http_status": [500, 500, 202],
+    }
+    assert dumps.call_count == 1
