@@ -34,6 +34,8 @@ STATISTICS = (
 )
 
 _ROWS_PER_TASK = 10_000
+_MIN_BINS = 128
+_FRACTION_BITS = 8
 _BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -118,31 +120,38 @@ def fit_rule_ensemble(
     trees: int = 16,
     depth: int = 3,
     penalty: float = 0.003,
-    max_rows: int = 50_000,
+    max_rows: int | None = None,
     id_col: str = "doc_id",
     label_col: str = "quality",
 ) -> RuleEnsemble:
-    """Learn from a sample of at most ``max_rows`` labelled documents, chosen by a hash of their ids.
+    """Learn thresholds, rules and weights from every labelled document.
 
     Labels other than 0 and 1, null ids and repeated rows are ignored. Without both labels there is nothing to
     separate, and the model is the smoothed share of good documents: one half if there are no labels at all.
+    For a trial fit, a caller may ask for only ``max_rows`` documents, which a hash of their ids then chooses.
     """
     labels = labels.select(id_col, F.col(label_col).cast("double").alias("label")).where("label IN (0, 1)")
     labelled = statistics.select(id_col, *STATISTICS).join(labels.distinct(), id_col).distinct()
-    sample = checkpointed(labelled.orderBy(F.xxhash64(id_col), *labelled.columns).limit(max_rows))
-    rows, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if max_rows is not None:
+        labelled = labelled.orderBy(F.xxhash64(id_col), *labelled.columns).limit(max_rows)
+    labelled = checkpointed(labelled)
+    rows, good = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     prior = RuleEnsemble(math.log((good + 1) / (rows - good + 1)))
     if good in (0, rows):
         return prior
-    sample = _in_fixed_order(sample)
-
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, seed=0)
-    grown = forest.fit(sample.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
+    labelled = _in_fixed_order(labelled)
+
+    # Spark seeks thresholds in all rows only if they number at most maxBins squared. One task then holds the counts
+    # of a statistic's distinct values, so those of a larger table are rounded to keep them few.
+    bins = max(_MIN_BINS, math.ceil(math.sqrt(rows)))
+    features = STATISTICS if bins == _MIN_BINS else map(_rounded, STATISTICS)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, minInstancesPerNode=3, seed=0)
+    grown = forest.fit(labelled.select("label", array_to_vector(F.array(*features)).alias("features")))
     rules = sorted({rule for tree in grown.trees for rule in tree_paths(tree.toDebugString)})
     if not rules:
         return prior
     # Most documents meet the same rules as many others, so the solver's many passes go over a few weighted rows.
-    patterns = checkpointed(sample.groupBy("label", F.array(*map(_holds, rules)).alias("met")).count())
+    patterns = checkpointed(labelled.groupBy("label", F.array(*map(_holds, rules)).alias("met")).count())
     patterns = _in_fixed_order(patterns).withColumn("features", array_to_vector(F.col("met")))
     lasso = LogisticRegression(weightCol="count", elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5)
     fitted = lasso.fit(patterns)
@@ -166,5 +175,12 @@ def _in_fixed_order(rows: DataFrame) -> DataFrame:
     return checkpointed(rows.repartitionById(tasks, F.hash(*rows.columns)).sortWithinPartitions(*rows.columns))
 
 
+def _rounded(statistic: str) -> Column:
+    """The nearest number with ``_FRACTION_BITS`` binary digits after its leading one."""
+    value = F.col(statistic)
+    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - _FRACTION_BITS)
+    return F.when(value == 0, 0.0).otherwise(F.rint(value / step) * step)
+
+
 def _holds(rule: Rule) -> Column:
     return F.expr(" AND ".join(map(str, rule))).cast("double")

@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lullwatch.llm.datasets import load
@@ -69,3 +70,12 @@ def test_leaks_are_sought_in_a_space_fitted_to_every_document(spark, tmp_path, f
     kept = corpus_pipeline.drop_benchmark_leaks(spark, load(spark, folder, "documents"), folder)
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, 500))
     assert fitted_rows == [501]
+
+
+def test_junk_is_learned_from_every_labelled_document(spark, tmp_path):
+    good = F.xxhash64("doc_id") < 0.95 * 2**63
+    labels = spark.range(72_000).toDF("doc_id").withColumn("quality", good.cast("int"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = labels.withColumn("text", F.when(good, "plain words").otherwise("$$$ $$$"))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert rows_of(kept.groupBy("quality").count()) == [(1, labels.where(good).count())]

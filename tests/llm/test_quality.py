@@ -52,6 +52,18 @@ def test_with_nothing_to_separate_every_row_gets_the_prior(spark, labels, score)
     assert [row.score for row in judged.collect()] == pytest.approx([score] * 5)
 
 
+def test_the_prior_counts_every_label(spark):
+    rows = spark.range(60_000).toDF("doc_id").withColumns(dict.fromkeys([*STATISTICS, "quality"], F.lit(1.0)))
+    assert fit_rule_ensemble(rows, rows) == RuleEnsemble(math.log(60_001))
+
+
+def test_a_threshold_falls_between_the_two_closest_of_many_documents(spark):
+    value = F.expr("CASE WHEN id < 2 THEN 6 + id WHEN id % 2 = 0 THEN (id - 2) / 1e5 ELSE 8 + id / 1e5 END")
+    statistics = spark.range(49_000).select(F.col("id").alias("doc_id"), *(value.alias(name) for name in STATISTICS))
+    model = fit_rule_ensemble(statistics, statistics.withColumn("quality", 1 - F.col("doc_id") % 2))
+    assert 6.5 in {condition.threshold for rule in model.weights for condition in rule}
+
+
 def test_an_empty_table(spark):
     assert rows_of(judge_quality(documents(spark, []), frame(spark, LABELS, [(1, 1)]))) == []
 
